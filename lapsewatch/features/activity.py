@@ -6,12 +6,13 @@ that exist: a day without use is not a zero, and a period without rows gives nul
 
 from collections.abc import Iterable, Sequence
 from datetime import date, timedelta
+from itertools import pairwise
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.dates import compact, parse_compact_date
+from lapsewatch.functions.dates import compact, parse_compact_date, with_valid_date
 from lapsewatch.operators.groups import Groups, Statistic
 from lapsewatch.snapshots import ROSTER_KEYS, Roster
 from lapsewatch.sources.schemas import ACTIVITY_KEYS
@@ -53,17 +54,23 @@ def complete_logs(logs: DataFrame, spans: Iterable[tuple[date, date]] = ()) -> D
     """The rows with a valid date and no null or NaN, optionally only within some spans of days."""
     if tests := [f"log_date BETWEEN {compact(first)} AND {compact(last)}" for first, last in spans]:
         logs = logs.where(" OR ".join(tests))
-    return (
-        logs.where(f"msno IS NOT NULL AND {_has_all_metrics(logs)}")
-        .withColumn("log_date", parse_compact_date("log_date"))
-        .where("log_date IS NOT NULL")
-    )
+    complete = logs.where(f"msno IS NOT NULL AND {_has_all_metrics(logs)}")
+    return with_valid_date(complete, "log_date")
+
 
+def by_period(logs: DataFrame, cutoff: str, periods: Sequence[Period]) -> DataFrame:
+    """Repeat each row for every period before the SQL ``cutoff`` that holds it.
 
-def periods_holding(age: str, periods: Sequence[Period]) -> Column:
-    """The names of the periods that hold a row which is ``age`` days older than the cutoff."""
-    names = (f"if({age} BETWEEN {near} AND {far}, '{name}', NULL)" for name, far, near in periods)
-    return F.expr(f"array_compact(array({', '.join(names)}))")
+    ``period_no`` is that period's place in ``periods``. A row outside all of them stays, with null.
+    """
+    bounds = sorted({age for period in periods for age in (period.near, period.far + 1)})
+    cases = [f"WHEN _age < {bounds[0]} THEN NULL"]
+    for start, end in pairwise(bounds):
+        holding = [str(no) for no, (_, far, near) in enumerate(periods) if near <= start <= far]
+        cases.append(f"WHEN _age < {end} THEN array({', '.join(holding)})")
+    aged = logs.withColumn("_age", F.expr(f"datediff({cutoff}, log_date)"))
+    numbers = F.expr(f"CASE {' '.join(cases)} END")
+    return aged.withColumn("period_no", F.explode_outer(numbers)).drop("_age")
 
 
 def activity_feature_names(periods: Sequence[Period], metrics: Iterable[str]) -> list[str]:
@@ -74,27 +81,25 @@ def activity_features(roster: Roster, logs: DataFrame, periods: Sequence[Period]
     """``<period>_<statistic>_<metric>`` for every row of the roster. Medians are exact."""
     statistics = _statistics(metrics_of(logs))
     spans = [period.span(snapshot.cutoff) for snapshot in roster.snapshots for period in periods]
-    age = "datediff(cutoff, log_date)"
     nearest, farthest = min(p.near for p in periods), max(p.far for p in periods)
-
-    def by_period(rows: DataFrame) -> DataFrame:
-        aged = rows.withColumn("_age", F.expr(age))
-        return aged.withColumn("_period", F.explode_outer(periods_holding("_age", periods)))
-
-    usage = Groups.for_owners(
-        roster.keys, complete_logs(logs, spans), "msno", f"{age} BETWEEN {nearest} AND {farthest}"
-    )
-    per_period = usage.map_rows(by_period, "_period").aggregate(statistics)
-    return per_period.groupBy(*ROSTER_KEYS).agg(
-        *(
-            F.expr(f"max(if(_period = '{period.name}', {name}, NULL)) AS {period.name}_{name}")
-            for period in periods
-            for name in statistics
-        )
+    side_by_side = {
+        f"{period.name}_{name}": f"max(if(period_no = {number}, {name}, NULL))"
+        for number, period in enumerate(periods)
+        for name in statistics
+    }
+    return (
+        Groups.by_key(complete_logs(logs, spans), "msno")
+        .for_owners(roster.keys, f"datediff(cutoff, log_date) BETWEEN {nearest} AND {farthest}")
+        .map_rows(lambda rows: by_period(rows, "cutoff", periods))
+        .regroup(*ROSTER_KEYS, "period_no")
+        .aggregate(statistics)
+        .regroup(*ROSTER_KEYS)
+        .aggregate(side_by_side)
+        .rows()
     )
 
 
-def weekly_usage(logs: DataFrame, last_cutoff: date, metric: str = "seconds_played") -> DataFrame:
+def weekly_usage(logs: DataFrame, last_cutoff: date) -> DataFrame:
     """Last-week usage at ``last_cutoff`` and every seventh day before it, where there was any."""
     week = WEEKS[0].far
     age = f"datediff(DATE '{last_cutoff}', log_date)"
@@ -106,14 +111,13 @@ def weekly_usage(logs: DataFrame, last_cutoff: date, metric: str = "seconds_play
             "*", f"date_sub(DATE '{last_cutoff}', int(weeks_back * {week})) AS cutoff"
         )
 
+    aggregates = {
+        "log_rows": "count(*)",
+        "active_days": "bigint(bit_count(bit_or(shiftleft(1, datediff(cutoff, log_date)))))",
+        **{f"{kind}_seconds": Statistic(kind, "seconds_played") for kind in STATISTICS},
+    }
     usage = Groups.by_key(complete_logs(logs, [(date.min, last_cutoff)]), "msno")
-    return usage.map_rows(by_cutoff, "cutoff").aggregate(
-        {
-            "log_rows": "count(*)",
-            "active_days": "bigint(bit_count(bit_or(shiftleft(1, datediff(cutoff, log_date)))))",
-            **{f"{kind}_seconds": Statistic(kind, metric) for kind in STATISTICS},
-        }
-    )
+    return usage.map_rows(by_cutoff).regroup("msno", "cutoff").aggregate(aggregates).rows()
 
 
 def _statistics(metrics: Iterable[str]) -> dict[str, Statistic]:

@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.dates import compact, month_edge_tests, parse_compact_date
+from lapsewatch.functions.dates import compact, month_edge_tests, parse_compact_date, with_valid_date
 from lapsewatch.operators.groups import Groups, Statistic
 from lapsewatch.snapshots import Roster
 
@@ -173,14 +173,8 @@ def dated_payments(
         payments = payments.where(f"transaction_date <= {compact(through)}")
     if after:
         payments = payments.where(f"transaction_date > {compact(after)}")
-    parsed = payments.withColumns({day: parse_compact_date(day) for day in PAYMENT_DATES})
-    return parsed.where("transaction_date IS NOT NULL")
-
-
-def payment_histories(roster: Roster, payments: DataFrame) -> Groups:
-    """Each subscriber's payments up to the cutoff of the snapshot that lists them."""
-    known = dated_payments(payments, through=roster.last_cutoff)
-    return Groups.for_owners(roster.rows, known, "msno", "transaction_date <= cutoff")
+    expiry = parse_compact_date("membership_expire_date")
+    return with_valid_date(payments, "transaction_date").withColumn("membership_expire_date", expiry)
 
 
 def payment_features(
@@ -192,10 +186,12 @@ def payment_features(
     "on the cutoff day"; None keeps the two apart.
     """
     definitions = {name: _DEFINITIONS[name] for name in features}
-    histories = payment_histories(roster, payments)
+    histories = Groups.by_key(dated_payments(payments, through=roster.last_cutoff), "msno")
     if not _NEED_ORDER.isdisjoint(definitions):
         histories = histories.with_previous(PAYMENT_ORDER, TERMS + PAYMENT_DATES, depth=2)
-    result = histories.aggregate(definitions).fillna(0, list(_ZERO_IF_MISSING & definitions.keys()))
+    known = histories.for_owners(roster.rows, "transaction_date <= cutoff")
+    zero_filled = list(_ZERO_IF_MISSING & definitions.keys())
+    result = known.aggregate(definitions).rows().fillna(0, zero_filled)
     if never is None:
         return result
     return result.fillna(never, list(RECENCY.keys() & definitions.keys()))
@@ -203,16 +199,20 @@ def payment_features(
 
 def usual_terms(roster: Roster, payments: DataFrame) -> DataFrame:
     """Each term's most frequent value (``mode_``, the lowest on a tie) and its ``rows_``."""
+    # Most subscribers repeat one or two combinations of terms, so counting those first leaves few
+    # rows to unpivot.
     combinations = (
         dated_payments(payments, through=roster.last_cutoff)
         .withColumn("cutoff", F.explode(roster.cutoffs))
         .where("transaction_date <= cutoff")
+        .groupBy("msno", "cutoff", *TERMS)
+        .count()
     )
     counts = (
-        combinations.unpivot(["msno", "cutoff"], list(TERMS), "term", "value")
+        combinations.unpivot(["msno", "cutoff", "count"], list(TERMS), "term", "value")
         .where("value IS NOT NULL")
         .groupBy("msno", "cutoff", "term", "value")
-        .count()
+        .agg(F.sum("count").alias("count"))
     )
     winners = counts.groupBy("msno", "cutoff").agg(
         *(

@@ -1,4 +1,4 @@
-"""Feature blocks saved per population and cutoff, and the matrix that joins them."""
+"""Feature blocks saved per population and cutoff."""
 
 import logging
 from collections import defaultdict
@@ -7,9 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapsewatch.features import activity, payments
-from lapsewatch.features.cohorts import cohorts_of
-from lapsewatch.features.profiles import PROFILE_FEATURES, encode_profiles
+from lapsewatch.features.blocks import COHORTS, Features, by_source
 from lapsewatch.session import run_together
 from lapsewatch.snapshots import ROSTER_KEYS, Snapshot
 from lapsewatch.sources.saved import PartitionedTable
@@ -18,35 +16,16 @@ from lapsewatch.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
-PAYMENT_BLOCKS = {
-    "transaction_profile": payments.TRANSACTION_PROFILE,
-    "transaction_dynamics": payments.TRANSACTION_DYNAMICS,
-}
-ACTIVITY_BLOCKS = {
-    "activity_monthly": activity.MONTHS,
-    "activity_weekly": activity.WEEKS,
-    "activity_prior_years": activity.PRIOR_YEARS,
-}
-COHORTS = "cohorts"
-
-FEATURE_BLOCKS = (*PAYMENT_BLOCKS, *ACTIVITY_BLOCKS)
-MATRIX_BLOCKS = (
-    "transaction_profile",
-    "activity_monthly",
-    "transaction_dynamics",
-    "activity_weekly",
-)
-
-
-class FeatureStore:
+
+class FeatureStore(Features):
     """Builds the blocks that a folder lacks and reads the ones it has.
 
-    A block is identified by its name, population and cutoff. Once finished it is reused until
-    ``rebuild`` is asked for; the store does not watch the input tables for changes.
+    A block is identified by its name, population and cutoff. Once finished it is reused until a
+    rebuild is asked for; the store does not watch the input tables for changes.
     """
 
     def __init__(self, tables: Tables, folder: str):
-        self.tables = tables
+        super().__init__(tables)
         self.folder = folder
 
     @classmethod
@@ -54,73 +33,40 @@ class FeatureStore:
         """The store in ``out_dir``, or in a new shared folder, over a folder of Parquet tables."""
         return cls(Tables(spark, data_dir), output_folder(spark, out_dir))
 
-    def columns(self, *blocks: str) -> list[str]:
-        """The names of the blocks' columns, in order and without the keys."""
-        metrics = self.tables.metrics
-        by_block = {COHORTS: ["cohort"], **PAYMENT_BLOCKS} | {
-            block: activity.activity_feature_names(periods, metrics)
-            for block, periods in ACTIVITY_BLOCKS.items()
-        }
-        return [column for block in blocks for column in by_block[block]]
-
-    def features(
-        self, blocks: Sequence[str] = MATRIX_BLOCKS, without: Collection[str] = ()
-    ) -> list[str]:
-        """The feature names of :meth:`matrix`, in column order."""
-        names = [*self.columns(*blocks), *PROFILE_FEATURES]
-        if unknown := sorted(set(without).difference(names)):
-            raise ValueError(f"there are no features named {unknown}")
-        return [name for name in names if name not in without]
-
     def build(
         self, blocks: Sequence[str], snapshots: Sequence[Snapshot], rebuild: Collection[str] = ()
-    ) -> set[tuple[str, Snapshot]]:
-        """Save what is missing, and the blocks named in ``rebuild``. Returns what was saved.
+    ) -> dict[str, tuple[Snapshot, ...]]:
+        """Save what is missing and the blocks named in ``rebuild``; tell what that was, by block.
 
         Blocks that have the same source and lack the same snapshots share one pass over it.
         """
         if unknown := sorted(set(rebuild).difference(blocks)):
             raise ValueError(f"there are no blocks named {unknown}")
-        passes = defaultdict(list)
+        due, lacking = {}, defaultdict(list)
         for block in blocks:
             finished = {} if block in rebuild else self._table(block).finished()
-            if missing := tuple(s for s in snapshots if _part(s) not in finished):
-                passes[_source(block), missing].append(block)
-            log.info("%s: building %d of %d snapshots", block, len(missing), len(snapshots))
-        run_together(
-            self.tables.spark,
-            [partial(self._save, together, missing) for (_, missing), together in passes.items()],
-        )
-        return {
-            (block, snapshot)
-            for (_, missing), together in passes.items()
-            for block in together
-            for snapshot in missing
-        }
+            due[block] = tuple(snapshot for snapshot in snapshots if _part(snapshot) not in finished)
+            log.info("%s: %d of %d snapshots to build", block, len(due[block]), len(snapshots))
+            if due[block]:
+                lacking[due[block]].append(block)
+        passes = [
+            partial(self._save, together, missing)
+            for missing, unfinished in lacking.items()
+            for together in by_source(unfinished)
+        ]
+        run_together(self.tables.spark, passes)
+        return due
 
     def read(self, block: str, snapshots: Sequence[Snapshot]) -> DataFrame:
         """A finished block: ``population``, ``msno`` and its columns."""
-        saved = self._table(block).read([_part(snapshot) for snapshot in snapshots])
-        return saved.selectExpr("population", "msno", *self.columns(block))
-
-    def block(self, block: str, snapshots: Sequence[Snapshot]) -> DataFrame:
-        """A block, built first where it is missing."""
-        self.build([block], snapshots)
-        return self.read(block, snapshots)
-
-    def matrix(
-        self, snapshots: Sequence[Snapshot], blocks: Sequence[str] = MATRIX_BLOCKS
-    ) -> DataFrame:
-        """Per subscriber: ``population``, ``msno``, ``is_churn``, ``cohort`` and all features."""
-        self.build([*blocks, COHORTS], snapshots)
-        roster = self.tables.roster(*snapshots).rows
-        rows = roster.join(encode_profiles(self.tables.members), "msno", "left")
-        for block in (COHORTS, *blocks):
-            rows = rows.join(self.read(block, snapshots), ["msno", "population"], "left")
-        return rows.selectExpr("population", "msno", "is_churn", "cohort", *self.features(blocks))
+        return self._table(block).read([_part(snapshot) for snapshot in snapshots]).drop("cutoff")
+
+    def frames(self, blocks: Sequence[str], snapshots: Sequence[Snapshot]) -> list[DataFrame]:
+        self.build(blocks, snapshots)
+        return [self.read(block, snapshots) for block in blocks]
 
     def _save(self, blocks: Sequence[str], snapshots: Sequence[Snapshot]) -> None:
-        rows = self._compute(blocks, snapshots)
+        rows = self.compute(blocks, snapshots)
         if len(blocks) > 1:
             rows = checkpoint(rows)
 
@@ -133,25 +79,15 @@ class FeatureStore:
 
         run_together(self.tables.spark, [partial(save, block) for block in blocks])
 
-    def _compute(self, blocks: Sequence[str], snapshots: Sequence[Snapshot]) -> DataFrame:
-        tables, roster = self.tables, self.tables.roster(*snapshots)
-        match _source(blocks[0]):
-            case "payments":
-                return payments.payment_features(roster, tables.payments, self.columns(*blocks))
-            case "activity_logs":
-                periods = [period for block in blocks for period in ACTIVITY_BLOCKS[block]]
-                return activity.activity_features(roster, tables.activity_logs, periods)
-            case _:
-                return cohorts_of(roster, tables.payments, tables.members)
-
     def _table(self, block: str) -> PartitionedTable:
         folder = f"{self.folder}/features/{block}"
         return PartitionedTable(self.tables.spark, folder, ["population", "cutoff"])
 
 
-def _source(block: str) -> str:
-    sources = dict.fromkeys(PAYMENT_BLOCKS, "payments") | dict.fromkeys(ACTIVITY_BLOCKS, "activity_logs")
-    return COHORTS if block == COHORTS else sources[block]
+def open_features(spark: SparkSession, data_dir: str, out_dir: str | None) -> Features:
+    """The store in ``out_dir``. Without one, no later run could reuse blocks, so none are saved."""
+    tables = Tables(spark, data_dir)
+    return FeatureStore(tables, out_dir) if out_dir else Features(tables)
 
 
 def _part(snapshot: Snapshot) -> tuple[str, str]:

@@ -6,33 +6,26 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Stands in for infinity, which MLlib refuses; its square still fits in a double.
-LARGEST_VALUE = 1e100
-
-
-def raw_feature_array(features: Sequence[str]) -> Column:
-    """The features as an array of doubles in the given order, with their nulls."""
-    values = ", ".join(f"double(`{name}`)" for name in features)
-    return F.expr(f"CAST(array({values}) AS ARRAY<DOUBLE>)")
-
 
 def feature_array(features: Sequence[str]) -> Column:
-    """The features as an array of finite doubles in the given order; null and NaN become 0."""
-
-    def finite(value: Column) -> Column:
-        filled = F.coalesce(F.nanvl(value, F.lit(0.0)), F.lit(0.0))
-        return F.greatest(F.least(filled, F.lit(LARGEST_VALUE)), F.lit(-LARGEST_VALUE))
-
-    return F.transform(raw_feature_array(features), finite)
+    """The features as an array of doubles in the given order; null and NaN become 0."""
+    return _array_of("nanvl(coalesce({0}, 0D), 0D)", features)
 
 
 def feature_vector(features: Sequence[str]) -> Column:
-    """:func:`feature_array` as an MLlib vector."""
-    return array_to_vector(feature_array(features))
+    """The features as an MLlib vector. Null, NaN and infinity, which MLlib refuses, become 0."""
+    return array_to_vector(_array_of("if(abs({0}) < double('inf'), {0}, 0D)", features))
 
 
 def unpivot_features(rows: DataFrame, features: Sequence[str], *kept: str) -> DataFrame:
-    """One ``feature`` and ``value`` per row and feature, so that one narrow aggregate serves all."""
-    names = ", ".join(f"'{name}'" for name in features)
-    values = rows.select(*kept, F.posexplode(raw_feature_array(features)).alias("place", "value"))
-    return values.selectExpr(*kept, f"array({names})[place] AS feature", "value")
+    """One row per feature, with its ``place`` from 0 and its ``value``.
+
+    One narrow aggregate grouped by ``place`` then serves all features. It compiles in a fraction of
+    the time that hundreds of aggregates side by side would.
+    """
+    return rows.select(*kept, F.posexplode(_array_of("{0}", features)).alias("place", "value"))
+
+
+def _array_of(element: str, features: Sequence[str]) -> Column:
+    elements = ", ".join(element.format(f"double(`{name}`)") for name in features)
+    return F.expr(f"array({elements})" if features else "CAST(array() AS ARRAY<DOUBLE>)")

@@ -33,72 +33,71 @@ class Groups:
     """Rows grouped by ``keys``. ``hot`` is None when no key needs the second lane."""
 
     keys: tuple[str, ...]
+    hot_keys: HotKeys
     ordinary: DataFrame
-    hot: DataFrame | None = None
-    hot_owners: DataFrame | None = None
+    hot: DataFrame | None
 
     @classmethod
     def by_key(cls, rows: DataFrame, key: str) -> "Groups":
         """One group for each value of ``key``."""
         hot_keys = HotKeys.find(rows, [key])
-        if not hot_keys:
-            return cls((key,), rows)
-        return cls((key,), rows.where(~hot_keys.is_hot), rows.where(hot_keys.is_hot))
+        hot = rows.where(hot_keys.is_hot) if hot_keys else None
+        return cls((key,), hot_keys, rows.where(~hot_keys.is_hot), hot)
 
-    @classmethod
-    def for_owners(cls, owners: DataFrame, rows: DataFrame, key: str, belongs: str) -> "Groups":
+    def with_previous(self, order: Sequence[str], columns: Sequence[str], depth: int) -> "Groups":
+        """Add each row's ``step``, from 1, and ``prev<n>_<column>`` for n up to ``depth``."""
+        window = f"PARTITION BY {', '.join(self.keys)} ORDER BY {', '.join(order)}"
+        step = f"bigint(row_number() OVER ({window})) AS step"
+        return self._apply(
+            lambda rows: rows.selectExpr("*", step, *previous_columns(window, columns, depth)),
+            lambda rows: with_previous_rows(rows, self.keys, order, columns, depth),
+        )
+
+    def for_owners(self, owners: DataFrame, belongs: str = "true") -> "Groups":
         """One group per row of ``owners``: the rows with its key that meet the SQL ``belongs``.
 
         Every owner gets a result. To that end a group may hold one extra row whose own columns are
         all null, which aggregates must pass over: count a column, not ``*``.
         """
-        hot_keys = HotKeys.find(rows, [key])
-        ordinary_rows = rows.where(~hot_keys.is_hot).withColumnRenamed(key, "_key")
-        ordinary = (
-            owners.where(~hot_keys.is_hot)
-            .join(ordinary_rows.hint("merge"), F.expr(f"{key} = _key AND ({belongs})"), "left")
-            .drop("_key")
-        )
-        if not hot_keys:
-            return cls(tuple(owners.columns), ordinary)
-        hot = hot_keys.join_hot(rows, owners).where(belongs)
-        return cls(tuple(owners.columns), ordinary, hot, owners.where(hot_keys.is_hot))
-
-    def map_rows(self, change: Callable[[DataFrame], DataFrame], *split_by: str) -> "Groups":
-        """Apply a row-wise change, and divide the groups further by some of its columns."""
-        return replace(
-            self,
-            keys=(*self.keys, *split_by),
-            ordinary=change(self.ordinary),
-            hot=None if self.hot is None else change(self.hot),
-        )
+        (key,) = self.hot_keys.columns
+        is_hot = self.hot_keys.is_hot
 
-    def with_previous(self, order: Sequence[str], columns: Sequence[str], depth: int) -> "Groups":
-        """Add each row's ``step``, from 1, and ``prev<n>_<column>`` for n up to ``depth``."""
-        window = f"PARTITION BY {', '.join(self.keys)} ORDER BY {', '.join(order)}"
-        ordinary = self.ordinary.selectExpr(
-            "*",
-            f"bigint(row_number() OVER ({window})) AS step",
-            *previous_columns(self.keys, order, columns, depth),
+        def join_ordinary(rows: DataFrame) -> DataFrame:
+            # A merge join leaves the rows partitioned by key, as the aggregate needs them.
+            keyed = rows.withColumnRenamed(key, "_key").hint("merge")
+            matches = F.expr(f"{key} = _key AND ({belongs})")
+            return owners.where(~is_hot).join(keyed, matches, "left").drop("_key")
+
+        def join_hot(rows: DataFrame) -> DataFrame:
+            owned = self.hot_keys.join_hot(rows, owners).where(belongs)
+            return owned.unionByName(owners.where(is_hot), allowMissingColumns=True)
+
+        return self._apply(join_ordinary, join_hot).regroup(*owners.columns)
+
+    def map_rows(self, change: Callable[[DataFrame], DataFrame]) -> "Groups":
+        """Apply a change that looks at one row at a time."""
+        return self._apply(change, change)
+
+    def regroup(self, *keys: str) -> "Groups":
+        """Group by other columns, among which is the original key."""
+        return replace(self, keys=keys)
+
+    def aggregate(self, aggregates: Aggregates) -> "Groups":
+        """Reduce each group to one row: its keys, then the aggregates in the given order."""
+        sql = {name: _in_memory_sql(definition) for name, definition in aggregates.items()}
+        return self._apply(
+            lambda rows: _aggregate(rows, self.keys, sql),
+            lambda rows: _aggregate_large_groups(rows, self.keys, aggregates),
         )
-        if self.hot is None:
-            return replace(self, ordinary=ordinary)
-        hot = with_previous_rows(self.hot, self.keys, order, columns, depth)
-        return replace(self, ordinary=ordinary, hot=hot)
 
     def rows(self) -> DataFrame:
         return self.ordinary if self.hot is None else self.ordinary.unionByName(self.hot)
 
-    def aggregate(self, aggregates: Aggregates) -> DataFrame:
-        """One row per group: its keys, then the aggregates in the given order."""
-        sql = {name: _in_memory_sql(definition) for name, definition in aggregates.items()}
-        result = _aggregate(self.ordinary, self.keys, sql)
-        if self.hot is None:
-            return result
-        hot = self.hot
-        if self.hot_owners is not None:
-            hot = hot.unionByName(self.hot_owners, allowMissingColumns=True)
-        return result.unionByName(_aggregate_large_groups(hot, self.keys, aggregates))
+    def _apply(
+        self, to_ordinary: Callable[[DataFrame], DataFrame], to_hot: Callable[[DataFrame], DataFrame]
+    ) -> "Groups":
+        hot = None if self.hot is None else to_hot(self.hot)
+        return replace(self, ordinary=to_ordinary(self.ordinary), hot=hot)
 
 
 def _aggregate(rows: DataFrame, keys: Sequence[str], sql: Mapping[str, str]) -> DataFrame:

@@ -73,11 +73,8 @@ def running_total(
     return cut.join(continued, "_piece", "left").select(*rows.columns, total.alias(name))
 
 
-def previous_columns(
-    keys: Sequence[str], order: Sequence[str], columns: Sequence[str], depth: int
-) -> list[str]:
+def previous_columns(window: str, columns: Sequence[str], depth: int) -> list[str]:
     """SQL for ``prev1_<column>`` to ``prev<depth>_<column>`` over an ordinary window."""
-    window = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)}"
     return [
         f"lag({column}, {back}) OVER ({window}) AS prev{back}_{column}"
         for column in columns
@@ -95,10 +92,11 @@ def with_previous_rows(
     """
     size = max(hot_key_rows(rows.sparkSession), depth)
     own_block = f"(step - 1) DIV {size}"
+    window = f"PARTITION BY _block, {', '.join(keys)} ORDER BY step"
     return (
         number_rows(rows, keys, order, "step")
         .selectExpr("*", f"explode(sequence({own_block}, (step - 1 + {depth}) DIV {size})) _block")
-        .selectExpr("*", *previous_columns(["_block", *keys], ["step"], columns, depth))
+        .selectExpr("*", *previous_columns(window, columns, depth))
         .where(f"_block = {own_block}")
         .drop("_block")
     )

@@ -12,7 +12,7 @@ from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.vectors import feature_array, feature_vector, raw_feature_array
+from lapsewatch.functions.vectors import feature_vector, unpivot_features
 
 FEW_VALUES = 8
 MAX_TOP_SHARE = 0.8
@@ -48,10 +48,11 @@ def measure_spread(
 
     Unless nulls are read as 0, null counts as a value but is never the dominant one.
     """
-    values = feature_array(features) if nulls_as_zero else raw_feature_array(features)
-    counts = rows.select(F.posexplode(values).alias("place", "value")).groupBy("place", "value")
+    values = unpivot_features(rows, features)
     totals = (
-        counts.count()
+        (values.fillna(0) if nulls_as_zero else values)
+        .groupBy("place", "value")
+        .count()
         .groupBy("place")
         .agg(F.expr("count(*)"), F.expr("max(if(value IS NULL, 0, count)) / sum(count)"))
     )

@@ -86,12 +86,12 @@ class HotKeys:
         return salted.join(copied, [*self.columns, "_salt"], how).drop("_salt")
 
     def join_hot(self, rows: DataFrame, lookup: DataFrame) -> DataFrame:
-        """Inner-join only the hot keys' rows to a lookup with a few rows per key."""
+        """Inner-join rows that all have hot keys to a lookup with a few rows per key."""
         if self.overflowed:
             return self.join(rows, lookup, "inner")
         # Bounded: fewer than MAX_LISTED_KEYS keys pass the filter.
         hot_lookup = F.broadcast(lookup.where(self.is_hot))
-        return rows.where(self.is_hot).join(hot_lookup, list(self.columns))
+        return rows.join(hot_lookup, list(self.columns))
 
 
 def skew_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
@@ -105,5 +105,20 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     Spark would find the same by itself, but only after shuffling the other side of the join.
     """
     rows = checkpoint(rows)
-    size = rows.agg(F.expr("sum(octet_length(to_json(struct(*))))")).collect()[0][0]
-    return F.broadcast(rows) if (size or 0) <= MAX_BROADCAST_BYTES else rows
+    return F.broadcast(rows) if _is_small(rows) else rows
+
+
+def narrow_if_cheap(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Drop the rows that match no row of ``wanted``, provided that this takes no shuffle.
+
+    For use ahead of a join that would drop them anyway.
+    """
+    wanted = checkpoint(wanted.distinct())
+    if not _is_small(wanted):
+        return rows
+    return rows.join(F.broadcast(wanted), wanted.columns, "left_semi")
+
+
+def _is_small(rows: DataFrame) -> bool:
+    size = rows.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").collect()[0][0]
+    return size <= MAX_BROADCAST_BYTES

@@ -6,9 +6,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapsewatch.features.blocks import COHORTS, FEATURE_BLOCKS, MATRIX_BLOCKS
 from lapsewatch.features.payments import usual_terms
 from lapsewatch.features.profiles import encode_profiles
-from lapsewatch.features.store import COHORTS, FEATURE_BLOCKS, MATRIX_BLOCKS, FeatureStore
+from lapsewatch.features.store import FeatureStore, open_features
 from lapsewatch.functions.vectors import unpivot_features
 from lapsewatch.snapshots import CYCLE, Cycle
 from lapsewatch.sources.scratch import small_table
@@ -75,9 +76,9 @@ def feature_matrix(
     cycle: Cycle = CYCLE,
     prior_years: bool = False,
 ) -> DataFrame:
-    """Join the label, the saved blocks and the profile into one row of features per subscriber."""
+    """Join the label, the blocks and the profile into one row of features per subscriber."""
     blocks = (*MATRIX_BLOCKS, "activity_prior_years") if prior_years else MATRIX_BLOCKS
-    return FeatureStore.open(spark, data_dir, out_dir).matrix(cycle.current, blocks).drop("cohort")
+    return open_features(spark, data_dir, out_dir).matrix(cycle.current, blocks).drop("cohort")
 
 
 def build_feature_snapshots(
@@ -94,7 +95,7 @@ def build_feature_snapshots(
     store = FeatureStore.open(spark, data_dir, out_dir)
     store.build(FEATURE_BLOCKS, cycle.current, rebuild)
     values = _over_blocks(store, cycle, lambda rows, names: unpivot_features(rows, names, "population"))
-    measured = values.groupBy("population", "block", "feature").agg(
+    measured = values.groupBy("population", "block", "place").agg(
         F.expr("count(*) AS row_count"),
         F.expr("count(value) AS filled_count"),
         F.expr("min(value) AS min_value"),
@@ -104,14 +105,14 @@ def build_feature_snapshots(
     expected = small_table(
         spark,
         [
-            (snapshot.population, block, feature, snapshot.cutoff)
+            (snapshot.population, block, place, feature, snapshot.cutoff)
             for snapshot in cycle.current
             for block in FEATURE_BLOCKS
-            for feature in store.columns(block)
+            for place, feature in enumerate(store.columns(block))
         ],
-        "population string, block string, feature string, cutoff date",
+        "population string, block string, place int, feature string, cutoff date",
     )
-    summary = expected.join(measured, ["population", "block", "feature"], "left")
+    summary = expected.join(measured, ["population", "block", "place"], "left").drop("place")
     return summary.fillna(0, ["row_count", "filled_count"])
 
 
@@ -133,7 +134,7 @@ def resume_feature_snapshots(
     statuses = small_table(
         spark,
         [
-            (s.population, block, s.cutoff, "built" if (block, s) in built else "reused")
+            (s.population, block, s.cutoff, "built" if s in built[block] else "reused")
             for s in cycle.current
             for block in FEATURE_BLOCKS
         ],

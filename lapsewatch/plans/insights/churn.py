@@ -8,8 +8,9 @@ from lapsewatch.features.payments import PAYMENT_ORDER, dated_payments
 from lapsewatch.features.profiles import dated_members
 from lapsewatch.operators.distributions import attribute_values
 from lapsewatch.operators.metrics import churn_rates
-from lapsewatch.operators.skew import skew_join
+from lapsewatch.operators.skew import narrow_if_cheap, skew_join
 from lapsewatch.snapshots import CYCLE, Cycle
+from lapsewatch.sources.scratch import checkpoint
 from lapsewatch.sources.tables import Tables
 
 _PROFILE_SEGMENTS = {
@@ -89,9 +90,8 @@ def activity_before_cancel(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Tables(spark, data_dir)
     occasion = ["msno", "cancel_date"]
-    cancellations = dated_payments(tables.payments.where("is_cancel = 1")).selectExpr(
-        "seq", "msno", "transaction_date AS cancel_date"
-    )
+    dated = dated_payments(tables.payments.where("is_cancel = 1"))
+    cancellations = checkpoint(dated.selectExpr("seq", "msno", "transaction_date AS cancel_date"))
     days_before = (
         cancellations.select(*occasion)
         .distinct()
@@ -99,7 +99,7 @@ def activity_before_cancel(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("log_date", F.date_sub("cancel_date", "age"))
     )
     daily = (
-        complete_logs(tables.activity_logs)
+        complete_logs(narrow_if_cheap(tables.activity_logs, cancellations.select("msno")))
         .groupBy("msno", "log_date")
         .agg(F.expr("count(*) AS log_rows"), F.expr("sum(seconds_played) AS seconds"))
     )

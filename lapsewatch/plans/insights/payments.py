@@ -3,13 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lapsewatch.features.payments import (
-    PAYMENT_DATES,
-    PAYMENT_ORDER,
-    TERMS,
-    dated_payments,
-    payment_histories,
-)
+from lapsewatch.features.payments import PAYMENT_DATES, PAYMENT_ORDER, TERMS, dated_payments
 from lapsewatch.operators.groups import Groups
 from lapsewatch.snapshots import CYCLE, Cycle
 from lapsewatch.sources.tables import Tables
@@ -106,5 +100,6 @@ def payment_cohort_retention(spark: SparkSession, data_dir: str, cycle: Cycle =
 
 def _consecutive_payments(tables: Tables, cycle: Cycle, columns: tuple[str, ...]) -> DataFrame:
     """The training population's labelled payments that follow another, with its ``columns``."""
-    histories = payment_histories(tables.roster(cycle.train), tables.payments)
-    return histories.with_previous(PAYMENT_ORDER, columns, depth=1).rows().where("step > 1")
+    histories = Groups.by_key(dated_payments(tables.payments, through=cycle.train.cutoff), "msno")
+    steps = histories.with_previous(PAYMENT_ORDER, columns, depth=1)
+    return steps.for_owners(tables.population(cycle.train)).rows().where("step > 1")

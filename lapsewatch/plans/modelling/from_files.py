@@ -51,7 +51,7 @@ def churn_run_from_files(
     store = _extract(spark, data_dir, out_dir, cycle, metrics, multiline)
     table = modelling_table(store.matrix(cycle.current), seed)
     training, scoring = table.where(cycle.train.lists_row), table.where(cycle.score.lists_row)
-    models = fit_cohort_models(training, store.features(), PRESETS[preset], seed)
+    models = fit_cohort_models(training, store.names(), PRESETS[preset], seed)
     outputs = RunOutputs(spark, out_dir, preset)
     outputs.write_importance(models.history)
     return outputs.write_scores(checkpoint(models.score(scoring).select("msno", "cohort", "score")))

@@ -46,7 +46,7 @@ def train_and_score(
     """
     store = FeatureStore.open(spark, data_dir, out_dir)
     table = modelling_table(store.matrix(cycle.current), seed)
-    features = store.features(without=without)
+    features = store.names(without=without)
     models = fit_cohort_models(table.where(cycle.train.lists_row), features, PRESETS[preset], seed)
     scores = checkpoint(models.score(table).select(*_SUBSCRIBER, "score"))
     outputs = RunOutputs(spark, store.folder, preset)
@@ -137,6 +137,6 @@ def score_with_saved_models(
 
 def _fit_and_save(store: FeatureStore, cycle: Cycle, preset: str, seed: int) -> CohortModels:
     training = modelling_table(store.matrix([cycle.train]), seed)
-    models = fit_cohort_models(training, store.features(), PRESETS[preset], seed)
+    models = fit_cohort_models(training, store.names(), PRESETS[preset], seed)
     RunOutputs(store.tables.spark, store.folder, preset).save_models(models)
     return models

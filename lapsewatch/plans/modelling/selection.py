@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.features.cohorts import HISTORY, of_cohort
-from lapsewatch.features.store import FeatureStore
+from lapsewatch.features.store import open_features
 from lapsewatch.functions.vectors import feature_array, unpivot_features
 from lapsewatch.operators import selection
 from lapsewatch.operators.metrics import NOISE, separation
@@ -24,11 +24,11 @@ def near_constant_features(
     max_top_share: float = selection.MAX_TOP_SHARE,
 ) -> DataFrame:
     """Decide which features are too close to constant to train on."""
-    store = FeatureStore.open(spark, data_dir, out_dir)
-    rows = of_cohort(store.matrix([cycle.train]), HISTORY)
+    source = open_features(spark, data_dir, out_dir)
+    rows = of_cohort(source.matrix([cycle.train]), HISTORY)
     return small_table(
         spark,
-        selection.measure_spread(rows, store.features(), max_top_share),
+        selection.measure_spread(rows, source.names(), max_top_share),
         "feature string, feature_no int, distinct_values int, top_share double, kept boolean",
     )
 
@@ -41,9 +41,9 @@ def correlated_features(
     max_correlation: float = selection.MAX_CORRELATION,
 ) -> DataFrame:
     """Decide which of the varied features only repeat an earlier one."""
-    store = FeatureStore.open(spark, data_dir, out_dir)
-    rows = scratch_table(of_cohort(store.matrix([cycle.train]), HISTORY))
-    varied = selection.drop_near_constant(rows, store.features())
+    source = open_features(spark, data_dir, out_dir)
+    rows = scratch_table(of_cohort(source.matrix([cycle.train]), HISTORY))
+    varied = selection.drop_near_constant(rows, source.names())
     return small_table(
         spark,
         selection.measure_redundancy(rows, varied, max_correlation),
@@ -55,9 +55,9 @@ def feature_correlations(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cycle: Cycle = CYCLE
 ) -> DataFrame:
     """Give the correlation of every two variables among the label and the features."""
-    store = FeatureStore.open(spark, data_dir, out_dir)
-    rows = scratch_table(of_cohort(store.matrix([cycle.train]), HISTORY))
-    names = ["is_churn", *store.features()]
+    source = open_features(spark, data_dir, out_dir)
+    rows = scratch_table(of_cohort(source.matrix([cycle.train]), HISTORY))
+    names = ["is_churn", *source.names()]
     matrix = selection.correlation_matrix(rows, names)
     matrix[abs(matrix) < NOISE] = 0
     return small_table(
@@ -74,11 +74,11 @@ def design_matrix(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cycle: Cycle = CYCLE
 ) -> DataFrame:
     """Give subscribers with payments one array of the varied features, and write its layout."""
-    store = FeatureStore.open(spark, data_dir, out_dir)
-    rows = of_cohort(store.matrix(cycle.current), HISTORY)
-    varied = selection.drop_near_constant(rows.where(cycle.train.lists_row), store.features())
+    source = open_features(spark, data_dir, out_dir)
+    rows = scratch_table(of_cohort(source.matrix(cycle.current), HISTORY))
+    varied = selection.drop_near_constant(rows.where(cycle.train.lists_row), source.names())
     layout = small_table(spark, enumerate(varied), "position int, feature string")
-    publish_report(layout, f"{store.folder}/design_features", "position")
+    publish_report(layout, f"{out_dir}/design_features", "position")
     return rows.select("population", "msno", "is_churn", feature_array(varied).alias("features"))
 
 
@@ -86,13 +86,13 @@ def feature_drift(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cycle: Cycle = CYCLE
 ) -> DataFrame:
     """Show how far each feature's mean moved from training to scoring, in standard deviations."""
-    store = FeatureStore.open(spark, data_dir, out_dir)
-    matrix = store.matrix(cycle.current).withColumn("trains", cycle.train.lists_row)
+    source = open_features(spark, data_dir, out_dir)
+    matrix = source.matrix(cycle.current).withColumn("trains", cycle.train.lists_row)
     train, score = "FILTER (WHERE trains)", "FILTER (WHERE NOT trains)"
     varies = f"min(value) {train} < max(value) {train}"
     measured = (
-        unpivot_features(matrix, store.features(), "trains")
-        .groupBy("feature")
+        unpivot_features(matrix, source.names(), "trains")
+        .groupBy("place")
         .agg(
             F.expr(f"count_if(value IS NULL) {train} AS train_nulls"),
             F.expr(f"count_if(value IS NULL) {score} AS score_nulls"),
@@ -103,7 +103,7 @@ def feature_drift(
         .withColumn("shift", F.expr("try_divide(score_mean - train_mean, train_sd)"))
         .withColumn("shift", F.expr(f"if(abs(shift) < {NOISE}, 0D, shift)"))
     )
-    return _for_every_feature(measured, store.features(), "train_nulls", "score_nulls")
+    return _for_every_feature(measured, source.names(), "train_nulls", "score_nulls")
 
 
 def features_by_label(
@@ -114,14 +114,14 @@ def features_by_label(
     block: str = "transaction_profile",
 ) -> DataFrame:
     """Show how well each feature of a block, on its own, tells churners from stayers."""
-    store = FeatureStore.open(spark, data_dir, out_dir)
-    labelled = store.block(block, [cycle.train]).join(store.tables.population(cycle.train), "msno")
-    values = unpivot_features(labelled, store.columns(block), "is_churn")
-    measured = separation(values, ["feature"], "value")
-    return _for_every_feature(measured, store.columns(block), "churners", "stayers")
+    source = open_features(spark, data_dir, out_dir)
+    labelled = source.block(block, [cycle.train]).join(source.tables.population(cycle.train), "msno")
+    values = unpivot_features(labelled, source.columns(block), "is_churn")
+    measured = separation(values, ["place"], "value")
+    return _for_every_feature(measured, source.columns(block), "churners", "stayers")
 
 
 def _for_every_feature(measured: DataFrame, features: list[str], *counts: str) -> DataFrame:
-    """Keep one row per feature even when there were no subscribers to measure."""
-    names = small_table(measured.sparkSession, zip(features), "feature string")
-    return names.join(measured, "feature", "left").fillna(0, list(counts))
+    """Name the features, keeping a row for each even if there were no subscribers to measure."""
+    names = small_table(measured.sparkSession, enumerate(features), "place int, feature string")
+    return names.join(measured, "place", "left").drop("place").fillna(0, list(counts))

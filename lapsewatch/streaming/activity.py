@@ -7,14 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from lapsewatch.features.activity import (
-    MONTHS,
-    WEEKS,
-    Period,
-    complete_logs,
-    metrics_of,
-    periods_holding,
-)
+from lapsewatch.features.activity import MONTHS, WEEKS, Period, by_period, complete_logs, metrics_of
 from lapsewatch.operators.skew import skew_join
 from lapsewatch.sources.saved import KeyedTable, SavedTable
 from lapsewatch.streaming.follower import Follower
@@ -41,11 +34,11 @@ class ActivityWindows(Follower):
             for metric in metrics_of(stream)
             for kind in ("mean", "max", "min")
         ]
+        logs = complete_logs(stream, [period.span(self.cutoff) for period in self.periods])
+        names = F.lit([period.name for period in self.periods])
         totals = (
-            complete_logs(stream, [period.span(self.cutoff) for period in self.periods])
-            .withColumn("_age", F.expr(f"datediff(DATE '{self.cutoff}', log_date)"))
-            .withColumn("period", F.explode(periods_holding("_age", self.periods)))
-            .groupBy("msno", "period")
+            by_period(logs, f"DATE '{self.cutoff}'", self.periods)
+            .groupBy("msno", names[F.col("period_no")].alias("period"))
             .agg(F.expr("count(*) AS log_rows"), *statistics)
         )
         return totals.writeStream.outputMode("update").foreachBatch(
