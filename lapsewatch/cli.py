@@ -13,18 +13,18 @@ from typing import get_args, get_origin
 from pyspark.sql import DataFrame
 
 from lapsewatch.plans import streams
-from lapsewatch.plans.features import backfills, blocks
+from lapsewatch.plans.features import backfills, blocks, families
 from lapsewatch.plans.ingest import deliveries, extracts
 from lapsewatch.plans.insights import churn, payments
 from lapsewatch.plans.modelling import baselines, from_files, samples, scoring, selection, studies
-from lapsewatch.plans.profiling import estimates, histories, members, tables
+from lapsewatch.plans.profiling import estimates, histories, members, rows, tables
 from lapsewatch.session import start_session
 from lapsewatch.snapshots import Cycle
 
 _JOB_MODULES = (
     *(deliveries, extracts),
-    *(tables, members, histories, estimates),
-    *(blocks, backfills),
+    *(tables, members, rows, histories, estimates),
+    *(blocks, families, backfills),
     *(payments, churn),
     *(selection, samples, baselines, scoring, from_files, studies),
     streams,

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.features.payments import dated_payments
-from lapsewatch.snapshots import ROSTER_KEYS, Roster
+from lapsewatch.snapshots import Roster
 
 HISTORY = "history"
 PROFILE_ONLY = "profile_only"
@@ -25,9 +25,9 @@ def cohorts_of(roster: Roster, payments: DataFrame, members: DataFrame) -> DataF
         .otherwise(UNKNOWN)
     )
     return (
-        roster.keys.join(first_payments, "msno", "left")
+        roster.rows.join(first_payments, "msno", "left")
         .join(profiles, "msno", "left")
-        .select(*ROSTER_KEYS, cohort.alias("cohort"))
+        .select(*roster.rows.columns, cohort.alias("cohort"))
     )
 
 

@@ -57,6 +57,8 @@ def _gap_stats(day: str) -> dict[str, str | Statistic]:
     }
 
 
+PAYMENT_ROWS = {"payment_rows": "count(seq)"}
+
 EVENT_COUNT = {"trans_all_time": "count(is_cancel)"}
 
 FLAG_COUNTS = {
@@ -79,6 +81,12 @@ LATEST_TERMS = {f"latest_{term}": f"max_by({term}, step)" for term in TERMS}
 
 FIRST_TERMS = {f"start_{term}": f"min_by({term}, step)" for term in TERMS}
 
+PREVIOUS_TERMS = {
+    f"{place}_last_{term}": f"max_by(prev{back}_{term}, step)"
+    for back, place in ((1, "second"), (2, "third"))
+    for term in TERMS
+}
+
 _ROW_PAIRS = ((1, 2), (1, 3), (2, 3))
 
 RECENT_CHANGES = {
@@ -160,8 +168,10 @@ TRANSACTION_PROFILE = (
 
 TRANSACTION_DYNAMICS = LATEST_DATE_EDGES | PRICE_MISMATCH | CHANGE_COUNTS | GAP_STATS
 
-_DEFINITIONS = TRANSACTION_PROFILE | TRANSACTION_DYNAMICS | {"payment_rows": "count(seq)"}
-_NEED_ORDER = set(LATEST_TERMS | FIRST_TERMS | RECENT_CHANGES | CHANGE_COUNTS | GAP_STATS)
+_DEFINITIONS = TRANSACTION_PROFILE | TRANSACTION_DYNAMICS | PREVIOUS_TERMS | PAYMENT_ROWS
+_NEED_ORDER = set(
+    FIRST_TERMS | LATEST_TERMS | PREVIOUS_TERMS | RECENT_CHANGES | CHANGE_COUNTS | GAP_STATS
+)
 _ZERO_IF_MISSING = TRANSACTION_PROFILE.keys() - EVENT_SHARES.keys() - RECENCY.keys()
 
 

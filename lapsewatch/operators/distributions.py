@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Smaller densities are reported as 0.
@@ -22,6 +22,22 @@ def value_counts(rows: DataFrame, attributes: Mapping[str, str], name: str) -> D
     return values.groupBy("attribute", "value").agg(F.count("*").alias(name))
 
 
+def summary_rows(
+    rows: DataFrame, label: str, summaries: Mapping[str, Mapping[str, str | Column]]
+) -> DataFrame:
+    """One row per named set of aggregates over the whole table, even if that is empty."""
+
+    def summary(name: str, aggregates: Mapping[str, str | Column]) -> Column:
+        fields = (
+            (F.expr(aggregate) if isinstance(aggregate, str) else aggregate).alias(field)
+            for field, aggregate in aggregates.items()
+        )
+        return F.struct(F.lit(name).alias(label), *fields)
+
+    together = F.array(*(summary(name, aggregates) for name, aggregates in summaries.items()))
+    return rows.agg(together.alias("summaries")).select(F.inline("summaries"))
+
+
 def histogram(rows: DataFrame, by: Sequence[str], bins: int, name: str) -> DataFrame:
     """Per group, equal bins over the range of its integer ``value``, empty bins included.
 

@@ -48,11 +48,14 @@ class ClassCounts(NamedTuple):
         """The share of churners; one half when there is nobody to go by."""
         return self.churners / self.total if self.total else 0.5
 
-    def per_bag(self, bags: int, stayers_per_churner: int | None = None) -> "ClassCounts":
-        """What each of ``bags`` bags holds at a class ratio; by default, the present ratio."""
+    def per_bag(
+        self, bags: int, stayers_per_churner: int | None = None, stayers: int | None = None
+    ) -> "ClassCounts":
+        """What each bag holds: by default an even part of the stayers, at the present ratio."""
+        even_part = self.stayers // bags
+        stayers = even_part if stayers is None else min(stayers, even_part)
         if stayers_per_churner is None:
             stayers_per_churner = max(self.stayers // max(self.churners, 1), 1)
-        stayers = self.stayers // bags
         return ClassCounts(stayers, min(stayers // stayers_per_churner, self.churners))
 
 

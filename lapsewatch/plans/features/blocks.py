@@ -58,6 +58,21 @@ def assign_cohorts(
     return FeatureStore.open(spark, data_dir, out_dir).block(COHORTS, cycle.current)
 
 
+def feature_snapshot(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    cycle: Cycle = CYCLE,
+    block: str = "transaction_profile",
+    population: str = "score",
+    rebuild: bool = False,
+) -> DataFrame:
+    """Save or rebuild one block of one population, leaving everything else in the store alone."""
+    store, snapshots = FeatureStore.open(spark, data_dir, out_dir), [cycle.named(population)]
+    store.build([block], snapshots, rebuild=[block] if rebuild else [])
+    return store.block(block, snapshots)
+
+
 def profile_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn every member profile into 20 numeric features."""
     return encode_profiles(Tables(spark, data_dir).members)

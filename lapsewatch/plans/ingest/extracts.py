@@ -17,6 +17,25 @@ from lapsewatch.sources.scratch import output_folder
 from lapsewatch.sources.tables import Tables
 
 
+def extract_by_keys(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    table: str = "payments",
+    keys_from: tuple[str, ...] = ("train_population",),
+    max_rows_per_file: int = MAX_ROWS_PER_FILE,
+) -> DataFrame:
+    """Write the rows of a table whose key occurs in some other tables, as CSV of bounded size.
+
+    Rows are not cleaned, except that NaN is written as missing.
+    """
+    rows = Tables(spark, data_dir).rows_of(table, keys_from)
+    doubles = [name for name, kind in rows.dtypes if kind == "double"]
+    rows = rows.withColumns({name: F.expr(f"nanvl({name}, NULL)") for name in doubles})
+    folder = f"{output_folder(spark, out_dir)}/csv_extracts/{table}"
+    return publish_csv(rows, folder, max_rows_per_file)
+
+
 def extract_population_activity(
     spark: SparkSession,
     data_dir: str,
@@ -26,17 +45,17 @@ def extract_population_activity(
 ) -> DataFrame:
     """Write the logs, payments and profiles of both populations as CSV files of bounded size.
 
-    Rows are not cleaned, except that NaN is written as missing. Returns the extract of the logs.
+    Returns the extract of the logs.
     """
-    tables, folder = Tables(spark, data_dir), output_folder(spark, out_dir)
-
-    def extract(table: str) -> DataFrame:
-        rows = tables.rows_of(table, *cycle.current)
-        doubles = [name for name, kind in rows.dtypes if kind == "double"]
-        rows = rows.withColumns({name: F.expr(f"nanvl({name}, NULL)") for name in doubles})
-        return publish_csv(rows, f"{folder}/csv_extracts/{table}", max_rows_per_file)
-
-    extracts = run_together(spark, [partial(extract, table) for table in SOURCE_TABLES])
+    extract = partial(
+        extract_by_keys,
+        spark,
+        data_dir,
+        output_folder(spark, out_dir),
+        keys_from=cycle.tables,
+        max_rows_per_file=max_rows_per_file,
+    )
+    extracts = run_together(spark, [partial(extract, table=table) for table in SOURCE_TABLES])
     return extracts[SOURCE_TABLES.index("activity_logs")]
 
 

@@ -7,7 +7,8 @@ from lapsewatch.features.cohorts import cohorts_of
 from lapsewatch.features.payments import payment_features
 from lapsewatch.functions.losses import row_log_loss
 from lapsewatch.models.baselines import UNSEEN, carry_forward, logistic_scores
-from lapsewatch.operators.metrics import summarise_scores, with_overall
+from lapsewatch.operators.distributions import summary_rows
+from lapsewatch.operators.metrics import log_loss, summarise_scores, with_overall
 from lapsewatch.snapshots import CYCLE, Cycle
 from lapsewatch.sources.csv_files import read_predictions, write_predictions
 from lapsewatch.sources.scratch import checkpoint, output_folder
@@ -23,12 +24,24 @@ LOGISTIC_FEATURES = (
 )
 
 
+def constant_baseline(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    cycle: Cycle = CYCLE,
+    score: float = UNSEEN,
+) -> DataFrame:
+    """Write predictions that give every subscriber the same churn probability."""
+    scores = Tables(spark, data_dir).keys_of(cycle.score.table).withColumn("score", F.lit(score))
+    return write_predictions(scores, f"{output_folder(spark, out_dir)}/constant/predictions")
+
+
 def carry_forward_baseline(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cycle: Cycle = CYCLE
 ) -> DataFrame:
     """Write predictions in which everyone is expected to do what they did last period."""
     tables = Tables(spark, data_dir)
-    scores = carry_forward(tables.keys_of(cycle.score), tables.population(cycle.train))
+    scores = carry_forward(tables.keys_of(cycle.score.table), tables.population(cycle.train))
     return write_predictions(scores, f"{output_folder(spark, out_dir)}/carry_forward/predictions")
 
 
@@ -36,15 +49,29 @@ def baseline_log_loss(spark: SparkSession, data_dir: str, cycle: Cycle = CYCLE)
     """Measure three rules on the training labels: the log loss that any model has to beat."""
     tables = Tables(spark, data_dir)
     scored = carry_forward(tables.population(cycle.train), tables.population(cycle.prior))
-    results = [
-        F.struct(
-            F.lit(scorer).alias("scorer"),
-            F.count("*").alias("subscribers"),
-            F.avg(row_log_loss(score)).alias("log_loss"),
-        )
-        for scorer, score in {"all_zero": "0D", "constant": f"{UNSEEN}D", "carry_forward": "score"}.items()
-    ]
-    return scored.agg(F.array(*results).alias("results")).select(F.inline("results"))
+    rules = {"all_zero": "0D", "constant": f"{UNSEEN}D", "carry_forward": "score"}
+    summaries = {
+        scorer: {"subscribers": "count(*)", "log_loss": F.avg(row_log_loss(score))}
+        for scorer, score in rules.items()
+    }
+    return summary_rows(scored, "scorer", summaries)
+
+
+def prediction_log_loss(
+    spark: SparkSession, data_dir: str, cycle: Cycle = CYCLE, predictions: str | None = None
+) -> DataFrame:
+    """Judge last month's ``predictions`` by the labels known now, overall and per cohort.
+
+    Labelled subscribers whom the file lacks are counted, not scored. Without a file, it judges the
+    carry-forward predictions.
+    """
+    tables = Tables(spark, data_dir)
+    labelled = cohorts_of(tables.roster(cycle.train), tables.payments, tables.members)
+    if predictions:
+        scores = labelled.join(read_predictions(spark, predictions), "msno", "left")
+    else:
+        scores = carry_forward(labelled, tables.population(cycle.prior))
+    return log_loss(with_overall(scores, "cohort"), ["cohort"])
 
 
 def score_summary(

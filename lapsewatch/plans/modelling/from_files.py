@@ -71,9 +71,9 @@ def _extract(
     saved = SavedTables(spark, f"{out_dir}/extracts/{cycle.score.cutoff}", declared)
 
     def extract(table: str) -> None:
-        rows = raw.rows_of(table, *cycle.current) if table in SOURCE_TABLES else raw.read(table)
+        rows = raw.rows_of(table, cycle.tables) if table in SOURCE_TABLES else raw.read(table)
         saved.table(table).replace(rows)
 
-    names = [cycle.train.table, cycle.score.table, *SOURCE_TABLES]
+    names = [*cycle.tables, *SOURCE_TABLES]
     run_together(spark, [partial(extract, name) for name in names if not saved.table(name).latest()])
     return FeatureStore(saved, out_dir)

@@ -27,17 +27,30 @@ def holdout_split(
     return Tables(spark, data_dir).population(cycle.train).withColumn("subset", subset)
 
 
+def shuffled_population(
+    spark: SparkSession, data_dir: str, cycle: Cycle = CYCLE, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Number the labelled subscribers from 1 in a random order."""
+    labelled = Tables(spark, data_dir).roster(cycle.train).rows
+    return shuffled(labelled, ["population"], seed).select("row_no", "msno", "is_churn")
+
+
 def rebalanced_bags(
     spark: SparkSession,
     data_dir: str,
     cycle: Cycle = CYCLE,
     bags: int = 10,
     stayers_per_churner: int = 2,
+    stayers_per_bag: int | None = None,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Deal the stayers into shuffled bags, and add churners to each up to a chosen ratio."""
+    """Deal the stayers into shuffled bags, and add churners to each up to a chosen ratio.
+
+    The stayers are divided evenly, unless ``stayers_per_bag`` asks for fewer.
+    """
     labelled = Tables(spark, data_dir).population(cycle.train)
-    return _shuffled_bags(labelled, bags, stayers_per_churner, seed)
+    size = ClassCounts.of(labelled).per_bag(bags, stayers_per_churner, stayers_per_bag)
+    return _shuffled_bags(labelled, bags, size, seed)
 
 
 def stratified_bags(
@@ -48,9 +61,10 @@ def stratified_bags(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Make shuffled bags that keep the population's ratio of stayers to churners."""
-    return _shuffled_bags(Tables(spark, data_dir).population(cycle.train), bags, None, seed)
+    labelled = Tables(spark, data_dir).population(cycle.train)
+    return _shuffled_bags(labelled, bags, ClassCounts.of(labelled).per_bag(bags), seed)
 
 
-def _shuffled_bags(labelled: DataFrame, bags: int, ratio: int | None, seed: int) -> DataFrame:
-    drawn = draw_bags(labelled, bags, ClassCounts.of(labelled).per_bag(bags, ratio), seed)
+def _shuffled_bags(labelled: DataFrame, bags: int, size: ClassCounts, seed: int) -> DataFrame:
+    drawn = draw_bags(labelled, bags, size, seed)
     return shuffled(drawn, ["bag"], seed).select("bag", "row_no", "msno", "is_churn")

@@ -70,6 +70,18 @@ def feature_correlations(
     )
 
 
+def pruned_feature_matrix(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cycle: Cycle = CYCLE
+) -> DataFrame:
+    """Give subscribers with payments only the varied, uncorrelated features, with nulls as 0."""
+    source = open_features(spark, data_dir, out_dir)
+    rows = scratch_table(of_cohort(source.matrix(cycle.current), HISTORY))
+    training = rows.where(cycle.train.lists_row)
+    varied = selection.drop_near_constant(training, source.names())
+    kept = selection.drop_correlated(training, varied)
+    return rows.selectExpr("population", "msno", "is_churn", *kept).fillna(0, kept)
+
+
 def design_matrix(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cycle: Cycle = CYCLE
 ) -> DataFrame:

@@ -64,7 +64,7 @@ def approx_metric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_key_overlap(spark: SparkSession, data_dir: str, cycle: Cycle = CYCLE) -> DataFrame:
     """Estimate how many subscribers each pair of input tables shares, reading each table once."""
     tables = Tables(spark, data_dir)
-    names = [cycle.train.table, cycle.score.table, *SOURCE_TABLES]
+    names = [*cycle.tables, *SOURCE_TABLES]
     return key_overlaps({name: tables.read(name) for name in names}, "msno")
 
 

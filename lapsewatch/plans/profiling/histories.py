@@ -14,25 +14,27 @@ from lapsewatch.sources.scratch import output_folder, scratch_table
 from lapsewatch.sources.tables import Tables
 
 
+def cancel_sides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Divide all paying subscribers into those who ever cancelled and those who never did."""
+    side = "if(count_if(is_cancel = 1) > 0, 'cancelled', 'never_cancelled') AS side"
+    return Tables(spark, data_dir).payments.groupBy("msno").agg(F.expr(side))
+
+
+def export_histories(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export all histories as CSV files which, in name order, are sorted by subscriber and date."""
+    ordered = _sorted_across_files(Tables(spark, data_dir).payments)
+    return publish_csv(ordered, f"{output_folder(spark, out_dir)}/histories")
+
+
 def export_cancel_histories(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Export the histories of subscribers who ever cancelled, and of all others, as sorted CSV.
-
-    Each side has its own folder, whose files in name order are sorted by subscriber and date.
-    """
+    """Export sorted histories in two folders: of subscribers who ever cancelled, and of the rest."""
     payments = Tables(spark, data_dir).payments
-    side = "if(count_if(is_cancel = 1) > 0, 'cancelled', 'never_cancelled') AS side"
-    sides = scratch_table(payments.groupBy("msno").agg(F.expr(side)))
-    order = ["side", "msno", *_history_order()]
-    ordered = (
-        skew_join(payments, sides, ["msno"], "inner")
-        .select(*payments.columns, "side")
-        .repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-    )
+    sides = scratch_table(cancel_sides(spark, data_dir))
+    sided = skew_join(payments, sides, ["msno"], "inner").select(*payments.columns, "side")
     folder = f"{output_folder(spark, out_dir)}/cancel_histories"
-    exported = publish_csv(ordered, folder, partition_by=["side"])
+    exported = publish_csv(_sorted_across_files(sided, "side"), folder, partition_by=["side"])
     # Bounded: there are two sides.
     sizes = F.broadcast(sides.groupBy("side").agg(F.expr("count(*) AS side_subscribers")))
     return exported.join(sizes, "side").select(
@@ -92,5 +94,11 @@ def _history_order() -> list[Column]:
     return [F.asc_nulls_last("transaction_date"), F.asc("seq")]
 
 
+def _sorted_across_files(payments: DataFrame, *folders: str) -> DataFrame:
+    """Ranges cover the whole sort key, so a very long history continues over several files."""
+    order = [*folders, "msno", *_history_order()]
+    return payments.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
 def _first_cancellers(payments: DataFrame, count: int) -> DataFrame:
     return payments.where("is_cancel = 1").select("msno").distinct().orderBy("msno").limit(count)

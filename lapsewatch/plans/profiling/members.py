@@ -8,6 +8,7 @@ from lapsewatch.operators.distributions import (
     attribute_values,
     histogram,
     kernel_density,
+    summary_rows,
     value_counts,
 )
 from lapsewatch.snapshots import CYCLE, Cycle
@@ -40,13 +41,16 @@ def member_value_counts(spark: SparkSession, data_dir: str, cycle: Cycle = CYCLE
 
 def age_summary(spark: SparkSession, data_dir: str, cycle: Cycle = CYCLE) -> DataFrame:
     """Give the least, greatest and mean stated age, overall and within plausible ranges."""
-    summaries = ", ".join(
-        f"""struct('{name}' AS age_range, count({age}) AS member_count,
-                   min({age}) AS min_age, max({age}) AS max_age, avg({age}) AS mean_age)"""
+    summaries = {
+        name: {
+            "member_count": f"count({age})",
+            "min_age": f"min({age})",
+            "max_age": f"max({age})",
+            "mean_age": f"avg({age})",
+        }
         for name, age in _AGES.items()
-    )
-    profiles = _listed_profiles(Tables(spark, data_dir), cycle)
-    return profiles.selectExpr(f"array({summaries}) AS ranges").select(F.inline("ranges"))
+    }
+    return summary_rows(_listed_profiles(Tables(spark, data_dir), cycle), "age_range", summaries)
 
 
 def account_age(spark: SparkSession, data_dir: str, cycle: Cycle = CYCLE) -> DataFrame:
@@ -77,7 +81,7 @@ def density_by_label(
 
 
 def _listed_profiles(tables: Tables, cycle: Cycle) -> DataFrame:
-    return dated_members(tables.members).join(tables.keys_of(*cycle.current), "msno", "left_semi")
+    return dated_members(tables.members).join(tables.keys_of(*cycle.tables), "msno", "left_semi")
 
 
 def _account_age(cycle: Cycle) -> str:

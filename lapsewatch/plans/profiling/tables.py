@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.dates import parse_compact_date
-from lapsewatch.operators.distributions import value_counts
+from lapsewatch.operators.distributions import summary_rows, value_counts
 from lapsewatch.snapshots import CYCLE, Cycle
 from lapsewatch.sources.schemas import ACTIVITY_METRICS, DATE_COLUMNS, SOURCE_TABLES
 from lapsewatch.sources.tables import Tables
@@ -25,9 +25,8 @@ def source_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def report(table: str) -> DataFrame:
         rows = tables.read(table)
-        findings = F.array(*(_column_quality(name, kind) for name, kind in rows.dtypes))
-        totals = rows.agg(findings.alias("findings"))
-        return totals.select(F.lit(table).alias("table_name"), F.inline("findings"))
+        checks = {name: _column_quality(name, kind) for name, kind in rows.dtypes}
+        return summary_rows(rows, "column_name", checks).selectExpr(f"'{table}' AS table_name", "*")
 
     return reduce(DataFrame.union, map(report, SOURCE_TABLES))
 
@@ -48,7 +47,7 @@ def key_profile(spark: SparkSession, data_dir: str, cycle: Cycle = CYCLE) -> Dat
             "coalesce(max(count) FILTER (WHERE msno IS NOT NULL), 0) AS max_rows_per_key",
         )
 
-    names = [cycle.train.table, cycle.score.table, *SOURCE_TABLES]
+    names = [*cycle.tables, *SOURCE_TABLES]
     return reduce(DataFrame.union, map(profile, names))
 
 
@@ -90,7 +89,7 @@ def coverage_by_label(spark: SparkSession, data_dir: str, cycle: Cycle = CYCLE)
     tables = Tables(spark, data_dir)
     return (
         tables.population(cycle.train)
-        .join(tables.keys_of(cycle.score).selectExpr("msno", "1 AS scored"), "msno", "left")
+        .join(tables.population(cycle.score).selectExpr("msno", "1 AS scored"), "msno", "left")
         .join(tables.members.selectExpr("msno", "1 AS profiled"), "msno", "left")
         .groupBy("is_churn")
         .agg(
@@ -104,19 +103,49 @@ def coverage_by_label(spark: SparkSession, data_dir: str, cycle: Cycle = CYCLE)
 def payment_value_counts(spark: SparkSession, data_dir: str, cycle: Cycle = CYCLE) -> DataFrame:
     """Count the populations' transactions by payment method and by stored date."""
     attributes = {name: name for name in ("payment_method_id", "transaction_date")}
-    payments = Tables(spark, data_dir).rows_of("payments", *cycle.current, columns=attributes)
+    payments = Tables(spark, data_dir).rows_of("payments", cycle.tables, list(attributes))
     return value_counts(payments, attributes, "payment_count")
 
 
-def _column_quality(name: str, kind: str) -> Column:
+def column_counts(
+    spark: SparkSession, data_dir: str, table: str = "payments", column: str = "payment_plan_days"
+) -> DataFrame:
+    """Count the rows of any table by the values of one column, null included."""
+    rows = Tables(spark, data_dir).read(table)
+    return rows.groupBy(F.col(column).alias("value")).agg(F.expr("count(*) AS row_count"))
+
+
+def numeric_summary(spark: SparkSession, data_dir: str, table: str = "activity_logs") -> DataFrame:
+    """Give the count, least, greatest and mean value of a table's numeric columns but its dates."""
+    rows = Tables(spark, data_dir).read(table)
+    numbers = {
+        name: f"nanvl(double({name}), NULL)"
+        for name, kind in rows.dtypes
+        if kind != "string" and name not in DATE_COLUMNS
+    }
+    return summary_rows(
+        rows,
+        "column_name",
+        {
+            name: {
+                "filled_count": f"count({number})",
+                "min_value": f"min({number})",
+                "max_value": f"max({number})",
+                "mean_value": f"avg({number})",
+            }
+            for name, number in numbers.items()
+        },
+    )
+
+
+def _column_quality(name: str, kind: str) -> dict[str, Column]:
     missing = F.isnull(name) | F.isnan(name) if kind == "double" else F.isnull(name)
     if name in DATE_COLUMNS:
         invalid = F.isnotnull(name) & F.isnull(parse_compact_date(name))
     else:
         invalid = F.expr(_IMPLAUSIBLE.get(name, "false"))
-    return F.struct(
-        F.lit(name).alias("column_name"),
-        F.count("*").alias("row_count"),
-        F.count_if(missing).alias("missing_count"),
-        F.count_if(invalid).alias("invalid_count"),
-    )
+    return {
+        "row_count": F.count("*"),
+        "missing_count": F.count_if(missing),
+        "invalid_count": F.count_if(invalid),
+    }

@@ -51,7 +51,7 @@ def stream_population_extract(
     every: str | None = None,
 ) -> DataFrame:
     """Append the populations' complete log rows to an extract, storing a re-sent row only once."""
-    subscribers = Tables(spark, data_dir).keys_of(*cycle.current)
+    subscribers = Tables(spark, data_dir).keys_of(*cycle.tables)
     follower = PopulationExtract(spark, f"{out_dir}/streams/population_extract", subscribers)
     return follower.run(read_inbox(spark, inbox, "activity_logs"), every)
 

@@ -48,6 +48,17 @@ class Cycle:
     def current(self) -> tuple[Snapshot, Snapshot]:
         return self.train, self.score
 
+    @property
+    def tables(self) -> tuple[str, str]:
+        """The names of the two current lists."""
+        return self.train.table, self.score.table
+
+    def named(self, population: str) -> Snapshot:
+        for snapshot in (self.prior, *self.current):
+            if snapshot.population == population:
+                return snapshot
+        raise ValueError(f"there is no population named {population!r}")
+
 
 CYCLE = Cycle.ending(date(2017, 2, 28))
 

@@ -45,6 +45,9 @@ CSV_LINES = {"line_id": "bigint", "feed": "string", "file_name": "string", "line
 
 SOURCE_TABLES = ("members", "payments", "activity_logs")
 
+# The tables in which a key can repeat.
+FACT_TABLES = frozenset({"payments", "activity_logs"})
+
 DATE_COLUMNS = frozenset(
     {
         "registration_init_time",

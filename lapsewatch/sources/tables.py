@@ -1,6 +1,6 @@
 """The input tables of one data folder."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property, reduce
 
@@ -11,7 +11,7 @@ from lapsewatch.snapshots import Roster, Snapshot
 from lapsewatch.sources.csv_files import read_csv
 from lapsewatch.sources.folders import exists
 from lapsewatch.sources.saved import SavedTable
-from lapsewatch.sources.schemas import ACTIVITY_KEYS, ACTIVITY_METRICS, columns_of, ddl
+from lapsewatch.sources.schemas import ACTIVITY_KEYS, ACTIVITY_METRICS, FACT_TABLES, columns_of, ddl
 
 
 @dataclass(frozen=True)
@@ -50,16 +50,17 @@ class Tables:
     def roster(self, *snapshots: Snapshot) -> Roster:
         return Roster.of({snapshot: self.population(snapshot) for snapshot in snapshots})
 
-    def keys_of(self, *snapshots: Snapshot) -> DataFrame:
-        """The keys of several populations, once for each list that has them."""
-        lists = (self.population(snapshot).select("msno") for snapshot in snapshots)
-        return reduce(DataFrame.union, lists)
+    def keys_of(self, *tables: str) -> DataFrame:
+        """The keys of several tables, once for each row that has them."""
+        return reduce(DataFrame.union, (self.read(table).select("msno") for table in tables))
 
-    def rows_of(self, table: str, *snapshots: Snapshot, columns: Iterable[str] = ()) -> DataFrame:
-        """A table's rows whose key is in any of the populations, with all or some ``columns``."""
+    def rows_of(self, table: str, lists: Sequence[str], columns: Sequence[str] = ()) -> DataFrame:
+        """A table's rows whose key occurs in any of the ``lists``, with all or some ``columns``."""
         rows = self.read(table).select("msno", *columns) if columns else self.read(table)
-        listed = skew_join(rows, self.keys_of(*snapshots), ["msno"], "left_semi")
-        return listed.select(*rows.columns)
+        keys = self.keys_of(*lists)
+        if not FACT_TABLES.isdisjoint(lists):
+            keys = keys.distinct()
+        return skew_join(rows, keys, ["msno"], "left_semi").select(*rows.columns)
 
 
 @dataclass(frozen=True)
