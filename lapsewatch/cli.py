@@ -1,6 +1,6 @@
 """The command line: ``python -m lapsewatch <job> [options]``.
 
-Every job in ``lapsewatch.plans`` is a command, and its keyword arguments are that command's options.
+Every job in ``lapsewatch.plans`` is a command, and its arguments are that command's options.
 """
 
 import argparse

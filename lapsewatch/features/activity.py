@@ -121,7 +121,9 @@ def weekly_usage(logs: DataFrame, last_cutoff: date) -> DataFrame:
 
 
 def _statistics(metrics: Iterable[str]) -> dict[str, Statistic]:
-    return {f"{kind}_{metric}": Statistic(kind, metric) for kind in STATISTICS for metric in metrics}
+    return {
+        f"{kind}_{metric}": Statistic(kind, metric) for kind in STATISTICS for metric in metrics
+    }
 
 
 def _has_all_metrics(logs: DataFrame) -> str:

@@ -11,7 +11,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.dates import compact, month_edge_tests, parse_compact_date, with_valid_date
+from lapsewatch.functions.dates import (
+    compact,
+    month_edge_tests,
+    parse_compact_date,
+    with_valid_date,
+)
 from lapsewatch.operators.groups import Groups, Statistic
 from lapsewatch.snapshots import Roster
 
@@ -184,7 +189,9 @@ def dated_payments(
     if after:
         payments = payments.where(f"transaction_date > {compact(after)}")
     expiry = parse_compact_date("membership_expire_date")
-    return with_valid_date(payments, "transaction_date").withColumn("membership_expire_date", expiry)
+    return with_valid_date(payments, "transaction_date").withColumn(
+        "membership_expire_date", expiry
+    )
 
 
 def payment_features(
@@ -233,7 +240,9 @@ def usual_terms(roster: Roster, payments: DataFrame) -> DataFrame:
     columns = [
         column
         for term in TERMS
-        for column in (f"{term}.value AS mode_{term}", f"coalesce(-{term}.rarity, 0) AS rows_{term}")
+        for column in (
+            f"{term}.value AS mode_{term}", f"coalesce(-{term}.rarity, 0) AS rows_{term}"
+        )
     ]
     listed = roster.keys.join(winners, ["msno", "cutoff"], "left")
     return listed.selectExpr("population", "msno", *columns)

@@ -45,7 +45,9 @@ class FeatureStore(Features):
         due, lacking = {}, defaultdict(list)
         for block in blocks:
             finished = {} if block in rebuild else self._table(block).finished()
-            due[block] = tuple(snapshot for snapshot in snapshots if _part(snapshot) not in finished)
+            due[block] = tuple(
+                snapshot for snapshot in snapshots if _part(snapshot) not in finished
+            )
             log.info("%s: %d of %d snapshots to build", block, len(due[block]), len(snapshots))
             if due[block]:
                 lacking[due[block]].append(block)

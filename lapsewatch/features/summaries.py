@@ -73,7 +73,7 @@ class RollingSummary:
         return version and date.fromisoformat(version.note["cutoff"])
 
     def advance(self, payments: DataFrame, to: date) -> None:
-        """Move to a cutoff, marking rows ``inserted``, ``updated`` or ``kept``. Never moves back."""
+        """Move to a later cutoff, marking rows ``inserted``, ``updated`` or ``kept``."""
         saved_through = self.cutoff
         if saved_through and saved_through >= to:
             return

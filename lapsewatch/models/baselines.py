@@ -40,7 +40,9 @@ def logistic_scores(
         return rows.withColumn("score", F.lit(counts.churn_rate))
     vector = feature_vector(features).alias("features")
     # MLlib halves its penalty term.
-    regression = LogisticRegression(labelCol="is_churn", regParam=2 * penalty, tol=1e-14, maxIter=500)
+    regression = LogisticRegression(
+        labelCol="is_churn", regParam=2 * penalty, tol=1e-14, maxIter=500
+    )
     model = regression.fit(labelled.select("is_churn", vector))
     scored = model.transform(rows.select("*", vector))
     return scored.select(*rows.columns, vector_to_array("probability")[1].alias("score"))

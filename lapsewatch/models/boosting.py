@@ -57,7 +57,10 @@ class BoostedModel:
         if not self.trees or labelled.isEmpty():
             return []
         # MLlib's logistic loss is twice the natural-log loss.
-        return [loss / 2 for loss in self.trees.evaluateEachIteration(_examples(labelled, self.features))]
+        return [
+            loss / 2
+            for loss in self.trees.evaluateEachIteration(_examples(labelled, self.features))
+        ]
 
     def first_rounds(self, rounds: int) -> "BoostedModel":
         """The model as it stood after some rounds, without fitting it again."""
@@ -73,7 +76,9 @@ class BoostedModel:
     def split_counts(self) -> Counter[str]:
         """How many splits use each feature. MLlib's own importances measure gain instead."""
         text = self.trees.toDebugString if self.trees else ""
-        return Counter(self.features[int(place)] for place in re.findall(r"If \(feature (\d+)", text))
+        return Counter(
+            self.features[int(place)] for place in re.findall(r"If \(feature (\d+)", text)
+        )
 
     def save(self, spark: SparkSession, folder: str) -> None:
         if self.trees:
@@ -88,18 +93,10 @@ class BoostedModel:
         return cls(tuple(note["features"]), note["base_rate"], trees)
 
 
-def grow_trees(
-    labelled: DataFrame, features: Sequence[str], settings: TreeSettings, seed: int = DEFAULT_SEED
-) -> BoostedModel:
-    """Fit all rounds. Rows that lack either label give a model of their churn rate alone."""
-    counts = ClassCounts.of(labelled)
-    if not (counts.stayers and counts.churners and features):
-        return BoostedModel(tuple(features), counts.churn_rate)
-    shared_folder(labelled.sparkSession)
-    classifier = GBTClassifier(
+def classifier_for(settings: TreeSettings, seed: int) -> GBTClassifier:
+    return GBTClassifier(
         featuresCol="_vector",
         labelCol="is_churn",
-        predictionCol="_prediction",
         maxIter=settings.rounds,
         stepSize=settings.rate,
         maxDepth=settings.depth,
@@ -109,9 +106,20 @@ def grow_trees(
         checkpointInterval=5,
         seed=seed,
     )
+
+
+def grow_trees(
+    labelled: DataFrame, features: Sequence[str], settings: TreeSettings, seed: int = DEFAULT_SEED
+) -> BoostedModel:
+    """Fit all rounds. Rows that lack either label give a model of their churn rate alone."""
+    counts = ClassCounts.of(labelled)
+    if not (counts.stayers and counts.churners and features):
+        return BoostedModel(tuple(features), counts.churn_rate)
+    shared_folder(labelled.sparkSession)
     # MLlib samples rows by position, so the same rows must always lie in the same order.
-    arranged = labelled.repartition(_partitions_for(counts.total), "msno").sortWithinPartitions("msno")
-    trees = classifier.fit(_examples(arranged, features))
+    spread = labelled.repartition(_partitions_for(counts.total), "msno")
+    examples = _examples(spread.sortWithinPartitions("msno"), features)
+    trees = classifier_for(settings, seed).fit(examples)
     trees.setProbabilityCol("_chances").setRawPredictionCol("").setPredictionCol("")
     return BoostedModel(tuple(features), counts.churn_rate, trees)
 

@@ -1,4 +1,4 @@
-"""One model per cohort: rich features where there are payments, the profile where there are none."""
+"""One model per cohort: all features where there are payments, else the profile alone."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -88,5 +88,8 @@ def fit_cohort_models(
     training: DataFrame, features: Sequence[str], preset: Preset, seed: int = DEFAULT_SEED
 ) -> CohortModels:
     """Fit both models, side by side, on the labelled rows of a :func:`modelling_table`."""
-    fits = [partial(fit, training, features, preset, seed) for fit in (fit_history_model, fit_profile_model)]
+    fits = [
+        partial(fit, training, features, preset, seed)
+        for fit in (fit_history_model, fit_profile_model)
+    ]
     return CohortModels(*run_together(training.sparkSession, fits))

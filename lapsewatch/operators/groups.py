@@ -27,6 +27,8 @@ class Statistic(NamedTuple):
 # Output names with their definitions: a statistic, or a SQL aggregate with a fixed-size state.
 Aggregates = Mapping[str, str | Statistic]
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Groups:
@@ -74,7 +76,7 @@ class Groups:
 
         return self._apply(join_ordinary, join_hot).regroup(*owners.columns)
 
-    def map_rows(self, change: Callable[[DataFrame], DataFrame]) -> "Groups":
+    def map_rows(self, change: Step) -> "Groups":
         """Apply a change that looks at one row at a time."""
         return self._apply(change, change)
 
@@ -93,9 +95,7 @@ class Groups:
     def rows(self) -> DataFrame:
         return self.ordinary if self.hot is None else self.ordinary.unionByName(self.hot)
 
-    def _apply(
-        self, to_ordinary: Callable[[DataFrame], DataFrame], to_hot: Callable[[DataFrame], DataFrame]
-    ) -> "Groups":
+    def _apply(self, to_ordinary: Step, to_hot: Step) -> "Groups":
         hot = None if self.hot is None else to_hot(self.hot)
         return replace(self, ordinary=to_ordinary(self.ordinary), hot=hot)
 

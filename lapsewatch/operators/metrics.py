@@ -98,7 +98,9 @@ def lift_by_decile(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     return deciles.withColumns(
         {
             "lift": F.try_divide("churn_rate", all_churners / F.sum("subscribers").over(group)),
-            "captured_share": F.try_divide(F.sum("churners").over(group.orderBy("decile")), all_churners),
+            "captured_share": F.try_divide(
+                F.sum("churners").over(group.orderBy("decile")), all_churners
+            ),
         }
     )
 

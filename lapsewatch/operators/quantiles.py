@@ -14,9 +14,9 @@ def describe(
 ) -> DataFrame:
     """Per group, the ``count``, ``mean``, ``min``, ``max`` and named quantiles of non-null values.
 
-    Quantile ``p`` is interpolated at position ``p * (count - 1)`` of the sorted values. Equal values
-    are counted before the shuffle, the distinct ones are cut into ranges, and only the pieces that
-    hold a wanted position are looked at again.
+    Quantile ``p`` is interpolated at position ``p * (count - 1)`` of the sorted values. Equal
+    values are counted before the shuffle, the distinct ones are cut into ranges, and only the
+    pieces that hold a wanted position are looked at again.
     """
     counts = rows.groupBy(*keys, F.expr(f"double({column}) AS _value")).agg(
         F.count(column).alias("_rows")

@@ -94,7 +94,9 @@ def measure_redundancy(
         tracked = np.flatnonzero(kept & (np.abs(correlations[place]) > max_correlation))
         if tracked.size:
             first = tracked[0]
-            verdicts.append(Redundancy(feature, False, features[first], correlations.item(place, first)))
+            verdicts.append(
+                Redundancy(feature, False, features[first], correlations.item(place, first))
+            )
         else:
             kept[place] = True
             verdicts.append(Redundancy(feature, True, None, None))

@@ -30,7 +30,10 @@ def trailing_distinct_keys(
         handed_on.groupBy(F.expr(f"date_add({day}, age) AS {day}"))
         .agg(
             F.expr(f"max(if(age = 0, day_rows, NULL)) AS {count_name}"),
-            *(F.expr(_distinct_where(f"age <= {reach}")).alias(name) for name, reach in reaches.items()),
+            *(
+                F.expr(_distinct_where(f"age <= {reach}")).alias(name)
+                for name, reach in reaches.items()
+            ),
         )
         .where(f"{count_name} IS NOT NULL")
     )

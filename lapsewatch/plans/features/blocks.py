@@ -109,7 +109,9 @@ def build_feature_snapshots(
     """
     store = FeatureStore.open(spark, data_dir, out_dir)
     store.build(FEATURE_BLOCKS, cycle.current, rebuild)
-    values = _over_blocks(store, cycle, lambda rows, names: unpivot_features(rows, names, "population"))
+    values = _over_blocks(
+        store, cycle, lambda rows, names: unpivot_features(rows, names, "population")
+    )
     measured = values.groupBy("population", "block", "place").agg(
         F.expr("count(*) AS row_count"),
         F.expr("count(value) AS filled_count"),
@@ -139,7 +141,9 @@ def resume_feature_snapshots(
     built = store.build(FEATURE_BLOCKS, cycle.current)
 
     def filled_cells(rows: DataFrame, names: list[str]) -> DataFrame:
-        return rows.selectExpr("population", f"size(array_compact(array({', '.join(names)}))) AS cells")
+        return rows.selectExpr(
+            "population", f"size(array_compact(array({', '.join(names)}))) AS cells"
+        )
 
     measured = (
         _over_blocks(store, cycle, filled_cells)
@@ -162,8 +166,9 @@ def _over_blocks(
     store: FeatureStore, cycle: Cycle, measure: Callable[[DataFrame, list[str]], DataFrame]
 ) -> DataFrame:
     """Apply ``measure`` to each saved block and its feature names, and stack the results."""
-    measured = (
-        measure(store.read(block, cycle.current), store.columns(block)).withColumn("block", F.lit(block))
-        for block in FEATURE_BLOCKS
-    )
-    return reduce(DataFrame.union, measured)
+
+    def measured(block: str) -> DataFrame:
+        rows = store.read(block, cycle.current)
+        return measure(rows, store.columns(block)).withColumn("block", F.lit(block))
+
+    return reduce(DataFrame.union, map(measured, FEATURE_BLOCKS))

@@ -1,6 +1,6 @@
 """Checking and loading delivered CSV files, and applying them to the stored tables.
 
-These jobs read the ``csv_lines`` table, or the files in ``<delivery_dir>/<feed>/`` if that is given.
+These jobs read the ``csv_lines`` table, or the files in ``<delivery_dir>/<feed>/`` if given.
 """
 
 from functools import partial, reduce
@@ -56,14 +56,18 @@ def load_activity_files(
 def delivery_reject_report(
     spark: SparkSession, data_dir: str, delivery_dir: str | None = None
 ) -> DataFrame:
-    """Count, per delivered file, the lines that a load would accept and why it would not the rest."""
+    """Count, per delivered file, the lines that a load would accept, and the others by fault."""
     lines = _lines(spark, data_dir, delivery_dir)
 
     def verdicts(feed: Feed) -> DataFrame:
-        return judge_lines(lines, feed).select(F.lit(feed.name).alias("feed"), "file_name", "verdict")
+        return judge_lines(lines, feed).select(
+            F.lit(feed.name).alias("feed"), "file_name", "verdict"
+        )
 
     judged = run_together(spark, [partial(verdicts, feed) for feed in deliveries.FEEDS])
-    counts = [f"count_if(verdict = '{verdict}') AS {name}" for name, verdict in _REPORTED_VERDICTS.items()]
+    counts = [
+        f"count_if(verdict = '{verdict}') AS {name}" for name, verdict in _REPORTED_VERDICTS.items()
+    ]
     return (
         reduce(DataFrame.union, judged)
         .groupBy("feed", "file_name")

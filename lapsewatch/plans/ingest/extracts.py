@@ -72,7 +72,9 @@ def extract_population_payments(
     return table.read()
 
 
-def clean_activity_logs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def clean_activity_logs(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Write the complete log rows as a table by month, and the others under their fault.
 
     Both come from one pass. Rows set aside keep their date as it was stored, in ``stored_date``.

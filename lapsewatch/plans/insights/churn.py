@@ -70,7 +70,9 @@ def expiry_leakage_audit(spark: SparkSession, data_dir: str, cycle: Cycle = CYCL
         .agg(F.max("membership_expire_date").alias("known_expiry"))
     )
     subscribers = _labelled_profiles(tables, cycle).join(known, "msno", "left")
-    by_days = churn_rates(subscribers.withColumn("days", F.datediff("expires_on", "known_expiry")), ["days"])
+    by_days = churn_rates(
+        subscribers.withColumn("days", F.datediff("expires_on", "known_expiry")), ["days"]
+    )
     relation = """CASE WHEN days > 0 THEN 'later' WHEN days = 0 THEN 'equal'
                        WHEN days < 0 THEN 'earlier' ELSE 'missing' END AS relation"""
     # The median sees one row per number of days, which the calendar bounds.

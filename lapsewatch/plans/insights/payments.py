@@ -10,7 +10,7 @@ from lapsewatch.sources.tables import Tables
 
 
 def payment_steps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Annotate every transaction with the terms of the two before it and the days since the last."""
+    """Annotate every transaction with the two previous terms and the days since the last."""
     histories = Groups.by_key(dated_payments(Tables(spark, data_dir).payments), "msno")
     steps = histories.with_previous(PAYMENT_ORDER, TERMS + PAYMENT_DATES, depth=2).rows()
     return steps.selectExpr(
@@ -25,7 +25,7 @@ def payment_steps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def plan_transitions(spark: SparkSession, data_dir: str, cycle: Cycle = CYCLE) -> DataFrame:
-    """Count the moves between consecutive methods, plans and prices, and the churners among them."""
+    """Count the moves from one method, plan or price to the next, and the churners among them."""
     moves = ", ".join(f"'{term}', prev1_{term}, {term}" for term in TERMS)
     move = ["attribute", "from_value", "to_value"]
     per_subscriber = (
@@ -94,7 +94,9 @@ def payment_cohort_retention(spark: SparkSession, data_dir: str, cycle: Cycle =
     since = F.expr("int(months_between(month, first_month)) AS months_since")
     payers = months.groupBy("first_month", since).agg(F.expr("count(*) AS payers"))
     # Everyone pays in their first month, so no later month has more payers.
-    sized = payers.withColumn("cohort_size", F.max("payers").over(Window.partitionBy("first_month")))
+    sized = payers.withColumn(
+        "cohort_size", F.max("payers").over(Window.partitionBy("first_month"))
+    )
     return sized.withColumn("share", F.expr("payers / cohort_size"))
 
 

@@ -75,5 +75,7 @@ def _extract(
         saved.table(table).replace(rows)
 
     names = [*cycle.tables, *SOURCE_TABLES]
-    run_together(spark, [partial(extract, name) for name in names if not saved.table(name).latest()])
+    run_together(
+        spark, [partial(extract, name) for name in names if not saved.table(name).latest()]
+    )
     return FeatureStore(saved, out_dir)

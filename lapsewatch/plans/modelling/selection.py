@@ -127,7 +127,9 @@ def features_by_label(
 ) -> DataFrame:
     """Show how well each feature of a block, on its own, tells churners from stayers."""
     source = open_features(spark, data_dir, out_dir)
-    labelled = source.block(block, [cycle.train]).join(source.tables.population(cycle.train), "msno")
+    labelled = source.block(block, [cycle.train]).join(
+        source.tables.population(cycle.train), "msno"
+    )
     values = unpivot_features(labelled, source.columns(block), "is_churn")
     measured = separation(values, ["place"], "value")
     return _for_every_feature(measured, source.columns(block), "churners", "stayers")

@@ -38,7 +38,10 @@ def approx_activity_medians(spark: SparkSession, data_dir: str, cycle: Cycle = C
         logs.withColumn("cutoff", F.explode(roster.cutoffs))
         .where(f"datediff(cutoff, log_date) BETWEEN {month.near} AND {month.far}")
         .groupBy("msno", "cutoff")
-        .agg(F.expr("count(*) AS log_rows"), *(F.expr(f"{sql} AS {name}") for name, sql in medians.items()))
+        .agg(
+            F.expr("count(*) AS log_rows"),
+            *(F.expr(f"{sql} AS {name}") for name, sql in medians.items()),
+        )
     )
     return roster.keys.join(usage, ["msno", "cutoff"], "left").selectExpr(
         "population", "msno", "coalesce(log_rows, 0) AS log_rows", *medians
@@ -51,7 +54,10 @@ def approx_metric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     metrics, shares = metrics_of(logs), list(QUANTILES.values())
     monthly = logs.groupBy(F.trunc("log_date", "month").alias("log_month")).agg(
         F.expr("count(*) AS log_rows"),
-        *(F.percentile_approx(F.col(m).cast("double"), shares, QUANTILE_ACCURACY).alias(m) for m in metrics),
+        *(
+            F.percentile_approx(F.col(m).cast("double"), shares, QUANTILE_ACCURACY).alias(m)
+            for m in metrics
+        ),
     )
     return monthly.unpivot(["log_month", "log_rows"], metrics, "metric", "found").selectExpr(
         "log_month",

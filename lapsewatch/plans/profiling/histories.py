@@ -29,7 +29,7 @@ def export_histories(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def export_cancel_histories(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Export sorted histories in two folders: of subscribers who ever cancelled, and of the rest."""
+    """Export sorted histories in two folders: of those who ever cancelled, and of the rest."""
     payments = Tables(spark, data_dir).payments
     sides = scratch_table(cancel_sides(spark, data_dir))
     sided = skew_join(payments, sides, ["msno"], "inner").select(*payments.columns, "side")
@@ -49,7 +49,9 @@ def cancel_history_preview(spark: SparkSession, data_dir: str, rows: int = 30_00
     subscribers = broadcast_if_small(_first_cancellers(payments, rows))
     order = ["msno", *_history_order()]
     preview = payments.join(subscribers, "msno", "left_semi").orderBy(*order).limit(rows)
-    return preview.select(F.row_number().over(Window.orderBy(*order)).alias("row_no"), *payments.columns)
+    return preview.select(
+        F.row_number().over(Window.orderBy(*order)).alias("row_no"), *payments.columns
+    )
 
 
 def subscriber_history(
@@ -82,7 +84,9 @@ def split_by_last_payment(
             F.expr("bool_or(is_cancel = 1) AS cancelled"),
         )
         .where("cancelled AND last_date IS NOT NULL")
-        .selectExpr("msno", "last_date", f"if(last_date < DATE '{day}', 'earlier', 'later') AS side")
+        .selectExpr(
+            "msno", "last_date", f"if(last_date < DATE '{day}', 'earlier', 'later') AS side"
+        )
     )
     table = SavedTable(spark, f"{output_folder(spark, out_dir)}/cancellers", ["side"])
     table.replace(cancellers)

@@ -56,11 +56,15 @@ def age_summary(spark: SparkSession, data_dir: str, cycle: Cycle = CYCLE) -> Dat
 def account_age(spark: SparkSession, data_dir: str, cycle: Cycle = CYCLE) -> DataFrame:
     """Give the days from each subscriber's registration to the scoring cutoff, with the label."""
     tables = Tables(spark, data_dir)
-    labels = tables.roster(*cycle.current).rows.groupBy("msno").agg(F.expr("max(is_churn) is_churn"))
+    labels = tables.roster(*cycle.current).rows.groupBy("msno").agg(
+        F.expr("max(is_churn) is_churn")
+    )
     return (
         dated_members(tables.members)
         .join(labels, "msno")
-        .selectExpr("msno", "registered_on", f"{_account_age(cycle)} AS account_age_days", "is_churn")
+        .selectExpr(
+            "msno", "registered_on", f"{_account_age(cycle)} AS account_age_days", "is_churn"
+        )
     )
 
 
@@ -90,5 +94,7 @@ def _account_age(cycle: Cycle) -> str:
 
 def _compared_values(tables: Tables, cycle: Cycle) -> DataFrame:
     profiles = dated_members(tables.members).join(tables.population(cycle.train), "msno")
-    attributes = {"city": "city", "registered_via": "registered_via", "account_age": _account_age(cycle)}
+    attributes = {
+        "city": "city", "registered_via": "registered_via", "account_age": _account_age(cycle)
+    }
     return attribute_values(profiles, attributes, "is_churn")

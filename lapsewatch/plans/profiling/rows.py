@@ -43,7 +43,9 @@ def complete_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_activity(spark: SparkSession, data_dir: str, cycle: Cycle = CYCLE) -> DataFrame:
     """List the complete log rows of the month up to the scoring cutoff."""
-    return complete_logs(Tables(spark, data_dir).activity_logs, [MONTHS[0].span(cycle.score.cutoff)])
+    return complete_logs(
+        Tables(spark, data_dir).activity_logs, [MONTHS[0].span(cycle.score.cutoff)]
+    )
 
 
 def all_listings(spark: SparkSession, data_dir: str, cycle: Cycle = CYCLE) -> DataFrame:

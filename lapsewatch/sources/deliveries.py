@@ -99,7 +99,9 @@ def accepted_rows(lines: DataFrame, feed: Feed) -> DataFrame:
     """The typed rows of a feed's accepted lines, with their ``line_id``."""
     row = f"struct(line_id, {', '.join(feed.columns)})"
     # Not a filter: Spark would push that below the parsing and split each line once per test.
-    return judge_lines(lines, feed).selectExpr(f"inline(if(verdict = 'accepted', array({row}), NULL))")
+    return judge_lines(lines, feed).selectExpr(
+        f"inline(if(verdict = 'accepted', array({row}), NULL))"
+    )
 
 
 class LoadedFeed:
@@ -120,7 +122,10 @@ class LoadedFeed:
             judge_lines(lines, self.feed).selectExpr(
                 "file_name",
                 "line_id",
-                *(f"if(verdict = 'accepted', {name}, NULL) AS {name}" for name in self.feed.columns),
+                *(
+                    f"if(verdict = 'accepted', {name}, NULL) AS {name}"
+                    for name in self.feed.columns
+                ),
                 "nullif(verdict, 'accepted') AS reason",
                 "if(verdict = 'accepted', NULL, line_text) AS line_text",
                 "if(verdict IN ('accepted', 'header', 'blank'), verdict, 'rejected') AS outcome",

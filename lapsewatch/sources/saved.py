@@ -113,7 +113,9 @@ class SavedTable(_ParquetVersions):
 class KeyedTable(SavedTable):
     """A table with one current row per key, updated at the cost of the changed rows only."""
 
-    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], max_updates: int = 16):
+    def __init__(
+        self, spark: SparkSession, folder: str, keys: Sequence[str], max_updates: int = 16
+    ):
         super().__init__(spark, folder)
         self.keys = keys
         self.max_updates = max_updates

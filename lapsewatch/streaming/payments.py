@@ -85,5 +85,7 @@ class RecentChanges(Follower):
                 "seen", F.expr("array_union(seen, coalesce(recent, seen))")
             )
         self.table.upsert(
-            arrived.selectExpr("msno", f"slice(sort_array(seen, false), 1, {RECENT_ROWS}) AS recent")
+            arrived.selectExpr(
+                "msno", f"slice(sort_array(seen, false), 1, {RECENT_ROWS}) AS recent"
+            )
         )

@@ -1,9 +1,11 @@
 """Helpers shared by the tests."""
 
+import csv
+import io
 import math
 import os
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -12,6 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "DOUBLE[]": "array<double>"}
 
 
+class Stopped(Exception):
+    """Stands in for a run that is killed."""
+
+
+def stop(*_):
+    raise Stopped
+
+
 def sample_data(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
@@ -42,6 +52,29 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
         assert not differences, f"{tuple(left[:3])} differs in {differences}"
 
 
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def files_in(folder: str) -> dict[str, int]:
+    """Every file below a folder, with the time at which it was written."""
+    files = (path for path in Path(folder).rglob("*") if path.is_file())
+    return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in files}
+
+
+def csv_files(folder: str | Path) -> list[list[list[str]]]:
+    """The lines of the CSV files below a folder, in name order, as a plain CSV reader sees them."""
+    texts = (path.read_bytes().decode() for path in sorted(Path(folder).rglob("*.csv")))
+    return [list(csv.reader(io.StringIO(text, newline=""))) for text in texts]
+
+
+def csv_records(folder: str | Path) -> list[dict[str, str]]:
+    files = csv_files(folder)
+    return [dict(zip(header, line, strict=True)) for header, *lines in files for line in lines]
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Change session settings for a while."""
