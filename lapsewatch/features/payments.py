@@ -9,7 +9,6 @@ from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lapsewatch.functions.dates import (
     compact,
@@ -216,33 +215,21 @@ def payment_features(
 
 def usual_terms(roster: Roster, payments: DataFrame) -> DataFrame:
     """Each term's most frequent value (``mode_``, the lowest on a tie) and its ``rows_``."""
-    # Most subscribers repeat one or two combinations of terms, so counting those first leaves few
-    # rows to unpivot.
-    combinations = (
-        dated_payments(payments, through=roster.last_cutoff)
-        .withColumn("cutoff", F.explode(roster.cutoffs))
-        .where("transaction_date <= cutoff")
-        .groupBy("msno", "cutoff", *TERMS)
-        .count()
+    winners = {}
+    for place, term in enumerate(TERMS):
+        counted = f"FILTER (WHERE place = {place} AND value IS NOT NULL)"
+        winners[f"mode_{term}"] = f"(min(struct(-times, value)) {counted}).value"
+        winners[f"rows_{term}"] = f"coalesce(max(times) {counted}, 0)"
+    by_term = f"posexplode(array({', '.join(TERMS)})) AS (place, value)"
+    subscriber = ("msno", "population")
+    return (
+        Groups.by_key(dated_payments(payments, through=roster.last_cutoff), "msno")
+        .for_owners(roster.keys, "transaction_date <= cutoff")
+        .map_rows(lambda rows: rows.selectExpr(*subscriber, by_term))
+        .regroup(*subscriber, "place", "value")
+        .aggregate({"times": "count(value)"})
+        .regroup(*subscriber)
+        .aggregate(winners)
+        .rows()
+        .select("population", "msno", *winners)
     )
-    counts = (
-        combinations.unpivot(["msno", "cutoff", "count"], list(TERMS), "term", "value")
-        .where("value IS NOT NULL")
-        .groupBy("msno", "cutoff", "term", "value")
-        .agg(F.sum("count").alias("count"))
-    )
-    winners = counts.groupBy("msno", "cutoff").agg(
-        *(
-            F.expr(f"min(struct(-count AS rarity, value)) FILTER (WHERE term = '{term}') AS {term}")
-            for term in TERMS
-        )
-    )
-    columns = [
-        column
-        for term in TERMS
-        for column in (
-            f"{term}.value AS mode_{term}", f"coalesce(-{term}.rarity, 0) AS rows_{term}"
-        )
-    ]
-    listed = roster.keys.join(winners, ["msno", "cutoff"], "left")
-    return listed.selectExpr("population", "msno", *columns)

@@ -103,7 +103,6 @@ def classifier_for(settings: TreeSettings, seed: int) -> GBTClassifier:
         minInstancesPerNode=settings.min_leaf_rows,
         subsamplingRate=settings.row_share,
         featureSubsetStrategy=str(float(settings.feature_share)),
-        checkpointInterval=5,
         seed=seed,
     )
 

@@ -50,9 +50,10 @@ class Groups:
         """Add each row's ``step``, from 1, and ``prev<n>_<column>`` for n up to ``depth``."""
         window = f"PARTITION BY {', '.join(self.keys)} ORDER BY {', '.join(order)}"
         step = f"bigint(row_number() OVER ({window})) AS step"
+        tasks = self.hot_keys.total_tasks
         return self._apply(
             lambda rows: rows.selectExpr("*", step, *previous_columns(window, columns, depth)),
-            lambda rows: with_previous_rows(rows, self.keys, order, columns, depth),
+            lambda rows: with_previous_rows(rows, self.keys, order, columns, depth, tasks),
         )
 
     def for_owners(self, owners: DataFrame, belongs: str = "true") -> "Groups":
@@ -87,9 +88,10 @@ class Groups:
     def aggregate(self, aggregates: Aggregates) -> "Groups":
         """Reduce each group to one row: its keys, then the aggregates in the given order."""
         sql = {name: _in_memory_sql(definition) for name, definition in aggregates.items()}
+        tasks = self.hot_keys.total_tasks
         return self._apply(
             lambda rows: _aggregate(rows, self.keys, sql),
-            lambda rows: _aggregate_large_groups(rows, self.keys, aggregates),
+            lambda rows: _aggregate_large_groups(rows, self.keys, aggregates, tasks),
         )
 
     def rows(self) -> DataFrame:
@@ -117,7 +119,7 @@ def _in_memory_sql(definition: str | Statistic) -> str:
 
 
 def _aggregate_large_groups(
-    rows: DataFrame, keys: Sequence[str], aggregates: Aggregates
+    rows: DataFrame, keys: Sequence[str], aggregates: Aggregates, tasks: int
 ) -> DataFrame:
     """Plain aggregates combine before the shuffle; statistics come from sorted value counts."""
     plain = {name: text for name, text in aggregates.items() if isinstance(text, str)}
@@ -128,7 +130,7 @@ def _aggregate_large_groups(
     measures = list(dict.fromkeys(statistic.of for statistic in statistics.values()))
     values = ", ".join(f"double({measure})" for measure in measures)
     measured = rows.selectExpr(*keys, f"posexplode(array({values})) AS (_measure, _measured)")
-    parts = describe(measured, ["_measure", *keys], "_measured", {"median": 0.5}).selectExpr(
+    parts = describe(measured, ["_measure", *keys], "_measured", {"median": 0.5}, tasks).selectExpr(
         *keys,
         *(
             f"if(_measure = {measures.index(of)}, {kind}, NULL) AS `{name}`"

@@ -3,6 +3,9 @@
 A window sends each group to one task. These operators cut the ordered rows into ranges instead, so
 a large group becomes many *pieces*. Each piece is handled on its own, and a table with one row per
 piece carries the totals across the cuts.
+
+Spark sizes tasks by compressed bytes, and the rows of a single key compress so well that it would
+pack millions of them into one. Callers who know the number of rows can fix ``tasks`` instead.
 """
 
 from collections.abc import Sequence
@@ -16,12 +19,15 @@ from lapsewatch.sources.scratch import checkpoint
 Order = Sequence[str | Column]
 
 
-def cut_into_pieces(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+def cut_into_pieces(
+    rows: DataFrame, keys: Sequence[str], order: Order, tasks: int | None = None
+) -> DataFrame:
     """Add ``_piece``, a group's part of one range, and ``_position``, consecutive within it.
 
     Spark chooses range bounds anew on every evaluation, so the result is checkpointed.
     """
-    ranged = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    ranges = [tasks, *keys, *order] if tasks else [*keys, *order]
+    ranged = rows.repartitionByRange(*ranges).sortWithinPartitions(*keys, *order)
     fixed = checkpoint(
         ranged.selectExpr(
             "*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _position"
@@ -30,6 +36,11 @@ def cut_into_pieces(rows: DataFrame, keys: Sequence[str], order: Order) -> DataF
     return fixed.withColumn("_piece", F.struct("_range", *keys)).drop("_range")
 
 
+def spread(rows: DataFrame, tasks: int | None, *columns: str) -> DataFrame:
+    """Fix the number of tasks of a following window over ``columns``, if it is known."""
+    return rows.repartition(tasks, *columns) if tasks else rows
+
+
 def pieces_of_group(keys: Sequence[str]) -> WindowSpec:
     """A window over a table of pieces. A group has at most one piece per shuffle partition."""
     return Window.partitionBy(*(f"_piece.{key}" for key in keys))
@@ -42,10 +53,15 @@ def total_of_earlier_pieces(amount: str, keys: Sequence[str]) -> Column:
 
 
 def number_rows(
-    rows: DataFrame, keys: Sequence[str], order: Order, name: str, total: str | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Order,
+    name: str,
+    total: str | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Number each group's rows from 1 in an ``order`` without ties; ``total`` adds its size."""
-    cut = cut_into_pieces(rows, keys, order)
+    cut = cut_into_pieces(rows, keys, order, tasks)
     pieces = cut.groupBy("_piece").agg(
         F.expr("count(*) AS size"), F.expr("min(_position) AS first")
     )
@@ -83,7 +99,12 @@ def previous_columns(window: str, columns: Sequence[str], depth: int) -> list[st
 
 
 def with_previous_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str], depth: int
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    columns: Sequence[str],
+    depth: int,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add each row's ``step`` in its group and the values of the ``depth`` rows before it.
 
@@ -93,9 +114,11 @@ def with_previous_rows(
     size = max(hot_key_rows(rows.sparkSession), depth)
     own_block = f"(step - 1) DIV {size}"
     window = f"PARTITION BY _block, {', '.join(keys)} ORDER BY step"
+    blocks = number_rows(rows, keys, order, "step", tasks=tasks).selectExpr(
+        "*", f"explode(sequence({own_block}, (step - 1 + {depth}) DIV {size})) AS _block"
+    )
     return (
-        number_rows(rows, keys, order, "step")
-        .selectExpr("*", f"explode(sequence({own_block}, (step - 1 + {depth}) DIV {size})) _block")
+        spread(blocks, tasks, "_block", *keys)
         .selectExpr("*", *previous_columns(window, columns, depth))
         .where(f"_block = {own_block}")
         .drop("_block")

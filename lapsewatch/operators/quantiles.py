@@ -5,12 +5,21 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapsewatch.operators.ordering import cut_into_pieces, pieces_of_group, total_of_earlier_pieces
+from lapsewatch.operators.ordering import (
+    cut_into_pieces,
+    pieces_of_group,
+    spread,
+    total_of_earlier_pieces,
+)
 from lapsewatch.operators.skew import broadcast_if_small
 
 
 def describe(
-    rows: DataFrame, keys: Sequence[str], column: str, quantiles: Mapping[str, float]
+    rows: DataFrame,
+    keys: Sequence[str],
+    column: str,
+    quantiles: Mapping[str, float],
+    tasks: int | None = None,
 ) -> DataFrame:
     """Per group, the ``count``, ``mean``, ``min``, ``max`` and named quantiles of non-null values.
 
@@ -21,7 +30,7 @@ def describe(
     counts = rows.groupBy(*keys, F.expr(f"double({column}) AS _value")).agg(
         F.count(column).alias("_rows")
     )
-    cut = cut_into_pieces(counts, keys, ["_value"])
+    cut = cut_into_pieces(counts, keys, ["_value"], tasks)
     positions = {name: f"{share}D * (count - 1)" for name, share in quantiles.items()}
     holds_a_position = " OR ".join(
         f"(ceil({position}) >= _before AND floor({position}) < _before + _size)"
@@ -30,7 +39,7 @@ def describe(
     wanted = _piece_totals(cut, keys).where(f"count = 0 OR {holds_a_position}")
     within_piece = F.sum("_rows").over(Window.partitionBy("_piece").orderBy("_value"))
     return (
-        cut.join(broadcast_if_small(wanted), "_piece")
+        spread(cut.join(broadcast_if_small(wanted), "_piece"), tasks, "_piece")
         .withColumn("_through", F.col("_before") + within_piece)
         .groupBy(*keys, "count", "mean", "min", "max")
         .agg(*(F.expr(f"{_value_at(position)} AS {name}") for name, position in positions.items()))

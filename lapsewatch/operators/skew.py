@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DataType, DateType, NumericType, StructType
 
 from lapsewatch.sources.scratch import checkpoint
 
@@ -33,6 +34,7 @@ class HotKeys:
 
     columns: tuple[str, ...]
     tasks: dict[int, int]
+    total_tasks: int
 
     @classmethod
     def find(cls, rows: DataFrame, columns: Sequence[str]) -> "HotKeys":
@@ -48,9 +50,10 @@ class HotKeys:
             .orderBy(F.desc("count"))
             .take(MAX_LISTED_KEYS)
         )
-        most_tasks = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-        tasks = {key: min(math.ceil(seen / hits), most_tasks) for key, seen in heaviest}
-        return cls(tuple(columns), tasks)
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        # Salts are hashed to partitions, so it takes several per partition to fill them evenly.
+        tasks = {key: min(math.ceil(seen / hits), 4 * partitions) for key, seen in heaviest}
+        return cls(tuple(columns), tasks, min(sum(tasks.values()), partitions))
 
     def __bool__(self) -> bool:
         return bool(self.tasks)
@@ -111,14 +114,22 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 def narrow_if_cheap(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """Drop the rows that match no row of ``wanted``, provided that this takes no shuffle.
 
-    For use ahead of a join that would drop them anyway.
+    For use ahead of a join that would drop them anyway. It reads ``wanted`` twice.
     """
-    wanted = checkpoint(wanted.distinct())
     if not _is_small(wanted):
         return rows
     return rows.join(F.broadcast(wanted), wanted.columns, "left_semi")
 
 
 def _is_small(rows: DataFrame) -> bool:
-    size = rows.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").collect()[0][0]
-    return size <= MAX_BROADCAST_BYTES
+    row_bytes = " + ".join(_bytes_of(field.name, field.dataType) for field in rows.schema)
+    return rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").collect()[0][0] <= MAX_BROADCAST_BYTES
+
+
+def _bytes_of(column: str, kind: DataType) -> str:
+    """SQL for about how much memory a value takes in a broadcast table."""
+    if isinstance(kind, StructType):
+        return " + ".join(_bytes_of(f"{column}.{field.name}", field.dataType) for field in kind)
+    if isinstance(kind, (NumericType, DateType, BooleanType)):
+        return "16"
+    return f"16 + coalesce(octet_length(string({column})), 0)"

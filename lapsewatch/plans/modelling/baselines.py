@@ -11,7 +11,7 @@ from lapsewatch.operators.distributions import summary_rows
 from lapsewatch.operators.metrics import log_loss, summarise_scores, with_overall
 from lapsewatch.snapshots import CYCLE, Cycle
 from lapsewatch.sources.csv_files import read_predictions, write_predictions
-from lapsewatch.sources.scratch import checkpoint, output_folder
+from lapsewatch.sources.scratch import checkpoint, output_folder, small_table
 from lapsewatch.sources.tables import Tables
 
 LOGISTIC_FEATURES = (
@@ -87,8 +87,10 @@ def score_summary(
         scores = cohorts.join(read_predictions(spark, predictions), "msno")
     else:
         scores = carry_forward(cohorts, tables.population(cycle.train))
-    scores = checkpoint(scores.select("cohort", "score"))
-    return summarise_scores(with_overall(scores, "cohort"), ["cohort"])
+    scores = with_overall(checkpoint(scores.select("cohort", "score")), "cohort")
+    # A missing score counts for nothing, but keeps the overall line when nobody is scored.
+    no_score = small_table(spark, [("all", None)], "cohort string, score double")
+    return summarise_scores(scores.union(no_score), ["cohort"])
 
 
 def logistic_baseline_fit(

@@ -36,8 +36,9 @@ def key_profile(spark: SparkSession, data_dir: str, cycle: Cycle = CYCLE) -> Dat
     tables = Tables(spark, data_dir)
 
     def profile(table: str) -> DataFrame:
-        rows = tables.read(table)
-        return rows.groupBy("msno").count().selectExpr(
+        rows = spark.read.parquet(tables.path(table))
+        per_key = rows.groupBy("msno").count()
+        return per_key.selectExpr(
             f"'{table}' AS table_name",
             "coalesce(sum(count), 0) AS row_count",
             f"{len(rows.columns)} AS column_count",

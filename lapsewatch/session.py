@@ -9,6 +9,12 @@ from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_JOBS = 8
 
+# Applied unless they are set already. Results do not depend on them.
+RECOMMENDED_SETTINGS = {
+    # Fusing stages over wider rows yields methods too large for the JVM to compile.
+    "spark.sql.codegen.maxFields": "30",
+}
+
 T = TypeVar("T")
 
 
@@ -19,7 +25,11 @@ def start_session(
     builder = SparkSession.builder.appName("lapsewatch").config("spark.ui.enabled", "false")
     if master:
         builder = builder.master(master)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    for name, value in RECOMMENDED_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def run_together(spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> list[T]:

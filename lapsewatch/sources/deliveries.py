@@ -14,6 +14,7 @@ from lapsewatch.operators.ordering import running_total
 from lapsewatch.operators.skew import broadcast_if_small, skew_join
 from lapsewatch.sources import schemas
 from lapsewatch.sources.saved import SavedTable
+from lapsewatch.sources.scratch import scratch_table
 
 WHITE_SPACE = " \t\n\v\f\r"
 INTEGER_PATTERN = r"\A-?[0-9]++(\.0)?\z"
@@ -39,15 +40,17 @@ FEEDS = (POPULATION, MEMBERS, PAYMENTS, ACTIVITY)
 def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the files in ``<folder>/<feed>/``, numbered by file name and place in the file.
 
-    Only the sizes of the file blocks are shuffled; the lines stay where they were read.
+    Only the sizes of the file blocks are shuffled. The lines are stored first, because Spark may
+    cut files into other blocks when it reads them again.
     """
-    lines = spark.read.text(f"{folder}/*/*").selectExpr(
+    read = spark.read.text(f"{folder}/*/*").selectExpr(
         "element_at(split(_metadata.file_path, '/'), -2) AS feed",
         "_metadata.file_name AS file_name",
         "_metadata.file_block_start AS block_start",
         "monotonically_increasing_id() AS position",
         "value AS line_text",
     )
+    lines = scratch_table(read)
     block = ["feed", "file_name", "block_start"]
     sizes = lines.groupBy(F.lit(folder).alias("delivery"), *block).agg(
         F.expr("count(*) AS size"), F.expr("max(position) AS last")

@@ -35,6 +35,7 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._known: dict[int, Version] = {}
 
     def publish(self, write: Callable[[str], Any], **note: Any) -> Version:
         """Let ``write`` fill a new version's folder, then mark it as finished."""
@@ -47,9 +48,12 @@ class VersionedFolder:
 
     def newest_first(self) -> Iterator[Version]:
         for number in sorted(self._numbers(), reverse=True):
-            marker = f"{self._path(number)}/{MARKER}"
-            if exists(self.spark, marker):
-                yield Version(number, self._path(number), read_note(self.spark, marker))
+            path = self._path(number)
+            if number not in self._known and exists(self.spark, f"{path}/{MARKER}"):
+                note = read_note(self.spark, f"{path}/{MARKER}")
+                self._known[number] = Version(number, path, note)
+            if number in self._known:
+                yield self._known[number]
 
     def latest(self) -> Version | None:
         return next(self.newest_first(), None)

@@ -26,8 +26,10 @@ class Tables:
     metrics: Mapping[str, str] = field(default_factory=ACTIVITY_METRICS.copy)
 
     def read(self, table: str) -> DataFrame:
-        reader = self.spark.read.schema(ddl(self.columns(table)))
-        return reader.parquet(f"{self.folder}/{table}.parquet")
+        return self.spark.read.schema(ddl(self.columns(table))).parquet(self.path(table))
+
+    def path(self, table: str) -> str:
+        return f"{self.folder}/{table}.parquet"
 
     def columns(self, table: str) -> dict[str, str]:
         return {**ACTIVITY_KEYS, **self.metrics} if table == "activity_logs" else columns_of(table)
@@ -70,17 +72,21 @@ class CsvTables(Tables):
     multiline: bool = False
 
     def read(self, table: str) -> DataFrame:
-        path = f"{self.folder}/{table}"
-        if not exists(self.spark, path):
-            path += ".csv"
-        return read_csv(self.spark, path, self.columns(table), self.multiline)
+        return read_csv(self.spark, self.path(table), self.columns(table), self.multiline)
+
+    def path(self, table: str) -> str:
+        folder = f"{self.folder}/{table}"
+        return folder if exists(self.spark, folder) else f"{folder}.csv"
 
 
 class SavedTables(Tables):
     """Tables that an earlier step saved in ``<folder>/<table>/``."""
 
-    def table(self, table: str) -> SavedTable:
-        return SavedTable(self.spark, f"{self.folder}/{table}")
-
     def read(self, table: str) -> DataFrame:
         return self.table(table).read()
+
+    def path(self, table: str) -> str:
+        return f"{self.folder}/{table}"
+
+    def table(self, table: str) -> SavedTable:
+        return SavedTable(self.spark, self.path(table))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from lapsewatch.features.activity import MONTHS, WEEKS, Period, by_period, complete_logs, metrics_of
-from lapsewatch.operators.skew import skew_join
+from lapsewatch.operators.skew import narrow_if_cheap, skew_join
 from lapsewatch.sources.saved import KeyedTable, SavedTable
 from lapsewatch.streaming.follower import Follower
 
@@ -70,7 +70,10 @@ class PopulationExtract(Follower):
     def _take_in(self, batch: DataFrame) -> None:
         new = skew_join(batch, self.subscribers, ["msno"], "left_semi").distinct()
         if self.table.latest():
-            first, last = batch.agg(F.min("log_date"), F.max("log_date")).collect()[0]
-            stored = self.read().where(F.col("log_date").between(F.lit(first), F.lit(last)))
-            new = new.join(stored, new.columns, "left_anti")
+            # Bounded: one row per calendar day.
+            days = batch.select("log_date").distinct().collect()
+            touched = ", ".join(["NULL", *(f"DATE '{day}'" for (day,) in days)])
+            stored = self.read().where(f"log_date IN ({touched})")
+            rivals = narrow_if_cheap(stored, batch.select("msno", "log_date"))
+            new = new.join(rivals, new.columns, "left_anti")
         self.table.append(new.sortWithinPartitions("log_date"))

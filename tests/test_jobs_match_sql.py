@@ -30,6 +30,7 @@ FIXED_LENGTHS = {
     "near_constant_features": 186,
     "numeric_summary": 5,
     "population_overlap": 1,
+    "score_summary": 1,
     "source_quality_report": 24,
 }
 
