@@ -22,7 +22,11 @@ ROWS_PER_PARTITION = 250_000
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """``patience`` is how many rounds in a row may fail to improve the held-out loss."""
+    """How trees are grown, and when growing stops.
+
+    ``patience`` is how many rounds in a row may fail to improve the held-out loss. A fit that is
+    likely to stop early can set ``trial_rounds``, to grow that many before committing to all.
+    """
 
     rounds: int
     rate: float
@@ -31,6 +35,7 @@ class TreeSettings:
     row_share: float = 1.0
     feature_share: float = 1.0
     patience: int = 2
+    trial_rounds: int | None = None
 
 
 @dataclass(frozen=True)
@@ -143,14 +148,16 @@ def fit_boosted_trees(
 ) -> BoostedModel:
     """Fit trees and keep those up to the round that early stopping on ``held_out`` picks.
 
-    MLlib's own stopping has no patience, so all rounds are grown and the surplus is cut off. Later
-    trees never change earlier ones, so the model is the one that stopping would have left.
+    MLlib's own stopping has no patience, so rounds are grown in advance and the surplus is cut off.
+    Later trees never change earlier ones, so the model is the one that stopping would have left.
     """
-    model = grow_trees(fitted, features, settings, seed)
-    if held_out is not None and (losses := model.losses(held_out)):
-        best, _ = stop_early(losses, settings.patience)
-        return model.first_rounds(best + 1)
-    return model
+    for rounds in filter(None, (settings.trial_rounds, settings.rounds)):
+        model = grow_trees(fitted, features, replace(settings, rounds=rounds), seed)
+        losses = [] if held_out is None else model.losses(held_out)
+        best, last = stop_early(losses, settings.patience)
+        if last - best >= settings.patience:
+            break
+    return model.first_rounds(best + 1) if losses else model
 
 
 def _examples(labelled: DataFrame, features: Sequence[str]) -> DataFrame:

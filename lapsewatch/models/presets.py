@@ -12,18 +12,19 @@ class Preset(NamedTuple):
     profile_only: TreeSettings
 
 
+# A profile says little, so the fits on profiles alone tend to stop early and are tried short first.
 PRESETS = {
     "default": Preset(
         TreeSettings(50, rate=0.05, depth=10, min_leaf_rows=10, row_share=0.5, feature_share=0.7),
-        TreeSettings(50, rate=0.05, depth=5, min_leaf_rows=5, row_share=0.8),
+        TreeSettings(50, rate=0.05, depth=5, min_leaf_rows=5, row_share=0.8, trial_rounds=15),
     ),
     "bagged": Preset(
         TreeSettings(150, rate=0.02, depth=7, min_leaf_rows=28, row_share=0.8, feature_share=0.8),
-        TreeSettings(150, rate=0.02, depth=5, min_leaf_rows=10, row_share=0.8),
+        TreeSettings(150, rate=0.02, depth=5, min_leaf_rows=10, row_share=0.8, trial_rounds=35),
     ),
     "alternate": Preset(
         TreeSettings(100, rate=0.02, depth=7, min_leaf_rows=10),
-        TreeSettings(100, rate=0.05, depth=5, min_leaf_rows=5, row_share=0.8),
+        TreeSettings(100, rate=0.05, depth=5, min_leaf_rows=5, row_share=0.8, trial_rounds=15),
     ),
 }
 

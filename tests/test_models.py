@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lapsewatch.models import tuning
+from lapsewatch.models import boosting, tuning
 from lapsewatch.models.bagging import fit_bagged_trees
 from lapsewatch.models.baselines import logistic_scores
 from lapsewatch.models.boosting import (
@@ -75,6 +75,22 @@ def test_two_failures_in_a_row_stop_a_fit(losses, best_and_last):
     assert stop_early(losses, patience=2) == best_and_last
 
 
+def test_a_trial_ends_the_fit_only_if_it_stopped(planted, model, monkeypatch):
+    grown, classifier_for = [], boosting.classifier_for
+
+    def counting(settings, seed):
+        grown.append(settings.rounds)
+        return classifier_for(settings, seed)
+
+    monkeypatch.setattr(boosting, "classifier_for", counting)
+    with_trial = replace(TREES, trial_rounds=3)
+    contrary = planted.withColumn("is_churn", 1 - F.col("is_churn"))
+    assert fit_boosted_trees(planted, contrary, FEATURES, with_trial).rounds == 1
+    unstopped = fit_boosted_trees(planted, planted, FEATURES, with_trial)
+    assert scores(unstopped, planted) == scores(model, planted)
+    assert grown == [3, 3, 4]
+
+
 def test_rounds_that_harm_the_holdout_are_dropped(planted):
     contrary = planted.withColumn("is_churn", 1 - F.col("is_churn"))
     assert fit_boosted_trees(planted, contrary, FEATURES, TREES).rounds == 1
