@@ -31,6 +31,7 @@ MATRIX_BLOCKS = (
     "transaction_dynamics",
     "activity_weekly",
 )
+WITH_PRIOR_YEARS = (*MATRIX_BLOCKS, "activity_prior_years")
 
 
 def by_source(blocks: Iterable[str]) -> list[list[str]]:

@@ -8,10 +8,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.features.blocks import COHORTS, Features, by_source
+from lapsewatch.scratch import checkpoint, output_folder
 from lapsewatch.session import run_together
 from lapsewatch.snapshots import ROSTER_KEYS, Snapshot
 from lapsewatch.sources.saved import PartitionedTable
-from lapsewatch.sources.scratch import checkpoint, output_folder
 from lapsewatch.sources.tables import Tables
 
 log = logging.getLogger(__name__)

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from lapsewatch.functions.draws import DEFAULT_SEED
 from lapsewatch.functions.vectors import feature_vector
 from lapsewatch.operators.sampling import ClassCounts
+from lapsewatch.scratch import shared_folder
 from lapsewatch.sources.folders import read_note, write_note
-from lapsewatch.sources.scratch import shared_folder
 
 ROWS_PER_PARTITION = 250_000
 
@@ -62,10 +62,8 @@ class BoostedModel:
         if not self.trees or labelled.isEmpty():
             return []
         # MLlib's logistic loss is twice the natural-log loss.
-        return [
-            loss / 2
-            for loss in self.trees.evaluateEachIteration(_examples(labelled, self.features))
-        ]
+        doubled = self.trees.evaluateEachIteration(_examples(labelled, self.features))
+        return [loss / 2 for loss in doubled]
 
     def first_rounds(self, rounds: int) -> "BoostedModel":
         """The model as it stood after some rounds, without fitting it again."""
@@ -81,9 +79,8 @@ class BoostedModel:
     def split_counts(self) -> Counter[str]:
         """How many splits use each feature. MLlib's own importances measure gain instead."""
         text = self.trees.toDebugString if self.trees else ""
-        return Counter(
-            self.features[int(place)] for place in re.findall(r"If \(feature (\d+)", text)
-        )
+        places = re.findall(r"If \(feature (\d+)", text)
+        return Counter(self.features[int(place)] for place in places)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         if self.trees:

@@ -14,10 +14,10 @@ from lapsewatch.models.bagging import BaggedModel
 from lapsewatch.models.boosting import BoostedModel, fit_boosted_trees
 from lapsewatch.models.presets import Preset
 from lapsewatch.operators.sampling import is_held_out
-from lapsewatch.operators.selection import drop_near_constant
+from lapsewatch.operators.selection import drop_correlated, drop_near_constant
+from lapsewatch.scratch import scratch_table
 from lapsewatch.session import run_together
 from lapsewatch.sources.saved import VersionedFolder
-from lapsewatch.sources.scratch import scratch_table
 
 UNKNOWN_SCORE = 0.5
 
@@ -67,12 +67,18 @@ def fitted_and_held_out(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def fit_history_model(
-    training: DataFrame, features: Sequence[str], preset: Preset, seed: int = DEFAULT_SEED
+    training: DataFrame,
+    features: Sequence[str],
+    preset: Preset,
+    seed: int = DEFAULT_SEED,
+    decorrelate: bool = False,
 ) -> BoostedModel:
     """Fit subscribers with payments, on the features that are not nearly constant among them."""
     rows = of_cohort(training, HISTORY)
-    varied = drop_near_constant(rows, features)
-    return fit_boosted_trees(*fitted_and_held_out(rows), varied, preset.history, seed)
+    chosen = drop_near_constant(rows, features)
+    if decorrelate:
+        chosen = drop_correlated(rows, chosen)
+    return fit_boosted_trees(*fitted_and_held_out(rows), chosen, preset.history, seed)
 
 
 def fit_profile_model(
@@ -85,11 +91,15 @@ def fit_profile_model(
 
 
 def fit_cohort_models(
-    training: DataFrame, features: Sequence[str], preset: Preset, seed: int = DEFAULT_SEED
+    training: DataFrame,
+    features: Sequence[str],
+    preset: Preset,
+    seed: int = DEFAULT_SEED,
+    decorrelate: bool = False,
 ) -> CohortModels:
     """Fit both models, side by side, on the labelled rows of a :func:`modelling_table`."""
     fits = [
-        partial(fit, training, features, preset, seed)
-        for fit in (fit_history_model, fit_profile_model)
+        partial(fit_history_model, training, features, preset, seed, decorrelate),
+        partial(fit_profile_model, training, features, preset, seed),
     ]
     return CohortModels(*run_together(training.sparkSession, fits))

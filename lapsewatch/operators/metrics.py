@@ -78,8 +78,7 @@ def separation(rows: DataFrame, by: Sequence[str], value: str = "score") -> Data
 
 def overall_roc_area(scores: DataFrame) -> float | None:
     """The exact ROC area of all scored rows; None unless both labels occur."""
-    measured = separation(scores.withColumn("_all", F.lit(True)), ["_all"]).collect()
-    return measured[0].roc_area if measured else None
+    return separation(scores, []).collect()[0].roc_area
 
 
 def lift_by_decile(scores: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -2,7 +2,7 @@
 
 A window sends each group to one task. These operators cut the ordered rows into ranges instead, so
 a large group becomes many *pieces*. Each piece is handled on its own, and a table with one row per
-piece carries the totals across the cuts.
+piece carries the totals across the cuts. Without ``keys``, the whole table is one group.
 
 Spark sizes tasks by compressed bytes, and the rows of a single key compress so well that it would
 pack millions of them into one. Callers who know the number of rows can fix ``tasks`` instead.
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lapsewatch.operators.skew import broadcast_if_small, hot_key_rows
-from lapsewatch.sources.scratch import checkpoint
+from lapsewatch.scratch import checkpoint
 
 Order = Sequence[str | Column]
 
@@ -28,12 +28,11 @@ def cut_into_pieces(
     """
     ranges = [tasks, *keys, *order] if tasks else [*keys, *order]
     ranged = rows.repartitionByRange(*ranges).sortWithinPartitions(*keys, *order)
-    fixed = checkpoint(
-        ranged.selectExpr(
-            "*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _position"
-        )
-    )
-    return fixed.withColumn("_piece", F.struct("_range", *keys)).drop("_range")
+    marks = {"_range": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
+    fixed = checkpoint(ranged.withColumns(marks | {"_all": F.lit(True)}))
+    # As a struct, a group can be joined on even if its keys are null, or if it has none.
+    group = F.struct("_all", *keys).alias("_group")
+    return fixed.withColumn("_piece", F.struct("_range", group)).drop("_range", "_all")
 
 
 def spread(rows: DataFrame, tasks: int | None, *columns: str) -> DataFrame:
@@ -41,14 +40,14 @@ def spread(rows: DataFrame, tasks: int | None, *columns: str) -> DataFrame:
     return rows.repartition(tasks, *columns) if tasks else rows
 
 
-def pieces_of_group(keys: Sequence[str]) -> WindowSpec:
+def pieces_of_group() -> WindowSpec:
     """A window over a table of pieces. A group has at most one piece per shuffle partition."""
-    return Window.partitionBy(*(f"_piece.{key}" for key in keys))
+    return Window.partitionBy("_piece._group")
 
 
-def total_of_earlier_pieces(amount: str, keys: Sequence[str]) -> Column:
+def total_of_earlier_pieces(amount: str) -> Column:
     """In a table of pieces, the sum of ``amount`` over the group's pieces before this one."""
-    so_far = pieces_of_group(keys).orderBy("_piece._range")
+    so_far = pieces_of_group().orderBy("_piece._range")
     return F.sum(amount).over(so_far) - F.col(amount)
 
 
@@ -67,8 +66,8 @@ def number_rows(
     )
     shifts = pieces.select(
         "_piece",
-        (total_of_earlier_pieces("size", keys) - F.col("first") + 1).alias("_shift"),
-        F.sum("size").over(pieces_of_group(keys)).alias("_total"),
+        (total_of_earlier_pieces("size") - F.col("first") + 1).alias("_shift"),
+        F.sum("size").over(pieces_of_group()).alias("_total"),
     )
     return cut.join(broadcast_if_small(shifts), "_piece").selectExpr(
         *rows.columns, f"_position + _shift AS {name}", *([f"_total AS {total}"] if total else [])
@@ -81,7 +80,7 @@ def running_total(
     """Add the sum of the non-null ``amount`` over the group's rows up to and including each row."""
     cut = cut_into_pieces(rows, keys, order)
     pieces = cut.groupBy("_piece").agg(F.sum(amount).alias("total"))
-    carried = pieces.select("_piece", total_of_earlier_pieces("total", keys).alias("_carried"))
+    carried = pieces.select("_piece", total_of_earlier_pieces("total").alias("_carried"))
     # Bounded: only the first group of a range can continue from an earlier range.
     continued = F.broadcast(carried.where("_carried != 0"))
     within_piece = F.sum(amount).over(Window.partitionBy("_piece").orderBy(*order))

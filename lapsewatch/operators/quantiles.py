@@ -36,7 +36,7 @@ def describe(
         f"(ceil({position}) >= _before AND floor({position}) < _before + _size)"
         for position in positions.values()
     )
-    wanted = _piece_totals(cut, keys).where(f"count = 0 OR {holds_a_position}")
+    wanted = _piece_totals(cut).where(f"count = 0 OR {holds_a_position}")
     within_piece = F.sum("_rows").over(Window.partitionBy("_piece").orderBy("_value"))
     return (
         spread(cut.join(broadcast_if_small(wanted), "_piece"), tasks, "_piece")
@@ -46,9 +46,9 @@ def describe(
     )
 
 
-def _piece_totals(cut: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _piece_totals(cut: DataFrame) -> DataFrame:
     """Per piece, its place in the group and the statistics of the whole group."""
-    group = pieces_of_group(keys)
+    group = pieces_of_group()
     pieces = cut.groupBy("_piece").agg(
         F.expr("sum(_rows) AS _size"),
         F.expr("sum(_rows * _value) AS total"),
@@ -59,7 +59,7 @@ def _piece_totals(cut: DataFrame, keys: Sequence[str]) -> DataFrame:
     return pieces.select(
         "_piece",
         "_size",
-        total_of_earlier_pieces("_size", keys).alias("_before"),
+        total_of_earlier_pieces("_size").alias("_before"),
         count.alias("count"),
         F.try_divide(F.sum("total").over(group), count).alias("mean"),
         F.min("least").over(group).alias("min"),

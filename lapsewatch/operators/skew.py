@@ -1,6 +1,7 @@
 """Finding keys with too many rows for one task, and joining in spite of them."""
 
 import math
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -8,15 +9,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, DateType, NumericType, StructType
 
-from lapsewatch.sources.scratch import checkpoint
+from lapsewatch.scratch import checkpoint
 
 HOT_KEY_ROWS_SETTING = "spark.lapsewatch.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 MAX_LISTED_KEYS = 10_000
-MAX_BROADCAST_BYTES = 32 * 2**20
 
 # Rows of a key at the limit that the probe expects to see. A key three times that size is then
-# missed less than once in 10^20 runs, and a miss costs time, never correctness.
+# missed less than once in 10^20 runs.
 _PROBE_HITS = 50
 
 
@@ -98,7 +98,12 @@ class HotKeys:
 
 
 def skew_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """Join rows of any key distribution to a lookup that has a few rows per key."""
+    """Join rows of any key distribution to a lookup that has a few rows per key.
+
+    A small lookup is broadcast; with a large one, hot keys are salted. It reads ``lookup`` twice.
+    """
+    if _is_small(lookup):
+        return rows.join(F.broadcast(lookup), list(on), how)
     return HotKeys.find(rows, on).join(rows, lookup, how)
 
 
@@ -122,8 +127,14 @@ def narrow_if_cheap(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def _is_small(rows: DataFrame) -> bool:
+    """Whether the measured size is within the session's limit for broadcasts."""
+    setting = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    limit = int(amount) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+    if limit < 0:
+        return False
     row_bytes = " + ".join(_bytes_of(field.name, field.dataType) for field in rows.schema)
-    return rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").collect()[0][0] <= MAX_BROADCAST_BYTES
+    return rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").collect()[0][0] <= limit
 
 
 def _bytes_of(column: str, kind: DataType) -> str:

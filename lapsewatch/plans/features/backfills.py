@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from lapsewatch.features.activity import weekly_usage
 from lapsewatch.features.summaries import RollingSummary, summaries_at
 from lapsewatch.functions.dates import month_ends
+from lapsewatch.scratch import output_folder
 from lapsewatch.snapshots import CYCLE, Cycle
 from lapsewatch.sources.saved import PartitionedTable, SavedTable
-from lapsewatch.sources.scratch import output_folder
 from lapsewatch.sources.tables import Tables
 
 

@@ -6,13 +6,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.features.blocks import COHORTS, FEATURE_BLOCKS, MATRIX_BLOCKS
+from lapsewatch.features.blocks import COHORTS, FEATURE_BLOCKS, MATRIX_BLOCKS, WITH_PRIOR_YEARS
 from lapsewatch.features.payments import usual_terms
 from lapsewatch.features.profiles import encode_profiles
 from lapsewatch.features.store import FeatureStore, open_features
 from lapsewatch.functions.vectors import unpivot_features
+from lapsewatch.scratch import small_table
 from lapsewatch.snapshots import CYCLE, Cycle
-from lapsewatch.sources.scratch import small_table
 from lapsewatch.sources.tables import Tables
 
 
@@ -92,7 +92,7 @@ def feature_matrix(
     prior_years: bool = False,
 ) -> DataFrame:
     """Join the label, the blocks and the profile into one row of features per subscriber."""
-    blocks = (*MATRIX_BLOCKS, "activity_prior_years") if prior_years else MATRIX_BLOCKS
+    blocks = WITH_PRIOR_YEARS if prior_years else MATRIX_BLOCKS
     return open_features(spark, data_dir, out_dir).matrix(cycle.current, blocks).drop("cohort")
 
 

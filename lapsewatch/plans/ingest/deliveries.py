@@ -8,12 +8,12 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapsewatch.scratch import output_folder
 from lapsewatch.session import run_together
 from lapsewatch.sources import deliveries
 from lapsewatch.sources.deliveries import Feed, LoadedFeed, accepted_rows, judge_lines
 from lapsewatch.sources.merges import merge_transactions, upsert_profiles
 from lapsewatch.sources.saved import SavedTable
-from lapsewatch.sources.scratch import output_folder
 from lapsewatch.sources.tables import Tables
 
 _REPORTED_VERDICTS = {

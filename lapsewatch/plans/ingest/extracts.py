@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from lapsewatch.features.activity import metrics_of, with_faults
 from lapsewatch.features.payments import dated_payments
 from lapsewatch.operators.skew import skew_join
+from lapsewatch.scratch import output_folder
 from lapsewatch.session import run_together
 from lapsewatch.snapshots import CYCLE, Cycle
 from lapsewatch.sources.csv_files import MAX_ROWS_PER_FILE, publish_csv
 from lapsewatch.sources.saved import SavedTable
 from lapsewatch.sources.schemas import SOURCE_TABLES
-from lapsewatch.sources.scratch import output_folder
 from lapsewatch.sources.tables import Tables
 
 

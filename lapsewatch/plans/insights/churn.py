@@ -9,8 +9,8 @@ from lapsewatch.features.profiles import dated_members
 from lapsewatch.operators.distributions import attribute_values
 from lapsewatch.operators.metrics import churn_rates
 from lapsewatch.operators.skew import narrow_if_cheap, skew_join
+from lapsewatch.scratch import checkpoint
 from lapsewatch.snapshots import CYCLE, Cycle
-from lapsewatch.sources.scratch import checkpoint
 from lapsewatch.sources.tables import Tables
 
 _PROFILE_SEGMENTS = {
@@ -100,8 +100,9 @@ def activity_before_cancel(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("age", F.expr(f"explode(sequence(0, {WEEKS[-1].far}))"))
         .withColumn("log_date", F.date_sub("cancel_date", "age"))
     )
+    logs = narrow_if_cheap(tables.activity_logs, cancellations.select("msno").distinct())
     daily = (
-        complete_logs(narrow_if_cheap(tables.activity_logs, cancellations.select("msno")))
+        complete_logs(logs)
         .groupBy("msno", "log_date")
         .agg(F.expr("count(*) AS log_rows"), F.expr("sum(seconds_played) AS seconds"))
     )
@@ -115,8 +116,8 @@ def activity_before_cancel(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(*occasion)
         .agg(*(F.expr(f"{sql} AS {name}") for name, sql in (counts | means).items()))
     )
-    measured = skew_join(cancellations, usage, occasion, "left").fillna(0, list(counts))
-    return measured.select(*cancellations.columns, *counts, *means)
+    measured = skew_join(cancellations, checkpoint(usage), occasion, "left")
+    return measured.select(*cancellations.columns, *counts, *means).fillna(0, list(counts))
 
 
 def _labelled_profiles(tables: Tables, cycle: Cycle) -> DataFrame:

@@ -9,9 +9,9 @@ from lapsewatch.functions.losses import row_log_loss
 from lapsewatch.models.baselines import UNSEEN, carry_forward, logistic_scores
 from lapsewatch.operators.distributions import summary_rows
 from lapsewatch.operators.metrics import log_loss, summarise_scores, with_overall
+from lapsewatch.scratch import checkpoint, output_folder, small_table
 from lapsewatch.snapshots import CYCLE, Cycle
 from lapsewatch.sources.csv_files import read_predictions, write_predictions
-from lapsewatch.sources.scratch import checkpoint, output_folder, small_table
 from lapsewatch.sources.tables import Tables
 
 LOGISTIC_FEATURES = (

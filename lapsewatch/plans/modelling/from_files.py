@@ -14,10 +14,10 @@ from lapsewatch.functions.draws import DEFAULT_SEED
 from lapsewatch.models.cohort_models import fit_cohort_models, modelling_table
 from lapsewatch.models.outputs import RunOutputs
 from lapsewatch.models.presets import PRESETS
+from lapsewatch.scratch import checkpoint
 from lapsewatch.session import run_together
 from lapsewatch.snapshots import CYCLE, Cycle
 from lapsewatch.sources.schemas import ACTIVITY_METRICS, SOURCE_TABLES
-from lapsewatch.sources.scratch import checkpoint
 from lapsewatch.sources.tables import CsvTables, SavedTables
 
 

@@ -31,8 +31,8 @@ def shuffled_population(
     spark: SparkSession, data_dir: str, cycle: Cycle = CYCLE, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Number the labelled subscribers from 1 in a random order."""
-    labelled = Tables(spark, data_dir).roster(cycle.train).rows
-    return shuffled(labelled, ["population"], seed).select("row_no", "msno", "is_churn")
+    labelled = Tables(spark, data_dir).population(cycle.train)
+    return shuffled(labelled, [], seed).select("row_no", "msno", "is_churn")
 
 
 def rebalanced_bags(

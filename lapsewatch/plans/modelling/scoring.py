@@ -8,6 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lapsewatch.features.blocks import MATRIX_BLOCKS, WITH_PRIOR_YEARS
 from lapsewatch.features.cohorts import HISTORY, of_cohort
 from lapsewatch.features.profiles import CORE_PROFILE_FEATURES, ENCODED_COLUMNS
 from lapsewatch.features.store import FeatureStore
@@ -22,9 +23,9 @@ from lapsewatch.models.cohort_models import (
 )
 from lapsewatch.models.outputs import RunOutputs
 from lapsewatch.models.presets import PRESETS
+from lapsewatch.scratch import checkpoint
 from lapsewatch.session import run_together
 from lapsewatch.snapshots import CYCLE, Cycle
-from lapsewatch.sources.scratch import checkpoint
 
 BAGGED_BLOCKS = ("transaction_profile", "activity_monthly")
 
@@ -38,16 +39,21 @@ def train_and_score(
     cycle: Cycle = CYCLE,
     preset: str = "default",
     without: tuple[str, ...] = (),
+    prior_years: bool = False,
+    decorrelate: bool = False,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Fit one model per cohort, score both populations, and write predictions and importances.
 
-    ``without`` names features to leave out, such as those made from the profile's expiry date.
+    ``without`` names features to leave out, ``prior_years`` adds that block, and ``decorrelate``
+    prunes features that repeat others. ``feature_set_ablation`` measures what each is worth.
     """
     store = FeatureStore.open(spark, data_dir, out_dir)
-    table = modelling_table(store.matrix(cycle.current), seed)
-    features = store.names(without=without)
-    models = fit_cohort_models(table.where(cycle.train.lists_row), features, PRESETS[preset], seed)
+    blocks = WITH_PRIOR_YEARS if prior_years else MATRIX_BLOCKS
+    features = store.names(blocks, without)
+    table = modelling_table(store.matrix(cycle.current, blocks), seed)
+    training = table.where(cycle.train.lists_row)
+    models = fit_cohort_models(training, features, PRESETS[preset], seed, decorrelate)
     scores = checkpoint(models.score(table).select(*_SUBSCRIBER, "score"))
     outputs = RunOutputs(spark, store.folder, preset)
     outputs.write_scores(scores.where(cycle.score.lists_row))

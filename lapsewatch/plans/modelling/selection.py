@@ -11,9 +11,9 @@ from lapsewatch.features.store import open_features
 from lapsewatch.functions.vectors import feature_array, unpivot_features
 from lapsewatch.operators import selection
 from lapsewatch.operators.metrics import NOISE, separation
+from lapsewatch.scratch import scratch_table, small_table
 from lapsewatch.snapshots import CYCLE, Cycle
 from lapsewatch.sources.csv_files import publish_report
-from lapsewatch.sources.scratch import scratch_table, small_table
 
 
 def near_constant_features(

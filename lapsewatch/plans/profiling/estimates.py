@@ -52,13 +52,12 @@ def approx_metric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the monthly quantiles of every activity metric, to spot shifts and outliers."""
     logs = complete_logs(Tables(spark, data_dir).activity_logs)
     metrics, shares = metrics_of(logs), list(QUANTILES.values())
-    monthly = logs.groupBy(F.trunc("log_date", "month").alias("log_month")).agg(
-        F.expr("count(*) AS log_rows"),
-        *(
-            F.percentile_approx(F.col(m).cast("double"), shares, QUANTILE_ACCURACY).alias(m)
-            for m in metrics
-        ),
-    )
+    estimates = [
+        F.percentile_approx(F.col(metric).cast("double"), shares, QUANTILE_ACCURACY).alias(metric)
+        for metric in metrics
+    ]
+    month = F.trunc("log_date", "month").alias("log_month")
+    monthly = logs.groupBy(month).agg(F.expr("count(*) AS log_rows"), *estimates)
     return monthly.unpivot(["log_month", "log_rows"], metrics, "metric", "found").selectExpr(
         "log_month",
         "metric",

@@ -2,15 +2,15 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.dates import parse_compact_date
 from lapsewatch.operators.ordering import number_rows
-from lapsewatch.operators.skew import broadcast_if_small, skew_join
+from lapsewatch.operators.skew import skew_join
+from lapsewatch.scratch import checkpoint, output_folder, scratch_table
 from lapsewatch.sources.csv_files import publish_csv
 from lapsewatch.sources.saved import SavedTable
-from lapsewatch.sources.scratch import output_folder, scratch_table
 from lapsewatch.sources.tables import Tables
 
 
@@ -46,12 +46,11 @@ def cancel_history_preview(spark: SparkSession, data_dir: str, rows: int = 30_00
     """Show the first rows of the sorted histories of subscribers who ever cancelled."""
     payments = Tables(spark, data_dir).payments
     # Everyone has at least one row, so the first rows belong to at most as many subscribers.
-    subscribers = broadcast_if_small(_first_cancellers(payments, rows))
-    order = ["msno", *_history_order()]
-    preview = payments.join(subscribers, "msno", "left_semi").orderBy(*order).limit(rows)
-    return preview.select(
-        F.row_number().over(Window.orderBy(*order)).alias("row_no"), *payments.columns
-    )
+    subscribers = checkpoint(_first_cancellers(payments, rows))
+    histories = skew_join(payments, subscribers, ["msno"], "left_semi")
+    numbered = number_rows(histories, [], ["msno", *_history_order()], "row_no")
+    preview = numbered.where(f"row_no <= {rows}")
+    return preview.selectExpr("int(row_no) AS row_no", *payments.columns)
 
 
 def subscriber_history(
@@ -65,7 +64,7 @@ def subscriber_history(
     if msno is None:
         msno = _first_cancellers(payments, place).agg(F.max("msno")).collect()[0][0]
     history = payments.where(F.col("msno") == F.lit(msno))
-    numbered = number_rows(history, ["msno"], _history_order(), "row_no")
+    numbered = number_rows(history, [], _history_order(), "row_no")
     return numbered.selectExpr("int(row_no) AS row_no", *payments.columns)
 
 
@@ -77,6 +76,7 @@ def split_by_last_payment(
     Saves the keys of both groups, and returns the whole histories of the later one.
     """
     payments = Tables(spark, data_dir).payments
+    side = f"if(last_date < DATE '{day}', 'earlier', 'later') AS side"
     cancellers = (
         payments.groupBy("msno")
         .agg(
@@ -84,9 +84,7 @@ def split_by_last_payment(
             F.expr("bool_or(is_cancel = 1) AS cancelled"),
         )
         .where("cancelled AND last_date IS NOT NULL")
-        .selectExpr(
-            "msno", "last_date", f"if(last_date < DATE '{day}', 'earlier', 'later') AS side"
-        )
+        .selectExpr("msno", "last_date", side)
     )
     table = SavedTable(spark, f"{output_folder(spark, out_dir)}/cancellers", ["side"])
     table.replace(cancellers)

@@ -13,6 +13,10 @@ MAX_CONCURRENT_JOBS = 8
 RECOMMENDED_SETTINGS = {
     # Fusing stages over wider rows yields methods too large for the JVM to compile.
     "spark.sql.codegen.maxFields": "30",
+    # Streams keep a row per subscriber, which the default store would hold on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 T = TypeVar("T")

@@ -78,6 +78,8 @@ class Roster:
 
     @classmethod
     def of(cls, populations: Mapping[Snapshot, DataFrame]) -> "Roster":
+        if len({snapshot.population for snapshot in populations}) < len(populations):
+            raise ValueError("each snapshot of a roster needs its own population name")
         lists = [
             subscribers.select(
                 "msno",

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from lapsewatch.functions.dates import parse_compact_date
 from lapsewatch.operators.ordering import running_total
 from lapsewatch.operators.skew import broadcast_if_small, skew_join
+from lapsewatch.scratch import checkpoint, scratch_table
 from lapsewatch.sources import schemas
 from lapsewatch.sources.saved import SavedTable
-from lapsewatch.sources.scratch import scratch_table
 
 WHITE_SPACE = " \t\n\v\f\r"
 INTEGER_PATTERN = r"\A-?[0-9]++(\.0)?\z"
@@ -52,12 +52,9 @@ def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
     )
     lines = scratch_table(read)
     block = ["feed", "file_name", "block_start"]
-    sizes = lines.groupBy(F.lit(folder).alias("delivery"), *block).agg(
-        F.expr("count(*) AS size"), F.expr("max(position) AS last")
-    )
-    shifts = running_total(sizes, ["delivery"], block, "size", "through").selectExpr(
-        *block, "through - last AS shift"
-    )
+    sizes = lines.groupBy(*block).agg(F.expr("count(*) AS size"), F.expr("max(position) AS last"))
+    ends = running_total(sizes, [], block, "size", "through")
+    shifts = ends.selectExpr(*block, "through - last AS shift")
     return lines.join(broadcast_if_small(shifts), block).selectExpr(
         "position + shift AS line_id", "feed", "file_name", "line_text"
     )
@@ -71,9 +68,8 @@ def judge_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     and absent ones are null. Fields are trimmed, and empty ones are null.
     """
     lines = lines.where(F.col("feed") == feed.name).select("file_name", "line_id", "line_text")
-    split = skew_join(lines, _layouts(lines, feed), ["file_name"], "inner").withColumn(
-        "_fields", F.split("line_text", ",")
-    )
+    laid_out = skew_join(lines, checkpoint(_layouts(lines, feed)), ["file_name"], "inner")
+    split = laid_out.withColumn("_fields", F.split("line_text", ","))
     # A column that the header lacks has the place -1, where get() finds null.
     trimmed = split.withColumns(
         {
@@ -120,15 +116,14 @@ class LoadedFeed:
     def load(self, lines: DataFrame) -> None:
         """Load the files of a delivery that were not loaded before."""
         if self.table.latest():
-            lines = skew_join(lines, self.files(), ["file_name"], "left_anti")
+            own = lines.where(F.col("feed") == self.feed.name)
+            lines = skew_join(own, self.files(), ["file_name"], "left_anti")
+        fields = [f"if(verdict = 'accepted', {name}, NULL) AS {name}" for name in self.feed.columns]
         self.table.append(
             judge_lines(lines, self.feed).selectExpr(
                 "file_name",
                 "line_id",
-                *(
-                    f"if(verdict = 'accepted', {name}, NULL) AS {name}"
-                    for name in self.feed.columns
-                ),
+                *fields,
                 "nullif(verdict, 'accepted') AS reason",
                 "if(verdict = 'accepted', NULL, line_text) AS line_text",
                 "if(verdict IN ('accepted', 'header', 'blank'), verdict, 'rejected') AS outcome",

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from lapsewatch.functions.dates import to_compact_date
 from lapsewatch.operators.ordering import number_rows
-from lapsewatch.operators.skew import broadcast_if_small, skew_join
+from lapsewatch.operators.skew import skew_join
+from lapsewatch.scratch import checkpoint
 from lapsewatch.sources.saved import SavedTable
 from lapsewatch.sources.schemas import DATE_COLUMNS, MEMBERS, TRANSACTION
 
@@ -42,16 +43,14 @@ def merge_transactions(table: SavedTable, delivered: DataFrame) -> None:
     """
     stored = table.read()
     content = F.struct(*TRANSACTION).alias("content")
-    distinct = broadcast_if_small(
+    distinct = checkpoint(
         _as_stored(delivered).groupBy(content).agg(F.min("line_id").alias("line_id"))
     )
     known = skew_join(stored.select(content), distinct, ["content"], "left_semi").distinct()
-    new = distinct.join(known, "content", "left_anti").withColumn("origin", F.lit("delivered"))
+    new = number_rows(distinct.join(known, "content", "left_anti"), [], ["line_id"], "place")
     last_seq = stored.agg(F.max("seq")).collect()[0][0] or 0
     table.append(
-        number_rows(new, ["origin"], ["line_id"], "place").selectExpr(
-            f"{last_seq}L + place AS seq", "content.*", "origin"
-        )
+        new.selectExpr(f"{last_seq}L + place AS seq", "content.*", "'delivered' AS origin")
     )
 
 

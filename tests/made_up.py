@@ -10,9 +10,9 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.functions.dates import compact
+from lapsewatch.scratch import small_table
 from lapsewatch.sources.deliveries import FEEDS
 from lapsewatch.sources.schemas import DATE_COLUMNS, SOURCE_TABLES, columns_of, ddl
-from lapsewatch.sources.scratch import small_table
 
 TABLES = ("prior_population", "train_population", "score_population", *SOURCE_TABLES, "csv_lines")
 

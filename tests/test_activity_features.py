@@ -13,8 +13,8 @@ from lapsewatch.features.activity import (
     with_faults,
 )
 from lapsewatch.operators.skew import HOT_KEY_ROWS_SETTING
+from lapsewatch.scratch import small_table
 from lapsewatch.snapshots import CYCLE, Roster
-from lapsewatch.sources.scratch import small_table
 from tests.made_up import table
 from tests.support import settings
 

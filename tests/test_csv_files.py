@@ -8,10 +8,10 @@ from py4j.protocol import Py4JJavaError
 from lapsewatch.plans.ingest.extracts import clean_activity_logs, extract_population_activity
 from lapsewatch.plans.modelling import baselines
 from lapsewatch.plans.profiling import histories
+from lapsewatch.scratch import small_table
 from lapsewatch.sources.csv_files import publish_csv, read_csv
 from lapsewatch.sources.saved import SavedTable
 from lapsewatch.sources.schemas import POPULATION, SOURCE_TABLES, TRANSACTION
-from lapsewatch.sources.scratch import small_table
 from lapsewatch.sources.tables import CsvTables, Tables
 from tests.made_up import ODD_KEYS
 from tests.support import assert_same_rows, csv_files, csv_records, database, sample_data
@@ -79,8 +79,9 @@ def test_exported_histories_are_sorted_across_their_files(spark, folder, awkward
 
 
 def test_a_preview_ends_within_a_history(spark, awkward_data):
-    whole = histories.cancel_history_preview(spark, awkward_data).collect()
-    assert histories.cancel_history_preview(spark, awkward_data, rows=25).collect() == whole[:25]
+    whole = sorted(histories.cancel_history_preview(spark, awkward_data).collect())
+    preview = histories.cancel_history_preview(spark, awkward_data, rows=25)
+    assert sorted(preview.collect()) == whole[:25]
 
 
 def test_the_earlier_cancellers_are_saved(spark, folder):

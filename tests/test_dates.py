@@ -3,8 +3,8 @@ from datetime import date
 import pytest
 
 from lapsewatch.functions.dates import month_ends, parse_compact_date, to_compact_date
+from lapsewatch.scratch import small_table
 from lapsewatch.snapshots import Cycle
-from lapsewatch.sources.scratch import small_table
 
 
 def calendar_date(number: int | None) -> date | None:

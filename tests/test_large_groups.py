@@ -15,7 +15,7 @@ from lapsewatch.operators.groups import Groups, Statistic
 from lapsewatch.operators.ordering import cut_into_pieces, running_total, with_previous_rows
 from lapsewatch.operators.quantiles import describe
 from lapsewatch.operators.skew import HotKeys, broadcast_if_small, narrow_if_cheap, skew_join
-from lapsewatch.sources.scratch import small_table
+from lapsewatch.scratch import small_table
 from tests.support import assert_same_rows, plan_of, settings
 
 keys_and_values = st.lists(
@@ -126,7 +126,7 @@ def test_a_salted_join_spreads_even_exact_copies(skewed, as_if_large):
     assert per_task.agg(F.max("hot")).first()[0] <= 1000
 
 
-def test_a_salted_outer_join_is_refused(skewed):
+def test_a_salted_outer_join_is_refused(skewed, as_if_large):
     with pytest.raises(ValueError, match="unmatched"):
         skew_join(skewed, skewed, ["key"], "full")
 
@@ -144,10 +144,13 @@ def test_more_hot_keys_than_can_be_listed_change_nothing(spark, as_if_large, mon
     assert_same_rows(result.rows().collect(), expected)
 
 
-def test_nothing_large_is_broadcast(skewed, as_if_large, monkeypatch):
+@pytest.mark.parametrize(("limit", "fits"), [("1MB", True), ("100k", False), ("-1", False)])
+def test_only_what_fits_the_limit_is_broadcast(spark, skewed, limit, fits):
     keys = skewed.select("key").where("key != 'hot'")
-    assert "BroadcastHashJoin" in plan_of(skewed.join(broadcast_if_small(keys), "key"))
-    assert narrow_if_cheap(skewed, keys).count() == 6000
-    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 100)
-    assert "BroadcastHashJoin" not in plan_of(skewed.join(broadcast_if_small(keys), "key"))
-    assert narrow_if_cheap(skewed, keys) is skewed
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        measured, narrowed = broadcast_if_small(keys), narrow_if_cheap(skewed, keys)
+        joined = skew_join(skewed, keys, ["key"], "left_semi")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert ("BroadcastHashJoin" in plan_of(skewed.join(measured, "key"))) == fits
+        assert ("BroadcastHashJoin" in plan_of(joined)) == fits
+    assert narrowed.count() == (6000 if fits else 9000)

@@ -6,7 +6,7 @@ import pytest
 
 from lapsewatch.models.baselines import carry_forward
 from lapsewatch.operators import metrics
-from lapsewatch.sources.scratch import small_table
+from lapsewatch.scratch import small_table
 from tests.made_up import table
 from tests.support import assert_same_rows
 

@@ -10,7 +10,7 @@ import pytest
 
 from lapsewatch.features.blocks import COHORTS, FEATURE_BLOCKS
 from lapsewatch.features.store import FeatureStore
-from lapsewatch.models import boosting
+from lapsewatch.models import boosting, cohort_models
 from lapsewatch.models.outputs import RunOutputs
 from lapsewatch.plans import streams
 from lapsewatch.plans.modelling import from_files, scoring, studies
@@ -97,6 +97,22 @@ def test_predictions_report_and_importances_are_written(scores, data, out):
     assert importances == sorted(importances, key=lambda row: (-int(row["fscore"]), row["feature"]))
 
 
+def test_optional_feature_choices_reach_the_fit(spark, data, out, monkeypatch):
+    offered = []
+
+    def record(fitted, held_out, features, *_):
+        offered.append(set(features))
+        return boosting.BoostedModel((), 0.1)
+
+    monkeypatch.setattr(cohort_models, "fit_boosted_trees", record)
+    choices = {"without": ("bd",), "prior_years": True, "decorrelate": True}
+    scoring.train_and_score(spark, data, out, preset="alternate", **choices)
+    profile, history = sorted(offered, key=len)
+    assert len(profile) == 16 and "bd" not in profile | history
+    assert {"last_1_year_mean_plays_skipped", "trans_all_time"} <= history
+    assert "trans_no_cancel_time" not in history
+
+
 def test_saved_models_score_later_without_any_label(spark, scores, data, out, tmp_path):
     both = scoring.score_with_saved_models(spark, data, out).collect()
     assert all(row.score == row.score_before_saving for row in both)

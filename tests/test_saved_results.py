@@ -13,10 +13,10 @@ from lapsewatch.features.store import FeatureStore
 from lapsewatch.features.summaries import RollingSummary
 from lapsewatch.plans.features import backfills, blocks
 from lapsewatch.plans.sql import plain_sql
+from lapsewatch.scratch import shared_folder, small_table
 from lapsewatch.snapshots import CYCLE
 from lapsewatch.sources import saved
 from lapsewatch.sources.saved import KeyedTable, PartitionedTable, SavedTable
-from lapsewatch.sources.scratch import shared_folder, small_table
 from lapsewatch.sources.tables import Tables
 from tests.support import Stopped, assert_matches_sql, assert_same_rows, files_in, sample_data, stop
 

@@ -10,7 +10,7 @@ from lapsewatch.operators.selection import (
 )
 from lapsewatch.plans.modelling.selection import pruned_feature_matrix
 from lapsewatch.plans.sql import plain_sql, self_contained
-from lapsewatch.sources.scratch import small_table
+from lapsewatch.scratch import small_table
 from tests.support import assert_matches_sql, database, sample_data
 
 

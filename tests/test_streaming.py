@@ -10,9 +10,9 @@ from lapsewatch.models.boosting import BoostedModel
 from lapsewatch.models.cohort_models import CohortModels
 from lapsewatch.plans import streams
 from lapsewatch.plans.sql import self_contained
+from lapsewatch.scratch import small_table
 from lapsewatch.snapshots import CYCLE, Roster, Snapshot
 from lapsewatch.sources import saved
-from lapsewatch.sources.scratch import small_table
 from lapsewatch.sources.tables import Tables
 from lapsewatch.streaming.follower import read_inbox
 from lapsewatch.streaming.scoring import LiveScores
