@@ -8,10 +8,12 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
-from typing import get_args, get_origin
+from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame
 
+from lapsewatch.features.blocks import FEATURE_BLOCKS
+from lapsewatch.models.presets import PRESETS
 from lapsewatch.plans import streams
 from lapsewatch.plans.features import backfills, blocks, families
 from lapsewatch.plans.ingest import deliveries, extracts
@@ -30,6 +32,16 @@ _JOB_MODULES = (
     streams,
 )
 
+_CHOICES = {"preset": PRESETS, "block": FEATURE_BLOCKS, "population": ("prior", "train", "score")}
+
+_HELP = {
+    "data_dir": "the folder of the input tables",
+    "out_dir": "where results are saved, and are reused from on a later run",
+    "inbox": "the folder in which new Parquet files arrive",
+    "every": "keep running, with a batch at this interval, such as '5 minutes'",
+    "delivery_dir": "read the files in DELIVERY_DIR/<feed>/ instead of the csv_lines table",
+}
+
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the job modules, by name."""
@@ -57,38 +69,45 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("lapsewatch", description="Churn analytics on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in jobs().items():
-        text = inspect.getdoc(job).replace("``", "")
+        _, *parameters = inspect.signature(job).parameters.values()
+        text = inspect.getdoc(job)
+        for parameter in parameters:
+            text = text.replace(f"``{parameter.name}``", _flag(parameter))
+        text = text.replace("``", "")
         summary = text.partition("\n")[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=text)
-        for parameter in list(inspect.signature(job).parameters.values())[1:]:
-            _add_option(command, parameter)
+        for parameter in parameters:
+            command.add_argument(_flag(parameter), dest=parameter.name, **_option(parameter))
         command.add_argument("--master", help="Spark master; by default that of spark-submit")
         command.add_argument("--save", metavar="FOLDER", help="write the result there as Parquet")
         command.add_argument("--show", type=int, default=20, help="rows to print without --save")
     return parser
 
 
-def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    flag, kind = f"--{parameter.name.replace('_', '-')}", parameter.annotation
+def _flag(parameter: inspect.Parameter) -> str:
+    return "--cutoff" if parameter.annotation is Cycle else f"--{parameter.name.replace('_', '-')}"
+
+
+def _option(parameter: inspect.Parameter) -> dict[str, Any]:
+    """How argparse reads a job's argument, going by its annotation and default."""
+    kind, default = parameter.annotation, parameter.default
+    if kind is bool:
+        return {"action": "store_true"}
     if kind is Cycle:
-        command.add_argument(
-            "--cutoff",
-            dest=parameter.name,
-            type=lambda text: Cycle.ending(date.fromisoformat(text)),
-            default=parameter.default,
-            metavar="YYYY-MM-DD",
-            help=f"the scoring cutoff (default: {parameter.default.score.cutoff})",
-        )
-    elif kind is bool:
-        command.add_argument(flag, action="store_true")
-    else:
-        element = next(iter(get_args(kind)), kind)
-        required = parameter.default is parameter.empty
-        command.add_argument(
-            flag,
-            type=date.fromisoformat if element is date else element,
-            nargs="+" if get_origin(kind) is tuple else None,
-            required=required,
-            default=parameter.default,
-            help=None if required or not parameter.default else "default: %(default)s",
-        )
+        text = f"the scoring cutoff (default: {default.score.cutoff})"
+        return {"type": cutoff, "default": default, "metavar": "YYYY-MM-DD", "help": text}
+    element = next(iter(get_args(kind)), kind)
+    required = default is parameter.empty
+    shown_default = None if required or not default else "default: %(default)s"
+    return {
+        "type": date.fromisoformat if element is date else element,
+        "nargs": "+" if get_origin(kind) is tuple else None,
+        "choices": _CHOICES.get(parameter.name),
+        "required": required,
+        "default": default,
+        "help": _HELP.get(parameter.name, shown_default),
+    }
+
+
+def cutoff(text: str) -> Cycle:
+    return Cycle.ending(date.fromisoformat(text))

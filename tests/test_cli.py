@@ -24,3 +24,10 @@ def test_options_reach_the_job(spark, folder):
 def test_a_result_is_printed_unless_it_is_saved(spark, capsys):
     main(["class_balance", "--data-dir", sample_data("sf0.001")])
     assert "is_churn" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("option", [["--preset", "deepest"], ["--cutoff", "2017-02-30"]])
+def test_a_bad_option_is_refused_before_any_work(capsys, option):
+    with pytest.raises(SystemExit):
+        main(["train_and_score", "--data-dir", "unused", *option])
+    assert f"argument {option[0]}: invalid" in capsys.readouterr().err
