@@ -1,4 +1,4 @@
-"""The loss by which churn probabilities are judged."""
+"""The loss by which churn probabilities are evaluated."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

@@ -107,15 +107,23 @@ def _aggregate(rows: DataFrame, keys: Sequence[str], sql: Mapping[str, str]) ->
 
 
 def _in_memory_sql(definition: str | Statistic) -> str:
-    """The aggregate for the ordinary lane, where a group's values fit in memory."""
+    """The aggregate for the ordinary lane, where a group's values fit in memory.
+
+    All statistics of an expression share one list of its values. On many small groups that is about
+    three times as fast as Spark's median, and adding in sorted order keeps the last digits of a
+    mean from depending on how the rows arrived.
+    """
     if isinstance(definition, str):
         return definition
-    if definition.kind != "median":
-        return f"double({definition.kind}({definition.of}))"
-    # On many small groups this is about three times as fast as Spark's median.
-    values = f"sort_array(collect_list({definition.of}))"
-    count = f"count({definition.of})"
-    return f"get({values}, int(({count} - 1) DIV 2)) / 2 + get({values}, int({count} DIV 2)) / 2"
+    values = f"collect_list({definition.of})"
+    ordered, count = f"sort_array({values})", f"size({values})"
+    middles = (f"get({ordered}, int({place} DIV 2)) / 2" for place in (f"({count} - 1)", count))
+    return {
+        "mean": f"try_divide(aggregate({ordered}, 0D, (total, value) -> total + value), {count})",
+        "max": f"double(array_max({values}))",
+        "min": f"double(array_min({values}))",
+        "median": " + ".join(middles),
+    }[definition.kind]
 
 
 def _aggregate_large_groups(

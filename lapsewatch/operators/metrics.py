@@ -1,4 +1,4 @@
-"""Judging scores. Inputs have a ``score`` and, where it is needed, the label ``is_churn``."""
+"""Evaluating scores. Inputs have a ``score`` and, where it is needed, the label ``is_churn``."""
 
 from collections.abc import Sequence
 

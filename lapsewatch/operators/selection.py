@@ -89,20 +89,20 @@ def measure_redundancy(
     """Going through the features in order, reject each one that tracks an earlier kept one."""
     correlations = correlation_matrix(rows, features)
     kept = np.zeros(len(features), dtype=bool)
-    verdicts = []
+    findings = []
     for place, feature in enumerate(features):
         tracked = np.flatnonzero(kept & (np.abs(correlations[place]) > max_correlation))
         if tracked.size:
             first = tracked[0]
-            verdicts.append(
+            findings.append(
                 Redundancy(feature, False, features[first], correlations.item(place, first))
             )
         else:
             kept[place] = True
-            verdicts.append(Redundancy(feature, True, None, None))
-    return verdicts
+            findings.append(Redundancy(feature, True, None, None))
+    return findings
 
 
 def drop_correlated(rows: DataFrame, features: Sequence[str]) -> list[str]:
     """The features, in their order, of which no two are almost linearly tied."""
-    return [verdict.feature for verdict in measure_redundancy(rows, features) if verdict.kept]
+    return [finding.feature for finding in measure_redundancy(rows, features) if finding.kept]

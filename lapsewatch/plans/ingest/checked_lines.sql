@@ -1,4 +1,4 @@
--- Every delivered line after its file's header, with a verdict and its declared fields as text.
+-- Every delivered line after its file's header, with a finding and its declared fields as text.
 WITH lines AS (
     SELECT *, line_id = min(line_id) OVER (PARTITION BY feed, file_name) AS is_header,
            string_split(line_text, ',') AS parts
@@ -56,7 +56,7 @@ SELECT feed, file_name, line.line_id, field,
             WHEN unreadable THEN 'bad_value'
             WHEN feed = 'population' AND coalesce(field['is_churn'], '') NOT IN ('0', '1')
                 THEN 'bad_value'
-            ELSE 'accepted' END AS verdict
+            ELSE 'accepted' END AS finding
 FROM (FROM lines WHERE NOT is_header) line
 JOIN (FROM lines WHERE is_header) header USING (feed, file_name)
 LEFT JOIN records ON records.line_id = line.line_id

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from lapsewatch.scratch import output_folder
 from lapsewatch.session import run_together
 from lapsewatch.sources import deliveries
-from lapsewatch.sources.deliveries import Feed, LoadedFeed, accepted_rows, judge_lines
+from lapsewatch.sources.deliveries import Feed, LoadedFeed, accepted_rows, check_lines
 from lapsewatch.sources.merges import merge_transactions, upsert_profiles
 from lapsewatch.sources.saved import SavedTable
 from lapsewatch.sources.tables import Tables
 
-_REPORTED_VERDICTS = {
+_REPORTED_FINDINGS = {
     "blank_lines": "blank",
     "wrong_width": "wrong_width",
     "missing_key": "missing_key",
@@ -59,19 +59,19 @@ def delivery_reject_report(
     """Count, per delivered file, the lines that a load would accept, and the others by fault."""
     lines = _lines(spark, data_dir, delivery_dir)
 
-    def verdicts(feed: Feed) -> DataFrame:
-        return judge_lines(lines, feed).select(
-            F.lit(feed.name).alias("feed"), "file_name", "verdict"
+    def findings(feed: Feed) -> DataFrame:
+        return check_lines(lines, feed).select(
+            F.lit(feed.name).alias("feed"), "file_name", "finding"
         )
 
-    judged = run_together(spark, [partial(verdicts, feed) for feed in deliveries.FEEDS])
+    checked = run_together(spark, [partial(findings, feed) for feed in deliveries.FEEDS])
     counts = [
-        f"count_if(verdict = '{verdict}') AS {name}" for name, verdict in _REPORTED_VERDICTS.items()
+        f"count_if(finding = '{finding}') AS {name}" for name, finding in _REPORTED_FINDINGS.items()
     ]
     return (
-        reduce(DataFrame.union, judged)
+        reduce(DataFrame.union, checked)
         .groupBy("feed", "file_name")
-        .agg(F.expr("count_if(verdict != 'header') AS data_lines"), *map(F.expr, counts))
+        .agg(F.expr("count_if(finding != 'header') AS data_lines"), *map(F.expr, counts))
     )
 
 

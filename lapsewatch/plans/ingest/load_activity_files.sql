@@ -1,4 +1,4 @@
--- uses: judged_lines
+-- uses: checked_lines
 SELECT file_name,
        field['msno'] AS msno,
        field['log_date']::DATE AS log_date,
@@ -7,5 +7,5 @@ SELECT file_name,
        field['plays_full']::INT AS plays_full,
        field['distinct_titles']::INT AS distinct_titles,
        field['seconds_played']::DOUBLE AS seconds_played
-FROM judged_lines
-WHERE feed = 'activity' AND verdict = 'accepted'
+FROM checked_lines
+WHERE feed = 'activity' AND finding = 'accepted'

@@ -1,4 +1,4 @@
--- uses: judged_lines
+-- uses: checked_lines
 SELECT file_name,
        field['msno'] AS msno,
        field['city']::INT AS city,
@@ -7,5 +7,5 @@ SELECT file_name,
        field['registered_via']::INT AS registered_via,
        field['registration_init_time']::DATE AS registration_init_time,
        field['expiration_date']::DATE AS expiration_date
-FROM judged_lines
-WHERE feed = 'members' AND verdict = 'accepted'
+FROM checked_lines
+WHERE feed = 'members' AND finding = 'accepted'

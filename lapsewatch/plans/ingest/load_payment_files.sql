@@ -1,4 +1,4 @@
--- uses: judged_lines
+-- uses: checked_lines
 SELECT file_name,
        field['msno'] AS msno,
        field['payment_method_id']::INT AS payment_method_id,
@@ -9,5 +9,5 @@ SELECT file_name,
        field['is_cancel']::INT AS is_cancel,
        field['transaction_date']::DATE AS transaction_date,
        field['membership_expire_date']::DATE AS membership_expire_date
-FROM judged_lines
-WHERE feed = 'payments' AND verdict = 'accepted'
+FROM checked_lines
+WHERE feed = 'payments' AND finding = 'accepted'

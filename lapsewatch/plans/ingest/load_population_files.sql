@@ -1,4 +1,4 @@
--- uses: judged_lines
+-- uses: checked_lines
 SELECT file_name, field['msno'] AS msno, field['is_churn']::INT AS is_churn
-FROM judged_lines
-WHERE feed = 'population' AND verdict = 'accepted'
+FROM checked_lines
+WHERE feed = 'population' AND finding = 'accepted'

@@ -1,4 +1,4 @@
--- uses: judged_lines
+-- uses: checked_lines
 WITH newest AS (
     SELECT field['msno'] AS msno,
            field['city']::INT,
@@ -7,8 +7,8 @@ WITH newest AS (
            field['registered_via']::INT,
            replace(field['registration_init_time'], '-', '')::INT,
            replace(field['expiration_date'], '-', '')::INT
-    FROM judged_lines
-    WHERE feed = 'members' AND verdict = 'accepted'
+    FROM checked_lines
+    WHERE feed = 'members' AND finding = 'accepted'
     QUALIFY line_id = max(line_id) OVER (PARTITION BY field['msno'])
 )
 SELECT *, 'kept' AS origin FROM members WHERE msno NOT IN (SELECT msno FROM newest)

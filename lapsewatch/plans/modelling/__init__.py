@@ -1 +1 @@
-"""Jobs that prepare, fit, apply and judge churn models."""
+"""Jobs that prepare, fit, apply and evaluate churn models."""

@@ -60,9 +60,9 @@ def baseline_log_loss(spark: SparkSession, data_dir: str, cycle: Cycle = CYCLE)
 def prediction_log_loss(
     spark: SparkSession, data_dir: str, cycle: Cycle = CYCLE, predictions: str | None = None
 ) -> DataFrame:
-    """Judge last month's ``predictions`` by the labels known now, overall and per cohort.
+    """Evaluate last month's ``predictions`` by the labels known now, overall and per cohort.
 
-    Labelled subscribers whom the file lacks are counted, not scored. Without a file, it judges the
+    Labelled subscribers whom the file lacks are counted, not scored. Without a file, it takes the
     carry-forward predictions.
     """
     tables = Tables(spark, data_dir)

@@ -60,10 +60,10 @@ def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def judge_lines(lines: DataFrame, feed: Feed) -> DataFrame:
-    """Parse a feed's lines by their file's header, and give each a ``verdict``.
+def check_lines(lines: DataFrame, feed: Feed) -> DataFrame:
+    """Parse a feed's lines by their file's header, and give each a ``finding``.
 
-    The verdict is the first that applies of ``header``, ``blank``, ``wrong_width``, ``missing_key``
+    The finding is the first that applies of ``header``, ``blank``, ``wrong_width``, ``missing_key``
     and ``bad_value``, or else ``accepted``. Columns are matched by name; unknown ones are ignored
     and absent ones are null. Fields are trimmed, and empty ones are null.
     """
@@ -83,7 +83,7 @@ def judge_lines(lines: DataFrame, feed: Feed) -> DataFrame:
         {name: parse_compact_date(name) for name in feed.columns if name in schemas.DATE_COLUMNS}
     )
     unreadable = " OR ".join(f"(_{name} != '' AND {name} IS NULL)" for name in feed.columns)
-    verdict = (
+    finding = (
         F.when(F.expr("line_id = _header_id"), "header")
         .when(_trim(F.col("line_text")) == "", "blank")
         .when(F.expr("size(_fields) != _width"), "wrong_width")
@@ -91,15 +91,15 @@ def judge_lines(lines: DataFrame, feed: Feed) -> DataFrame:
         .when(F.expr(f"{unreadable} OR ({feed.rule}) IS NOT TRUE"), "bad_value")
         .otherwise("accepted")
     )
-    return typed.select(*lines.columns, *feed.columns, verdict.alias("verdict"))
+    return typed.select(*lines.columns, *feed.columns, finding.alias("finding"))
 
 
 def accepted_rows(lines: DataFrame, feed: Feed) -> DataFrame:
     """The typed rows of a feed's accepted lines, with their ``line_id``."""
     row = f"struct(line_id, {', '.join(feed.columns)})"
     # Not a filter: Spark would push that below the parsing and split each line once per test.
-    return judge_lines(lines, feed).selectExpr(
-        f"inline(if(verdict = 'accepted', array({row}), NULL))"
+    return check_lines(lines, feed).selectExpr(
+        f"inline(if(finding = 'accepted', array({row}), NULL))"
     )
 
 
@@ -118,15 +118,15 @@ class LoadedFeed:
         if self.table.latest():
             own = lines.where(F.col("feed") == self.feed.name)
             lines = skew_join(own, self.files(), ["file_name"], "left_anti")
-        fields = [f"if(verdict = 'accepted', {name}, NULL) AS {name}" for name in self.feed.columns]
+        fields = [f"if(finding = 'accepted', {name}, NULL) AS {name}" for name in self.feed.columns]
         self.table.append(
-            judge_lines(lines, self.feed).selectExpr(
+            check_lines(lines, self.feed).selectExpr(
                 "file_name",
                 "line_id",
                 *fields,
-                "nullif(verdict, 'accepted') AS reason",
-                "if(verdict = 'accepted', NULL, line_text) AS line_text",
-                "if(verdict IN ('accepted', 'header', 'blank'), verdict, 'rejected') AS outcome",
+                "nullif(finding, 'accepted') AS reason",
+                "if(finding = 'accepted', NULL, line_text) AS line_text",
+                "if(finding IN ('accepted', 'header', 'blank'), finding, 'rejected') AS outcome",
             )
         )
 

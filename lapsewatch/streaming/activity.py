@@ -5,15 +5,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from lapsewatch.features.activity import MONTHS, WEEKS, Period, by_period, complete_logs, metrics_of
 from lapsewatch.operators.skew import narrow_if_cheap, skew_join
 from lapsewatch.sources.saved import KeyedTable, SavedTable
-from lapsewatch.streaming.follower import Follower
+from lapsewatch.streaming.follower import TableFollower
 
 
-class ActivityWindows(Follower):
+class ActivityWindows(TableFollower):
     """The mean, max and min of every metric, per subscriber and period before a fixed cutoff."""
 
     def __init__(
@@ -28,7 +27,7 @@ class ActivityWindows(Follower):
         self.periods = periods
         self.table = KeyedTable(spark, self.table_folder, ["msno", "period"])
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
+    def changes(self, stream: DataFrame) -> DataFrame:
         statistics = [
             F.expr(f"double({kind}({metric})) AS {kind}_{metric}")
             for metric in metrics_of(stream)
@@ -36,20 +35,17 @@ class ActivityWindows(Follower):
         ]
         logs = complete_logs(stream, [period.span(self.cutoff) for period in self.periods])
         names = F.lit([period.name for period in self.periods])
-        totals = (
+        return (
             by_period(logs, f"DATE '{self.cutoff}'", self.periods)
             .groupBy("msno", names[F.col("period_no")].alias("period"))
             .agg(F.expr("count(*) AS log_rows"), *statistics)
         )
-        return totals.writeStream.outputMode("update").foreachBatch(
-            lambda changed, _: self.table.upsert(changed)
-        )
 
-    def read(self) -> DataFrame:
-        return self.table.read()
+    def take_in(self, batch: DataFrame) -> None:
+        self.table.upsert(batch)
 
 
-class PopulationExtract(Follower):
+class PopulationExtract(TableFollower):
     """The distinct complete log rows of some subscribers.
 
     A row may be sent again at any time, so Spark's state would have to hold the whole extract a
@@ -61,13 +57,10 @@ class PopulationExtract(Follower):
         self.subscribers = subscribers
         self.table = SavedTable(spark, self.table_folder)
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return complete_logs(stream).writeStream.foreachBatch(lambda batch, _: self._take_in(batch))
-
-    def read(self) -> DataFrame:
-        return self.table.read()
+    def changes(self, stream: DataFrame) -> DataFrame:
+        return complete_logs(stream)
 
-    def _take_in(self, batch: DataFrame) -> None:
+    def take_in(self, batch: DataFrame) -> None:
         new = skew_join(batch, self.subscribers, ["msno"], "left_semi").distinct()
         if self.table.latest():
             # Bounded: one row per calendar day.

@@ -5,6 +5,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from lapsewatch.scratch import small_table
+from lapsewatch.sources.saved import SavedTable
 from lapsewatch.sources.schemas import columns_of, ddl
 
 
@@ -46,3 +48,31 @@ class Follower(ABC):
         """Start, wait until the stream ends, and return the table."""
         self.start(stream, every).awaitTermination()
         return self.read()
+
+
+class TableFollower(Follower):
+    """A follower that applies each batch of changes to a saved table."""
+
+    table: SavedTable
+
+    @abstractmethod
+    def changes(self, stream: DataFrame) -> DataFrame:
+        """The stream of rows that are new or, for an aggregate, updated."""
+
+    @abstractmethod
+    def take_in(self, batch: DataFrame) -> None:
+        """Apply one batch of changes. Applying it twice must give the same table."""
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        updates = self.changes(stream).writeStream.outputMode("update")
+        return updates.foreachBatch(lambda batch, _: self.take_in(batch))
+
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+    def run(self, stream: DataFrame, every: str | None = None) -> DataFrame:
+        self.start(stream, every).awaitTermination()
+        if not self.table.latest():
+            # Nothing has arrived yet, so there was no batch to create the table.
+            self.take_in(small_table(self.spark, [], ddl(dict(self.changes(stream).dtypes))))
+        return self.read()

@@ -2,17 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from lapsewatch.features.payments import PAYMENT_ORDER, TERMS, dated_payments
 from lapsewatch.features.summaries import COUNTERS, summarise
 from lapsewatch.sources.saved import KeyedTable
-from lapsewatch.streaming.follower import Follower
+from lapsewatch.streaming.follower import TableFollower
 
 RECENT_ROWS = 3
 
 
-class PaymentCounters(Follower):
+class PaymentCounters(TableFollower):
     """Each subscriber's transaction counts and first and last dates.
 
     Spark's state holds one fixed-size row per subscriber, and batches are combined before the
@@ -23,11 +22,11 @@ class PaymentCounters(Follower):
         super().__init__(spark, folder)
         self.table = KeyedTable(spark, self.table_folder, ["msno"])
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        totals = summarise(dated_payments(stream), fields=COUNTERS)
-        return totals.writeStream.outputMode("update").foreachBatch(
-            lambda changed, _: self.table.upsert(changed)
-        )
+    def changes(self, stream: DataFrame) -> DataFrame:
+        return summarise(dated_payments(stream), fields=COUNTERS)
+
+    def take_in(self, batch: DataFrame) -> None:
+        self.table.upsert(batch)
 
     def read(self) -> DataFrame:
         return self.table.read().selectExpr(
@@ -42,7 +41,7 @@ class PaymentCounters(Follower):
         )
 
 
-class RecentChanges(Follower):
+class RecentChanges(TableFollower):
     """Each subscriber's latest terms, and whether they changed in the last three transactions.
 
     The table keeps those three rows, chosen by date and ``seq``. A late row takes its proper place
@@ -53,9 +52,8 @@ class RecentChanges(Follower):
         super().__init__(spark, folder)
         self.table = KeyedTable(spark, self.table_folder, ["msno"])
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        rows = dated_payments(stream).select("msno", *PAYMENT_ORDER, *TERMS)
-        return rows.writeStream.foreachBatch(lambda batch, _: self._take_in(batch))
+    def changes(self, stream: DataFrame) -> DataFrame:
+        return dated_payments(stream).select("msno", *PAYMENT_ORDER, *TERMS)
 
     def read(self) -> DataFrame:
         def changed(term: str) -> str:
@@ -70,7 +68,7 @@ class RecentChanges(Follower):
             *(f"{changed(term)} AS last_{term}_123_exist_change" for term in TERMS),
         )
 
-    def _take_in(self, batch: DataFrame) -> None:
+    def take_in(self, batch: DataFrame) -> None:
         # Spark applies a limit on row_number in every task before the shuffle, so a busy account
         # sends at most three rows from each.
         newest_first = Window.partitionBy("msno").orderBy(*map(F.desc, PAYMENT_ORDER))

@@ -76,6 +76,17 @@ def test_extreme_values_stay(spark, roster, either_lane):
     assert found.last_1_week_median_seconds_played == math.inf
 
 
+def test_row_order_changes_no_digit_of_a_mean(spark, roster):
+    def mean(values):
+        logs = table(
+            spark, "activity_logs", [("a", 20170130, 0, 0, 0, 0, value) for value in values]
+        )
+        features = activity_features(roster, logs, WEEKS).where("msno = 'a'")
+        return features.first().last_1_week_mean_seconds_played
+
+    assert mean([0.1, 0.2, 0.3]) == mean([0.3, 0.2, 0.1])
+
+
 def test_a_row_on_a_weekly_cutoff_also_counts_for_the_next(spark, either_lane):
     rows = [("a", day, 0, 0, 0, 0, 1.0) for day in (20170221, 20170221, 20170228, 20170301)]
     usage = weekly_usage(table(spark, "activity_logs", rows), date(2017, 2, 28))
@@ -91,5 +102,5 @@ def test_each_incomplete_row_gets_its_first_fault(spark):
         "invalid_date": ("a", 20170230, 0, 0, 0, 0, 1.0),
         "missing_metric": ("a", 20170101, 0, 0, 0, 0, math.nan),
     }
-    judged = with_faults(table(spark, "activity_logs", list(rows.values())))
-    assert [row.fault for row in judged.collect()] == list(rows)
+    checked = with_faults(table(spark, "activity_logs", list(rows.values())))
+    assert [row.fault for row in checked.collect()] == list(rows)

@@ -101,7 +101,7 @@ def test_cleaning_loses_no_log_row(spark, folder, awkward_data):
     assert_same_rows(restored.collect(), logs.collect())
 
 
-def test_a_predictions_file_can_be_summarised_and_judged(spark, folder):
+def test_a_predictions_file_can_be_summarised_and_evaluated(spark, folder):
     data = sample_data("sf0.001")
     baselines.carry_forward_baseline(spark, data, folder)
     path = f"{folder}/carry_forward/predictions/version=1"
@@ -109,6 +109,6 @@ def test_a_predictions_file_can_be_summarised_and_judged(spark, folder):
     from_file = baselines.score_summary(spark, data, predictions=path)
     assert_same_rows(from_file.collect(), baselines.score_summary(spark, data).collect())
 
-    judged = baselines.prediction_log_loss(spark, data, predictions=path).where("cohort = 'all'")
+    checked = baselines.prediction_log_loss(spark, data, predictions=path).where("cohort = 'all'")
     absent = "SELECT msno FROM train_population EXCEPT SELECT msno FROM score_population"
-    assert judged.first().unscored == len(database(data).sql(absent).fetchall())
+    assert checked.first().unscored == len(database(data).sql(absent).fetchall())

@@ -7,7 +7,7 @@ import pytest
 from lapsewatch.plans.ingest import deliveries as jobs
 from lapsewatch.plans.sql import plain_sql
 from lapsewatch.sources import deliveries, saved
-from lapsewatch.sources.deliveries import LoadedFeed, accepted_rows, judge_lines, read_delivery
+from lapsewatch.sources.deliveries import LoadedFeed, accepted_rows, check_lines, read_delivery
 from lapsewatch.sources.saved import SavedTable
 from lapsewatch.sources.schemas import TRANSACTION
 from tests.made_up import table, write_tables
@@ -19,8 +19,8 @@ def lines_of(feed: str, **files: list[str]) -> list[tuple]:
     return [(number, *line) for number, line in enumerate(lines)]
 
 
-def test_each_line_gets_the_first_verdict_that_applies(spark):
-    verdicts = {
+def test_each_line_gets_the_first_finding_that_applies(spark):
+    findings = {
         ",is_churn,msno\r": "header",
         "0, 1.0 ,a\r": "accepted",
         " \t": "blank",
@@ -31,9 +31,9 @@ def test_each_line_gets_the_first_verdict_that_applies(spark):
         "0,,a": "bad_value",
         ",is_churn,msno": "bad_value",
     }
-    lines = table(spark, "csv_lines", lines_of("population", first=list(verdicts)))
-    judged = judge_lines(lines, deliveries.POPULATION)
-    assert {row.line_text: row.verdict for row in judged.collect()} == verdicts
+    lines = table(spark, "csv_lines", lines_of("population", first=list(findings)))
+    checked = check_lines(lines, deliveries.POPULATION)
+    assert {row.line_text: row.finding for row in checked.collect()} == findings
 
 
 def test_fields_are_typed_and_absent_columns_are_null(spark):

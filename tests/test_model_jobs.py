@@ -186,13 +186,13 @@ def test_the_loss_curve_and_the_preset_comparison_agree(spark, data, out):
 
 
 def test_ablation_variants_have_their_features(spark, data, out):
-    verdicts = database(data).sql(plain_sql("correlated_features")).fetchall()
+    findings = database(data).sql(plain_sql("correlated_features")).fetchall()
     found = studies.feature_set_ablation(spark, data, out).select("variant", "feature_count")
     assert dict(found.collect()) == {
-        "base": len(verdicts),
-        "with_prior_years": len(verdicts) + 40,
-        "without_profile_dates": len(verdicts) - 2,
-        "decorrelated": sum(kept for _, kept, *_ in verdicts),
+        "base": len(findings),
+        "with_prior_years": len(findings) + 40,
+        "without_profile_dates": len(findings) - 2,
+        "decorrelated": sum(kept for _, kept, *_ in findings),
     }
 
 

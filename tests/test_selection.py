@@ -66,9 +66,9 @@ def test_large_similar_values_among_zeros_keep_their_correlation(spark):
 
 def test_the_pruned_matrix_holds_the_surviving_features(spark):
     data = sample_data("sf0.001")
-    verdicts = database(data).sql(plain_sql("correlated_features")).fetchall()
+    findings = database(data).sql(plain_sql("correlated_features")).fetchall()
     pruned = pruned_feature_matrix(spark, data)
-    assert set(pruned.columns[3:]) == {feature for feature, kept, *_ in verdicts if kept}
+    assert set(pruned.columns[3:]) == {feature for feature, kept, *_ in findings if kept}
     filled = ", ".join(f"coalesce({name}, 0) AS {name}" for name in pruned.columns[3:])
     expected = f"""-- uses: feature_matrix, assign_cohorts
         SELECT population, msno, is_churn, {filled}

@@ -1,6 +1,7 @@
 """Streams give what one batch would, whatever the order of arrival and wherever they stop."""
 
 import random
+from datetime import date
 
 import pytest
 
@@ -15,11 +16,12 @@ from lapsewatch.snapshots import CYCLE, Roster, Snapshot
 from lapsewatch.sources import saved
 from lapsewatch.sources.tables import Tables
 from lapsewatch.streaming.follower import read_inbox
+from lapsewatch.streaming.payments import RecentChanges
 from lapsewatch.streaming.scoring import LiveScores
 from tests.made_up import read_tables, table
 from tests.support import Stopped, assert_matches_sql, assert_same_rows
 
-END_OF_TIME = Snapshot("everyone", CYCLE.score.cutoff.max, labelled=False)
+END_OF_TIME = Snapshot("everyone", date.max, labelled=False)
 
 
 @pytest.fixture
@@ -97,6 +99,37 @@ def test_population_extract(spark, awkward_data, replay, as_if_large):
     assert_matches_sql(result, self_contained(expected), awkward_data)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        streams.stream_payment_counters,
+        streams.stream_recent_changes,
+        streams.stream_activity_windows,
+    ],
+)
+def test_an_empty_inbox_gives_an_empty_table(spark, tmp_path, job):
+    (tmp_path / "inbox").mkdir()
+    assert job(spark, f"{tmp_path}/inbox", f"{tmp_path}/out").collect() == []
+
+
+def test_the_table_is_current_after_each_batch_of_a_running_stream(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    follower = RecentChanges(spark, f"{tmp_path}/out")
+    query = follower.start(read_inbox(spark, f"{tmp_path}/inbox", "payments"), every="0 seconds")
+    states = []
+    try:
+        # The second row is late; the fourth is too old to be among the last three.
+        for seq, (day, method) in enumerate([(9, 41), (8, 41), (10, 41), (1, 38), (9, 38)]):
+            row = (seq, "a", method, 30, 99, 99, 1, 0, 20170100 + day, None)
+            table(spark, "payments", [row]).write.parquet(f"{tmp_path}/inbox", mode="append")
+            query.processAllAvailable()
+            (state,) = follower.read().collect()
+            states.append((state.latest_seq, state.last_payment_method_id_123_exist_change))
+    finally:
+        query.stop()
+    assert states == [(0, 0), (0, 0), (2, 0), (2, 0), (2, 1)]
+
+
 def test_a_key_without_features_is_scored_as_unknown(spark, folder):
     models = CohortModels(BoostedModel((), 0.1), BoostedModel((), 0.3))
     matrix = small_table(
