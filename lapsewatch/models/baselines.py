@@ -1,15 +1,8 @@
-"""Simple predictors that set the bar for the boosted trees."""
+"""Rules without any fitting, which set the bar for the models."""
 
-from collections.abc import Sequence
-
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.vectors import feature_vector
-from lapsewatch.operators.sampling import ClassCounts
-
 # Churn probabilities of a subscriber who churned, stayed or was not listed in the last period.
 CHURNED_BEFORE = 0.95
 STAYED_BEFORE = 0.05
@@ -25,24 +18,3 @@ def carry_forward(subscribers: DataFrame, last_period: DataFrame) -> DataFrame:
         .otherwise(UNSEEN)
     )
     return subscribers.join(outcomes, "msno", "left").withColumn("score", score).drop("_outcome")
-
-
-def logistic_scores(
-    labelled: DataFrame, rows: DataFrame, features: Sequence[str], penalty: float
-) -> DataFrame:
-    """Fit a logistic regression on ``labelled`` to convergence, and add its ``score`` to ``rows``.
-
-    It minimises the mean log loss plus ``penalty`` times the sum of the squared weights of the
-    standardised features. That minimum is unique, so the scores depend on no seed.
-    """
-    counts = ClassCounts.of(labelled)
-    if not (counts.stayers and counts.churners):
-        return rows.withColumn("score", F.lit(counts.churn_rate))
-    vector = feature_vector(features).alias("features")
-    # MLlib halves its penalty term.
-    regression = LogisticRegression(
-        labelCol="is_churn", regParam=2 * penalty, tol=1e-14, maxIter=500
-    )
-    model = regression.fit(labelled.select("is_churn", vector))
-    scored = model.transform(rows.select("*", vector))
-    return scored.select(*rows.columns, vector_to_array("probability")[1].alias("score"))

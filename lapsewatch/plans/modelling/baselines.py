@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from lapsewatch.features.cohorts import cohorts_of
 from lapsewatch.features.payments import payment_features
 from lapsewatch.functions.losses import row_log_loss
-from lapsewatch.models.baselines import UNSEEN, carry_forward, logistic_scores
+from lapsewatch.models.baselines import UNSEEN, carry_forward
+from lapsewatch.models.logistic import logistic_scores
 from lapsewatch.operators.distributions import summary_rows
 from lapsewatch.operators.metrics import log_loss, summarise_scores, with_overall
 from lapsewatch.scratch import checkpoint, output_folder, small_table

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from lapsewatch.models import boosting, tuning
 from lapsewatch.models.bagging import fit_bagged_trees
-from lapsewatch.models.baselines import logistic_scores
 from lapsewatch.models.boosting import (
     BoostedModel,
     TreeSettings,
@@ -17,6 +16,7 @@ from lapsewatch.models.boosting import (
     stop_early,
 )
 from lapsewatch.models.cohort_models import CohortModels
+from lapsewatch.models.logistic import logistic_scores
 from lapsewatch.operators.metrics import overall_log_loss
 from lapsewatch.plans.modelling.baselines import LOGISTIC_FEATURES, logistic_baseline_fit
 from lapsewatch.plans.sql import self_contained
@@ -168,4 +168,4 @@ def test_the_logistic_baseline_reaches_the_minimum_that_newtons_method_finds(spa
         weights -= np.linalg.solve(curvature, slope)
     chances = 1 / (1 + np.exp(-inputs @ weights))
     expected = {row[0]: chance for row, chance in zip(rows, chances, strict=True) if row[1] is None}
-    assert dict(logistic_baseline_fit(spark, data).collect()) == pytest.approx(expected, rel=1e-6)
+    assert dict(logistic_baseline_fit(spark, data).collect()) == pytest.approx(expected, rel=1e-10)
