@@ -187,10 +187,8 @@ def dated_payments(
         payments = payments.where(f"transaction_date <= {compact(through)}")
     if after:
         payments = payments.where(f"transaction_date > {compact(after)}")
-    expiry = parse_compact_date("membership_expire_date")
-    return with_valid_date(payments, "transaction_date").withColumn(
-        "membership_expire_date", expiry
-    )
+    dated = with_valid_date(payments, "transaction_date")
+    return dated.withColumn("membership_expire_date", parse_compact_date("membership_expire_date"))
 
 
 def payment_features(

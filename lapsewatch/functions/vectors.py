@@ -23,7 +23,10 @@ def unpivot_features(rows: DataFrame, features: Sequence[str], *kept: str) -> Da
     One narrow aggregate grouped by ``place`` then serves all features. It compiles in a fraction of
     the time that hundreds of aggregates side by side would.
     """
-    return rows.select(*kept, F.posexplode(_array_of("{0}", features)).alias("place", "value"))
+    # Packing the wide row first leaves a narrow one, which Spark compiles with the aggregate. The
+    # outer form keeps it from building the array a second time to test that it is not empty.
+    packed = rows.select(*kept, _array_of("{0}", features).alias("_values"))
+    return packed.select(*kept, F.posexplode_outer("_values").alias("place", "value"))
 
 
 def _array_of(element: str, features: Sequence[str]) -> Column:

@@ -59,8 +59,8 @@ class Groups:
     def for_owners(self, owners: DataFrame, belongs: str = "true") -> "Groups":
         """One group per row of ``owners``: the rows with its key that meet the SQL ``belongs``.
 
-        Every owner gets a result. To that end a group may hold one extra row whose own columns are
-        all null, which aggregates must pass over: count a column, not ``*``.
+        Owners must not repeat, and every one gets a result. To that end a group may hold one extra
+        row whose own columns are all null, which aggregates must pass over: count a column, not *.
         """
         (key,) = self.hot_keys.columns
         is_hot = self.hot_keys.is_hot

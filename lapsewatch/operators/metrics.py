@@ -94,14 +94,9 @@ def lift_by_decile(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     )
     group = Window.partitionBy(*by)
     all_churners = F.sum("churners").over(group)
-    return deciles.withColumns(
-        {
-            "lift": F.try_divide("churn_rate", all_churners / F.sum("subscribers").over(group)),
-            "captured_share": F.try_divide(
-                F.sum("churners").over(group.orderBy("decile")), all_churners
-            ),
-        }
-    )
+    lift = F.try_divide("churn_rate", all_churners / F.sum("subscribers").over(group))
+    captured = F.try_divide(F.sum("churners").over(group.orderBy("decile")), all_churners)
+    return deciles.withColumns({"lift": lift, "captured_share": captured})
 
 
 def churn_rates(labelled: DataFrame, by: Sequence[str]) -> DataFrame:

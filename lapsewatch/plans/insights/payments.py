@@ -94,10 +94,8 @@ def payment_cohort_retention(spark: SparkSession, data_dir: str, cycle: Cycle =
     since = F.expr("int(months_between(month, first_month)) AS months_since")
     payers = months.groupBy("first_month", since).agg(F.expr("count(*) AS payers"))
     # Everyone pays in their first month, so no later month has more payers.
-    sized = payers.withColumn(
-        "cohort_size", F.max("payers").over(Window.partitionBy("first_month"))
-    )
-    return sized.withColumn("share", F.expr("payers / cohort_size"))
+    size = F.max("payers").over(Window.partitionBy("first_month"))
+    return payers.withColumns({"cohort_size": size, "share": F.col("payers") / size})
 
 
 def _consecutive_payments(tables: Tables, cycle: Cycle, columns: tuple[str, ...]) -> DataFrame:

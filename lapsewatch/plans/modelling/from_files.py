@@ -74,8 +74,6 @@ def _extract(
         rows = raw.rows_of(table, cycle.tables) if table in SOURCE_TABLES else raw.read(table)
         saved.table(table).replace(rows)
 
-    names = [*cycle.tables, *SOURCE_TABLES]
-    run_together(
-        spark, [partial(extract, name) for name in names if not saved.table(name).latest()]
-    )
+    missing = [name for name in (*cycle.tables, *SOURCE_TABLES) if not saved.table(name).latest()]
+    run_together(spark, [partial(extract, name) for name in missing])
     return FeatureStore(saved, out_dir)

@@ -1,6 +1,6 @@
 """Fitting the cohort models and writing a churn probability for every subscriber.
 
-A job writes below ``<out_dir>/<name of its run>/``: ``predictions`` and ``score_report`` as CSV,
+A job writes below ``<out_dir>/<preset>/``: ``predictions`` and ``score_report`` as CSV,
 and, where it says so, ``feature_importance`` and ``models``.
 """
 
@@ -107,20 +107,26 @@ def train_models(
     out_dir: str,
     cycle: Cycle = CYCLE,
     preset: str = "default",
+    without: tuple[str, ...] = (),
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Fit and save the cohort models for later scoring. Returns the feature importances."""
-    models = _fit_and_save(FeatureStore.open(spark, data_dir, out_dir), cycle, preset, seed)
+    store = FeatureStore.open(spark, data_dir, out_dir)
+    models = _fit_and_save(store, store.names(without=without), cycle, preset, seed)
     return RunOutputs(spark, out_dir, preset).write_importance(models.history)
 
 
 def score_population(
-    spark: SparkSession, data_dir: str, out_dir: str, cycle: Cycle = CYCLE, preset: str = "default"
+    spark: SparkSession, data_dir: str, out_dir: str, cycle: Cycle = CYCLE, run: str = "default"
 ) -> DataFrame:
-    """Write predictions from the models saved in ``out_dir``, without reading any label."""
-    outputs = RunOutputs(spark, out_dir, preset)
+    """Write predictions from saved models, without reading any label.
+
+    ``run`` is the preset that ``train_models`` used, or ``tuned`` for the winner of a search.
+    """
+    outputs = RunOutputs(spark, out_dir, run)
+    models = outputs.load_models()
     matrix = FeatureStore.open(spark, data_dir, out_dir).matrix([cycle.score])
-    scores = checkpoint(outputs.load_models().score(matrix).select("msno", "cohort", "score"))
+    scores = checkpoint(models.score(matrix).select("msno", "cohort", "score"))
     outputs.write_scores(scores)
     return scores
 
@@ -136,13 +142,16 @@ def score_with_saved_models(
     """Fit and save the models, score from the saved files, and show both scores side by side."""
     store = FeatureStore.open(spark, data_dir, out_dir)
     scoring = store.matrix(cycle.current).where(cycle.score.lists_row)
-    before = _fit_and_save(store, cycle, preset, seed).score(scoring, "score_before_saving")
+    models = _fit_and_save(store, store.names(), cycle, preset, seed)
+    before = models.score(scoring, "score_before_saving")
     after = score_population(spark, data_dir, store.folder, cycle, preset)
     return after.join(before.select("msno", "score_before_saving"), "msno")
 
 
-def _fit_and_save(store: FeatureStore, cycle: Cycle, preset: str, seed: int) -> CohortModels:
+def _fit_and_save(
+    store: FeatureStore, features: list[str], cycle: Cycle, preset: str, seed: int
+) -> CohortModels:
     training = modelling_table(store.matrix([cycle.train]), seed)
-    models = fit_cohort_models(training, store.names(), PRESETS[preset], seed)
+    models = fit_cohort_models(training, features, PRESETS[preset], seed)
     RunOutputs(store.tables.spark, store.folder, preset).save_models(models)
     return models

@@ -62,15 +62,15 @@ def stream_scoring(
     inbox: str,
     out_dir: str,
     cycle: Cycle = CYCLE,
-    preset: str = "default",
+    run: str = "default",
     every: str | None = None,
 ) -> DataFrame:
-    """Score subscribers as their keys arrive, with the models that ``train_models`` saved."""
+    """Score subscribers as their keys arrive, with the models that an earlier ``run`` saved."""
     folder = f"{out_dir}/streams/scores/{cycle.score.cutoff}"
     # Joined once here, so that a batch reads one table instead of joining every block again.
     matrix = SavedTable(spark, f"{folder}/matrix")
     if not matrix.latest():
         matrix.replace(FeatureStore.open(spark, data_dir, out_dir).matrix([cycle.score]))
-    models = RunOutputs(spark, out_dir, preset).load_models()
-    follower = LiveScores(spark, folder, models, matrix.read())
+    models = RunOutputs(spark, out_dir, run).load_models()
+    follower = LiveScores(spark, f"{folder}/predictions", models, matrix.read())
     return follower.run(read_inbox(spark, inbox, cycle.score.table), every)

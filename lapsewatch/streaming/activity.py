@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from lapsewatch.features.activity import MONTHS, WEEKS, Period, by_period, complete_logs, metrics_of
 from lapsewatch.operators.skew import narrow_if_cheap, skew_join
 from lapsewatch.sources.saved import KeyedTable, SavedTable
-from lapsewatch.streaming.follower import TableFollower
+from lapsewatch.streaming.follower import Follower
 
 
-class ActivityWindows(TableFollower):
+class ActivityWindows(Follower):
     """The mean, max and min of every metric, per subscriber and period before a fixed cutoff."""
 
     def __init__(
@@ -22,10 +22,9 @@ class ActivityWindows(TableFollower):
         cutoff: date,
         periods: Sequence[Period] = WEEKS + MONTHS,
     ):
-        super().__init__(spark, folder)
+        super().__init__(KeyedTable(spark, folder, ["msno", "period"]))
         self.cutoff = cutoff
         self.periods = periods
-        self.table = KeyedTable(spark, self.table_folder, ["msno", "period"])
 
     def changes(self, stream: DataFrame) -> DataFrame:
         statistics = [
@@ -45,7 +44,7 @@ class ActivityWindows(TableFollower):
         self.table.upsert(batch)
 
 
-class PopulationExtract(TableFollower):
+class PopulationExtract(Follower):
     """The distinct complete log rows of some subscribers.
 
     A row may be sent again at any time, so Spark's state would have to hold the whole extract a
@@ -53,9 +52,8 @@ class PopulationExtract(TableFollower):
     """
 
     def __init__(self, spark: SparkSession, folder: str, subscribers: DataFrame):
-        super().__init__(spark, folder)
+        super().__init__(SavedTable(spark, folder))
         self.subscribers = subscribers
-        self.table = SavedTable(spark, self.table_folder)
 
     def changes(self, stream: DataFrame) -> DataFrame:
         return complete_logs(stream)

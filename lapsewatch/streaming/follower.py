@@ -1,9 +1,9 @@
-"""What all streaming jobs share: an inbox, a progress folder and a way to start."""
+"""What all streaming jobs share: an inbox, a saved table and a record of their progress."""
 
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from lapsewatch.scratch import small_table
 from lapsewatch.sources.saved import SavedTable
@@ -19,60 +19,43 @@ def read_inbox(
 
 
 class Follower(ABC):
-    """Keeps a table in ``folder`` up to date with a stream.
+    """Keeps a saved table up to date with a stream.
 
-    Progress is recorded in the same folder, so a restart goes on where the last run ended. Spark
-    then repeats the batch that was under way; every follower gives the same table if it does.
+    Progress is recorded in the table's folder, so a restart goes on where the last run ended. Spark
+    then repeats the batch that was under way, which must therefore be harmless.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.table_folder = f"{folder}/table"
-        self.progress_folder = f"{folder}/progress"
+    def __init__(self, table: SavedTable):
+        self.table = table
 
     @abstractmethod
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        """How batches of the stream reach the table."""
+    def changes(self, stream: DataFrame) -> DataFrame:
+        """The stream of rows that are new or, for an aggregate, updated."""
 
     @abstractmethod
+    def take_in(self, batch: DataFrame) -> None:
+        """Apply one batch of changes to the table. Applying it twice gives the same table."""
+
     def read(self) -> DataFrame:
         """The table as of the last finished batch."""
+        return self.table.read()
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch ``every`` interval, such as ``"5 minutes"``, or else only until caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.writer(stream).option("checkpointLocation", self.progress_folder)
-        return writer.trigger(**trigger).start()
+        return (
+            self.changes(stream)
+            .writeStream.outputMode("update")
+            .foreachBatch(lambda batch, _: self.take_in(batch))
+            .option("checkpointLocation", f"{self.table.folder}/progress")
+            .trigger(**trigger)
+            .start()
+        )
 
     def run(self, stream: DataFrame, every: str | None = None) -> DataFrame:
         """Start, wait until the stream ends, and return the table."""
-        self.start(stream, every).awaitTermination()
-        return self.read()
-
-
-class TableFollower(Follower):
-    """A follower that applies each batch of changes to a saved table."""
-
-    table: SavedTable
-
-    @abstractmethod
-    def changes(self, stream: DataFrame) -> DataFrame:
-        """The stream of rows that are new or, for an aggregate, updated."""
-
-    @abstractmethod
-    def take_in(self, batch: DataFrame) -> None:
-        """Apply one batch of changes. Applying it twice must give the same table."""
-
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        updates = self.changes(stream).writeStream.outputMode("update")
-        return updates.foreachBatch(lambda batch, _: self.take_in(batch))
-
-    def read(self) -> DataFrame:
-        return self.table.read()
-
-    def run(self, stream: DataFrame, every: str | None = None) -> DataFrame:
         self.start(stream, every).awaitTermination()
         if not self.table.latest():
             # Nothing has arrived yet, so there was no batch to create the table.
-            self.take_in(small_table(self.spark, [], ddl(dict(self.changes(stream).dtypes))))
+            self.take_in(small_table(self.table.spark, [], ddl(dict(self.changes(stream).dtypes))))
         return self.read()

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from lapsewatch.features.payments import PAYMENT_ORDER, TERMS, dated_payments
 from lapsewatch.features.summaries import COUNTERS, summarise
 from lapsewatch.sources.saved import KeyedTable
-from lapsewatch.streaming.follower import TableFollower
+from lapsewatch.streaming.follower import Follower
 
 RECENT_ROWS = 3
 
 
-class PaymentCounters(TableFollower):
+class PaymentCounters(Follower):
     """Each subscriber's transaction counts and first and last dates.
 
     Spark's state holds one fixed-size row per subscriber, and batches are combined before the
@@ -19,8 +19,7 @@ class PaymentCounters(TableFollower):
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.table = KeyedTable(spark, self.table_folder, ["msno"])
+        super().__init__(KeyedTable(spark, folder, ["msno"]))
 
     def changes(self, stream: DataFrame) -> DataFrame:
         return summarise(dated_payments(stream), fields=COUNTERS)
@@ -41,7 +40,7 @@ class PaymentCounters(TableFollower):
         )
 
 
-class RecentChanges(TableFollower):
+class RecentChanges(Follower):
     """Each subscriber's latest terms, and whether they changed in the last three transactions.
 
     The table keeps those three rows, chosen by date and ``seq``. A late row takes its proper place
@@ -49,8 +48,7 @@ class RecentChanges(TableFollower):
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.table = KeyedTable(spark, self.table_folder, ["msno"])
+        super().__init__(KeyedTable(spark, folder, ["msno"]))
 
     def changes(self, stream: DataFrame) -> DataFrame:
         return dated_payments(stream).select("msno", *PAYMENT_ORDER, *TERMS)

@@ -1,30 +1,30 @@
 """Scores for a stream of subscriber keys."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from lapsewatch.features.cohorts import UNKNOWN
 from lapsewatch.models.cohort_models import CohortModels
+from lapsewatch.operators.skew import narrow_if_cheap
+from lapsewatch.sources.saved import KeyedTable
 from lapsewatch.streaming.follower import Follower
 
 
 class LiveScores(Follower):
-    """Appends one prediction per arriving key, from fitted models and one snapshot's features.
+    """Appends a prediction for each arriving key, from fitted models and one snapshot's features.
 
-    A key that the snapshot lacks is scored as unknown. Spark's file sink records which files belong
-    to which batch, so a repeated batch adds nothing.
+    A key that the snapshot lacks is scored as unknown. One that arrives again still has one row.
     """
 
     def __init__(self, spark: SparkSession, folder: str, models: CohortModels, matrix: DataFrame):
-        super().__init__(spark, folder)
+        super().__init__(KeyedTable(spark, folder, ["msno"]))
         self.models = models
         self.matrix = matrix
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        known = stream.select("msno").join(self.matrix, "msno", "left").fillna(UNKNOWN, ["cohort"])
-        scores = self.models.score(known).select("msno", "cohort", "score")
-        return scores.writeStream.format("parquet").option("path", self.table_folder)
+    def changes(self, stream: DataFrame) -> DataFrame:
+        return stream.select("msno")
 
-    def read(self) -> DataFrame:
-        reader = self.spark.read.schema("msno string, cohort string, score double")
-        return reader.parquet(self.table_folder)
+    def take_in(self, batch: DataFrame) -> None:
+        # A plain left join would shuffle the whole matrix for every batch, however small.
+        features = narrow_if_cheap(self.matrix, batch)
+        known = batch.distinct().join(features, "msno", "left").fillna(UNKNOWN, ["cohort"])
+        self.table.upsert(self.models.score(known).select("msno", "cohort", "score"))
