@@ -162,7 +162,7 @@ def _examples(labelled: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def _partitions_for(rows: int) -> int:
-    """A partition count that depends on the data alone, so that any cluster fits the same trees.
+    """A partition count that depends on the data alone, so that any cluster samples alike.
 
     Every tree level scans each partition and then merges one histogram per partition. The sum of
     the two costs is least near the square root of the row count, until memory sets the pace.

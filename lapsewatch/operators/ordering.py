@@ -18,6 +18,9 @@ from lapsewatch.scratch import checkpoint
 
 Order = Sequence[str | Column]
 
+# Blocks are hashed to tasks, so it takes many small ones to fill the tasks evenly.
+BLOCK_ROWS = 1000
+
 
 def cut_into_pieces(
     rows: DataFrame, keys: Sequence[str], order: Order, tasks: int | None = None
@@ -110,7 +113,7 @@ def with_previous_rows(
     Numbered rows are dealt into blocks of equal size. The last rows of a block are also lent to the
     next one, where they serve as predecessors and are then dropped.
     """
-    size = max(hot_key_rows(rows.sparkSession), depth)
+    size = max(min(hot_key_rows(rows.sparkSession), BLOCK_ROWS), depth)
     own_block = f"(step - 1) DIV {size}"
     window = f"PARTITION BY _block, {', '.join(keys)} ORDER BY step"
     blocks = number_rows(rows, keys, order, "step", tasks=tasks).selectExpr(

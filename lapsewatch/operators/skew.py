@@ -1,4 +1,4 @@
-"""Finding keys with too many rows for one task, and joining in spite of them."""
+"""Finding keys with too many rows for one task, and joining and writing in spite of them."""
 
 import math
 import re
@@ -15,6 +15,9 @@ HOT_KEY_ROWS_SETTING = "spark.lapsewatch.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 MAX_LISTED_KEYS = 10_000
 
+# A computed table this small is broadcast even if the session allows no automatic broadcasts.
+TINY_BYTES = 64 * 1024
+
 # Rows of a key at the limit that the probe expects to see. A key three times that size is then
 # missed less than once in 10^20 runs.
 _PROBE_HITS = 50
@@ -113,7 +116,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     Spark would find the same by itself, but only after shuffling the other side of the join.
     """
     rows = checkpoint(rows)
-    return F.broadcast(rows) if _is_small(rows) else rows
+    return F.broadcast(rows) if _is_small(rows, at_least=TINY_BYTES) else rows
 
 
 def narrow_if_cheap(rows: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -126,11 +129,20 @@ def narrow_if_cheap(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(wanted), wanted.columns, "left_semi")
 
 
-def _is_small(rows: DataFrame) -> bool:
+def gather_for_writing(rows: DataFrame, folders: Sequence[str], writers: int = 8) -> DataFrame:
+    """Bring each output folder's rows together, so that not every task writes a file to it.
+
+    A folder starts with up to ``writers`` tasks, and Spark splits those that are still too large.
+    """
+    dealt = rows.withColumn("_writer", F.spark_partition_id() % writers)
+    return dealt.hint("rebalance", *folders, "_writer").drop("_writer")
+
+
+def _is_small(rows: DataFrame, at_least: int = -1) -> bool:
     """Whether the measured size is within the session's limit for broadcasts."""
     setting = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
     amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
-    limit = int(amount) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+    limit = max(int(amount) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit), at_least)
     if limit < 0:
         return False
     row_bytes = " + ".join(_bytes_of(field.name, field.dataType) for field in rows.schema)

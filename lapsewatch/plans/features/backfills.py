@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lapsewatch.features.activity import weekly_usage
 from lapsewatch.features.summaries import RollingSummary, summaries_at
 from lapsewatch.functions.dates import month_ends
+from lapsewatch.operators.skew import gather_for_writing
 from lapsewatch.scratch import output_folder
 from lapsewatch.snapshots import CYCLE, Cycle
 from lapsewatch.sources.saved import PartitionedTable, SavedTable
@@ -74,6 +75,5 @@ def weekly_activity_backfill(
     """Save last-week usage at the scoring cutoff and every seventh day before it."""
     usage = weekly_usage(Tables(spark, data_dir).activity_logs, cycle.score.cutoff)
     table = SavedTable(spark, f"{output_folder(spark, out_dir)}/weekly_usage", ["cutoff"])
-    # Without rebalancing, every task would write a small file for every week.
-    table.replace(usage.select("cutoff", *usage.drop("cutoff").columns).hint("rebalance", "cutoff"))
-    return table.read()
+    table.replace(gather_for_writing(usage, ["cutoff"], writers=1))
+    return table.read().select("cutoff", *usage.drop("cutoff").columns)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.features.activity import metrics_of, with_faults
 from lapsewatch.features.payments import dated_payments
-from lapsewatch.operators.skew import skew_join
+from lapsewatch.operators.skew import gather_for_writing, skew_join
 from lapsewatch.scratch import output_folder
 from lapsewatch.session import run_together
 from lapsewatch.snapshots import CYCLE, Cycle
@@ -90,6 +90,5 @@ def clean_activity_logs(
     )
     layout = ["outcome", "log_month"]
     table = SavedTable(spark, f"{output_folder(spark, out_dir)}/clean_activity", layout)
-    # Rebalancing gives few files per month, and splits a busy month between tasks.
-    table.replace(sorted_out.hint("rebalance", *layout))
+    table.replace(gather_for_writing(sorted_out, layout))
     return table.read().where("outcome = 'complete'").drop("outcome", "stored_date")

@@ -11,7 +11,7 @@ from lapsewatch.features.store import open_features
 from lapsewatch.functions.vectors import feature_array, unpivot_features
 from lapsewatch.operators import selection
 from lapsewatch.operators.metrics import NOISE, separation
-from lapsewatch.scratch import scratch_table, small_table
+from lapsewatch.scratch import output_folder, scratch_table, small_table
 from lapsewatch.snapshots import CYCLE, Cycle
 from lapsewatch.sources.csv_files import publish_report
 
@@ -90,7 +90,7 @@ def design_matrix(
     rows = scratch_table(of_cohort(source.matrix(cycle.current), HISTORY))
     varied = selection.drop_near_constant(rows.where(cycle.train.lists_row), source.names())
     layout = small_table(spark, enumerate(varied), "position int, feature string")
-    publish_report(layout, f"{out_dir}/design_features", "position")
+    publish_report(layout, f"{output_folder(spark, out_dir)}/design_features", "position")
     return rows.select("population", "msno", "is_churn", feature_array(varied).alias("features"))
 
 

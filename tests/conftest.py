@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from lapsewatch.operators.skew import HOT_KEY_ROWS_SETTING
@@ -24,6 +26,14 @@ def spark():
     return session
 
 
+@pytest.fixture(autouse=True)
+def nothing_is_saved_in_the_working_folder():
+    before = set(Path().iterdir())
+    yield
+    new_folders = [path for path in set(Path().iterdir()) - before if path.is_dir()]
+    assert not [path for folder in new_folders for path in folder.rglob("version=*")]
+
+
 @pytest.fixture
 def as_if_large(spark):
     """Make small tables take the routes of large ones: hot keys, many ranges, shuffled joins."""

@@ -14,7 +14,13 @@ from lapsewatch.operators import skew
 from lapsewatch.operators.groups import Groups, Statistic
 from lapsewatch.operators.ordering import cut_into_pieces, running_total, with_previous_rows
 from lapsewatch.operators.quantiles import describe
-from lapsewatch.operators.skew import HotKeys, broadcast_if_small, narrow_if_cheap, skew_join
+from lapsewatch.operators.skew import (
+    HotKeys,
+    broadcast_if_small,
+    gather_for_writing,
+    narrow_if_cheap,
+    skew_join,
+)
 from lapsewatch.scratch import small_table
 from tests.support import assert_same_rows, plan_of, settings
 
@@ -126,6 +132,12 @@ def test_a_salted_join_spreads_even_exact_copies(skewed, as_if_large):
     assert per_task.agg(F.max("hot")).first()[0] <= 1000
 
 
+def test_a_busy_folder_is_written_by_several_tasks(skewed, as_if_large):
+    gathered = gather_for_writing(skewed, ["key"]).withColumn("task", F.spark_partition_id())
+    tasks = gathered.groupBy("key").agg(F.count_distinct("task").alias("tasks"))
+    assert 1 < tasks.where("key = 'hot'").first().tasks <= 8
+
+
 def test_a_salted_outer_join_is_refused(skewed, as_if_large):
     with pytest.raises(ValueError, match="unmatched"):
         skew_join(skewed, skewed, ["key"], "full")

@@ -8,10 +8,10 @@ from lapsewatch.operators.selection import (
     measure_redundancy,
     measure_spread,
 )
-from lapsewatch.plans.modelling.selection import pruned_feature_matrix
+from lapsewatch.plans.modelling.selection import design_matrix, pruned_feature_matrix
 from lapsewatch.plans.sql import plain_sql, self_contained
 from lapsewatch.scratch import small_table
-from tests.support import assert_matches_sql, database, sample_data
+from tests.support import assert_matches_sql, csv_records, database, sample_data
 
 
 def columns(spark, **values):
@@ -75,3 +75,11 @@ def test_the_pruned_matrix_holds_the_surviving_features(spark):
         FROM feature_matrix JOIN assign_cohorts USING (population, msno)
         WHERE cohort = 'history'"""
     assert_matches_sql(pruned, self_contained(expected), data)
+
+
+def test_the_design_matrix_comes_with_its_layout(spark, folder):
+    data = sample_data("sf0.001")
+    spreads = database(data).sql(plain_sql("near_constant_features")).order("feature_no").fetchall()
+    kept = [feature for feature, *_, is_kept in spreads if is_kept]
+    assert len(design_matrix(spark, data, folder).first().features) == len(kept)
+    assert [row["feature"] for row in csv_records(f"{folder}/design_features")] == kept
