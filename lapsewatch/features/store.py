@@ -31,7 +31,8 @@ class FeatureStore(Features):
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str, out_dir: str | None) -> "FeatureStore":
         """The store in ``out_dir``, or in a new shared folder, over a folder of Parquet tables."""
-        return cls(Tables(spark, data_dir), output_folder(spark, out_dir))
+        folder = output_folder(spark, out_dir)
+        return cls(Tables.current(spark, data_dir, folder), folder)
 
     def build(
         self, blocks: Sequence[str], snapshots: Sequence[Snapshot], rebuild: Collection[str] = ()
@@ -88,8 +89,9 @@ class FeatureStore(Features):
 
 def open_features(spark: SparkSession, data_dir: str, out_dir: str | None) -> Features:
     """The store in ``out_dir``. Without one, no later run could reuse blocks, so none are saved."""
-    tables = Tables(spark, data_dir)
-    return FeatureStore(tables, out_dir) if out_dir else Features(tables)
+    if out_dir:
+        return FeatureStore.open(spark, data_dir, out_dir)
+    return Features(Tables(spark, data_dir))
 
 
 def _part(snapshot: Snapshot) -> tuple[str, str]:

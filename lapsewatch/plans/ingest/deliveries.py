@@ -1,6 +1,7 @@
 """Checking and loading delivered CSV files, and applying them to the stored tables.
 
 These jobs read the ``csv_lines`` table, or the files in ``<delivery_dir>/<feed>/`` if given.
+Feature blocks that are built later in the same ``out_dir`` use the updated profiles and payments.
 """
 
 from functools import partial, reduce
@@ -13,7 +14,6 @@ from lapsewatch.session import run_together
 from lapsewatch.sources import deliveries
 from lapsewatch.sources.deliveries import Feed, LoadedFeed, accepted_rows, check_lines
 from lapsewatch.sources.merges import merge_transactions, upsert_profiles
-from lapsewatch.sources.saved import SavedTable
 from lapsewatch.sources.tables import Tables
 
 _REPORTED_FINDINGS = {
@@ -60,9 +60,7 @@ def delivery_reject_report(
     lines = _lines(spark, data_dir, delivery_dir)
 
     def findings(feed: Feed) -> DataFrame:
-        return check_lines(lines, feed).select(
-            F.lit(feed.name).alias("feed"), "file_name", "finding"
-        )
+        return check_lines(lines, feed).selectExpr(f"'{feed.name}' AS feed", "file_name", "finding")
 
     checked = run_together(spark, [partial(findings, feed) for feed in deliveries.FEEDS])
     counts = [
@@ -79,9 +77,10 @@ def upsert_member_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, delivery_dir: str | None = None
 ) -> DataFrame:
     """Apply delivered profiles to the stored profile table, which starts as a copy of members."""
-    table = SavedTable(spark, f"{output_folder(spark, out_dir)}/current/members")
+    tables = Tables.current(spark, data_dir, output_folder(spark, out_dir))
+    table = tables.saved("members")
     if not table.latest():
-        table.replace(Tables(spark, data_dir).members.withColumn("origin", F.lit("kept")))
+        table.replace(tables.members.withColumn("origin", F.lit("kept")))
     upsert_profiles(table, accepted_rows(_lines(spark, data_dir, delivery_dir), deliveries.MEMBERS))
     return table.read()
 
@@ -90,9 +89,10 @@ def merge_payment_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, delivery_dir: str | None = None
 ) -> DataFrame:
     """Add new delivered transactions to the stored history, which starts as a copy of payments."""
-    table = SavedTable(spark, f"{output_folder(spark, out_dir)}/current/payments")
+    tables = Tables.current(spark, data_dir, output_folder(spark, out_dir))
+    table = tables.saved("payments")
     if not table.latest():
-        table.replace(Tables(spark, data_dir).payments.withColumn("origin", F.lit("stored")))
+        table.replace(tables.payments.withColumn("origin", F.lit("stored")))
     delivered = accepted_rows(_lines(spark, data_dir, delivery_dir), deliveries.PAYMENTS)
     merge_transactions(table, delivered)
     return table.read().drop("seq")

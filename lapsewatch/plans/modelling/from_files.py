@@ -18,7 +18,7 @@ from lapsewatch.scratch import checkpoint
 from lapsewatch.session import run_together
 from lapsewatch.snapshots import CYCLE, Cycle
 from lapsewatch.sources.schemas import ACTIVITY_METRICS, SOURCE_TABLES
-from lapsewatch.sources.tables import CsvTables, SavedTables
+from lapsewatch.sources.tables import CsvTables
 
 
 def features_from_files(
@@ -67,13 +67,16 @@ def _extract(
 ) -> FeatureStore:
     """Save the populations' rows of each table as Parquet, unless an earlier run did."""
     declared = dict.fromkeys(metrics, "double") or ACTIVITY_METRICS
-    raw = CsvTables(spark, data_dir, declared, multiline)
-    saved = SavedTables(spark, f"{out_dir}/extracts/{cycle.score.cutoff}", declared)
+    extracts = f"{out_dir}/extracts/{cycle.score.cutoff}"
+    tables = CsvTables(spark, data_dir, declared, saved_in=extracts, multiline=multiline)
 
     def extract(table: str) -> None:
-        rows = raw.rows_of(table, cycle.tables) if table in SOURCE_TABLES else raw.read(table)
-        saved.table(table).replace(rows)
+        if not tables.saved(table).latest():
+            is_list = table in cycle.tables
+            rows = tables.read(table) if is_list else tables.rows_of(table, cycle.tables)
+            tables.saved(table).replace(rows)
 
-    missing = [name for name in (*cycle.tables, *SOURCE_TABLES) if not saved.table(name).latest()]
-    run_together(spark, [partial(extract, name) for name in missing])
-    return FeatureStore(saved, out_dir)
+    # The lists go first, so that the other extracts need not parse them again.
+    for names in (cycle.tables, SOURCE_TABLES):
+        run_together(spark, [partial(extract, name) for name in names])
+    return FeatureStore(tables, out_dir)

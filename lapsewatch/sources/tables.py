@@ -18,16 +18,33 @@ from lapsewatch.sources.schemas import ACTIVITY_KEYS, ACTIVITY_METRICS, FACT_TAB
 class Tables:
     """Tables stored as ``<folder>/<table>.parquet``, read with their declared schemas.
 
-    ``metrics`` names the numeric columns of the activity logs, with their types.
+    ``metrics`` names the numeric columns of the activity logs, with their types. A table that an
+    earlier step saved below ``saved_in`` is read from there instead.
     """
 
     spark: SparkSession
     folder: str
     metrics: Mapping[str, str] = field(default_factory=ACTIVITY_METRICS.copy)
+    saved_in: str | None = None
+
+    @classmethod
+    def current(cls, spark: SparkSession, data_dir: str, out_dir: str) -> "Tables":
+        """The tables of ``data_dir``, with the deliveries that were applied in ``out_dir``."""
+        return cls(spark, data_dir, saved_in=f"{out_dir}/current")
 
     def read(self, table: str) -> DataFrame:
+        if self.saved_in and self.saved(table).latest():
+            return self.saved(table).read().select(*self.columns(table))
+        return self.original(table)
+
+    def original(self, table: str) -> DataFrame:
         return self.spark.read.schema(ddl(self.columns(table))).parquet(self.path(table))
 
+    def saved(self, table: str) -> SavedTable:
+        if not self.saved_in:
+            raise ValueError("these tables have no folder to be saved in")
+        return SavedTable(self.spark, f"{self.saved_in}/{table}")
+
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
 
@@ -71,22 +88,9 @@ class CsvTables(Tables):
 
     multiline: bool = False
 
-    def read(self, table: str) -> DataFrame:
+    def original(self, table: str) -> DataFrame:
         return read_csv(self.spark, self.path(table), self.columns(table), self.multiline)
 
     def path(self, table: str) -> str:
         folder = f"{self.folder}/{table}"
         return folder if exists(self.spark, folder) else f"{folder}.csv"
-
-
-class SavedTables(Tables):
-    """Tables that an earlier step saved in ``<folder>/<table>/``."""
-
-    def read(self, table: str) -> DataFrame:
-        return self.table(table).read()
-
-    def path(self, table: str) -> str:
-        return f"{self.folder}/{table}"
-
-    def table(self, table: str) -> SavedTable:
-        return SavedTable(self.spark, self.path(table))

@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 
+from lapsewatch.plans.features.blocks import assign_cohorts
 from lapsewatch.plans.ingest import deliveries as jobs
 from lapsewatch.plans.sql import plain_sql
 from lapsewatch.sources import deliveries, saved
@@ -91,3 +92,15 @@ def test_new_transactions_continue_the_stored_sequence(spark, tmp_path, monkeypa
     merged = SavedTable(spark, f"{out}/current/payments").read().select("seq", "msno", "origin")
     expected = [(70, "a", "stored"), (71, "b", "delivered"), (72, "a", "delivered")]
     assert_same_rows(merged.collect(), expected)
+
+
+def test_later_features_see_applied_deliveries(spark, tmp_path):
+    payments = lines_of("payments", new=["msno,transaction_date", "a,20170105"])
+    profiles = [(10, "members", "new", "msno"), (11, "members", "new", "b")]
+    listed = [(key, 0) for key in "abc"]
+    data = write_tables(tmp_path / "data", train_population=listed, csv_lines=payments + profiles)
+    out = str(tmp_path / "out")
+    jobs.merge_payment_files(spark, data, out)
+    jobs.upsert_member_files(spark, data, out)
+    cohorts = assign_cohorts(spark, data, out).sort("msno").collect()
+    assert [row.cohort for row in cohorts] == ["history", "profile_only", "unknown"]
