@@ -6,19 +6,20 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system for a path, and the path as that system takes it."""
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    files, located = _locate(spark, path)
+    files, located = locate(spark, path)
     return files.exists(located)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder; none if it does not exist."""
-    files, located = _locate(spark, folder)
+    files, located = locate(spark, folder)
     if not files.exists(located):
         return []
     return [entry.getPath().getName() for entry in files.listStatus(located)]
@@ -26,7 +27,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def write_note(spark: SparkSession, path: str, note: dict[str, Any]) -> None:
     """Create a small JSON file that appears whole or not at all."""
-    files, located = _locate(spark, path)
+    files, located = locate(spark, path)
     draft = located.suffix(".draft")
     stream = files.create(draft, False)
     try:
@@ -38,7 +39,7 @@ def write_note(spark: SparkSession, path: str, note: dict[str, Any]) -> None:
 
 
 def read_note(spark: SparkSession, path: str) -> dict[str, Any]:
-    files, located = _locate(spark, path)
+    files, located = locate(spark, path)
     stream = files.open(located)
     try:
         return json.loads(stream.readAllBytes())
