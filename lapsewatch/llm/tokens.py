@@ -100,13 +100,16 @@ def _encode_by_words(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[_Encoded
     parts, words, bounds = slices(texts), [], []
     for part in parts:
         data, offsets = text_bytes(texts[part])
-        edges = _blanks_before_visible(data)
+        edges = _blanks_before_visible(data, offsets)
         edges[1:-1] |= flags(data, _LETTER)[:-1] & flags(data, _ASCII_NON_LETTER)[1:]
         edges[offsets] = True
         cuts = np.flatnonzero(edges)
         words.append(strings_between(data, cuts))
         bounds.append(np.searchsorted(cuts, offsets))
     firsts = offsets_of([len(part) for part in words])
+    if not firsts[-1]:
+        yield from _encode_whole(tokenizer, texts)
+        return
     words = pa.chunked_array(words).dictionary_encode().combine_chunks()
     ids_of_word = _encode_words(tokenizer, words.dictionary)
     for part, first, text_bounds in zip(parts, firsts, bounds, strict=False):
@@ -117,7 +120,7 @@ def _encode_by_words(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[_Encoded
 def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
     """Encode many words per call where they cannot merge, and part their ids again by length."""
     data, offsets = text_bytes(words)
-    may_follow = _blanks_before_visible(data)[offsets] & (np.diff(offsets, append=0) > 1)
+    may_follow = _blanks_before_visible(data, offsets)[offsets]
     may_follow[::_WORDS_PER_CALL] = False
     ids = _ids(tokenizer, strings_between(data, offsets[~may_follow])).values
     used = pc.dictionary_encode(ids)
@@ -133,9 +136,11 @@ def _ids(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
     return pa.array(ids, pa.list_(pa.uint32()))
 
 
-def _blanks_before_visible(data: bytes) -> np.ndarray:
+def _blanks_before_visible(data: bytes, offsets: np.ndarray) -> np.ndarray:
+    """Where a blank stands that a visible character of the same text follows."""
     edges = np.zeros(len(data) + 1, bool)
     edges[:-2] = flags(data, _BLANK)[:-1] & flags(data, _VISIBLE)[1:]
+    edges[offsets - 1] = False
     return edges
 
 
