@@ -5,6 +5,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+from lapsewatch.llm.words import ranges
+
 # Beyond this, the search for a smallest cover gets slow, and the density hardly falls any more.
 MAX_PERIOD = 31
 
@@ -34,5 +36,10 @@ class DifferenceCover(NamedTuple):
         periods = range(1, min((window + 1) // 2, MAX_PERIOD) + 1)
         return min(map(cls.smallest, periods), key=lambda cover: len(cover.residues) / cover.period)
 
-    def holds(self, positions: np.ndarray) -> np.ndarray:
-        return np.isin(np.arange(self.period), self.residues)[positions % self.period]
+    def positions_below(self, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The positions on the cover below each limit, ascending, after the number of that limit."""
+        periods, rest = np.divmod(limits, self.period)
+        counts = periods * len(self.residues) + np.searchsorted(self.residues, rest)
+        on_cover = np.add.outer(np.arange(0, limits.max(), self.period), self.residues).ravel()
+        owners = np.repeat(np.arange(len(limits)), counts)
+        return owners, on_cover[ranges(np.zeros_like(counts), counts)]

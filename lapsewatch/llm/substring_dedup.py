@@ -19,21 +19,30 @@ with the corpus, so the chance of a false match stays near 10^-13 per window at
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lapsewatch.llm.batches import arrow_schema
+from lapsewatch.llm.batches import arrow_schema, slices
 from lapsewatch.llm.difference_cover import DifferenceCover
 from lapsewatch.llm.rows import text_or_empty, unpack
-from lapsewatch.llm.words import NON_SPACE, SpanHasher, Words, first_occurrences, offsets_of
+from lapsewatch.llm.words import (
+    NON_SPACE,
+    SpanHasher,
+    Words,
+    first_occurrences,
+    offsets_of,
+    ranges,
+    text_bytes,
+)
 
 WINDOW_WORDS = 13
 GROUP_BYTES = 6 << 20
@@ -41,25 +50,30 @@ GROUP_BYTES = 6 << 20
 # What a row weighs besides its text, so that a group of very short texts is bounded too.
 _ROW_BYTES = 100
 
-_ANCHORS = "bucket long, group long, keys array<int>"
-_WINDOWS = "bucket long, group long, keys array<long>, first_ids array<long>"
-_ANSWERS = "group long, bucket long, about string, entries long, bits binary"
+_ANCHORS = "bucket int, group int, keys array<int>"
+_WINDOWS = "bucket int, group int, keys array<long>, first_ids array<long>"
+_ANSWERS = "group int, bucket int, about string, entries long, bits binary"
+_ADDED = "n_words long, n_removed long, removed_spans array<struct<start: long, end: long>>"
 
 
-class _Listing(NamedTuple):
-    """The distinct runs among some runs of a group's words, and which of them each run equals."""
+class _Runs(NamedTuple):
+    """Hashed runs of words in the order of their documents, which ``ranks`` numbers by id."""
 
+    starts: np.ndarray
+    ranks: np.ndarray
     buckets: np.ndarray
     keys: np.ndarray
-    first_ids: np.ndarray
-    entries: np.ndarray
-    is_later: np.ndarray
 
-    @classmethod
-    def of(cls, buckets: np.ndarray, keys: np.ndarray, ids: np.ndarray) -> "_Listing":
-        """``is_later`` marks the runs that a document with a smaller id has within the group."""
-        firsts, entries = first_occurrences(keys)
-        return cls(buckets[firsts], keys[firsts], ids[firsts], entries, ids > ids[firsts][entries])
+
+class _Listing:
+    """The distinct runs of a group, each with the ``first_ranks`` of the documents that have it."""
+
+    def __init__(self, parts: Sequence[_Runs]):
+        self.starts, *columns = zip(*parts, strict=True)
+        ranks, buckets, keys = map(np.concatenate, columns)
+        firsts, self.entries = first_occurrences(keys)
+        self.buckets, self.keys, self.first_ranks = buckets[firsts], keys[firsts], ranks[firsts]
+        self.is_later = ranks > self.first_ranks[self.entries]
 
     def by_bucket(self, group: int, *columns: np.ndarray) -> list:
         """One row for each bucket, with its part of each column."""
@@ -71,61 +85,101 @@ class _Listing(NamedTuple):
 
     def confirmed(self, answers: pa.Table, about: str) -> np.ndarray:
         """For each distinct run, the bit that its bucket has answered."""
-        parts = [
-            np.unpackbits(np.frombuffer(row["bits"], np.uint8), count=row["entries"])
-            for row in answers.sort_by("bucket").to_pylist()
-            if row["about"] == about
-        ]
+        answers = answers.filter(pc.equal(answers["about"], about)).sort_by("bucket")
+        data, offsets = text_bytes(answers["bits"].combine_chunks())
+        places = ranges(8 * offsets[:-1], answers["entries"].to_numpy())
         bits = np.zeros(len(self.keys), bool)
-        bits[self._order()] = np.concatenate(parts or [[]])
+        bits[self._order()] = np.unpackbits(np.frombuffer(data, np.uint8))[places]
         return bits
 
+    def starts_of(self, chosen: np.ndarray) -> list[np.ndarray]:
+        """For each part, where its chosen runs start."""
+        masks = np.split(chosen, np.cumsum([len(starts) for starts in self.starts])[:-1])
+        return [starts[mask] for starts, mask in zip(self.starts, masks, strict=True)]
+
     def _order(self) -> np.ndarray:
         return np.argsort(self.buckets, kind="stable")
 
 
+class _Scheme(NamedTuple):
+    window: int
+    cover: DifferenceCover
+    buckets: int
+
+    @property
+    def anchor(self) -> int:
+        return self.window - self.cover.period + 1
+
+    def bucket_of(self, hashes: np.ndarray) -> np.ndarray:
+        buckets = (hashes >> np.uint64(32)) * np.uint64(self.buckets) >> np.uint64(32)
+        return buckets.astype(np.min_scalar_type(self.buckets))
+
+
+class _Part:
+    """A slice of a group's texts. One without an id has the rank -1, and gets no anchors."""
+
+    def __init__(self, texts: pa.Array, ranks: np.ndarray, scheme: _Scheme):
+        self.words = Words(texts, NON_SPACE, lower=False)
+        self.word_hashes = self.words.hashes()
+        self.ranks, self.scheme = ranks, scheme
+
+    def anchors(self) -> _Runs:
+        words, scheme = self.words, self.scheme
+        takes_part = (self.ranks >= 0) & (words.counts >= scheme.window)
+        texts, positions = scheme.cover.positions_below(takes_part * (words.counts - scheme.anchor + 1))
+        starts = words.bounds[texts] + positions
+        hashes = SpanHasher(self.word_hashes)(starts, scheme.anchor)
+        # Anchors only select candidates, so 32 bits within a bucket are enough.
+        buckets = scheme.bucket_of(hashes)
+        keys = buckets.astype(np.int64) << 32 | hashes.astype(np.uint32)
+        return _Runs(starts.astype(np.int32), self.ranks[texts], buckets, keys)
+
+    def windows_around(self, anchors: np.ndarray) -> _Runs:
+        words, scheme = self.words, self.scheme
+        texts = np.searchsorted(words.bounds, anchors, "right") - 1
+        lasts = np.minimum(anchors, words.bounds[texts + 1] - scheme.window)
+        firsts = np.maximum(anchors - scheme.cover.period + 1, words.bounds[texts])
+        firsts[1:] = np.maximum(firsts[1:], lasts[:-1] + 1)
+        counts = lasts - firsts + 1
+        starts, ranks = ranges(firsts, counts), np.repeat(self.ranks[texts], counts)
+        first, second = (SpanHasher(self.word_hashes, n)(starts, scheme.window) for n in (1, 2))
+        return _Runs(starts.astype(np.int32), ranks, scheme.bucket_of(first), second.view(np.int64))
+
+    def without(self, windows: np.ndarray) -> list:
+        """The remaining texts, and their numbers of words, of removed words and those spans."""
+        words = self.words
+        spans = words.runs(words.covered(windows, self.scheme.window))
+        removed = np.bincount(spans.texts, spans.lengths, len(words.counts)).astype(np.int64)
+        return [words.without(spans), words.counts, removed, words.span_lists(spans)]
+
+
 class _Group:
     """The documents of one group, in an order that is the same in every pass."""
 
-    def __init__(self, rows: pa.Table, window: int, cover: DifferenceCover, buckets: int):
-        self.window, self.buckets = window, buckets
-        self.anchor = window - cover.period + 1
+    def __init__(self, rows: pa.Table, scheme: _Scheme):
         self.rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")]).combine_chunks()
         self.number = self.rows["group"][0].as_py()
-        self.ids = self.rows["doc_id"].fill_null(0).to_numpy()
-        self.words = Words(self.rows["text"].chunk(0), NON_SPACE, lower=False)
-        self.word_hashes = self.words.hashes()
-
-        takes_part = self.rows["doc_id"].is_valid().to_numpy() & (self.words.counts >= window)
-        texts, starts, _ = self.words.windows(self.anchor)
-        chosen = takes_part[texts] & cover.holds(starts - self.words.bounds[texts])
-        self.anchor_starts = starts[chosen]
-        hashes = SpanHasher(self.word_hashes)(self.anchor_starts, self.anchor)
-        # Anchors only select candidates, so 32 bits within a bucket are enough.
-        keys = hashes % np.uint64(buckets << 32)
-        self.anchors = _Listing.of(self._bucket(keys), keys, self.ids[texts[chosen]])
-
-    def candidates(self, answers: pa.Table) -> tuple[np.ndarray, _Listing]:
-        """The starts of the windows that hold a shared anchor, and their listing."""
-        shared = self.anchors.confirmed(answers, "anchors")
-        shared[self.anchors.entries[self.anchors.is_later]] = True
-        marks = np.zeros(len(self.words), bool)
-        marks[self.anchor_starts[shared[self.anchors.entries]]] = True
-        before = offsets_of(marks)
-        texts, starts, _ = self.words.windows(self.window)
-        chosen = before[starts + self.window - self.anchor + 1] > before[starts]
-        texts, starts = texts[chosen], starts[chosen]
-        first, second = (SpanHasher(self.word_hashes, n)(starts, self.window) for n in (1, 2))
-        return starts, _Listing.of(self._bucket(first), second.view(np.int64), self.ids[texts])
-
-    def repeated_words(self, answers: pa.Table) -> np.ndarray:
-        starts, windows = self.candidates(answers)
+        ids, texts = self.rows["doc_id"].chunk(0).dictionary_encode(), self.rows["text"].chunk(0)
+        self.ids, ranks = ids.dictionary.to_numpy(), ids.indices.fill_null(-1).to_numpy()
+        self.parts = [_Part(texts[part], ranks[part], scheme) for part in slices(texts)]
+
+    def anchors(self) -> _Listing:
+        return _Listing([part.anchors() for part in self.parts])
+
+    def candidates(self, answers: pa.Table) -> _Listing:
+        """The windows that hold an anchor which another document has, in this group or elsewhere."""
+        anchors = self.anchors()
+        shared = anchors.confirmed(answers, "anchors")
+        shared[anchors.entries[anchors.is_later]] = True
+        starts = anchors.starts_of(shared[anchors.entries])
+        return _Listing(list(map(_Part.windows_around, self.parts, starts)))
+
+    def cleaned(self, answers: pa.Table) -> list[pa.ChunkedArray]:
+        windows = self.candidates(answers)
         repeated = windows.is_later | windows.confirmed(answers, "windows")[windows.entries]
-        return self.words.covered(starts[repeated], self.window)
-
-    def _bucket(self, hashes: np.ndarray) -> np.ndarray:
-        buckets = (hashes >> np.uint64(32)) % np.uint64(self.buckets)
-        return buckets.astype(np.min_scalar_type(self.buckets))
+        results = map(_Part.without, self.parts, windows.starts_of(repeated))
+        changed = map(pa.chunked_array, zip(*results, strict=True))
+        return [*self.rows.drop_columns("text").columns, *changed]
 
 
 def remove_repeated_passages(
@@ -144,37 +198,32 @@ def remove_repeated_passages(
     if window < 1:
         raise ValueError("a window needs at least one word")
     rows, count = _dealt_into_groups(docs, group_bytes)
-    cover = DifferenceCover.for_window(window)
-    added = "n_words long, n_removed long, removed_spans array<struct<start: long, end: long>>"
-    added = StructType.fromDDL(added)
+    scheme = _Scheme(window, DifferenceCover.for_window(window), buckets=count)
+    added = StructType.fromDDL(_ADDED)
     result = StructType([*rows.schema, *added])
     anchor_rows, window_rows = arrow_schema(_ANCHORS), arrow_schema(_WINDOWS)
     result_rows = to_arrow_schema(result)
 
     def list_anchors(table: pa.Table) -> pa.Table:
-        group = _Group(table, window, cover, count)
-        columns = group.anchors.by_bucket(group.number, group.anchors.keys.astype(np.int32))
-        return pa.table(columns, anchor_rows)
+        group = _Group(table, scheme)
+        anchors = group.anchors()
+        return pa.table(anchors.by_bucket(group.number, anchors.keys.astype(np.int32)), anchor_rows)
 
     def list_windows(table: pa.Table, answers: pa.Table) -> pa.Table:
-        group = _Group(table, window, cover, count)
-        _, listing = group.candidates(answers)
-        return pa.table(listing.by_bucket(group.number, listing.keys, listing.first_ids), window_rows)
+        group = _Group(table, scheme)
+        windows = group.candidates(answers)
+        columns = windows.by_bucket(group.number, windows.keys, group.ids[windows.first_ranks])
+        return pa.table(columns, window_rows)
 
     def cut(table: pa.Table, answers: pa.Table) -> pa.Table:
-        group = _Group(table, window, cover, count)
-        words, repeated = group.words, group.repeated_words(answers)
-        spans = words.runs(repeated)
-        counts = words.counts, words.totals(repeated).astype(np.int64)
-        unchanged = group.rows.drop_columns("text").columns
-        columns = [*unchanged, words.without(spans), *counts, words.span_lists(spans)]
-        return pa.table(columns, result_rows)
-
-    groups = rows.groupBy("group")
-    shared = _answered(groups.applyInArrow(list_anchors, _ANCHORS), "anchors", _is_shared)
-    windows = groups.cogroup(shared.groupBy("group")).applyInArrow(list_windows, _WINDOWS)
-    answers = shared.union(_answered(windows, "windows", _has_earlier))
-    cleaned = groups.cogroup(answers.groupBy("group")).applyInArrow(cut, result)
+        return pa.table(_Group(table, scheme).cleaned(answers), result_rows)
+
+    groups = _dealt_by("group", rows, count)
+    anchors = groups.applyInArrow(list_anchors, _ANCHORS)
+    shared = _answered(_dealt_by("bucket", anchors, count), "anchors", _is_shared)
+    windows = groups.cogroup(_dealt_by("group", shared, count)).applyInArrow(list_windows, _WINDOWS)
+    answers = shared.union(_answered(_dealt_by("bucket", windows, count), "windows", _has_earlier))
+    cleaned = groups.cogroup(_dealt_by("group", answers, count)).applyInArrow(cut, result)
     text = F.when(F.col("row.text").isNotNull(), F.col("text"))
     restored = cleaned.withColumn("row", F.col("row").withField("text", text))
     return unpack(_with_copies(restored), added.names)
@@ -195,7 +244,7 @@ def _dealt_into_groups(docs: DataFrame, group_bytes: int) -> tuple[DataFrame, in
     if surplus > group_bytes / 2:
         rows = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
     count = max(math.ceil(total / group_bytes), docs.sparkSession.sparkContext.defaultParallelism)
-    group = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).alias("group")
+    group = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int").alias("group")
     return rows.select(group, *rows.drop("text").columns, "text"), count
 
 
@@ -208,7 +257,13 @@ def _with_copies(rows: DataFrame) -> DataFrame:
     return spread.withColumn("copy", F.expr("explode(sequence(first, least(first + 999, copies)))"))
 
 
-def _answered(lists: DataFrame, about: str, judge: Callable[..., np.ndarray]) -> DataFrame:
+def _dealt_by(number: str, rows: DataFrame, count: int) -> GroupedData:
+    """Group by a number below ``count``. Dealt out in turn, they fill tasks more evenly than hashed."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionById(min(count, partitions), number).groupBy(number)
+
+
+def _answered(lists: GroupedData, about: str, judge: Callable[..., np.ndarray]) -> DataFrame:
     """Judge the lists of each bucket together, and address their bits to the groups that asked."""
     result = arrow_schema(_ANSWERS)
 
@@ -219,7 +274,7 @@ def _answered(lists: DataFrame, about: str, judge: Callable[..., np.ndarray]) ->
         packed = [np.packbits(part).tobytes() for part in np.split(bits, np.cumsum(entries)[:-1])]
         return pa.table([groups, buckets, [about] * len(table), entries, packed], result)
 
-    return lists.groupBy("bucket").applyInArrow(answer, _ANSWERS)
+    return lists.applyInArrow(answer, _ANSWERS)
 
 
 def _is_shared(keys: np.ndarray) -> np.ndarray:

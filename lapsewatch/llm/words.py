@@ -60,8 +60,10 @@ def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 def first_occurrences(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each distinct key first occurs, ascending, and which of those every key equals."""
-    codes, _ = pd.factorize(keys)
-    return np.flatnonzero(np.diff(np.maximum.accumulate(codes), prepend=-1)), codes
+    codes, distinct = pd.factorize(keys)
+    firsts = np.full(len(distinct), len(keys))
+    np.minimum.at(firsts, codes, np.arange(len(keys)))
+    return firsts, codes
 
 
 def mix(values: np.ndarray) -> np.ndarray:
