@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from lapsewatch.operators.ordering import previous_columns, with_previous_rows
 from lapsewatch.operators.quantiles import describe
 from lapsewatch.operators.skew import HotKeys
+from lapsewatch.scratch import scratch_table
 
 
 class Statistic(NamedTuple):
@@ -41,20 +42,36 @@ class Groups:
 
     @classmethod
     def by_key(cls, rows: DataFrame, key: str) -> "Groups":
-        """One group for each value of ``key``."""
+        """One group for each value of ``key``.
+
+        Finding the hot keys reads whatever ``rows`` is filtered on, so leave parsing and cleaning
+        to :meth:`map_rows`.
+        """
         hot_keys = HotKeys.find(rows, [key])
-        hot = rows.where(hot_keys.is_hot) if hot_keys else None
-        return cls((key,), hot_keys, rows.where(~hot_keys.is_hot), hot)
+        hot = hot_keys.hot(rows) if hot_keys else None
+        return cls((key,), hot_keys, hot_keys.ordinary(rows), hot)
+
+    def skipping_unowned(self, owners: DataFrame) -> "Groups":
+        """Drop now the hot keys that :meth:`for_owners` would drop, before they are sorted."""
+        keys = owners.select(*self.hot_keys.columns)
+        return self._apply(
+            lambda rows: rows, lambda rows: self.hot_keys.join_hot(rows, keys, "left_semi")
+        )
 
     def with_previous(self, order: Sequence[str], columns: Sequence[str], depth: int) -> "Groups":
         """Add each row's ``step``, from 1, and ``prev<n>_<column>`` for n up to ``depth``."""
         window = f"PARTITION BY {', '.join(self.keys)} ORDER BY {', '.join(order)}"
         step = f"bigint(row_number() OVER ({window})) AS step"
         tasks = self.hot_keys.total_tasks
-        return self._apply(
-            lambda rows: rows.selectExpr("*", step, *previous_columns(window, columns, depth)),
-            lambda rows: with_previous_rows(rows, self.keys, order, columns, depth, tasks),
-        )
+
+        def of_ordinary(rows: DataFrame) -> DataFrame:
+            return rows.selectExpr("*", step, *previous_columns(window, columns, depth))
+
+        def of_hot(rows: DataFrame) -> DataFrame:
+            # Stored first, or sampling the range bounds would scan the whole source once more.
+            return with_previous_rows(scratch_table(rows), self.keys, order, columns, depth, tasks)
+
+        return self._apply(of_ordinary, of_hot)
 
     def for_owners(self, owners: DataFrame, belongs: str = "true") -> "Groups":
         """One group per row of ``owners``: the rows with its key that meet the SQL ``belongs``.
@@ -63,17 +80,16 @@ class Groups:
         row whose own columns are all null, which aggregates must pass over: count a column, not *.
         """
         (key,) = self.hot_keys.columns
-        is_hot = self.hot_keys.is_hot
 
         def join_ordinary(rows: DataFrame) -> DataFrame:
             # A merge join leaves the rows partitioned by key, as the aggregate needs them.
             keyed = rows.withColumnRenamed(key, "_key").hint("merge")
             matches = F.expr(f"{key} = _key AND ({belongs})")
-            return owners.where(~is_hot).join(keyed, matches, "left").drop("_key")
+            return self.hot_keys.ordinary(owners).join(keyed, matches, "left").drop("_key")
 
         def join_hot(rows: DataFrame) -> DataFrame:
             owned = self.hot_keys.join_hot(rows, owners).where(belongs)
-            return owned.unionByName(owners.where(is_hot), allowMissingColumns=True)
+            return owned.unionByName(self.hot_keys.hot(owners), allowMissingColumns=True)
 
         return self._apply(join_ordinary, join_hot).regroup(*owners.columns)
 

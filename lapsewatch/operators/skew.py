@@ -1,11 +1,10 @@
 """Finding keys with too many rows for one task, and joining and writing in spite of them."""
 
-import math
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, DateType, NumericType, StructType
 
@@ -13,7 +12,6 @@ from lapsewatch.scratch import checkpoint
 
 HOT_KEY_ROWS_SETTING = "spark.lapsewatch.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
-MAX_LISTED_KEYS = 10_000
 
 # A computed table this small is broadcast even if the session allows no automatic broadcasts.
 TINY_BYTES = 64 * 1024
@@ -22,6 +20,8 @@ TINY_BYTES = 64 * 1024
 # missed less than once in 10^20 runs.
 _PROBE_HITS = 50
 
+_LISTED_KEY_BYTES = 32
+
 
 def hot_key_rows(spark: SparkSession) -> int:
     """The number of rows above which a key is spread over several tasks."""
@@ -30,51 +30,48 @@ def hot_key_rows(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The heaviest keys of a table, by 64-bit hash, with the number of tasks that each deserves.
+    """All heavy keys of a table: the 64-bit ``_hash`` of each, and the ``_tasks`` it deserves.
 
-    The list only chooses the route that a row takes; every route gives the same result.
+    The list only chooses the route that a row takes. Every route gives the same result, except that
+    a mean of values that are not whole numbers may differ in its last digits.
     """
 
     columns: tuple[str, ...]
-    tasks: dict[int, int]
-    total_tasks: int
+    listed: DataFrame
+    count: int
+    task_count: int
 
     @classmethod
     def find(cls, rows: DataFrame, columns: Sequence[str]) -> "HotKeys":
-        spark = rows.sparkSession
-        limit = hot_key_rows(spark)
+        limit = hot_key_rows(rows.sparkSession)
         hits = min(_PROBE_HITS, limit)
-        heaviest = (
+        heavy = (
             rows.select(*columns)
             .sample(fraction=hits / limit, seed=0)
-            .groupBy(F.xxhash64(*columns))
+            .groupBy(F.xxhash64(*columns).alias("_hash"))
             .count()
             .where(f"count > {hits}")
-            .orderBy(F.desc("count"))
-            .take(MAX_LISTED_KEYS)
+            .selectExpr("_hash", f"ceil(count / {hits}) AS _tasks")
         )
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        # Salts are hashed to partitions, so it takes several per partition to fill them evenly.
-        tasks = {key: min(math.ceil(seen / hits), 4 * partitions) for key, seen in heaviest}
-        return cls(tuple(columns), tasks, min(sum(tasks.values()), partitions))
+        return cls._measured(columns, checkpoint(heavy))
+
+    @classmethod
+    def _measured(cls, columns: Sequence[str], listed: DataFrame) -> "HotKeys":
+        (sizes,) = listed.selectExpr("count(*)", "coalesce(sum(_tasks), 0)").collect()
+        return cls(tuple(columns), listed, *sizes)
 
     def __bool__(self) -> bool:
-        return bool(self.tasks)
+        return self.count > 0
 
     @property
-    def overflowed(self) -> bool:
-        return len(self.tasks) >= MAX_LISTED_KEYS
+    def total_tasks(self) -> int:
+        return min(self.task_count, self._partitions)
 
-    @property
-    def is_hot(self) -> Column:
-        """Whether a row's key is hot. If the list overflowed, any key may be."""
-        if self.overflowed or not self:
-            return F.lit(self.overflowed)
-        return F.expr(f"{self._hash} IN ({', '.join(f'{key}L' for key in self.tasks)})")
+    def hot(self, rows: DataFrame) -> DataFrame:
+        return self._matched(rows, "left_semi")
 
-    @property
-    def _hash(self) -> str:
-        return f"xxhash64({', '.join(self.columns)})"
+    def ordinary(self, rows: DataFrame) -> DataFrame:
+        return self._matched(rows, "left_anti") if self else rows
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
         """Join with the rows of each hot key salted, and its lookup rows copied to every salt."""
@@ -82,22 +79,50 @@ class HotKeys:
             raise ValueError(f"a salted {how} join would repeat unmatched lookup rows")
         if not self:
             return rows.join(lookup, list(self.columns), how)
-        pairs = ", ".join(f"{key}L, {count}" for key, count in self.tasks.items())
-        listed = F.expr(f"try_element_at(map({pairs}), {self._hash})")
-        tasks = F.coalesce(F.when(self.is_hot, listed), F.lit(1))
-        # The partition number also spreads exact copies of one row.
-        salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), tasks)
-        salted = rows.withColumn("_salt", F.when(self.is_hot, salt).otherwise(0))
-        copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), tasks - 1)))
-        return salted.join(copied, [*self.columns, "_salt"], how).drop("_salt")
-
-    def join_hot(self, rows: DataFrame, lookup: DataFrame) -> DataFrame:
-        """Inner-join rows that all have hot keys to a lookup with a few rows per key."""
-        if self.overflowed:
-            return self.join(rows, lookup, "inner")
-        # Bounded: fewer than MAX_LISTED_KEYS keys pass the filter.
-        hot_lookup = F.broadcast(lookup.where(self.is_hot))
-        return rows.join(hot_lookup, list(self.columns))
+        sides = self._matched(rows, "left"), self._matched(lookup, "left")
+        return self._salted_join(*sides, "_tasks", self.columns, how)
+
+    def join_hot(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        """Join rows that all have hot keys to a lookup with a few narrow rows per key."""
+        if self.count > self._most_broadcast:
+            return self.join(rows, lookup, how)
+        return rows.join(F.broadcast(self.hot(lookup)), list(self.columns), how)
+
+    @property
+    def _partitions(self) -> int:
+        return int(self.listed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    @property
+    def _most_broadcast(self) -> int:
+        return max(_broadcast_limit(self.listed.sparkSession), TINY_BYTES) // _LISTED_KEY_BYTES
+
+    def _matched(self, rows: DataFrame, how: str) -> DataFrame:
+        """Join the list to rows. If it is too long to broadcast, only its heaviest part is.
+
+        That part salts the join to the whole list. Fewer than n keys can each hold more than 1/n of
+        the hot rows, so it is bounded, and no key outside it can hold up a task.
+        """
+        hashed = rows.withColumn("_hash", F.xxhash64(*self.columns))
+        if self.count <= self._most_broadcast:
+            return hashed.join(F.broadcast(self.listed), "_hash", how).drop("_hash")
+        salts = F.expr(f"if(_tasks > {self.task_count / self._most_broadcast}, _tasks, NULL)")
+        listed = self.listed.withColumn("_salts", salts)
+        heaviest = F.broadcast(listed.where("_salts IS NOT NULL").drop("_tasks"))
+        marked = hashed.join(heaviest, "_hash", "left")
+        return self._salted_join(marked, listed, "_salts", ["_hash"], how).drop("_hash")
+
+    def _salted_join(
+        self, rows: DataFrame, lookup: DataFrame, wanted: str, on: Sequence[str], how: str
+    ) -> DataFrame:
+        """On both sides, the column ``wanted`` has a key's number of salts, or null for one."""
+        # Salts are hashed to partitions, so it takes several per partition to fill them evenly.
+        salts = F.expr(f"int(least(coalesce({wanted}, 1), {4 * self._partitions}))")
+        # The partition number also spreads exact copies of one row. Spark does not hash maps.
+        content = [name for name, kind in rows.dtypes if "map<" not in kind]
+        spread = F.pmod(F.hash(F.spark_partition_id(), *content), salts)
+        salted = rows.withColumn("_salt", F.when(salts > 1, spread).otherwise(0)).drop(wanted)
+        copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop(wanted)
+        return salted.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
 def skew_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
@@ -138,11 +163,15 @@ def gather_for_writing(rows: DataFrame, folders: Sequence[str], writers: int = 8
     return dealt.hint("rebalance", *folders, "_writer").drop("_writer")
 
 
+def _broadcast_limit(spark: SparkSession) -> int:
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    return int(amount) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+
+
 def _is_small(rows: DataFrame, at_least: int = -1) -> bool:
     """Whether the measured size is within the session's limit for broadcasts."""
-    setting = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
-    limit = max(int(amount) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit), at_least)
+    limit = max(_broadcast_limit(rows.sparkSession), at_least)
     if limit < 0:
         return False
     row_bytes = " + ".join(_bytes_of(field.name, field.dataType) for field in rows.schema)

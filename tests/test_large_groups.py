@@ -112,7 +112,7 @@ def test_a_large_group_is_cut_into_small_pieces(skewed, as_if_large):
 def test_only_the_heavy_key_is_found_hot(spark, skewed):
     with settings(spark, {skew.HOT_KEY_ROWS_SETTING: "500"}):
         hot_keys = HotKeys.find(skewed, ["key"])
-    assert skewed.where(hot_keys.is_hot).select("key").distinct().collect() == [("hot",)]
+    assert hot_keys.hot(skewed).select("key").distinct().collect() == [("hot",)]
     assert not HotKeys.find(skewed, ["key"])
 
 
@@ -143,17 +143,45 @@ def test_a_salted_outer_join_is_refused(skewed, as_if_large):
         skew_join(skewed, skewed, ["key"], "full")
 
 
-def test_more_hot_keys_than_can_be_listed_change_nothing(spark, as_if_large, monkeypatch):
-    monkeypatch.setattr(skew, "MAX_LISTED_KEYS", 2)
-    pairs = [(key, value) for key in "abc" for value in range(40)] + [("d", 5)]
-    owners = small_table(spark, zip("abcde"), "key string")
-    groups = Groups.by_key(numbered(spark, pairs), "key")
-    assert groups.ordinary.isEmpty()
-    result = groups.for_owners(owners).aggregate(
-        {"rows": "count(value)", "middle": Statistic("median", "value")}
-    )
-    expected = [(key, 40, 19.5) for key in "abc"] + [("d", 1, 5.0), ("e", 0, None)]
-    assert_same_rows(result.rows().collect(), expected)
+def test_a_list_too_long_to_broadcast_still_splits_every_hot_key(spark, as_if_large):
+    # One key of 30,000 rows, 12,000 keys of 6 rows, and 500 keys of a single row.
+    key = "CASE WHEN id < 72000 THEN id % 12000 WHEN id < 72500 THEN id ELSE -1 END AS key"
+    rows = spark.range(0, 102_500, 1, 6).selectExpr(key, "id")
+    with settings(spark, {skew.HOT_KEY_ROWS_SETTING: "1"}):
+        groups = Groups.by_key(rows, "key")
+    assert groups.hot_keys.count == 12_001
+    assert (groups.ordinary.count(), groups.hot.count()) == (500, 102_000)
+
+    joined = groups.hot_keys.join(rows, rows.select("key").distinct(), "inner")
+    by_task = joined.withColumn("task", F.spark_partition_id()).groupBy("key")
+    spreads = by_task.agg(F.count("*"), F.count_distinct("task")).collect()
+    assert sum(size for _, size, _ in spreads) == 102_500
+    assert sum(tasks > 1 for _, _, tasks in spreads) > 11_500
+    assert max(spreads, key=lambda spread: spread[1])[2] >= 7
+
+
+def test_both_lanes_agree_on_fractions_to_the_last_few_digits(spark, as_if_large):
+    rows = spark.range(600).selectExpr("string(id % 3) AS key", "sqrt(id) * exp(id % 9) AS value")
+    owners = small_table(spark, zip("0123"), "key string")
+    wanted = {kind: Statistic(kind, "value") for kind in ("min", "max", "median", "mean")}
+
+    def described(hot_key_rows: int) -> list:
+        with settings(spark, {skew.HOT_KEY_ROWS_SETTING: str(hot_key_rows)}):
+            groups = Groups.by_key(rows, "key")
+        assert (groups.hot is None) == (hot_key_rows > 200)
+        result = groups.for_owners(owners).aggregate({"n": "count(value)"} | wanted)
+        return sorted(result.rows().collect())
+
+    ordinary, hot = described(5000), described(30)
+    assert [row[:-1] for row in hot] == [row[:-1] for row in ordinary]
+    assert hot.pop() == ordinary.pop() == ("3", 0, None, None, None, None)
+    assert [row.mean for row in hot] == pytest.approx([row.mean for row in ordinary], rel=1e-13)
+
+
+def test_hot_keys_without_an_owner_are_dropped_before_they_are_sorted(spark, as_if_large):
+    groups = Groups.by_key(numbered(spark, [("a", 1), ("b", 2)] * 40), "key")
+    owned = groups.skipping_unowned(small_table(spark, zip("aa"), "key string"))
+    assert owned.hot.groupBy("key").count().collect() == [("a", 40)]
 
 
 @pytest.mark.parametrize(("limit", "fits"), [("1MB", True), ("100k", False), ("-1", False)])
