@@ -47,21 +47,33 @@ def measure_spread(
     """Reject features that have few values, one of which fills more than ``max_top_share``.
 
     Unless nulls are read as 0, null counts as a value but is never the dominant one.
+
+    A first pass hashes each feature's values into 64 bits. More than ``FEW_VALUES`` set bits prove
+    as many values, so only the remaining features are counted value by value.
     """
-    values = unpivot_features(rows, features)
+
+    def values_of(names: Sequence[str]) -> DataFrame:
+        values = unpivot_features(rows, names)
+        return values.fillna(0) if nulls_as_zero else values
+
+    bits = F.expr("bit_count(bit_or(shiftleft(1L, pmod(hash(value), 64))))")
+    at_least = dict(values_of(features).groupBy("place").agg(bits).collect())
+    doubtful = [name for place, name in enumerate(features) if at_least.get(place, 0) <= FEW_VALUES]
     totals = (
-        (values.fillna(0) if nulls_as_zero else values)
+        values_of(doubtful)
         .groupBy("place", "value")
         .count()
         .groupBy("place")
         .agg(F.expr("count(*)"), F.expr("max(if(value IS NULL, 0, count)) / sum(count)"))
     )
-    measured = {place: (distinct, share) for place, distinct, share in totals.collect()}
+    counted = {place: (distinct, share) for place, distinct, share in totals.collect()}
+    measured = {name: counted.get(place, (0, None)) for place, name in enumerate(doubtful)}
+    many = FEW_VALUES + 1, None
 
     def spread(place: int, feature: str) -> Spread:
-        distinct, share = measured.get(place, (0, None))
+        distinct, share = measured.get(feature, many)
         if distinct > FEW_VALUES:
-            distinct, share = FEW_VALUES + 1, None
+            distinct, share = many
         return Spread(feature, place + 1, distinct, share, share is None or share <= max_top_share)
 
     return [spread(place, feature) for place, feature in enumerate(features)]
