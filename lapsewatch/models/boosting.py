@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.draws import DEFAULT_SEED
-from lapsewatch.functions.vectors import feature_vector
+from lapsewatch.functions.vectors import feature_vector, unpivot_features
 from lapsewatch.operators.sampling import ClassCounts
 from lapsewatch.scratch import shared_folder
 from lapsewatch.sources.folders import read_note, write_note
@@ -24,8 +24,8 @@ ROWS_PER_PARTITION = 250_000
 class TreeSettings:
     """How trees are grown, and when growing stops.
 
-    ``patience`` is how many rounds in a row may fail to improve the held-out loss. A fit that is
-    likely to stop early can set ``trial_rounds``, to grow that many before committing to all.
+    ``patience`` is how many rounds in a row may fail to improve the held-out loss. A missing value
+    is read as 0, unless ``keep_missing`` lets the trees tell it from every number.
     """
 
     rounds: int
@@ -35,26 +35,41 @@ class TreeSettings:
     row_share: float = 1.0
     feature_share: float = 1.0
     patience: int = 2
-    trial_rounds: int | None = None
+    keep_missing: bool = False
+
+    def __post_init__(self):
+        counts = self.rounds, self.depth, self.min_leaf_rows, self.patience
+        shares = self.rate, self.row_share, self.feature_share
+        if min(counts) < 1 or not all(0 < share <= 1 for share in shares):
+            raise ValueError(f"counts must be positive, and the rate and shares in (0, 1]: {self}")
 
 
 @dataclass(frozen=True)
 class BoostedModel:
-    """Trees with the ordered names of their inputs. Without trees it predicts ``base_rate``."""
+    """Trees with the ordered names of their inputs. Without trees it predicts ``base_rate``.
+
+    After the features, the inputs say of each ``flagged`` one whether it is missing.
+    """
 
     features: tuple[str, ...]
     base_rate: float
     trees: GBTClassificationModel | None = None
+    flagged: tuple[str, ...] = ()
 
     @property
     def rounds(self) -> int:
         return self.trees.getNumTrees if self.trees else 0
 
+    @property
+    def depth(self) -> int | None:
+        return max(tree.depth for tree in self.trees.trees) if self.trees else None
+
     def score(self, rows: DataFrame, name: str = "score") -> DataFrame:
         """Add each row's churn probability. ``rows`` may be a stream."""
         if not self.trees:
             return rows.withColumn(name, F.lit(self.base_rate))
-        scored = self.trees.transform(rows.withColumn("_vector", feature_vector(self.features)))
+        inputs = feature_vector(self.features, self.flagged)
+        scored = self.trees.transform(rows.withColumn("_vector", inputs))
         return scored.withColumn(name, vector_to_array("_chances")[1]).drop("_vector", "_chances")
 
     def losses(self, labelled: DataFrame) -> list[float]:
@@ -62,7 +77,7 @@ class BoostedModel:
         if not self.trees or labelled.isEmpty():
             return []
         # MLlib's logistic loss is twice the natural-log loss.
-        doubled = self.trees.evaluateEachIteration(_examples(labelled, self.features))
+        doubled = self.trees.evaluateEachIteration(_examples(labelled, self.features, self.flagged))
         return [loss / 2 for loss in doubled]
 
     def first_rounds(self, rounds: int) -> "BoostedModel":
@@ -80,19 +95,21 @@ class BoostedModel:
         """How many splits use each feature. MLlib's own importances measure gain instead."""
         text = self.trees.toDebugString if self.trees else ""
         places = re.findall(r"If \(feature (\d+)", text)
-        return Counter(self.features[int(place)] for place in places)
+        inputs = self.features + self.flagged
+        return Counter(inputs[int(place)] for place in places)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         if self.trees:
             self.trees.save(f"{folder}/trees")
         note = {"features": self.features, "base_rate": self.base_rate, "rounds": self.rounds}
-        write_note(spark, f"{folder}/model.json", note)
+        write_note(spark, f"{folder}/model.json", note | {"flagged": self.flagged})
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "BoostedModel":
         note = read_note(spark, f"{folder}/model.json")
         trees = GBTClassificationModel.load(f"{folder}/trees") if note["rounds"] else None
-        return cls(tuple(note["features"]), note["base_rate"], trees)
+        features, flagged = tuple(note["features"]), tuple(note.get("flagged", ()))
+        return cls(features, note["base_rate"], trees, flagged)
 
 
 def classifier_for(settings: TreeSettings, seed: int) -> GBTClassifier:
@@ -119,10 +136,11 @@ def grow_trees(
     shared_folder(labelled.sparkSession)
     # MLlib samples rows by position, so the same rows must always lie in the same order.
     spread = labelled.repartition(_partitions_for(counts.total), "msno")
-    examples = _examples(spread.sortWithinPartitions("msno"), features)
+    flagged = _with_nulls(labelled, features) if settings.keep_missing else ()
+    examples = _examples(spread.sortWithinPartitions("msno"), features, flagged)
     trees = classifier_for(settings, seed).fit(examples)
     trees.setProbabilityCol("_chances").setRawPredictionCol("").setPredictionCol("")
-    return BoostedModel(tuple(features), counts.churn_rate, trees)
+    return BoostedModel(tuple(features), counts.churn_rate, trees, flagged)
 
 
 def stop_early(losses: Sequence[float], patience: int) -> tuple[int, int]:
@@ -148,17 +166,19 @@ def fit_boosted_trees(
     MLlib's own stopping has no patience, so rounds are grown in advance and the surplus is cut off.
     Later trees never change earlier ones, so the model is the one that stopping would have left.
     """
-    for rounds in filter(None, (settings.trial_rounds, settings.rounds)):
-        model = grow_trees(fitted, features, replace(settings, rounds=rounds), seed)
-        losses = [] if held_out is None else model.losses(held_out)
-        best, last = stop_early(losses, settings.patience)
-        if last - best >= settings.patience:
-            break
+    model = grow_trees(fitted, features, settings, seed)
+    losses = [] if held_out is None else model.losses(held_out)
+    best, _ = stop_early(losses, settings.patience)
     return model.first_rounds(best + 1) if losses else model
 
 
-def _examples(labelled: DataFrame, features: Sequence[str]) -> DataFrame:
-    return labelled.select("is_churn", feature_vector(features).alias("_vector"))
+def _examples(labelled: DataFrame, features: Sequence[str], flagged: Sequence[str]) -> DataFrame:
+    return labelled.select("is_churn", feature_vector(features, flagged).alias("_vector"))
+
+
+def _with_nulls(rows: DataFrame, features: Sequence[str]) -> tuple[str, ...]:
+    places = unpivot_features(rows, features).where("value IS NULL").select("place").distinct()
+    return tuple(features[place] for (place,) in sorted(places.collect()))
 
 
 def _partitions_for(rows: int) -> int:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,13 +27,18 @@ class CohortModels:
     history: BoostedModel | BaggedModel
     profile_only: BoostedModel
 
+    @property
+    def by_cohort(self) -> dict[str, BoostedModel | BaggedModel]:
+        unknown = BoostedModel((), UNKNOWN_SCORE)
+        return {HISTORY: self.history, PROFILE_ONLY: self.profile_only, UNKNOWN: unknown}
+
     def score(self, matrix: DataFrame, name: str = "score") -> DataFrame:
-        """Add each row's churn probability from the model of its ``cohort``, in one pass."""
-        scored = self.profile_only.score(self.history.score(matrix, name), "_profile_score")
-        chosen = f"""CASE cohort WHEN '{HISTORY}' THEN {name}
-                                 WHEN '{PROFILE_ONLY}' THEN _profile_score
-                                 ELSE {UNKNOWN_SCORE}D END"""
-        return scored.withColumn(name, F.expr(chosen)).drop("_profile_score")
+        """Add each row's churn probability from the model of its ``cohort``.
+
+        Each cohort reads the matrix for the columns that it needs, so pass a stored table.
+        """
+        parts = [model.score(of_cohort(matrix, own), name) for own, model in self.by_cohort.items()]
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Save both models as the next version in a folder."""

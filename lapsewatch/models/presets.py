@@ -1,5 +1,6 @@
-"""The tree settings of the three scoring jobs."""
+"""The tree settings of the three scoring jobs, and settings of one's own."""
 
+from dataclasses import fields, replace
 from typing import NamedTuple
 
 from lapsewatch.models.boosting import TreeSettings
@@ -11,20 +12,44 @@ class Preset(NamedTuple):
     history: TreeSettings
     profile_only: TreeSettings
 
+    @classmethod
+    def parse(cls, text: str) -> "Preset":
+        """A preset's name or ``quick``, then any changes: ``default,rounds=80,history.depth=6``.
+
+        A change names a field of :class:`TreeSettings`, and holds for both models unless it names
+        one.
+        """
+        name, *changes = text.split(",")
+        named = PRESETS | {"quick": cls(QUICK, QUICK)}
+        if name not in named:
+            raise ValueError(f"there is no preset named {name!r}; choose from {sorted(named)}")
+        models = named[name]._asdict()
+        kinds = {field.name: field.type for field in fields(TreeSettings)}
+        for change in changes:
+            target, _, value = change.partition("=")
+            model, _, setting = target.rpartition(".")
+            if setting not in kinds or model not in ("", *models):
+                raise ValueError(f"there is no tree setting named {target!r}")
+            if kinds[setting] is bool and value not in ("true", "false"):
+                raise ValueError(f"{target} must be true or false")
+            typed = value == "true" if kinds[setting] is bool else kinds[setting](value)
+            for changed in [model] if model else models:
+                models[changed] = replace(models[changed], **{setting: typed})
+        return cls(**models)
+
 
-# A profile says little, so the fits on profiles alone tend to stop early and are tried short first.
 PRESETS = {
     "default": Preset(
         TreeSettings(50, rate=0.05, depth=10, min_leaf_rows=10, row_share=0.5, feature_share=0.7),
-        TreeSettings(50, rate=0.05, depth=5, min_leaf_rows=5, row_share=0.8, trial_rounds=15),
+        TreeSettings(50, rate=0.05, depth=5, min_leaf_rows=5, row_share=0.8),
     ),
     "bagged": Preset(
         TreeSettings(150, rate=0.02, depth=7, min_leaf_rows=28, row_share=0.8, feature_share=0.8),
-        TreeSettings(150, rate=0.02, depth=5, min_leaf_rows=10, row_share=0.8, trial_rounds=35),
+        TreeSettings(150, rate=0.02, depth=5, min_leaf_rows=10, row_share=0.8),
     ),
     "alternate": Preset(
         TreeSettings(100, rate=0.02, depth=7, min_leaf_rows=10),
-        TreeSettings(100, rate=0.05, depth=5, min_leaf_rows=5, row_share=0.8, trial_rounds=15),
+        TreeSettings(100, rate=0.05, depth=5, min_leaf_rows=5, row_share=0.8),
     ),
 }
 

@@ -1,12 +1,15 @@
 """Fitting the cohort models and writing a churn probability for every subscriber.
 
 A job writes below ``<out_dir>/<preset>/``: ``predictions`` and ``score_report`` as CSV,
-and, where it says so, ``feature_importance`` and ``models``.
+and, where it says so, ``feature_importance`` and ``models``. Wherever a job takes a ``preset``,
+tree settings of one's own may follow the name, as in ``default,rounds=80,history.depth=6``.
 """
 
-from functools import partial
+from functools import partial, reduce
+from itertools import starmap
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lapsewatch.features.blocks import MATRIX_BLOCKS, WITH_PRIOR_YEARS
 from lapsewatch.features.cohorts import HISTORY, of_cohort
@@ -14,6 +17,7 @@ from lapsewatch.features.profiles import CORE_PROFILE_FEATURES, ENCODED_COLUMNS
 from lapsewatch.features.store import FeatureStore
 from lapsewatch.functions.draws import DEFAULT_SEED
 from lapsewatch.models.bagging import fit_bagged_trees
+from lapsewatch.models.boosting import BoostedModel
 from lapsewatch.models.cohort_models import (
     CohortModels,
     fit_cohort_models,
@@ -22,13 +26,16 @@ from lapsewatch.models.cohort_models import (
     modelling_table,
 )
 from lapsewatch.models.outputs import RunOutputs
-from lapsewatch.models.presets import PRESETS
-from lapsewatch.scratch import checkpoint
+from lapsewatch.models.presets import Preset
+from lapsewatch.scratch import checkpoint, temporary_tables
 from lapsewatch.session import run_together
 from lapsewatch.snapshots import CYCLE, Cycle
+from lapsewatch.sources.schemas import quoted
 
 BAGGED_BLOCKS = ("transaction_profile", "activity_monthly")
 
+OWN_SETTINGS = "default,rounds=60,rate=0.1,depth=6,min_leaf_rows=20,row_share=0.8,feature_share=0.8"
+
 _SUBSCRIBER = ("population", "msno", "cohort", "held_out")
 
 
@@ -53,7 +60,7 @@ def train_and_score(
     features = store.names(blocks, without)
     table = modelling_table(store.matrix(cycle.current, blocks), seed)
     training = table.where(cycle.train.lists_row)
-    models = fit_cohort_models(training, features, PRESETS[preset], seed, decorrelate)
+    models = fit_cohort_models(training, features, Preset.parse(preset), seed, decorrelate)
     scores = checkpoint(models.score(table).select(*_SUBSCRIBER, "score"))
     outputs = RunOutputs(spark, store.folder, preset)
     outputs.write_scores(scores.where(cycle.score.lists_row))
@@ -72,12 +79,50 @@ def train_and_score_alternate(
     return train_and_score(spark, data_dir, out_dir, cycle, preset="alternate", seed=seed)
 
 
+def missing_aware_scoring(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    cycle: Cycle = CYCLE,
+    preset: str = OWN_SETTINGS,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Train and score with trees that tell a missing value from 0, and show what that changes.
+
+    Beside each score stand the size of its model, the number of the subscriber's missing inputs,
+    and the score that the same model gives if those are read as 0.
+    """
+    store = FeatureStore.open(spark, data_dir, out_dir)
+    settings = Preset.parse(f"{preset},keep_missing=true")
+    table = modelling_table(store.matrix(cycle.current), seed)
+    models = fit_cohort_models(table.where(cycle.train.lists_row), store.names(), settings, seed)
+
+    def compared(cohort: str, model: BoostedModel) -> DataFrame:
+        nulls = ", ".join(f"{quoted(name)} IS NULL" for name in model.features)
+        scored = model.score(of_cohort(table, cohort)).withColumns(
+            {
+                "rounds_used": F.lit(model.rounds or None).cast("int"),
+                "depth_used": F.lit(model.depth).cast("int"),
+                "missing_inputs": F.expr(f"size(array_remove(array({nulls or 'false'}), false))"),
+            }
+        )
+        both = model.score(scored.fillna(0, list(model.flagged)), "zero_filled_score")
+        sizes = "rounds_used", "depth_used", "missing_inputs"
+        return both.select(*_SUBSCRIBER, *sizes, "score", "zero_filled_score")
+
+    scores = checkpoint(reduce(DataFrame.union, starmap(compared, models.by_cohort.items())))
+    outputs = RunOutputs(spark, store.folder, "missing_aware")
+    outputs.write_scores(scores.where(cycle.score.lists_row))
+    return scores
+
+
 def bagged_train_and_score(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
     cycle: Cycle = CYCLE,
     bags: int = 2,
+    preset: str = "bagged",
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Train and score with the mean of one model per bag for subscribers with payments.
@@ -85,19 +130,19 @@ def bagged_train_and_score(
     Bags keep the class ratio. Only the payment profile, the monthly usage and the core profile
     features are used, unpruned; subscribers without payments are scored on the raw profile columns.
     """
-    store, preset = FeatureStore.open(spark, data_dir, out_dir), PRESETS["bagged"]
+    store, settings = FeatureStore.open(spark, data_dir, out_dir), Preset.parse(preset)
     table = modelling_table(store.matrix(cycle.current, BAGGED_BLOCKS), seed)
     training = table.where(cycle.train.lists_row)
     fitted, held_out = fitted_and_held_out(of_cohort(training, HISTORY))
     features = [*store.columns(*BAGGED_BLOCKS), *CORE_PROFILE_FEATURES]
     fits = [
-        partial(fit_bagged_trees, fitted, held_out, features, preset.history, bags, seed=seed),
-        partial(fit_profile_model, training, list(ENCODED_COLUMNS), preset, seed),
+        partial(fit_bagged_trees, fitted, held_out, features, settings.history, bags, seed=seed),
+        partial(fit_profile_model, training, list(ENCODED_COLUMNS), settings, seed),
     ]
     scored = CohortModels(*run_together(spark, fits)).score(table)
     by_bag = [f"if(cohort = '{HISTORY}', score_{bag}, NULL) AS score_{bag}" for bag in range(bags)]
     scores = checkpoint(scored.selectExpr(*_SUBSCRIBER, *by_bag, "score"))
-    RunOutputs(spark, store.folder, "bagged").write_scores(scores.where(cycle.score.lists_row))
+    RunOutputs(spark, store.folder, preset).write_scores(scores.where(cycle.score.lists_row))
     return scores
 
 
@@ -126,7 +171,7 @@ def score_population(
     outputs = RunOutputs(spark, out_dir, run)
     models = outputs.load_models()
     matrix = FeatureStore.open(spark, data_dir, out_dir).matrix([cycle.score])
-    scores = checkpoint(models.score(matrix).select("msno", "cohort", "score"))
+    scores = _scored(models, matrix)
     outputs.write_scores(scores)
     return scores
 
@@ -143,15 +188,20 @@ def score_with_saved_models(
     store = FeatureStore.open(spark, data_dir, out_dir)
     scoring = store.matrix(cycle.current).where(cycle.score.lists_row)
     models = _fit_and_save(store, store.names(), cycle, preset, seed)
-    before = models.score(scoring, "score_before_saving")
+    before = _scored(models, scoring)
     after = score_population(spark, data_dir, store.folder, cycle, preset)
-    return after.join(before.select("msno", "score_before_saving"), "msno")
+    return after.join(before.selectExpr("msno", "score AS score_before_saving"), "msno")
+
+
+def _scored(models: CohortModels, matrix: DataFrame) -> DataFrame:
+    with temporary_tables(matrix.sparkSession) as keep:
+        return checkpoint(models.score(keep(matrix)).select("msno", "cohort", "score"))
 
 
 def _fit_and_save(
     store: FeatureStore, features: list[str], cycle: Cycle, preset: str, seed: int
 ) -> CohortModels:
     training = modelling_table(store.matrix([cycle.train]), seed)
-    models = fit_cohort_models(training, features, PRESETS[preset], seed)
+    models = fit_cohort_models(training, features, Preset.parse(preset), seed)
     RunOutputs(store.tables.spark, store.folder, preset).save_models(models)
     return models

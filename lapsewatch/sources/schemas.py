@@ -1,6 +1,8 @@
 """The declared columns of every input table. Dates are stored as ``yyyyMMdd`` integers."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+
+from pyspark.sql.types import NumericType, StructType
 
 POPULATION = {"msno": "string", "is_churn": "int"}
 
@@ -31,6 +33,7 @@ PAYMENTS = {"seq": "bigint"} | TRANSACTION
 
 ACTIVITY_KEYS = {"msno": "string", "log_date": "int"}
 
+# The usual metrics, assumed where there is no stored schema to take them from.
 ACTIVITY_METRICS = {
     "plays_skipped": "int",
     "plays_partial": "int",
@@ -43,6 +46,8 @@ ACTIVITY = ACTIVITY_KEYS | ACTIVITY_METRICS
 
 CSV_LINES = {"line_id": "bigint", "feed": "string", "file_name": "string", "line_text": "string"}
 
+PAST_PREDICTIONS = {"row_id": "bigint", "file_name": "string", "msno": "string", "score": "double"}
+
 SOURCE_TABLES = ("members", "payments", "activity_logs")
 
 # The tables in which a key can repeat.
@@ -63,6 +68,7 @@ _TABLES = {
     "payments": PAYMENTS,
     "activity_logs": ACTIVITY,
     "csv_lines": CSV_LINES,
+    "past_predictions": PAST_PREDICTIONS,
 }
 
 
@@ -71,6 +77,27 @@ def columns_of(table: str) -> dict[str, str]:
     return POPULATION if table.endswith("_population") else _TABLES[table]
 
 
+def require_columns(schema: StructType, names: Iterable[str], holder: str) -> None:
+    if missing := [name for name in names if name not in schema.names]:
+        raise ValueError(f"{holder} lacks {missing}")
+
+
+def log_metrics(schema: StructType, date_column: str = "log_date") -> dict[str, str]:
+    """The names and types of a log's metrics, which are all columns but its key and its date."""
+    require_columns(schema, ["msno", date_column], "the log")
+    metrics = [field for field in schema if field.name not in ("msno", date_column)]
+    if unfit := [field.name for field in metrics if not isinstance(field.dataType, NumericType)]:
+        raise ValueError(f"the metrics {unfit} are not numeric")
+    if not metrics:
+        raise ValueError("the log has no metrics")
+    return {field.name: field.dataType.simpleString() for field in metrics}
+
+
+def quoted(name: str) -> str:
+    """A column's name as it must be written in SQL, whatever characters it has."""
+    return f"`{name.replace('`', '``')}`"
+
+
 def ddl(columns: Mapping[str, str]) -> str:
     """Columns in the form that Spark's readers take as a schema."""
-    return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
+    return ", ".join(f"{quoted(name)} {kind}" for name, kind in columns.items())

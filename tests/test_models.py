@@ -1,13 +1,13 @@
 """Models on a planted signal: subscribers churn if ``a`` is above 3, and ``b`` means nothing."""
 
-from dataclasses import replace
+from dataclasses import astuple, replace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from lapsewatch.models import boosting, tuning
-from lapsewatch.models.bagging import fit_bagged_trees
+from lapsewatch.models.bagging import BaggedModel, fit_bagged_trees
 from lapsewatch.models.boosting import (
     BoostedModel,
     TreeSettings,
@@ -16,7 +16,9 @@ from lapsewatch.models.boosting import (
     stop_early,
 )
 from lapsewatch.models.cohort_models import CohortModels
+from lapsewatch.models.explanations import explain
 from lapsewatch.models.logistic import logistic_scores
+from lapsewatch.models.presets import PRESETS, Preset
 from lapsewatch.operators.metrics import overall_log_loss
 from lapsewatch.plans.modelling.baselines import LOGISTIC_FEATURES, logistic_baseline_fit
 from lapsewatch.plans.sql import self_contained
@@ -75,20 +77,56 @@ def test_two_failures_in_a_row_stop_a_fit(losses, best_and_last):
     assert stop_early(losses, patience=2) == best_and_last
 
 
-def test_a_trial_ends_the_fit_only_if_it_stopped(planted, model, monkeypatch):
-    grown, classifier_for = [], boosting.classifier_for
+def test_the_presets_have_their_documented_settings():
+    # Rounds, rate, depth, leaf rows, row share and feature share, with and without payments.
+    assert {name: [astuple(trees)[:6] for trees in preset] for name, preset in PRESETS.items()} == {
+        "default": [(50, 0.05, 10, 10, 0.5, 0.7), (50, 0.05, 5, 5, 0.8, 1)],
+        "bagged": [(150, 0.02, 7, 28, 0.8, 0.8), (150, 0.02, 5, 10, 0.8, 1)],
+        "alternate": [(100, 0.02, 7, 10, 1, 1), (100, 0.05, 5, 5, 0.8, 1)],
+    }
+    assert {astuple(trees)[6:] for preset in PRESETS.values() for trees in preset} == {(2, False)}
 
-    def counting(settings, seed):
-        grown.append(settings.rounds)
-        return classifier_for(settings, seed)
 
-    monkeypatch.setattr(boosting, "classifier_for", counting)
-    with_trial = replace(TREES, trial_rounds=3)
-    contrary = planted.withColumn("is_churn", 1 - F.col("is_churn"))
-    assert fit_boosted_trees(planted, contrary, FEATURES, with_trial).rounds == 1
-    unstopped = fit_boosted_trees(planted, planted, FEATURES, with_trial)
-    assert scores(unstopped, planted) == scores(model, planted)
-    assert grown == [3, 3, 4]
+def test_settings_of_ones_own_reach_the_classifier(spark):
+    text = "alternate,rounds=7,rate=0.5,row_share=0.4,feature_share=0.3,history.min_leaf_rows=9"
+    names = "maxIter", "stepSize", "subsamplingRate", "featureSubsetStrategy", "minInstancesPerNode"
+    for trees, leaf_rows, depth in zip(Preset.parse(text), (9, 5), (7, 5), strict=True):
+        classifier = boosting.classifier_for(trees, seed=1)
+        assert list(map(classifier.getOrDefault, names)) == [7, 0.5, 0.4, "0.3", leaf_rows]
+        assert classifier.getMaxDepth() == depth
+
+
+@pytest.mark.parametrize("change", ["deep=3", "all.depth=3", "depth=0", "rate=2", "keep_missing=1"])
+def test_a_faulty_setting_is_refused(change):
+    with pytest.raises(ValueError):
+        Preset.parse(f"default,{change}")
+
+
+def test_trees_tell_a_missing_gender_from_female_only_if_asked(spark, folder):
+    rows = spark.range(300).selectExpr(
+        "string(id) AS msno", "nullif(id % 3, 2) AS gender", "int(id % 3 = 2) AS is_churn"
+    )
+
+    def by_gender(model) -> dict:
+        return dict(model.score(rows).select("gender", "score").collect())
+
+    blind = by_gender(grow_trees(rows, ["gender"], TREES))
+    aware = fit_bagged_trees(rows, rows, ["gender"], replace(TREES, keep_missing=True), bags=2)
+    aware.save(spark, folder)
+    reloaded = by_gender(BaggedModel.load(spark, folder))
+    assert blind[None] == blind[0] and reloaded[None] > 0.8 > 0.2 > reloaded[0]
+    assert set(aware.members[0].split_counts()) == {"gender"}
+
+
+def test_contributions_add_up_to_the_score_and_follow_the_signal(planted):
+    rows = planted.withColumn("unused", F.lit(1))
+    settings = replace(TREES, keep_missing=True)
+    model = grow_trees(rows, [*FEATURES, "unused"], settings).first_rounds(3)
+    for row in explain(model, model.score(rows)).collect():
+        log_odds = row.base_log_odds + sum(row.contributions)
+        noise, signal, unused = row.contributions
+        assert 1 / (1 + np.exp(-log_odds)) == pytest.approx(row.score, abs=1e-12)
+        assert (signal > 0) == row.is_churn and abs(noise) < 0.01 and unused == 0
 
 
 def test_rounds_that_harm_the_holdout_are_dropped(planted):
@@ -142,7 +180,7 @@ def test_saved_models_score_each_cohort_as_before(spark, folder, planted):
 def test_the_search_ranks_the_trees_that_can_learn_the_signal_first(planted):
     too_coarse = replace(TREES, min_leaf_rows=1000)
     losses = tuning.search(planted, planted, FEATURES, [too_coarse, TREES], [(1, None), (2, 2)])
-    assert [candidate.trees for candidate in losses] == [TREES, TREES, too_coarse]
+    assert [candidate.trees for candidate in losses] == [TREES, TREES, too_coarse, too_coarse]
     assert list(losses.values()) == sorted(losses.values())
 
 
