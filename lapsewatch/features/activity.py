@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lapsewatch.functions.dates import compact, parse_compact_date, with_valid_date
 from lapsewatch.operators.groups import Groups, Statistic
 from lapsewatch.snapshots import ROSTER_KEYS, Roster
-from lapsewatch.sources.schemas import ACTIVITY_KEYS
+from lapsewatch.sources.schemas import ACTIVITY_KEYS, log_metrics, quoted
 
 STATISTICS = ("mean", "max", "min", "median")
 
@@ -52,9 +52,7 @@ def with_faults(logs: DataFrame) -> DataFrame:
 
 def complete_logs(logs: DataFrame, spans: Iterable[tuple[date, date]] = ()) -> DataFrame:
     """The rows with a valid date and no null or NaN, optionally only within some spans of days."""
-    if tests := [f"log_date BETWEEN {compact(first)} AND {compact(last)}" for first, last in spans]:
-        logs = logs.where(" OR ".join(tests))
-    complete = logs.where(f"msno IS NOT NULL AND {_has_all_metrics(logs)}")
+    complete = _within(logs, spans).where(f"msno IS NOT NULL AND {_has_all_metrics(logs)}")
     return with_valid_date(complete, "log_date")
 
 
@@ -80,22 +78,35 @@ def activity_feature_names(periods: Sequence[Period], metrics: Iterable[str]) ->
 def activity_features(roster: Roster, logs: DataFrame, periods: Sequence[Period]) -> DataFrame:
     """``<period>_<statistic>_<metric>`` for every row of the roster. Medians are exact."""
     statistics = _statistics(metrics_of(logs))
-    spans = [period.span(snapshot.cutoff) for snapshot in roster.snapshots for period in periods]
-    nearest, farthest = min(p.near for p in periods), max(p.far for p in periods)
     side_by_side = {
-        f"{period.name}_{name}": f"max(if(period_no = {number}, {name}, NULL))"
+        f"{period.name}_{name}": f"max(if(period_no = {number}, {quoted(name)}, NULL))"
         for number, period in enumerate(periods)
         for name in statistics
     }
-    return (
-        Groups.by_key(complete_logs(logs, spans), "msno")
-        .for_owners(roster.keys, f"datediff(cutoff, log_date) BETWEEN {nearest} AND {farthest}")
-        .map_rows(lambda rows: by_period(rows, "cutoff", periods))
-        .regroup(*ROSTER_KEYS, "period_no")
-        .aggregate(statistics)
-        .regroup(*ROSTER_KEYS)
-        .aggregate(side_by_side)
-        .rows()
+    described = _by_subscriber_and_period(roster, logs, periods).aggregate(statistics)
+    return described.regroup(*ROSTER_KEYS).aggregate(side_by_side).rows()
+
+
+def metric_statistics(
+    roster: Roster, log: DataFrame, date_column: str, periods: Sequence[Period]
+) -> DataFrame:
+    """The statistics of any log, as one row per roster row, ``period`` with rows and ``metric``."""
+    metrics = list(log_metrics(log.schema, date_column))
+    values = [F.col(quoted(metric)).alias(f"metric_{no}") for no, metric in enumerate(metrics)]
+    logs = log.select("msno", F.col(quoted(date_column)).alias("log_date"), *values)
+    aggregates = {"log_rows": "count(log_date)"} | _statistics(metrics_of(logs))
+    described = _by_subscriber_and_period(roster, logs, periods).aggregate(aggregates).rows()
+    lines = [
+        F.struct(
+            F.lit(metric).alias("metric"),
+            "log_rows",
+            *(F.col(f"{kind}_metric_{no}").alias(f"{kind}_value") for kind in STATISTICS),
+        )
+        for no, metric in enumerate(metrics)
+    ]
+    name = F.lit([period.name for period in periods])[F.col("period_no")]
+    return described.where("period_no IS NOT NULL").select(
+        *ROSTER_KEYS, name.alias("period"), F.inline(F.array(*lines))
     )
 
 
@@ -116,18 +127,41 @@ def weekly_usage(logs: DataFrame, last_cutoff: date) -> DataFrame:
         "active_days": "bigint(bit_count(bit_or(shiftleft(1, datediff(cutoff, log_date)))))",
         **{f"{kind}_seconds": Statistic(kind, "seconds_played") for kind in STATISTICS},
     }
-    usage = Groups.by_key(complete_logs(logs, [(date.min, last_cutoff)]), "msno")
+    usage = _by_subscriber(logs, [(date.min, last_cutoff)])
     return usage.map_rows(by_cutoff).regroup("msno", "cutoff").aggregate(aggregates).rows()
 
 
+def _within(logs: DataFrame, spans: Iterable[tuple[date, date]]) -> DataFrame:
+    tests = [f"log_date BETWEEN {compact(first)} AND {compact(last)}" for first, last in spans]
+    return logs.where(" OR ".join(tests)) if tests else logs
+
+
+def _by_subscriber(logs: DataFrame, spans: Iterable[tuple[date, date]]) -> Groups:
+    keyed = _within(logs, spans).where("msno IS NOT NULL")
+    return Groups.by_key(keyed, "msno").map_rows(complete_logs)
+
+
+def _by_subscriber_and_period(roster: Roster, logs: DataFrame, periods: Sequence[Period]) -> Groups:
+    spans = [period.span(snapshot.cutoff) for snapshot in roster.snapshots for period in periods]
+    nearest, farthest = min(p.near for p in periods), max(p.far for p in periods)
+    return (
+        _by_subscriber(logs, spans)
+        .for_owners(roster.keys, f"datediff(cutoff, log_date) BETWEEN {nearest} AND {farthest}")
+        .map_rows(lambda rows: by_period(rows, "cutoff", periods))
+        .regroup(*ROSTER_KEYS, "period_no")
+    )
+
+
 def _statistics(metrics: Iterable[str]) -> dict[str, Statistic]:
     return {
-        f"{kind}_{metric}": Statistic(kind, metric) for kind in STATISTICS for metric in metrics
+        f"{kind}_{metric}": Statistic(kind, quoted(metric))
+        for kind in STATISTICS
+        for metric in metrics
     }
 
 
 def _has_all_metrics(logs: DataFrame) -> str:
-    kinds = dict(logs.dtypes)
-    present = [f"{metric} IS NOT NULL" for metric in metrics_of(logs)]
-    numbers = [f"NOT isnan({m})" for m in metrics_of(logs) if kinds[m] in ("float", "double")]
+    kinds = {quoted(name): kind for name, kind in logs.dtypes if name not in ACTIVITY_KEYS}
+    present = [f"{metric} IS NOT NULL" for metric in kinds]
+    numbers = [f"NOT isnan({metric})" for metric in kinds if kinds[metric] in ("float", "double")]
     return " AND ".join(present + numbers)

@@ -2,15 +2,17 @@
 
 from collections import defaultdict
 from collections.abc import Collection, Iterable, Sequence
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lapsewatch.features import activity, payments
 from lapsewatch.features.cohorts import cohorts_of
 from lapsewatch.features.profiles import PROFILE_FEATURES, encode_profiles
 from lapsewatch.session import run_together
 from lapsewatch.snapshots import ROSTER_KEYS, Snapshot
+from lapsewatch.sources.schemas import quoted
 from lapsewatch.sources.tables import Tables
 
 PAYMENT_BLOCKS = {
@@ -53,6 +55,7 @@ class Features:
         by_block = {COHORTS: ["cohort"], **PAYMENT_BLOCKS} | {
             block: activity.activity_feature_names(periods, self.tables.metrics)
             for block, periods in ACTIVITY_BLOCKS.items()
+            if block in blocks
         }
         return [column for block in blocks for column in by_block[block]]
 
@@ -75,7 +78,7 @@ class Features:
             rows = activity.activity_features(roster, tables.activity_logs, periods)
         else:
             rows = cohorts_of(roster, tables.payments, tables.members)
-        return rows.selectExpr(*ROSTER_KEYS, *columns)
+        return rows.selectExpr(*ROSTER_KEYS, *map(quoted, columns))
 
     def frames(self, blocks: Sequence[str], snapshots: Sequence[Snapshot]) -> list[DataFrame]:
         """Tables keyed by ``population`` and ``msno`` that hold the blocks between them."""
@@ -84,14 +87,29 @@ class Features:
 
     def block(self, block: str, snapshots: Sequence[Snapshot]) -> DataFrame:
         (rows,) = self.frames([block], snapshots)
-        return rows.selectExpr("population", "msno", *self.columns(block))
+        return rows.selectExpr("population", "msno", *map(quoted, self.columns(block)))
 
     def matrix(
         self, snapshots: Sequence[Snapshot], blocks: Sequence[str] = MATRIX_BLOCKS
     ) -> DataFrame:
         """Per subscriber: ``population``, ``msno``, ``is_churn``, ``cohort`` and all features."""
+        blocks, columns = [COHORTS, *blocks], map(quoted, self.names(blocks))
         roster = self.tables.roster(*snapshots).rows
         rows = roster.join(encode_profiles(self.tables.members), "msno", "left")
-        for frame in self.frames([COHORTS, *blocks], snapshots):
-            rows = rows.join(frame, ["msno", "population"], "left")
-        return rows.selectExpr("population", "msno", "is_churn", "cohort", *self.names(blocks))
+        rows = _join_by_subscriber(rows, self.joined(blocks, snapshots), "left")
+        return rows.selectExpr("population", "msno", "is_churn", "cohort", *columns)
+
+    def joined(self, blocks: Sequence[str], snapshots: Sequence[Snapshot]) -> DataFrame:
+        """The blocks side by side, for the subscribers who are in all of them."""
+        return reduce(_join_by_subscriber, self.frames(blocks, snapshots))
+
+
+def _join_by_subscriber(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
+    """Join on ``msno`` and ``population``, with both sides partitioned by ``msno`` alone.
+
+    That is how blocks are computed and profiles are joined. Given an equality of populations, Spark
+    would shuffle every side again by both columns.
+    """
+    other = right.withColumnsRenamed({"msno": "_msno", "population": "_population"})
+    matches = F.expr("msno = _msno AND array_contains(array(population), _population)")
+    return left.join(other, matches, how).drop("_msno", "_population")

@@ -1,14 +1,16 @@
 """Features of a subscriber's payment history.
 
 A family maps feature names to aggregates over the history, whose rows are ordered by date and then
-``seq``. Any selection of features is computed in one window and one aggregate. In comparisons, null
-equals nothing, not even null.
+``seq``. Any selection of features is computed in one window and one aggregate; one that needs no
+neighbouring rows and no median is combined before the shuffle. In comparisons, null equals nothing,
+not even null.
 """
 
 from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lapsewatch.functions.dates import (
     compact,
@@ -16,7 +18,7 @@ from lapsewatch.functions.dates import (
     parse_compact_date,
     with_valid_date,
 )
-from lapsewatch.operators.groups import Groups, Statistic
+from lapsewatch.operators.groups import Aggregates, Groups, Statistic
 from lapsewatch.snapshots import Roster
 
 PAYMENT_ORDER = ("transaction_date", "seq")
@@ -130,7 +132,9 @@ EVENT_SHARES = {
     }.items()
 }
 
+# The first is set by any value but 0, the stray 2 and -1 too; the second only by a 1.
 EVER_CANCELLED = {"exist_cancel": "int(count(is_cancel) != count_if(is_cancel = 0))"}
+HAS_CANCELLED = {"has_cancelled": "int(count_if(is_cancel = 1) > 0)"}
 
 # The greatest expiry need not be on the latest row. The cutoff stands in if no expiry is valid.
 _LAST_EXPIRY = "if(count(seq) > 0, coalesce(max(membership_expire_date), cutoff), NULL)"
@@ -172,11 +176,30 @@ TRANSACTION_PROFILE = (
 
 TRANSACTION_DYNAMICS = LATEST_DATE_EDGES | PRICE_MISMATCH | CHANGE_COUNTS | GAP_STATS
 
-_DEFINITIONS = TRANSACTION_PROFILE | TRANSACTION_DYNAMICS | PREVIOUS_TERMS | PAYMENT_ROWS
+_DEFINITIONS = (
+    TRANSACTION_PROFILE | TRANSACTION_DYNAMICS | PREVIOUS_TERMS | PAYMENT_ROWS | HAS_CANCELLED
+)
 _NEED_ORDER = set(
     FIRST_TERMS | LATEST_TERMS | PREVIOUS_TERMS | RECENT_CHANGES | CHANGE_COUNTS | GAP_STATS
 )
-_ZERO_IF_MISSING = TRANSACTION_PROFILE.keys() - EVENT_SHARES.keys() - RECENCY.keys()
+
+# The features that can be combined from parts of a history, in any order.
+_COMBINABLE = {
+    name: sql
+    for name, sql in _DEFINITIONS.items()
+    if isinstance(sql, str) and name not in _NEED_ORDER
+} | {
+    f"{end}_{term}": f"{pick}({term}, struct({', '.join(PAYMENT_ORDER)}))"
+    for end, pick in (("start", "min_by"), ("latest", "max_by"))
+    for term in TERMS
+}
+
+_ZERO_IF_MISSING = {
+    *(TRANSACTION_PROFILE.keys() - EVENT_SHARES.keys() - RECENCY.keys()),
+    *(name for name in PRICE_MISMATCH if name.endswith("_count")),
+    *PAYMENT_ROWS,
+    *HAS_CANCELLED,
+}
 
 
 def dated_payments(
@@ -191,6 +214,12 @@ def dated_payments(
     return dated.withColumn("membership_expire_date", parse_compact_date("membership_expire_date"))
 
 
+def payment_histories(payments: DataFrame, through: date = date.max) -> Groups:
+    """:func:`dated_payments` grouped by subscriber."""
+    stored = payments.where(f"transaction_date <= {compact(through)}")
+    return Groups.by_key(stored, "msno").map_rows(dated_payments)
+
+
 def payment_features(
     roster: Roster, payments: DataFrame, features: Iterable[str], never: int | None = 0
 ) -> DataFrame:
@@ -200,12 +229,9 @@ def payment_features(
     "on the cutoff day"; None keeps the two apart.
     """
     definitions = {name: _DEFINITIONS[name] for name in features}
-    histories = Groups.by_key(dated_payments(payments, through=roster.last_cutoff), "msno")
-    if not _NEED_ORDER.isdisjoint(definitions):
-        histories = histories.with_previous(PAYMENT_ORDER, TERMS + PAYMENT_DATES, depth=2)
-    known = histories.for_owners(roster.rows, "transaction_date <= cutoff")
+    compute = _combined if definitions.keys() <= _COMBINABLE.keys() else _from_whole_histories
     zero_filled = list(_ZERO_IF_MISSING & definitions.keys())
-    result = known.aggregate(definitions).rows().fillna(0, zero_filled)
+    result = compute(roster, payments, definitions).fillna(0, zero_filled)
     if never is None:
         return result
     return result.fillna(never, list(RECENCY.keys() & definitions.keys()))
@@ -221,7 +247,7 @@ def usual_terms(roster: Roster, payments: DataFrame) -> DataFrame:
     by_term = f"posexplode(array({', '.join(TERMS)})) AS (place, value)"
     subscriber = ("msno", "population")
     return (
-        Groups.by_key(dated_payments(payments, through=roster.last_cutoff), "msno")
+        payment_histories(payments, roster.last_cutoff)
         .for_owners(roster.keys, "transaction_date <= cutoff")
         .map_rows(lambda rows: rows.selectExpr(*subscriber, by_term))
         .regroup(*subscriber, "place", "value")
@@ -231,3 +257,24 @@ def usual_terms(roster: Roster, payments: DataFrame) -> DataFrame:
         .rows()
         .select("population", "msno", *winners)
     )
+
+
+def _combined(roster: Roster, payments: DataFrame, features: Iterable[str]) -> DataFrame:
+    totals = (
+        dated_payments(payments, through=roster.last_cutoff)
+        .withColumn("cutoff", F.explode(roster.cutoffs))
+        .where("transaction_date <= cutoff")
+        .groupBy("msno", "cutoff")
+        .agg(*(F.expr(f"{_COMBINABLE[name]} AS {name}") for name in features))
+    )
+    joined = roster.rows.join(totals, ["msno", "cutoff"], "left")
+    return joined.select(*roster.rows.columns, *features)
+
+
+def _from_whole_histories(roster: Roster, payments: DataFrame, features: Aggregates) -> DataFrame:
+    histories = payment_histories(payments, roster.last_cutoff)
+    if not _NEED_ORDER.isdisjoint(features):
+        histories = histories.skipping_unowned(roster.rows)
+        histories = histories.with_previous(PAYMENT_ORDER, TERMS + PAYMENT_DATES, depth=2)
+    known = histories.for_owners(roster.rows, "transaction_date <= cutoff")
+    return known.aggregate(features).rows()

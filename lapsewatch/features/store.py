@@ -12,6 +12,7 @@ from lapsewatch.scratch import checkpoint, output_folder
 from lapsewatch.session import run_together
 from lapsewatch.snapshots import ROSTER_KEYS, Snapshot
 from lapsewatch.sources.saved import PartitionedTable
+from lapsewatch.sources.schemas import quoted
 from lapsewatch.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -24,15 +25,15 @@ class FeatureStore(Features):
     rebuild is asked for; the store does not watch the input tables for changes.
     """
 
-    def __init__(self, tables: Tables, folder: str):
+    def __init__(self, tables: Tables, folder: str | None):
         super().__init__(tables)
-        self.folder = folder
+        self.folder = output_folder(tables.spark, folder)
+        self.serves_later_jobs = bool(folder)
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str, out_dir: str | None) -> "FeatureStore":
         """The store in ``out_dir``, or in a new shared folder, over a folder of Parquet tables."""
-        folder = output_folder(spark, out_dir)
-        return cls(Tables.current(spark, data_dir, folder), folder)
+        return cls(Tables(spark, data_dir, out_dir), out_dir)
 
     def build(
         self, blocks: Sequence[str], snapshots: Sequence[Snapshot], rebuild: Collection[str] = ()
@@ -68,6 +69,31 @@ class FeatureStore(Features):
         self.build(blocks, snapshots)
         return [self.read(block, snapshots) for block in blocks]
 
+    def joined(self, blocks: Sequence[str], snapshots: Sequence[Snapshot]) -> DataFrame:
+        """Blocks that were saved before a subscriber joined their population are refused."""
+        if not self.serves_later_jobs:
+            return super().joined(blocks, snapshots)
+        rows, listed = self._saved_join(blocks, snapshots), self.tables.roster(*snapshots).keys
+        newcomers = listed.join(rows, ["msno", "population"], "left_anti")
+        if absent := dict(newcomers.groupBy("population").count().collect()):
+            stale = ", ".join(blocks)
+            raise ValueError(f"the saved blocks lack subscribers, {absent}; rebuild {stale}")
+        return rows
+
+    def _saved_join(self, blocks: Sequence[str], snapshots: Sequence[Snapshot]) -> DataFrame:
+        """The join is saved too, and is renewed when one of its blocks has been rebuilt."""
+        self.build(blocks, snapshots)
+        finished = [self._table(block).finished() for block in blocks]
+        made_of = {s.population: [parts[_part(s)].number for parts in finished] for s in snapshots}
+        table = self._table(f"joined/{'-'.join(blocks)}")
+        saved = {part: last.note["made_of"][part[0]] for part, last in table.finished().items()}
+        if due := [s for s in snapshots if saved.get(_part(s)) != made_of[s.population]]:
+            cutoffs = ", ".join(f"'{s.population}', DATE '{s.cutoff}'" for s in due)
+            cutoff = f"map({cutoffs})[population] AS cutoff"
+            rows = super().joined(blocks, due).selectExpr("*", cutoff)
+            table.save(rows, list(map(_part, due)), made_of=made_of)
+        return table.read(list(map(_part, snapshots))).drop("cutoff")
+
     def _save(self, blocks: Sequence[str], snapshots: Sequence[Snapshot]) -> None:
         rows = self.compute(blocks, snapshots)
         if len(blocks) > 1:
@@ -75,7 +101,7 @@ class FeatureStore(Features):
 
         def save(block: str) -> None:
             self._table(block).save(
-                rows.selectExpr(*ROSTER_KEYS, *self.columns(block)),
+                rows.selectExpr(*ROSTER_KEYS, *map(quoted, self.columns(block))),
                 [_part(snapshot) for snapshot in snapshots],
                 split_by=["cohort"] if block == COHORTS else [],
             )

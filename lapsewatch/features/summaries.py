@@ -80,12 +80,16 @@ class RollingSummary:
         new = summarise(dated_payments(payments, through=to, after=saved_through))
         rows = new.withColumn("origin", F.lit("inserted"))
         if saved_through:
-            both = self.read().withColumn("origin", F.lit("kept")).unionByName(rows)
+            both = self.read(saved_through).withColumn("origin", F.lit("kept")).unionByName(rows)
             rows = both.groupBy("msno").agg(
                 *(F.expr(f"{combine}({name}) AS {name}") for name, (combine, _) in SUMMARY.items()),
                 F.expr("if(count(*) = 2, 'updated', min(origin)) AS origin"),
             )
         self.table.replace(rows, cutoff=to.isoformat())
 
-    def read(self) -> DataFrame:
-        return self.table.read()
+    def read(self, at: date) -> DataFrame:
+        """The summary as it was saved for a cutoff."""
+        for version in self.table.newest_first():
+            if version.note["cutoff"] == at.isoformat():
+                return self.table.read_versions([version])
+        raise ValueError(f"{self.table.folder} is at {self.cutoff} and holds no summary for {at}")

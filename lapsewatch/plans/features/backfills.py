@@ -31,7 +31,7 @@ def monthly_snapshot_backfill(
     parts = {cutoff: (cutoff.isoformat(),) for cutoff in month_ends(cycle.score.cutoff, months)}
     finished = table.finished()
     if due := [day for day, part in parts.items() if part not in finished or day in rebuild]:
-        features = summaries_at(Tables(spark, data_dir).payments, due).selectExpr(
+        features = summaries_at(Tables(spark, data_dir, out_dir).payments, due).selectExpr(
             "cutoff",
             "msno",
             "trans_all_time",
@@ -51,13 +51,14 @@ def advance_payment_snapshot(
 ) -> DataFrame:
     """Move the saved payment summary from the training cutoff to the scoring cutoff.
 
-    The history is read only if nothing is saved yet; the move itself reads just the new rows.
+    The history is read only if nothing is saved yet; the move itself reads just the new rows. A
+    cutoff that the summary has passed gives what was saved for it, or fails if nothing was.
     """
-    payments = Tables(spark, data_dir).payments
+    payments = Tables(spark, data_dir, out_dir).payments
     summary = RollingSummary(spark, f"{output_folder(spark, out_dir)}/payment_summary")
     for snapshot in cycle.current:
         summary.advance(payments, to=snapshot.cutoff)
-    return summary.read().selectExpr(
+    return summary.read(at=cycle.score.cutoff).selectExpr(
         "msno",
         "trans_all_time",
         "trans_cancel_time",
@@ -73,7 +74,7 @@ def weekly_activity_backfill(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cycle: Cycle = CYCLE
 ) -> DataFrame:
     """Save last-week usage at the scoring cutoff and every seventh day before it."""
-    usage = weekly_usage(Tables(spark, data_dir).activity_logs, cycle.score.cutoff)
+    usage = weekly_usage(Tables(spark, data_dir, out_dir).activity_logs, cycle.score.cutoff)
     table = SavedTable(spark, f"{output_folder(spark, out_dir)}/weekly_usage", ["cutoff"])
     table.replace(gather_for_writing(usage, ["cutoff"], writers=1))
     return table.read().select("cutoff", *usage.drop("cutoff").columns)

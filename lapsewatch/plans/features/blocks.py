@@ -6,15 +6,22 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapsewatch.features.activity import MONTHS, PRIOR_YEARS, STATISTICS, WEEKS, metric_statistics
 from lapsewatch.features.blocks import COHORTS, FEATURE_BLOCKS, MATRIX_BLOCKS, WITH_PRIOR_YEARS
 from lapsewatch.features.payments import usual_terms
 from lapsewatch.features.profiles import encode_profiles
 from lapsewatch.features.store import FeatureStore, open_features
 from lapsewatch.functions.vectors import unpivot_features
-from lapsewatch.scratch import small_table
+from lapsewatch.scratch import output_folder, small_table
 from lapsewatch.snapshots import CYCLE, Cycle
+from lapsewatch.sources.saved import PartitionedTable
 from lapsewatch.sources.tables import Tables
 
+BILLING_LOG = (
+    *("msno", "transaction_date"),
+    *("payment_plan_days", "plan_list_price", "actual_amount_paid"),
+)
+
 
 def transaction_profile(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cycle: Cycle = CYCLE
@@ -51,11 +58,43 @@ def activity_prior_years(
     return FeatureStore.open(spark, data_dir, out_dir).block("activity_prior_years", cycle.current)
 
 
-def assign_cohorts(
+def any_metric_features(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cycle: Cycle = CYCLE
+) -> DataFrame:
+    """Save statistics of every metric of the usage and billing logs, per subscriber and period.
+
+    The metrics are whatever columns a log has besides its key and date, so the result is long: one
+    row for each source, subscriber, period with rows and metric.
+    """
+    tables = Tables(spark, data_dir, out_dir)
+    logs = {
+        "usage": (tables.activity_logs, "log_date"),
+        "billing": (tables.payments.select(*BILLING_LOG), "transaction_date"),
+    }
+    folder = f"{output_folder(spark, out_dir)}/metric_features"
+    table = PartitionedTable(spark, folder, ["source", "population", "cutoff"])
+    roster, parts = tables.roster(*cycle.current), []
+    for source, (log, date_column) in logs.items():
+        own = [(source, s.population, s.cutoff.isoformat()) for s in cycle.current]
+        rows = metric_statistics(roster, log, date_column, WEEKS + MONTHS + PRIOR_YEARS)
+        table.save(rows.withColumn("source", F.lit(source)), own)
+        parts += own
+    values = (f"{kind}_value" for kind in STATISTICS)
+    keys = "source", "population", "msno", "period", "metric"
+    return table.read(parts).select(*keys, "log_rows", *values)
+
+
+def assign_cohorts(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    cycle: Cycle = CYCLE,
+    rebuild: bool = False,
 ) -> DataFrame:
     """Save who has payments, who has only a profile and who has neither, as one list each."""
-    return FeatureStore.open(spark, data_dir, out_dir).block(COHORTS, cycle.current)
+    store = FeatureStore.open(spark, data_dir, out_dir)
+    store.build([COHORTS], cycle.current, rebuild=[COHORTS] if rebuild else [])
+    return store.block(COHORTS, cycle.current)
 
 
 def feature_snapshot(

@@ -28,8 +28,13 @@ def event_shares(spark: SparkSession, data_dir: str, cycle: Cycle = CYCLE) -> Da
 
 
 def ever_cancelled(spark: SparkSession, data_dir: str, cycle: Cycle = CYCLE) -> DataFrame:
-    """Flag the subscribers who have cancelled at least once."""
-    return _from_payments(Tables(spark, data_dir), cycle, payments.EVER_CANCELLED)
+    """Flag, as ``has_cancelled``, the subscribers who have cancelled at least once.
+
+    The models' feature ``exist_cancel`` stands beside it. That one also counts transactions whose
+    cancellation flag is neither 0 nor 1.
+    """
+    flags = payments.EVER_CANCELLED | payments.HAS_CANCELLED
+    return _from_payments(Tables(spark, data_dir), cycle, flags)
 
 
 def plan_length_stats(spark: SparkSession, data_dir: str, cycle: Cycle = CYCLE) -> DataFrame:

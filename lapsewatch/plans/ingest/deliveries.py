@@ -1,7 +1,7 @@
 """Checking and loading delivered CSV files, and applying them to the stored tables.
 
 These jobs read the ``csv_lines`` table, or the files in ``<delivery_dir>/<feed>/`` if given.
-Feature blocks that are built later in the same ``out_dir`` use the updated profiles and payments.
+Later jobs with the same ``out_dir`` see the updated profiles, merged payments and loaded activity.
 """
 
 from functools import partial, reduce
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lapsewatch.scratch import output_folder
 from lapsewatch.session import run_together
 from lapsewatch.sources import deliveries
-from lapsewatch.sources.deliveries import Feed, LoadedFeed, accepted_rows, check_lines
+from lapsewatch.sources.deliveries import Feed, accepted_rows, check_lines
 from lapsewatch.sources.merges import merge_transactions, upsert_profiles
 from lapsewatch.sources.tables import Tables
 
@@ -26,31 +26,43 @@ _REPORTED_FINDINGS = {
 
 
 def load_population_files(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, delivery_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    delivery_dir: str | None = None,
+    population: str | None = None,
 ) -> DataFrame:
-    """Load new lists of labelled subscribers into a typed table, setting bad lines aside."""
-    return _load(_lines(spark, data_dir, delivery_dir), deliveries.POPULATION, out_dir)
+    """Load new lists of labelled subscribers into a typed table, setting bad lines aside.
+
+    With ``population``, all lists loaded so far become that population for later jobs. A subscriber
+    listed with both labels counts as having stayed.
+    """
+    listed = _load(spark, data_dir, out_dir, delivery_dir, deliveries.POPULATION)
+    if population:
+        once_each = listed.groupBy("msno").agg(F.min("is_churn").alias("is_churn"))
+        Tables(spark, data_dir, out_dir).saved(f"{population}_population").replace(once_each)
+    return listed
 
 
 def load_member_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, delivery_dir: str | None = None
 ) -> DataFrame:
     """Load new profile files into a typed table, setting bad lines aside."""
-    return _load(_lines(spark, data_dir, delivery_dir), deliveries.MEMBERS, out_dir)
+    return _load(spark, data_dir, out_dir, delivery_dir, deliveries.MEMBERS)
 
 
 def load_payment_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, delivery_dir: str | None = None
 ) -> DataFrame:
     """Load new transaction files into a typed table, setting bad lines aside."""
-    return _load(_lines(spark, data_dir, delivery_dir), deliveries.PAYMENTS, out_dir)
+    return _load(spark, data_dir, out_dir, delivery_dir, deliveries.PAYMENTS)
 
 
 def load_activity_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, delivery_dir: str | None = None
 ) -> DataFrame:
     """Load new activity files into a typed table, setting bad lines aside."""
-    return _load(_lines(spark, data_dir, delivery_dir), deliveries.ACTIVITY, out_dir)
+    return _load(spark, data_dir, out_dir, delivery_dir, deliveries.ACTIVITY)
 
 
 def delivery_reject_report(
@@ -77,7 +89,7 @@ def upsert_member_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, delivery_dir: str | None = None
 ) -> DataFrame:
     """Apply delivered profiles to the stored profile table, which starts as a copy of members."""
-    tables = Tables.current(spark, data_dir, output_folder(spark, out_dir))
+    tables = Tables(spark, data_dir, output_folder(spark, out_dir))
     table = tables.saved("members")
     if not table.latest():
         table.replace(tables.members.withColumn("origin", F.lit("kept")))
@@ -89,7 +101,7 @@ def merge_payment_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, delivery_dir: str | None = None
 ) -> DataFrame:
     """Add new delivered transactions to the stored history, which starts as a copy of payments."""
-    tables = Tables.current(spark, data_dir, output_folder(spark, out_dir))
+    tables = Tables(spark, data_dir, output_folder(spark, out_dir))
     table = tables.saved("payments")
     if not table.latest():
         table.replace(tables.payments.withColumn("origin", F.lit("stored")))
@@ -104,8 +116,9 @@ def _lines(spark: SparkSession, data_dir: str, delivery_dir: str | None) -> Data
     return Tables(spark, data_dir).read("csv_lines")
 
 
-def _load(lines: DataFrame, feed: Feed, out_dir: str | None) -> DataFrame:
-    spark = lines.sparkSession
-    loaded = LoadedFeed(spark, f"{output_folder(spark, out_dir)}/loaded", feed)
-    loaded.load(lines)
+def _load(
+    spark: SparkSession, data_dir: str, out_dir: str | None, delivery_dir: str | None, feed: Feed
+) -> DataFrame:
+    loaded = Tables(spark, data_dir, output_folder(spark, out_dir)).loaded(feed)
+    loaded.load(_lines(spark, data_dir, delivery_dir))
     return loaded.accepted()

@@ -29,7 +29,7 @@ def extract_by_keys(
 
     Rows are not cleaned, except that NaN is written as missing.
     """
-    rows = Tables(spark, data_dir).rows_of(table, keys_from)
+    rows = Tables(spark, data_dir, out_dir).rows_of(table, keys_from)
     doubles = [name for name, kind in rows.dtypes if kind == "double"]
     rows = rows.withColumns({name: F.expr(f"nanvl({name}, NULL)") for name in doubles})
     folder = f"{output_folder(spark, out_dir)}/csv_extracts/{table}"
@@ -63,7 +63,7 @@ def extract_population_payments(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cycle: Cycle = CYCLE
 ) -> DataFrame:
     """Write each population's payment history as it was known at that population's cutoff."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, out_dir)
     roster = tables.roster(*cycle.current)
     dated = dated_payments(tables.payments, through=roster.last_cutoff)
     known = skew_join(dated, roster.keys, ["msno"], "inner").where("transaction_date <= cutoff")
@@ -79,7 +79,7 @@ def clean_activity_logs(
 
     Both come from one pass. Rows set aside keep their date as it was stored, in ``stored_date``.
     """
-    logs = Tables(spark, data_dir).activity_logs
+    logs = Tables(spark, data_dir, out_dir).activity_logs
     sorted_out = with_faults(logs).selectExpr(
         "msno",
         "day AS log_date",

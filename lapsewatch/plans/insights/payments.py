@@ -3,15 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lapsewatch.features.payments import PAYMENT_DATES, PAYMENT_ORDER, TERMS, dated_payments
-from lapsewatch.operators.groups import Groups
+from lapsewatch.features.payments import (
+    PAYMENT_DATES,
+    PAYMENT_ORDER,
+    TERMS,
+    dated_payments,
+    payment_histories,
+)
 from lapsewatch.snapshots import CYCLE, Cycle
 from lapsewatch.sources.tables import Tables
 
 
 def payment_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Annotate every transaction with the two previous terms and the days since the last."""
-    histories = Groups.by_key(dated_payments(Tables(spark, data_dir).payments), "msno")
+    histories = payment_histories(Tables(spark, data_dir).payments)
     steps = histories.with_previous(PAYMENT_ORDER, TERMS + PAYMENT_DATES, depth=2).rows()
     return steps.selectExpr(
         "seq",
@@ -100,6 +105,7 @@ def payment_cohort_retention(spark: SparkSession, data_dir: str, cycle: Cycle =
 
 def _consecutive_payments(tables: Tables, cycle: Cycle, columns: tuple[str, ...]) -> DataFrame:
     """The training population's labelled payments that follow another, with its ``columns``."""
-    histories = Groups.by_key(dated_payments(tables.payments, through=cycle.train.cutoff), "msno")
+    labelled = tables.population(cycle.train)
+    histories = payment_histories(tables.payments, cycle.train.cutoff).skipping_unowned(labelled)
     steps = histories.with_previous(PAYMENT_ORDER, columns, depth=1)
-    return steps.for_owners(tables.population(cycle.train)).rows().where("step > 1")
+    return steps.for_owners(labelled).rows().where("step > 1")

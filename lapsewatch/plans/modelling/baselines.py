@@ -1,4 +1,10 @@
-"""Predictions without trees, and how good they are."""
+"""Predictions without trees, and how good they are.
+
+A predictions file is refused if it repeats a key or has a score outside [0, 1]. How many of its
+keys are unknown, and how many subscribers it leaves without a score, is logged.
+"""
+
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +21,8 @@ from lapsewatch.snapshots import CYCLE, Cycle
 from lapsewatch.sources.csv_files import read_predictions, write_predictions
 from lapsewatch.sources.tables import Tables
 
+log = logging.getLogger(__name__)
+
 LOGISTIC_FEATURES = (
     "is_autonew_freq",
     "cancel_freq",
@@ -69,7 +77,7 @@ def prediction_log_loss(
     tables = Tables(spark, data_dir)
     labelled = cohorts_of(tables.roster(cycle.train), tables.payments, tables.members)
     if predictions:
-        scores = labelled.join(read_predictions(spark, predictions), "msno", "left")
+        scores = _with_predictions(labelled, predictions)
     else:
         scores = carry_forward(labelled, tables.population(cycle.prior))
     return log_loss(with_overall(scores, "cohort"), ["cohort"])
@@ -85,7 +93,7 @@ def score_summary(
     tables = Tables(spark, data_dir)
     cohorts = cohorts_of(tables.roster(cycle.score), tables.payments, tables.members)
     if predictions:
-        scores = cohorts.join(read_predictions(spark, predictions), "msno")
+        scores = _with_predictions(cohorts, predictions).where("score IS NOT NULL")
     else:
         scores = carry_forward(cohorts, tables.population(cycle.train))
     scores = with_overall(checkpoint(scores.select("cohort", "score")), "cohort")
@@ -105,3 +113,29 @@ def logistic_baseline_fit(
     rows = checkpoint(features.where("payment_rows > 0"))
     training, scoring = rows.where(cycle.train.lists_row), rows.where(cycle.score.lists_row)
     return logistic_scores(training, scoring, LOGISTIC_FEATURES, penalty).select("msno", "score")
+
+
+def _with_predictions(subscribers: DataFrame, path: str) -> DataFrame:
+    """Add each subscriber's ``score`` from a predictions file, after checking the whole file."""
+    by_key = (
+        read_predictions(subscribers.sparkSession, path)
+        .groupBy("msno")
+        .agg(
+            F.expr("count(*) AS lines"),
+            F.expr("count_if(score NOT BETWEEN 0 AND 1) AS impossible"),
+            F.expr("max(score) AS score"),
+        )
+    )
+    matched = checkpoint(subscribers.join(by_key, "msno", "full"))
+    repeated, impossible, unknown, unscored = matched.selectExpr(
+        "count_if(lines > 1)",
+        "coalesce(sum(impossible), 0)",
+        "count_if(cohort IS NULL)",
+        "count_if(cohort IS NOT NULL AND score IS NULL)",
+    ).first()
+    if repeated or impossible:
+        faults = f"repeats {repeated} keys and has {impossible} scores outside [0, 1]"
+        raise ValueError(f"{path} {faults}")
+    if unknown or unscored:
+        log.warning("%s has %d unknown keys and lacks %d subscribers", path, unknown, unscored)
+    return matched.where("cohort IS NOT NULL").drop("lines", "impossible")

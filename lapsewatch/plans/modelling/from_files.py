@@ -3,8 +3,12 @@
 The folder holds ``train_population``, ``score_population``, ``members``, ``payments`` and
 ``activity_logs``, each as one ``.csv`` file or as a folder of them. Every step saves its result in
 ``out_dir``, and a restart goes on after the last finished one.
+
+Damaged lines are left out. They are saved with their fault in ``extracts/<cutoff>/damaged/``, and
+their number is logged.
 """
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,13 +17,17 @@ from lapsewatch.features.store import FeatureStore
 from lapsewatch.functions.draws import DEFAULT_SEED
 from lapsewatch.models.cohort_models import fit_cohort_models, modelling_table
 from lapsewatch.models.outputs import RunOutputs
-from lapsewatch.models.presets import PRESETS
-from lapsewatch.scratch import checkpoint
+from lapsewatch.models.presets import Preset
+from lapsewatch.scratch import checkpoint, temporary_tables
 from lapsewatch.session import run_together
 from lapsewatch.snapshots import CYCLE, Cycle
+from lapsewatch.sources.csv_files import LINE_DETAILS
+from lapsewatch.sources.saved import SavedTable
 from lapsewatch.sources.schemas import ACTIVITY_METRICS, SOURCE_TABLES
 from lapsewatch.sources.tables import CsvTables
 
+log = logging.getLogger(__name__)
+
 
 def features_from_files(
     spark: SparkSession,
@@ -51,7 +59,7 @@ def churn_run_from_files(
     store = _extract(spark, data_dir, out_dir, cycle, metrics, multiline)
     table = modelling_table(store.matrix(cycle.current), seed)
     training, scoring = table.where(cycle.train.lists_row), table.where(cycle.score.lists_row)
-    models = fit_cohort_models(training, store.names(), PRESETS[preset], seed)
+    models = fit_cohort_models(training, store.names(), Preset.parse(preset), seed)
     outputs = RunOutputs(spark, out_dir, preset)
     outputs.write_importance(models.history)
     return outputs.write_scores(checkpoint(models.score(scoring).select("msno", "cohort", "score")))
@@ -68,13 +76,20 @@ def _extract(
     """Save the populations' rows of each table as Parquet, unless an earlier run did."""
     declared = dict.fromkeys(metrics, "double") or ACTIVITY_METRICS
     extracts = f"{out_dir}/extracts/{cycle.score.cutoff}"
-    tables = CsvTables(spark, data_dir, declared, saved_in=extracts, multiline=multiline)
+    tables = CsvTables(spark, data_dir, extracts, declared, multiline)
 
     def extract(table: str) -> None:
-        if not tables.saved(table).latest():
-            is_list = table in cycle.tables
-            rows = tables.read(table) if is_list else tables.rows_of(table, cycle.tables)
-            tables.saved(table).replace(rows)
+        if tables.saved(table).latest():
+            return
+        with temporary_tables(spark) as keep:
+            lines = keep(tables.checked(table))
+            damaged = SavedTable(spark, f"{extracts}/damaged/{table}")
+            damaged.replace(lines.where("fault IS NOT NULL").select(*LINE_DETAILS))
+            if faults := dict(damaged.read().groupBy("fault").count().collect()):
+                log.warning("%s: set aside %s in %s", table, faults, damaged.folder)
+            rows = lines.where("fault IS NULL").drop(*LINE_DETAILS)
+            wanted = rows if table in cycle.tables else tables.listed(rows, cycle.tables)
+            tables.saved(table).replace(wanted, damaged_lines=faults)
 
     # The lists go first, so that the other extracts need not parse them again.
     for names in (cycle.tables, SOURCE_TABLES):

@@ -16,13 +16,12 @@ from lapsewatch.sources.tables import Tables
 
 def cancel_sides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Divide all paying subscribers into those who ever cancelled and those who never did."""
-    side = "if(count_if(is_cancel = 1) > 0, 'cancelled', 'never_cancelled') AS side"
-    return Tables(spark, data_dir).payments.groupBy("msno").agg(F.expr(side))
+    return _sides(Tables(spark, data_dir).payments)
 
 
 def export_histories(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export all histories as CSV files which, in name order, are sorted by subscriber and date."""
-    ordered = _sorted_across_files(Tables(spark, data_dir).payments)
+    ordered = _sorted_across_files(Tables(spark, data_dir, out_dir).payments)
     return publish_csv(ordered, f"{output_folder(spark, out_dir)}/histories")
 
 
@@ -30,8 +29,8 @@ def export_cancel_histories(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Export sorted histories in two folders: of those who ever cancelled, and of the rest."""
-    payments = Tables(spark, data_dir).payments
-    sides = scratch_table(cancel_sides(spark, data_dir))
+    payments = Tables(spark, data_dir, out_dir).payments
+    sides = scratch_table(_sides(payments))
     sided = skew_join(payments, sides, ["msno"], "inner").select(*payments.columns, "side")
     folder = f"{output_folder(spark, out_dir)}/cancel_histories"
     exported = publish_csv(_sorted_across_files(sided, "side"), folder, partition_by=["side"])
@@ -75,7 +74,7 @@ def split_by_last_payment(
 
     Saves the keys of both groups, and returns the whole histories of the later one.
     """
-    payments = Tables(spark, data_dir).payments
+    payments = Tables(spark, data_dir, out_dir).payments
     side = f"if(last_date < DATE '{day}', 'earlier', 'later') AS side"
     cancellers = (
         payments.groupBy("msno")
@@ -92,6 +91,11 @@ def split_by_last_payment(
     return skew_join(payments, later, ["msno"], "inner").select(*payments.columns, "last_date")
 
 
+def _sides(payments: DataFrame) -> DataFrame:
+    side = "if(count_if(is_cancel = 1) > 0, 'cancelled', 'never_cancelled') AS side"
+    return payments.groupBy("msno").agg(F.expr(side))
+
+
 def _history_order() -> list[Column]:
     return [F.asc_nulls_last("transaction_date"), F.asc("seq")]
 

@@ -1,8 +1,10 @@
 """Selections of rows and lists of subscribers, as starting points for other analyses."""
 
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lapsewatch.features.activity import MONTHS, complete_logs
 from lapsewatch.features.payments import PAYMENT_DATES, dated_payments
@@ -53,6 +55,17 @@ def all_listings(spark: SparkSession, data_dir: str, cycle: Cycle = CYCLE) -> Da
     return Tables(spark, data_dir).roster(cycle.prior, *cycle.current).rows
 
 
+def stacked_tables(
+    spark: SparkSession,
+    data_dir: str,
+    tables: tuple[str, ...] = ("prior_population", "train_population", "members"),
+) -> DataFrame:
+    """Append tables by column name, keeping repeats. A column that a table lacks is null there."""
+    source = Tables(spark, data_dir)
+    named = (source.read(table).select(F.lit(table).alias("table_name"), "*") for table in tables)
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)
+
+
 def listed_in_either(spark: SparkSession, data_dir: str, cycle: Cycle = CYCLE) -> DataFrame:
     """List the subscribers of the training or the scoring population, once each."""
     return Tables(spark, data_dir).keys_of(*cycle.tables).distinct()

@@ -14,7 +14,7 @@ from lapsewatch.sources.tables import Tables
 from lapsewatch.streaming.activity import ActivityWindows, PopulationExtract
 from lapsewatch.streaming.follower import read_inbox
 from lapsewatch.streaming.payments import PaymentCounters, RecentChanges
-from lapsewatch.streaming.scoring import LiveScores
+from lapsewatch.streaming.scoring import LiveScores, arranged_for_lookup
 
 
 def stream_payment_counters(
@@ -51,7 +51,7 @@ def stream_population_extract(
     every: str | None = None,
 ) -> DataFrame:
     """Append the populations' complete log rows to an extract, storing a re-sent row only once."""
-    subscribers = Tables(spark, data_dir).keys_of(*cycle.tables)
+    subscribers = Tables(spark, data_dir, out_dir).keys_of(*cycle.tables)
     follower = PopulationExtract(spark, f"{out_dir}/streams/population_extract", subscribers)
     return follower.run(read_inbox(spark, inbox, "activity_logs"), every)
 
@@ -68,9 +68,10 @@ def stream_scoring(
     """Score subscribers as their keys arrive, with the models that an earlier ``run`` saved."""
     folder = f"{out_dir}/streams/scores/{cycle.score.cutoff}"
     # Joined once here, so that a batch reads one table instead of joining every block again.
-    matrix = SavedTable(spark, f"{folder}/matrix")
+    matrix = SavedTable(spark, f"{folder}/features")
     if not matrix.latest():
-        matrix.replace(FeatureStore.open(spark, data_dir, out_dir).matrix([cycle.score]))
+        features = FeatureStore.open(spark, data_dir, out_dir).matrix([cycle.score])
+        matrix.replace(arranged_for_lookup(features))
     models = RunOutputs(spark, out_dir, run).load_models()
     follower = LiveScores(spark, f"{folder}/predictions", models, matrix.read())
     return follower.run(read_inbox(spark, inbox, cycle.score.table), every)

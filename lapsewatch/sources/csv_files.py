@@ -1,14 +1,19 @@
-"""Well-formed CSV files with headers. Deliveries with faulty lines go through ``deliveries``."""
+"""CSV files that share one header. Deliveries of differing layouts go through ``deliveries``."""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from lapsewatch.sources.line_numbers import with_line_numbers
 from lapsewatch.sources.saved import VersionedFolder
-from lapsewatch.sources.schemas import ddl
+from lapsewatch.sources.schemas import ddl, quoted
 
 MAX_ROWS_PER_FILE = 150_000_000
 
+LINE_DETAILS = ("file_name", "fault", "line_text")
+
 # Other names under which exports carry a column.
 HEADER_ALIASES = {"date": "log_date"}
 
@@ -40,14 +45,19 @@ def publish_csv(
     max_rows_per_file: int = MAX_ROWS_PER_FILE,
     partition_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Write rows as the next version of a CSV output, and return them as read back from it."""
-    spark = rows.sparkSession
+    """Write rows as the next version of a CSV output, and return them as read back from it.
+
+    They are read back in splits, unless a value was seen to hold a line break.
+    """
+    spark, seen = rows.sparkSession, Observation()
+    texts = F.concat_ws("", *(quoted(name) for name, kind in rows.dtypes if kind == "string"))
+    breaks = F.count_if(texts.contains("\n") | texts.contains("\r")).alias("line_breaks")
     version = VersionedFolder(spark, folder).publish(
-        lambda path: write_csv(rows, path, max_rows_per_file, partition_by)
+        lambda path: write_csv(rows.observe(seen, breaks), path, max_rows_per_file, partition_by)
     )
     reader = spark.read.schema(ddl(dict(rows.dtypes)))
-    written = reader.options(**_READ_OPTIONS, multiLine=True).csv(version.path)
-    return written.select(*rows.columns)
+    reader = reader.options(**_READ_OPTIONS, multiLine=seen.get["line_breaks"] > 0)
+    return reader.csv(version.path).select(*map(quoted, rows.columns))
 
 
 def publish_report(report: DataFrame, folder: str, *order: str | Column) -> None:
@@ -70,30 +80,62 @@ def read_predictions(spark: SparkSession, path: str) -> DataFrame:
 def read_csv(
     spark: SparkSession, path: str, columns: Mapping[str, str], multiline: bool = False
 ) -> DataFrame:
-    """Read the declared ``columns`` from a CSV file or folder by their names in the header.
+    """The ``columns`` of :func:`check_csv`. A damaged line fails the read, which names it."""
+    complaint = "concat(fault, ' in ', file_name, ': ', line_text)"
+    lines = check_csv(spark, path, columns, multiline)
+    return lines.where(f"isnull(assert_true(fault IS NULL, {complaint}))").drop(*LINE_DETAILS)
+
+
+def check_csv(
+    spark: SparkSession, path: str, columns: Mapping[str, str], multiline: bool = False
+) -> DataFrame:
+    """The declared ``columns`` of a CSV file or folder, by header name, and the ``LINE_DETAILS``.
+
+    The ``fault`` of a line is ``wrong_width`` if it has too few or too many fields, ``bad_value``
+    if a field is not of its column's type, and else null, as is then its ``line_text``. Whole
+    numbers may be written as ``30.0``. Other columns, such as a leading index, are ignored.
 
-    Other columns, such as a leading index, are ignored. Whole numbers may be written as ``30.0``,
-    and an unreadable number becomes null. Files without ``seq`` get one that follows their line
-    order. All files of a folder must share one header; a file that differs fails the read instead
-    of shifting values. ``multiline`` allows line breaks inside quotes, at the price that no file
-    can be split between tasks.
+    Files without ``seq`` get one that follows their names and line order. All files of a folder
+    must share one header; a file that differs fails the read instead of shifting values.
+    ``multiline`` allows line breaks inside quotes, at the price that no file can be split between
+    tasks.
     """
-    text = spark.read.options(**_READ_OPTIONS, multiLine=multiline, enforceSchema=False).csv(path)
-    header = {HEADER_ALIASES.get(name.strip(), name.strip()): name for name in text.columns}
+    names, text = _fields(spark, path, multiline)
+    header = {HEADER_ALIASES.get(name, name): f"_{place}" for place, name in enumerate(names)}
     if missing := [name for name in columns if name not in header and name != "seq"]:
         raise ValueError(f"the header of {path} lacks {missing}")
-    return text.selectExpr(
-        *(
-            f"{_typed(header[name], kind)} AS `{name}`"
-            if name in header
-            else "monotonically_increasing_id() AS seq"
-            for name, kind in columns.items()
-        )
+    typed = {name: _typed(header[name], kind) for name, kind in columns.items() if name in header}
+    unreadable = " OR ".join(f"({header[n]} != '' AND {sql} IS NULL)" for n, sql in typed.items())
+    fault = f"if(_unsplit IS NOT NULL, 'wrong_width', if({unreadable}, 'bad_value', NULL))"
+    line = f"coalesce(_unsplit, array_join(array({', '.join(text.columns[:-1])}), ',', ''))"
+    lines = text.withColumn("_fault", F.expr(fault)).selectExpr(
+        *(f"{sql} AS {quoted(name)}" for name, sql in typed.items()),
+        "_metadata.file_name AS file_name",
+        "_fault AS fault",
+        f"if(_fault IS NULL, NULL, {line}) AS line_text",
     )
+    if "seq" in columns and "seq" not in header:
+        lines = with_line_numbers(lines, "seq")
+    return lines.select(*map(quoted, columns), *LINE_DETAILS)
+
+
+def _fields(spark: SparkSession, path: str, multiline: bool) -> tuple[list[str], DataFrame]:
+    """The header's names, and the lines as ``_0``, ``_1``, ...; or ``_unsplit``, if they differ."""
+    # A parser that skips unwanted columns would not notice that a line has the wrong width.
+    options = _READ_OPTIONS | {"multiLine": multiline, "columnPruning": False}
+    first_line = spark.read.options(**options).csv(path, header=False).first() or ()
+    # Spark holds every file's header to these names, and sees the null marker for a blank one.
+    names = [options["nullValue"] if name is None else name for name in first_line]
+    schema = StructType([StructField(name, StringType()) for name in [*names, "_unsplit"]])
+    reader = spark.read.schema(schema).options(**options, enforceSchema=False)
+    text = reader.csv(path, columnNameOfCorruptRecord="_unsplit")
+    places = (f"_{place}" for place in range(len(names)))
+    return [name.strip() for name in names], text.toDF(*places, "_unsplit")
 
 
 def _typed(field: str, kind: str) -> str:
     if kind in ("int", "bigint"):
-        whole = f"if(endswith(`{field}`, '.0'), left(`{field}`, length(`{field}`) - 2), `{field}`)"
-        return f"try_cast({whole} AS {kind})"
-    return f"try_cast(`{field}` AS {kind})"
+        is_whole = f"endswith(trim(TRAILING '0' FROM {field}), '.')"
+        before_point = f"left({field}, length(trim(TRAILING '0' FROM {field})) - 1)"
+        return f"try_cast(if({is_whole}, {before_point}, {field}) AS {kind})"
+    return f"try_cast({field} AS {kind})"

@@ -9,11 +9,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.dates import parse_compact_date
-from lapsewatch.operators.ordering import running_total
-from lapsewatch.operators.skew import broadcast_if_small, skew_join
-from lapsewatch.scratch import checkpoint, scratch_table
+from lapsewatch.functions.dates import parse_compact_date, to_compact_date
+from lapsewatch.operators.skew import skew_join
+from lapsewatch.scratch import checkpoint
 from lapsewatch.sources import schemas
+from lapsewatch.sources.line_numbers import with_line_numbers
 from lapsewatch.sources.saved import SavedTable
 
 WHITE_SPACE = " \t\n\v\f\r"
@@ -38,26 +38,19 @@ FEEDS = (POPULATION, MEMBERS, PAYMENTS, ACTIVITY)
 
 
 def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the files in ``<folder>/<feed>/``, numbered by file name and place in the file.
-
-    Only the sizes of the file blocks are shuffled. The lines are stored first, because Spark may
-    cut files into other blocks when it reads them again.
-    """
-    read = spark.read.text(f"{folder}/*/*").selectExpr(
+    """The lines of the files in ``<folder>/<feed>/``, numbered by file and place in the file."""
+    lines = spark.read.text(f"{folder}/*/*").selectExpr(
         "element_at(split(_metadata.file_path, '/'), -2) AS feed",
         "_metadata.file_name AS file_name",
-        "_metadata.file_block_start AS block_start",
-        "monotonically_increasing_id() AS position",
         "value AS line_text",
     )
-    lines = scratch_table(read)
-    block = ["feed", "file_name", "block_start"]
-    sizes = lines.groupBy(*block).agg(F.expr("count(*) AS size"), F.expr("max(position) AS last"))
-    ends = running_total(sizes, [], block, "size", "through")
-    shifts = ends.selectExpr(*block, "through - last AS shift")
-    return lines.join(broadcast_if_small(shifts), block).selectExpr(
-        "position + shift AS line_id", "feed", "file_name", "line_text"
-    )
+    return with_line_numbers(lines, "line_id").select(*schemas.CSV_LINES)
+
+
+def as_stored(delivered: DataFrame) -> DataFrame:
+    """Accepted rows with their dates as the tables store them."""
+    dates = schemas.DATE_COLUMNS.intersection(delivered.columns)
+    return delivered.withColumns({name: to_compact_date(name) for name in dates})
 
 
 def check_lines(lines: DataFrame, feed: Feed) -> DataFrame:
@@ -162,6 +155,6 @@ def _typed(text: Column, kind: str) -> Column:
     """A trimmed field in its column's type; null if it is empty or does not fit."""
     if kind == "string":
         return F.when(text != "", text)
-    if kind == "double":
+    if not kind.endswith("int"):
         return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast(kind))
     return F.when(text.rlike(INTEGER_PATTERN), F.substring_index(text, ".", 1).try_cast(kind))

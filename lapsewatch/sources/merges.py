@@ -6,19 +6,19 @@ Stored rows carry an ``origin`` that says how they came to be there.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.dates import to_compact_date
 from lapsewatch.operators.ordering import number_rows
 from lapsewatch.operators.skew import skew_join
 from lapsewatch.scratch import checkpoint
+from lapsewatch.sources.deliveries import as_stored
 from lapsewatch.sources.saved import SavedTable
-from lapsewatch.sources.schemas import DATE_COLUMNS, MEMBERS, TRANSACTION
+from lapsewatch.sources.schemas import MEMBERS, TRANSACTION
 
 
 def upsert_profiles(table: SavedTable, delivered: DataFrame) -> None:
     """Replace whole profiles by ``msno``. Of several for one key, the greatest ``line_id`` wins."""
     fields = [name for name in MEMBERS if name != "msno"]
     newest = (
-        _as_stored(delivered)
+        as_stored(delivered)
         .groupBy("msno")
         .agg(F.expr(f"max_by(struct({', '.join(fields)}), line_id) AS new"))
     )
@@ -44,7 +44,7 @@ def merge_transactions(table: SavedTable, delivered: DataFrame) -> None:
     stored = table.read()
     content = F.struct(*TRANSACTION).alias("content")
     distinct = checkpoint(
-        _as_stored(delivered).groupBy(content).agg(F.min("line_id").alias("line_id"))
+        as_stored(delivered).groupBy(content).agg(F.min("line_id").alias("line_id"))
     )
     known = skew_join(stored.select(content), distinct, ["content"], "left_semi").distinct()
     new = number_rows(distinct.join(known, "content", "left_anti"), [], ["line_id"], "place")
@@ -52,8 +52,3 @@ def merge_transactions(table: SavedTable, delivered: DataFrame) -> None:
     table.append(
         new.selectExpr(f"{last_seq}L + place AS seq", "content.*", "'delivered' AS origin")
     )
-
-
-def _as_stored(delivered: DataFrame) -> DataFrame:
-    dates = DATE_COLUMNS.intersection(delivered.columns)
-    return delivered.withColumns({name: to_compact_date(name) for name in dates})

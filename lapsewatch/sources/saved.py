@@ -6,6 +6,7 @@ see the state from before an unfinished write.
 """
 
 import logging
+import math
 import re
 from collections.abc import Callable, Iterator, Sequence
 from typing import Any, NamedTuple
@@ -13,6 +14,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lapsewatch.operators.skew import narrow_if_cheap
 from lapsewatch.sources.folders import exists, list_names, read_note, write_note
 from lapsewatch.sources.schemas import ddl
 
@@ -102,17 +104,35 @@ class SavedTable(_ParquetVersions):
         self._write(rows, self.partition_by, replaces=False, **note)
 
     def read(self) -> DataFrame:
-        return self._scan(self.live_versions()).drop("version")
+        return self.read_versions(self.live_versions())
+
+    def read_versions(self, versions: Sequence[Version]) -> DataFrame:
+        return self._scan(versions).drop("version")
 
     def live_versions(self) -> list[Version]:
-        """The versions since the last replacement. Older ones are only history."""
-        live = []
+        """The versions since the last replacement that were not merged. Others are only history."""
+        live, merged_from = [], math.inf
         for version in self.newest_first():
-            live.append(version)
+            if version.number < merged_from:
+                live.append(version)
+                merged_from = version.note.get("merged_from", merged_from)
             if version.note["replaces"]:
                 break
         return live
 
+    def compact(self, arrange: Callable[[DataFrame], DataFrame], fan_in: int = 8) -> None:
+        """Merge the newest versions whenever ``fan_in`` of them have been merged equally often.
+
+        Both the live versions and the rewrites of a row then grow with the logarithm of the number
+        of appends. ``arrange`` lays the rows out for writing.
+        """
+        while len(newest := self.live_versions()[:fan_in]) == fan_in:
+            oldest, level = newest[-1], newest[0].note.get("level", 0)
+            if oldest.note.get("level", 0) > level:
+                break
+            first = oldest.note.get("merged_from", oldest.number)
+            self.append(arrange(self.read_versions(newest)), level=level + 1, merged_from=first)
+
 
 class KeyedTable(SavedTable):
     """A table with one current row per key, updated at the cost of the changed rows only."""
@@ -130,11 +150,13 @@ class KeyedTable(SavedTable):
         if len(self.live_versions()) > self.max_updates:
             self.replace(self.read())
 
-    def read(self) -> DataFrame:
+    def read(self, wanted: DataFrame | None = None) -> DataFrame:
+        """The current rows. If few keys are ``wanted``, others are dropped before the shuffle."""
+        stored = self._scan(self.live_versions())
+        if wanted is not None:
+            stored = narrow_if_cheap(stored, wanted)
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("version"))
-        ranked = self._scan(self.live_versions()).withColumn(
-            "version", F.row_number().over(newest_first)
-        )
+        ranked = stored.withColumn("version", F.row_number().over(newest_first))
         return ranked.where("version = 1").drop("version")
 
 
@@ -150,10 +172,14 @@ class PartitionedTable(_ParquetVersions):
         self.part_columns = part_columns
 
     def save(
-        self, rows: DataFrame, parts: Sequence[tuple[str, ...]], split_by: Sequence[str] = ()
+        self,
+        rows: DataFrame,
+        parts: Sequence[tuple[str, ...]],
+        split_by: Sequence[str] = (),
+        **note: Any,
     ) -> None:
         """Save ``rows`` as the content of ``parts``. The files of other parts are not touched."""
-        self._write(rows, [*self.part_columns, *split_by], parts=parts)
+        self._write(rows, [*self.part_columns, *split_by], parts=parts, **note)
 
     def finished(self) -> dict[tuple[str, ...], Version]:
         """Every finished part, with the newest version that holds it."""

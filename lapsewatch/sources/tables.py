@@ -1,49 +1,65 @@
 """The input tables of one data folder."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lapsewatch.operators.skew import skew_join
 from lapsewatch.snapshots import Roster, Snapshot
-from lapsewatch.sources.csv_files import read_csv
+from lapsewatch.sources.csv_files import check_csv, read_csv
+from lapsewatch.sources.deliveries import ACTIVITY, Feed, LoadedFeed, as_stored
 from lapsewatch.sources.folders import exists
 from lapsewatch.sources.saved import SavedTable
-from lapsewatch.sources.schemas import ACTIVITY_KEYS, ACTIVITY_METRICS, FACT_TABLES, columns_of, ddl
+from lapsewatch.sources.schemas import (
+    ACTIVITY_KEYS,
+    ACTIVITY_METRICS,
+    FACT_TABLES,
+    columns_of,
+    log_metrics,
+    quoted,
+    require_columns,
+)
 
 
 @dataclass(frozen=True)
 class Tables:
-    """Tables stored as ``<folder>/<table>.parquet``, read with their declared schemas.
+    """Tables stored as ``<folder>/<table>.parquet``. One that lacks a declared column is refused.
 
-    ``metrics`` names the numeric columns of the activity logs, with their types. A table that an
-    earlier step saved below ``saved_in`` is read from there instead.
+    With ``out_dir``, they are seen as earlier jobs have left them there: a table saved in
+    ``current/`` takes the place of the original, and loaded activity files extend the logs.
     """
 
     spark: SparkSession
     folder: str
-    metrics: Mapping[str, str] = field(default_factory=ACTIVITY_METRICS.copy)
-    saved_in: str | None = None
-
-    @classmethod
-    def current(cls, spark: SparkSession, data_dir: str, out_dir: str) -> "Tables":
-        """The tables of ``data_dir``, with the deliveries that were applied in ``out_dir``."""
-        return cls(spark, data_dir, saved_in=f"{out_dir}/current")
+    out_dir: str | None = None
+    _opened: dict[str, DataFrame] = field(default_factory=dict, init=False, compare=False)
 
     def read(self, table: str) -> DataFrame:
-        if self.saved_in and self.saved(table).latest():
-            return self.saved(table).read().select(*self.columns(table))
-        return self.original(table)
+        if self.out_dir and self.saved(table).latest():
+            return self.saved(table).read().select(*map(quoted, self.columns(table)))
+        rows = self.original(table)
+        if self.out_dir and table == "activity_logs" and self.loaded(ACTIVITY).table.latest():
+            return rows.unionByName(as_stored(self.loaded(ACTIVITY).accepted().drop("file_name")))
+        return rows
 
     def original(self, table: str) -> DataFrame:
-        return self.spark.read.schema(ddl(self.columns(table))).parquet(self.path(table))
+        stored, columns = self._stored(table), self.columns(table)
+        if stored.dtypes == list(columns.items()):
+            return stored
+        require_columns(stored.schema, columns, self.path(table))
+        return stored.select(*(F.col(quoted(name)).cast(kind) for name, kind in columns.items()))
+
+    def loaded(self, feed: Feed) -> LoadedFeed:
+        """The loaded files of a feed. Activity files are read for the metrics of the logs."""
+        if feed == ACTIVITY and exists(self.spark, self.path("activity_logs")):
+            feed = replace(feed, columns=self.columns("activity_logs"))
+        return LoadedFeed(self.spark, self._below_out_dir("loaded"), feed)
 
     def saved(self, table: str) -> SavedTable:
-        if not self.saved_in:
-            raise ValueError("these tables have no folder to be saved in")
-        return SavedTable(self.spark, f"{self.saved_in}/{table}")
+        return SavedTable(self.spark, self._below_out_dir(f"current/{table}"))
 
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
@@ -51,6 +67,11 @@ class Tables:
     def columns(self, table: str) -> dict[str, str]:
         return {**ACTIVITY_KEYS, **self.metrics} if table == "activity_logs" else columns_of(table)
 
+    @cached_property
+    def metrics(self) -> Mapping[str, str]:
+        """The names and types of the logs' metrics, whatever they are."""
+        return log_metrics(self._stored("activity_logs").schema)
+
     @cached_property
     def members(self) -> DataFrame:
         return self.read("members")
@@ -76,18 +97,37 @@ class Tables:
     def rows_of(self, table: str, lists: Sequence[str], columns: Sequence[str] = ()) -> DataFrame:
         """A table's rows whose key occurs in any of the ``lists``, with all or some ``columns``."""
         rows = self.read(table).select("msno", *columns) if columns else self.read(table)
+        return self.listed(rows, lists)
+
+    def listed(self, rows: DataFrame, lists: Sequence[str]) -> DataFrame:
+        """Those of some rows whose key occurs in any of the ``lists``."""
         keys = self.keys_of(*lists)
         if not FACT_TABLES.isdisjoint(lists):
             keys = keys.distinct()
         return skew_join(rows, keys, ["msno"], "left_semi").select(*rows.columns)
 
+    def _stored(self, table: str) -> DataFrame:
+        if table not in self._opened:
+            self._opened[table] = self.spark.read.parquet(self.path(table))
+        return self._opened[table]
+
+    def _below_out_dir(self, name: str) -> str:
+        if not self.out_dir:
+            raise ValueError("these tables have no folder to be saved in")
+        return f"{self.out_dir}/{name}"
+
 
 @dataclass(frozen=True)
 class CsvTables(Tables):
     """Tables stored as ``<folder>/<table>.csv``, or as CSV files in ``<folder>/<table>/``."""
 
+    metrics: Mapping[str, str] = field(default_factory=ACTIVITY_METRICS.copy)
     multiline: bool = False
 
+    def checked(self, table: str) -> DataFrame:
+        """All lines of a table, the damaged ones too, as :func:`check_csv` gives them."""
+        return check_csv(self.spark, self.path(table), self.columns(table), self.multiline)
+
     def original(self, table: str) -> DataFrame:
         return read_csv(self.spark, self.path(table), self.columns(table), self.multiline)
 

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.features.activity import MONTHS, WEEKS, Period, by_period, complete_logs, metrics_of
-from lapsewatch.operators.skew import narrow_if_cheap, skew_join
+from lapsewatch.operators.skew import gather_for_writing, narrow_if_cheap, skew_join
+from lapsewatch.scratch import temporary_tables
 from lapsewatch.sources.saved import KeyedTable, SavedTable
+from lapsewatch.sources.schemas import quoted
 from lapsewatch.streaming.follower import Follower
 
 
@@ -28,7 +30,7 @@ class ActivityWindows(Follower):
 
     def changes(self, stream: DataFrame) -> DataFrame:
         statistics = [
-            F.expr(f"double({kind}({metric})) AS {kind}_{metric}")
+            F.expr(f"double({kind}({quoted(metric)}))").alias(f"{kind}_{metric}")
             for metric in metrics_of(stream)
             for kind in ("mean", "max", "min")
         ]
@@ -48,23 +50,45 @@ class PopulationExtract(Follower):
     """The distinct complete log rows of some subscribers.
 
     A row may be sent again at any time, so Spark's state would have to hold the whole extract a
-    second time. Instead each batch is checked against the stored days that it touches.
+    second time. Instead each batch is checked against the stored days that it touches. The
+    table is stored by month, and every ``fan_in`` appends are merged.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, subscribers: DataFrame):
-        super().__init__(SavedTable(spark, folder))
+    def __init__(self, spark: SparkSession, folder: str, subscribers: DataFrame, fan_in: int = 8):
+        super().__init__(SavedTable(spark, folder, partition_by=["log_month"]))
         self.subscribers = subscribers
+        self.fan_in = fan_in
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        return complete_logs(stream)
+        return complete_logs(stream).withColumn("log_month", F.trunc("log_date", "month"))
+
+    def read(self) -> DataFrame:
+        return self.table.read().drop("log_month")
 
     def take_in(self, batch: DataFrame) -> None:
-        new = skew_join(batch, self.subscribers, ["msno"], "left_semi").distinct()
-        if self.table.latest():
-            # Bounded: one row per calendar day.
-            days = batch.select("log_date").distinct().collect()
-            touched = ", ".join(["NULL", *(f"DATE '{day}'" for (day,) in days)])
-            stored = self.read().where(f"log_date IN ({touched})")
-            rivals = narrow_if_cheap(stored, batch.select("msno", "log_date"))
-            new = new.join(rivals, new.columns, "left_anti")
-        self.table.append(new.sortWithinPartitions("log_date"))
+        with temporary_tables(self.table.spark) as keep:
+            batch = keep(batch)
+            new = skew_join(batch, self.subscribers, ["msno"], "left_semi").distinct()
+            if self.table.latest():
+                new = new.join(self._rivals_of(batch), new.columns, "left_anti")
+            self.table.append(_by_day(new))
+        self.table.compact(_by_month_and_day, self.fan_in)
+
+    def _rivals_of(self, batch: DataFrame) -> DataFrame:
+        """The stored rows that a row of the batch might equal."""
+        # Bounded: one row per calendar day.
+        days = {day for (day,) in batch.select("log_date").distinct().collect()}
+        stored = self.table.read()
+        months = {day.replace(day=1) for day in days}
+        for column, dates in (("log_month", months), ("log_date", days)):
+            touched = ", ".join(["NULL", *(f"DATE '{day}'" for day in sorted(dates))])
+            stored = stored.where(f"{column} IN ({touched})")
+        return narrow_if_cheap(stored, batch.select("msno", "log_date"))
+
+
+def _by_month_and_day(rows: DataFrame) -> DataFrame:
+    return _by_day(gather_for_writing(rows, ["log_month"]))
+
+
+def _by_day(rows: DataFrame) -> DataFrame:
+    return rows.sortWithinPartitions("log_month", "log_date")

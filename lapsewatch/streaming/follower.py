@@ -6,15 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from lapsewatch.scratch import small_table
+from lapsewatch.sources.folders import list_names
 from lapsewatch.sources.saved import SavedTable
-from lapsewatch.sources.schemas import columns_of, ddl
+from lapsewatch.sources.schemas import ACTIVITY_KEYS, columns_of, ddl, log_metrics, require_columns
 
 
 def read_inbox(
     spark: SparkSession, folder: str, table: str, files_per_batch: int = 10_000
 ) -> DataFrame:
-    """The Parquet files that arrive in a folder, as a stream of rows of an input table."""
-    reader = spark.readStream.schema(ddl(columns_of(table)))
+    """The Parquet files that arrive in a folder, as a stream of rows of an input table.
+
+    Logs have the metrics of the files that are there already, or else the usual ones.
+    """
+    columns = columns_of(table)
+    if any(not name.startswith(("_", ".")) for name in list_names(spark, folder)):
+        stored = spark.read.parquet(folder).schema
+        if table == "activity_logs":
+            columns = ACTIVITY_KEYS | log_metrics(stored)
+        require_columns(stored, columns, folder)
+    reader = spark.readStream.schema(ddl(columns))
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.features.payments import PAYMENT_ORDER, TERMS, dated_payments
 from lapsewatch.features.summaries import COUNTERS, summarise
+from lapsewatch.scratch import checkpoint
 from lapsewatch.sources.saved import KeyedTable
 from lapsewatch.streaming.follower import Follower
 
@@ -77,7 +78,9 @@ class RecentChanges(Follower):
             .agg(F.collect_list(F.struct(*PAYMENT_ORDER, *TERMS)).alias("seen"))
         )
         if self.table.latest():
-            arrived = arrived.join(self.table.read(), "msno", "left").withColumn(
+            arrived = checkpoint(arrived)
+            stored = self.table.read(wanted=arrived.select("msno"))
+            arrived = arrived.join(stored, "msno", "left").withColumn(
                 "seen", F.expr("array_union(seen, coalesce(recent, seen))")
             )
         self.table.upsert(

@@ -1,18 +1,30 @@
 """Scores for a stream of subscriber keys."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lapsewatch.features.cohorts import UNKNOWN
 from lapsewatch.models.cohort_models import CohortModels
 from lapsewatch.operators.skew import narrow_if_cheap
+from lapsewatch.scratch import temporary_tables
 from lapsewatch.sources.saved import KeyedTable
 from lapsewatch.streaming.follower import Follower
 
+KEY_BUCKETS = 16_384
+_KEY_BUCKET = f"pmod(hash(msno), {KEY_BUCKETS})"
+
+
+def arranged_for_lookup(matrix: DataFrame) -> DataFrame:
+    """Sort by a ``key_bucket``, so that a reader of few buckets skips most Parquet row groups."""
+    bucketed = matrix.withColumn("key_bucket", F.expr(_KEY_BUCKET))
+    return bucketed.repartitionByRange("key_bucket").sortWithinPartitions("key_bucket")
+
 
 class LiveScores(Follower):
     """Appends a prediction for each arriving key, from fitted models and one snapshot's features.
 
     A key that the snapshot lacks is scored as unknown. One that arrives again still has one row.
+    The ``matrix`` must be :func:`arranged_for_lookup`.
     """
 
     def __init__(self, spark: SparkSession, folder: str, models: CohortModels, matrix: DataFrame):
@@ -24,7 +36,11 @@ class LiveScores(Follower):
         return stream.select("msno")
 
     def take_in(self, batch: DataFrame) -> None:
-        # A plain left join would shuffle the whole matrix for every batch, however small.
-        features = narrow_if_cheap(self.matrix, batch)
-        known = batch.distinct().join(features, "msno", "left").fillna(UNKNOWN, ["cohort"])
-        self.table.upsert(self.models.score(known).select("msno", "cohort", "score"))
+        with temporary_tables(self.table.spark) as keep:
+            keys = keep(batch.distinct())
+            buckets = keys.selectExpr(_KEY_BUCKET).distinct().collect()
+            touched = ", ".join(["NULL", *(str(bucket) for (bucket,) in buckets)])
+            # A plain left join would shuffle all rows of those buckets.
+            features = narrow_if_cheap(self.matrix.where(f"key_bucket IN ({touched})"), keys)
+            known = keep(keys.join(features, "msno", "left").fillna(UNKNOWN, ["cohort"]))
+            self.table.upsert(self.models.score(known).select("msno", "cohort", "score"))

@@ -4,17 +4,20 @@ from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from lapsewatch.plans.ingest.extracts import clean_activity_logs, extract_population_activity
 from lapsewatch.plans.modelling import baselines
+from lapsewatch.plans.modelling.from_files import features_from_files
 from lapsewatch.plans.profiling import histories
 from lapsewatch.scratch import small_table
-from lapsewatch.sources.csv_files import publish_csv, read_csv
+from lapsewatch.snapshots import CYCLE
+from lapsewatch.sources.csv_files import check_csv, publish_csv, read_csv, write_csv
 from lapsewatch.sources.saved import SavedTable
 from lapsewatch.sources.schemas import POPULATION, SOURCE_TABLES, TRANSACTION
 from lapsewatch.sources.tables import CsvTables, Tables
-from tests.made_up import ODD_KEYS
-from tests.support import assert_same_rows, csv_files, csv_records, database, sample_data
+from tests.made_up import ODD_KEYS, write_tables
+from tests.support import assert_same_rows, csv_files, csv_records, database, sample_data, settings
 
 
 def test_text_survives_a_round_trip_exactly(spark, folder):
@@ -23,12 +26,53 @@ def test_text_survives_a_round_trip_exactly(spark, folder):
     assert sorted(written.collect(), key=lambda row: row.score) == rows
 
 
+def test_files_without_line_breaks_in_fields_are_read_back_in_splits(spark, folder):
+    rows = spark.range(0, 5000, 1, 1).selectExpr("concat('say \"', id, '\", twice') AS msno")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "20k"}):
+        written = publish_csv(rows, folder).withColumn("task", F.spark_partition_id()).collect()
+    assert len(csv_files(folder)) == 1 < len({row.task for row in written})
+    assert_same_rows([row[:1] for row in written], rows.collect())
+
+
 def test_columns_are_found_by_name(spark, tmp_path):
-    (tmp_path / "list.csv").write_text(
-        ",is_churn,note,msno\r\n0,1.0,x,a\r\n1,oops,y, b\r\n2,1.5,z,\r\n"
-    )
+    text = ",is_churn,note,msno\r\n0,1.0,x,a\r\n1,,y, b\r\n2,10.00,z,\r\n"
+    (tmp_path / "list.csv").write_text(text)
     rows = read_csv(spark, str(tmp_path / "list.csv"), POPULATION)
-    assert rows.collect() == [("a", 1), (" b", None), (None, None)]
+    assert rows.collect() == [("a", 1), (" b", None), (None, 10)]
+
+
+def test_damaged_lines_are_named_and_fail_a_plain_read(spark, tmp_path):
+    damaged = {"1,b,x": "bad_value", "2,c,1.5": "bad_value"}
+    damaged |= {"3,d": "wrong_width", "4,e,1,1": "wrong_width"}
+    (tmp_path / "list.csv").write_text("\n".join([",msno,is_churn", "0,a,1", *damaged]))
+    lines = check_csv(spark, str(tmp_path), POPULATION)
+    assert dict(lines.select("line_text", "fault").collect()) == damaged | {None: None}
+    assert lines.where("fault IS NULL").select("msno").collect() == [("a",)]
+    with pytest.raises(Exception, match="bad_value in list.csv: 1,b,x"):
+        read_csv(spark, str(tmp_path), POPULATION).collect()
+
+
+def test_a_run_from_files_sets_damaged_lines_aside_and_counts_them(spark, tmp_path, caplog):
+    tables, raw = Tables(spark, sample_data("sf0.001")), tmp_path / "raw"
+    for name in [*CYCLE.tables, *SOURCE_TABLES]:
+        write_csv(tables.read(name), f"{raw}/{name}")
+    (raw / "train_population" / "more.csv").write_text("msno,is_churn\ngood,1\nbad,x\ncut\n")
+    matrix = features_from_files(spark, str(raw), f"{tmp_path}/out")
+    assert matrix.where("msno IN ('good', 'bad', 'cut')").select("msno").collect() == [("good",)]
+    aside = SavedTable(spark, f"{tmp_path}/out/extracts/2017-02-28/damaged/train_population").read()
+    assert sorted(aside.collect()) == [
+        ("more.csv", "bad_value", "bad,x"), ("more.csv", "wrong_width", "cut")
+    ]
+    assert "'wrong_width': 1" in caplog.text
+
+
+@pytest.mark.parametrize("split_bytes", ["128m", "1k"])
+def test_seq_follows_file_names_and_lines_whatever_the_sizes(spark, tmp_path, split_bytes):
+    for name, lines in {"1": range(5), "2": range(5, 2000), "3": range(2000, 2300)}.items():
+        (tmp_path / f"part_{name}.csv").write_text("\n".join(["line", *map(str, lines)]))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        rows = read_csv(spark, str(tmp_path), {"seq": "bigint", "line": "int"}).collect()
+    assert sorted(rows) == [(line + 1, line) for line in range(2300)]
 
 
 def test_a_missing_column_is_reported(spark, tmp_path):
@@ -112,3 +156,18 @@ def test_a_predictions_file_can_be_summarised_and_evaluated(spark, folder):
     checked = baselines.prediction_log_loss(spark, data, predictions=path).where("cohort = 'all'")
     absent = "SELECT msno FROM train_population EXCEPT SELECT msno FROM score_population"
     assert checked.first().unscored == len(database(data).sql(absent).fetchall())
+
+
+@pytest.mark.parametrize("job", [baselines.score_summary, baselines.prediction_log_loss])
+def test_faults_of_a_predictions_file_are_refused_or_reported(spark, tmp_path, caplog, job):
+    listed = [("a", 0), ("b", 1)]
+    data = write_tables(tmp_path, train_population=listed, score_population=listed)
+
+    def run(*lines: str):
+        (tmp_path / "scores.csv").write_text("\n".join(["msno,is_churn", *lines]))
+        return job(spark, data, predictions=f"{tmp_path}/scores.csv")
+
+    with pytest.raises(ValueError, match="repeats 1 keys and has 2 scores outside"):
+        run("a,0.1", "a,0.1", "stranger,7.5", "b,NaN")
+    run("a,0.1", "stranger,0.2", ",0.3")
+    assert "2 unknown keys and lacks 1 subscribers" in caplog.text

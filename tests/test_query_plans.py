@@ -5,10 +5,12 @@ import re
 import pytest
 
 from lapsewatch.features.blocks import ACTIVITY_BLOCKS, PAYMENT_BLOCKS, Features
-from lapsewatch.plans.features.families import event_count
+from lapsewatch.features.store import FeatureStore
+from lapsewatch.operators import selection, skew
+from lapsewatch.plans.features import families
 from lapsewatch.snapshots import CYCLE
 from lapsewatch.sources.tables import Tables
-from tests.support import plan_of, sample_data
+from tests.support import plan_of, sample_data, settings
 
 
 @pytest.fixture
@@ -36,7 +38,7 @@ def test_each_log_date_is_parsed_once(features):
 
 
 def test_a_single_family_reads_only_its_columns(spark):
-    plan = plan_of(event_count(spark, sample_data("sf0.001")))
+    plan = plan_of(families.event_count(spark, sample_data("sf0.001")))
     assert "ReadSchema: struct<msno:string,is_cancel:int,transaction_date:int>" in plan
     assert "Window" not in plan
 
@@ -44,3 +46,52 @@ def test_a_single_family_reads_only_its_columns(spark):
 def test_the_matrix_stays_in_the_jvm_and_in_parallel(features, as_if_large):
     plan = plan_of(features.matrix(CYCLE.current))
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plan)
+
+
+def test_looking_for_hot_keys_reads_only_the_key_and_the_stored_date(features, monkeypatch):
+    probes, checkpoint = [], skew.checkpoint
+    monkeypatch.setattr(skew, "checkpoint", lambda rows: probes.append(rows) or checkpoint(rows))
+    for blocks in (PAYMENT_BLOCKS, ACTIVITY_BLOCKS):
+        features.compute(list(blocks), CYCLE.current)
+    plans = "".join(map(plan_of, probes))
+    assert re.findall("ReadSchema: struct<(.*)>", plans) == [
+        "msno:string,transaction_date:int", "msno:string,log_date:int"
+    ]
+    assert "make_timestamp" not in plans
+
+
+@pytest.mark.parametrize(
+    "family",
+    [
+        *(families.event_count, families.flag_counts, families.event_shares),
+        *(families.ever_cancelled, families.greatest_terms, families.first_terms),
+        *(families.latest_terms, families.price_mismatch, families.history_tenure),
+        *(families.event_recency, families.month_edge_counts, families.latest_date_edges),
+    ],
+)
+def test_simple_families_take_one_scan_and_combine_before_the_shuffle(spark, monkeypatch, family):
+    monkeypatch.delattr(skew.HotKeys, "find")
+    plan = plan_of(family(spark, sample_data("sf0.001")))
+    assert plan.count("payments.parquet") == 1
+    assert re.search(r"Exchange \(\d+\)\n\W+(Hash|Sort)Aggregate", plan)
+
+
+def test_saved_blocks_are_each_shuffled_once_and_by_subscriber_alone(spark):
+    matrix = FeatureStore.open(spark, sample_data("sf0.001"), None).matrix(CYCLE.current)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        keys = re.findall(r"Arguments: hashpartitioning\((.*), 8\)", plan_of(matrix))
+    # The list, the profiles, the cohorts and four blocks.
+    assert len(keys) == 7 and all(re.fullmatch(r"_?msno#\d+", key) for key in keys)
+
+
+def test_only_features_with_few_values_are_counted_value_by_value(spark, monkeypatch):
+    unpivoted, unpivot = [], selection.unpivot_features
+
+    def recording(rows, names):
+        unpivoted.append(list(names))
+        return unpivot(rows, names)
+
+    monkeypatch.setattr(selection, "unpivot_features", recording)
+    rows = spark.range(1000).selectExpr("id AS many", "id % 8 AS few")
+    assert [s.distinct_values for s in selection.measure_spread(rows, rows.columns)] == [9, 8]
+    assert unpivoted == [["many", "few"], ["few"]]

@@ -15,11 +15,12 @@ from lapsewatch.scratch import small_table
 from lapsewatch.snapshots import CYCLE, Roster, Snapshot
 from lapsewatch.sources import saved
 from lapsewatch.sources.tables import Tables
+from lapsewatch.streaming.activity import PopulationExtract
 from lapsewatch.streaming.follower import read_inbox
 from lapsewatch.streaming.payments import RecentChanges
-from lapsewatch.streaming.scoring import LiveScores
+from lapsewatch.streaming.scoring import LiveScores, arranged_for_lookup
 from tests.made_up import read_tables, table
-from tests.support import Stopped, assert_matches_sql, assert_same_rows
+from tests.support import Stopped, assert_matches_sql, assert_same_rows, plan_of
 
 END_OF_TIME = Snapshot("everyone", date.max, labelled=False)
 
@@ -135,10 +136,31 @@ def test_a_key_without_features_is_scored_as_unknown(spark, folder):
     matrix = small_table(
         spark, [("a", "history"), ("b", "profile_only")], "msno string, cohort string"
     )
-    follower = LiveScores(spark, folder, models, matrix)
+    follower = LiveScores(spark, folder, models, arranged_for_lookup(matrix))
     for keys in (["a"], ["b", "new"], []):
         arrived = table(spark, "score_population", [(key, None) for key in keys])
         arrived.write.parquet(f"{folder}/inbox", mode="append")
         result = follower.run(read_inbox(spark, f"{folder}/inbox", "score_population"))
     expected = [("a", "history", 0.1), ("b", "profile_only", 0.3), ("new", "unknown", 0.5)]
     assert_same_rows(result.collect(), expected)
+
+
+def test_a_small_batch_narrows_the_stored_table_before_it_is_shuffled(spark, folder, monkeypatch):
+    follower, plans = RecentChanges(spark, folder), []
+    rows = [(seq, f"user{seq}", 41, 30, 99, 99, 1, 0, 20170101, None) for seq in range(500)]
+    follower.take_in(follower.changes(table(spark, "payments", rows)))
+    monkeypatch.setattr(follower.table, "upsert", lambda changed: plans.append(plan_of(changed)))
+    follower.take_in(follower.changes(table(spark, "payments", rows[:2])))
+    above_scan = plans[0].partition("Scan parquet")[0]
+    assert "BroadcastHashJoin LeftSemi" in above_scan.rpartition("Exchange")[2]
+
+
+def test_the_extract_merges_its_appends_without_losing_or_doubling_rows(spark, folder):
+    subscribers = small_table(spark, [("a",)], "msno string")
+    follower, live = PopulationExtract(spark, folder, subscribers, fan_in=2), []
+    for month in range(1, 7):
+        rows = [("a", 20160001 + 100 * sent, 1, 2, 3, 4, 5.0) for sent in (1, month)]
+        follower.take_in(follower.changes(table(spark, "activity_logs", rows)))
+        live.append(len(follower.table.live_versions()))
+    assert live == [1, 1, 2, 1, 2, 2]
+    assert sorted(row.log_date.month for row in follower.read().collect()) == [1, 2, 3, 4, 5, 6]
