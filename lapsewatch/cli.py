@@ -8,17 +8,27 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from types import ModuleType
 from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame
 
 from lapsewatch.features.blocks import FEATURE_BLOCKS
-from lapsewatch.models.presets import PRESETS
+from lapsewatch.models.presets import PRESETS, Preset
 from lapsewatch.plans import streams
 from lapsewatch.plans.features import backfills, blocks, families
 from lapsewatch.plans.ingest import deliveries, extracts
 from lapsewatch.plans.insights import churn, payments
-from lapsewatch.plans.modelling import baselines, from_files, samples, scoring, selection, studies
+from lapsewatch.plans.modelling import (
+    baselines,
+    from_files,
+    labels,
+    predictions,
+    samples,
+    scoring,
+    selection,
+    studies,
+)
 from lapsewatch.plans.profiling import estimates, histories, members, rows, tables
 from lapsewatch.session import start_session
 from lapsewatch.snapshots import Cycle
@@ -28,47 +38,61 @@ _JOB_MODULES = (
     *(tables, members, rows, histories, estimates),
     *(blocks, families, backfills),
     *(payments, churn),
-    *(selection, samples, baselines, scoring, from_files, studies),
+    *(labels, selection, samples, baselines, scoring, from_files, studies, predictions),
     streams,
 )
 
-_CHOICES = {"preset": PRESETS, "block": FEATURE_BLOCKS, "population": ("prior", "train", "score")}
+_CHOICES = {"block": FEATURE_BLOCKS, "population": ("prior", "train", "score")}
 
 _HELP = {
     "data_dir": "the folder of the input tables",
     "out_dir": "where results are saved, and are reused from on a later run",
+    "preset": f"{', '.join(PRESETS)} or quick, then any changes, as in default,rounds=80,"
+    "history.depth=6 (default: %(default)s)",
     "inbox": "the folder in which new Parquet files arrive",
     "every": "keep running, with a batch at this interval, such as '5 minutes'",
     "delivery_dir": "read the files in DELIVERY_DIR/<feed>/ instead of the csv_lines table",
 }
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the job modules, by name."""
     return {
         name: job
-        for module in _JOB_MODULES
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
     }
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(arguments))
+    run_command(jobs(), "lapsewatch", "Churn analytics on Spark.", arguments)
+
+
+def run_command(
+    offered: dict[str, Callable[..., DataFrame]],
+    program: str,
+    description: str,
+    arguments: Sequence[str] | None = None,
+) -> None:
+    """Run the job that the arguments name, and print or save its result."""
+    options = vars(_parser(offered, program, description).parse_args(arguments))
     job, master, save, show = (options.pop(name) for name in ("job", "master", "save", "show"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("lapsewatch").setLevel(logging.INFO)
-    result = jobs()[job](start_session(master), **options)
+    result = offered[job](start_session(master), **options)
     if save:
         result.write.parquet(save)
     else:
         result.show(show, truncate=False)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("lapsewatch", description="Churn analytics on Spark.")
+def _parser(
+    offered: dict[str, Callable[..., DataFrame]], program: str, description: str
+) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(program, description=description)
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in jobs().items():
+    for name, job in offered.items():
         _, *parameters = inspect.signature(job).parameters.values()
         text = inspect.getdoc(job)
         for parameter in parameters:
@@ -96,7 +120,7 @@ def _option(parameter: inspect.Parameter) -> dict[str, Any]:
     if kind is Cycle:
         text = f"the scoring cutoff (default: {default.score.cutoff})"
         return {"type": cutoff, "default": default, "metavar": "YYYY-MM-DD", "help": text}
-    element = next(iter(get_args(kind)), kind)
+    element = preset if parameter.name.startswith("preset") else next(iter(get_args(kind)), kind)
     required = default is parameter.empty
     shown_default = None if required or not default else "default: %(default)s"
     return {
@@ -109,5 +133,10 @@ def _option(parameter: inspect.Parameter) -> dict[str, Any]:
     }
 
 
+def preset(text: str) -> str:
+    Preset.parse(text)
+    return text
+
+
 def cutoff(text: str) -> Cycle:
     return Cycle.ending(date.fromisoformat(text))

@@ -5,15 +5,19 @@ the jobs with their real settings.
 """
 
 from dataclasses import replace
+from statistics import mean
 
 import pytest
 
 from lapsewatch.features.blocks import COHORTS, FEATURE_BLOCKS
 from lapsewatch.features.store import FeatureStore
-from lapsewatch.models import boosting, cohort_models
+from lapsewatch.models import boosting, cohort_models, tuning
+from lapsewatch.models.bagging import BaggedModel
 from lapsewatch.models.outputs import RunOutputs
+from lapsewatch.models.presets import PRESETS
 from lapsewatch.plans import streams
 from lapsewatch.plans.modelling import from_files, scoring, studies
+from lapsewatch.plans.modelling.predictions import explain_churn_scores
 from lapsewatch.plans.sql import plain_sql
 from lapsewatch.snapshots import CYCLE
 from lapsewatch.sources.csv_files import write_csv
@@ -22,16 +26,11 @@ from lapsewatch.sources.tables import Tables
 from tests.made_up import read_tables, write_tables
 from tests.support import assert_matches_sql, assert_same_rows, csv_records, database, sample_data
 
-JOBS = [
+SCORING_JOBS = [
     scoring.train_and_score,
     scoring.bagged_train_and_score,
+    scoring.missing_aware_scoring,
     scoring.score_with_saved_models,
-    studies.feature_importance,
-    studies.loss_curve,
-    studies.risk_decile_lift,
-    studies.cross_validated_scores,
-    studies.preset_comparison,
-    studies.feature_set_ablation,
     studies.tune_bags_and_trees,
 ]
 
@@ -206,15 +205,117 @@ def test_tuning_scores_with_the_best_trial(spark, data, out):
     )
 
 
+def test_tuning_tries_every_combination_and_by_default_the_presets(spark, data, out, monkeypatch):
+    tried = []
+
+    def record(fitted, held_out, features, trees, bags, ratio, seed):
+        tried.append((trees, bags, ratio))
+        return BaggedModel((boosting.BoostedModel((), 0.1),))
+
+    monkeypatch.setattr(tuning, "fit_bagged_trees", record)
+    studies.tune_bags_and_trees(spark, data, out, bag_plans=("3", "2:5"))
+    plans = [(3, None), (2, 5)]
+    assert set(tried) == {(preset.history, *plan) for preset in PRESETS.values() for plan in plans}
+
+
+def test_the_alternate_job_has_its_own_preset_and_files(spark, data, folder, monkeypatch):
+    fitted, classifier = set(), boosting.classifier_for
+    monkeypatch.setattr(
+        boosting, "classifier_for", lambda trees, seed: fitted.add(trees) or classifier(trees, seed)
+    )
+    scores = scoring.train_and_score_alternate(spark, data, folder)
+    assert fitted == set(PRESETS["alternate"])
+    assert scores.columns == ["population", "msno", "cohort", "held_out", "score"]
+    test_everyone_is_scored_by_the_model_of_their_cohort(scores, data)
+    assert_same_rows(written_predictions(f"{folder}/alternate/predictions"), predictions(scores))
+
+
+def test_importances_are_split_counts_of_kept_features_in_order(spark, data, out):
+    rows = studies.feature_importance(spark, data, out).collect()
+    spreads = database(data).sql(plain_sql("near_constant_features")).fetchall()
+    kept = {name for name, *_, is_kept in spreads if is_kept}
+    ordered = sorted(rows, key=lambda row: (-row.fscore, row.feature))
+    assert [row.place for row in ordered] == list(range(1, len(rows) + 1))
+    assert {row.feature for row in rows} <= kept and min(row.fscore for row in rows) >= 1
+    # Two trees of depth 3.
+    assert 2 <= sum(row.fscore for row in rows) <= 14
+
+
+def test_deciles_divide_the_backtested_scores(spark, data, out):
+    backtest = studies.out_of_time_backtest(spark, data, out).where("cohort = 'history'").collect()
+    ranked = sorted(backtest, key=lambda row: (-row.score, row.msno))
+    churners, reached, expected = sum(row.is_churn for row in ranked), 0, []
+    for decile in range(10):
+        own = [row for place, row in enumerate(ranked) if 10 * place // len(ranked) == decile]
+        left = sum(row.is_churn for row in own)
+        reached, rate = reached + left, left / len(own)
+        shares = rate, rate * len(ranked) / churners, reached / churners
+        expected.append((decile + 1, len(own), left, mean(row.score for row in own), *shares))
+    assert_same_rows(studies.risk_decile_lift(spark, data, out).collect(), expected)
+
+
+def test_missing_inputs_are_counted_and_only_they_change_a_score(spark, data, out):
+    rows = scoring.missing_aware_scoring(spark, data, out).collect()
+    profiles = database(data).sql(plain_sql("profile_features")).fetchall()
+    missing = {msno: values[:17].count(None) for msno, *values in profiles}
+    for row in rows:
+        assert row.missing_inputs or row.score == row.zero_filled_score
+        if row.cohort == "unknown":
+            assert row[4:] == (None, None, 0, 0.5, 0.5)
+        else:
+            assert row.rounds_used in (1, 2) and row.depth_used in (1, 2, 3)
+        assert row.cohort != "profile_only" or row.missing_inputs == missing[row.msno]
+    scored = [(row.msno, row.score) for row in rows if row.population == "score"]
+    assert_same_rows(written_predictions(f"{out}/missing_aware/predictions"), scored)
+
+
+def test_explanations_name_the_strongest_feature_of_the_main_model(spark, scores, data, out):
+    rows = explain_churn_scores(spark, data, out).collect()
+    names = [line["feature"] for line in csv_records(f"{out}/default/explained_features")]
+    design = database(data).sql(plain_sql("design_matrix")).fetchall()
+    values = {msno: features for population, msno, _, features in design if population == "score"}
+    assert_same_rows([row[:2] for row in rows], predictions(scores.where("cohort = 'history'")))
+    for row in rows:
+        greatest = max(row.contributions)
+        top = row.contributions.index(greatest)
+        assert len(row.contributions) == len(values[row.msno])
+        assert row[4:] == ((names[top], values[row.msno][top]) if greatest > 0 else (None, None))
+
+
+def test_without_churners_there_are_no_importances_or_explanations(spark, data, out, tmp_path):
+    stayers = with_training(data, tmp_path, "stayers only")
+    assert studies.feature_importance(spark, stayers, out).collect() == []
+    assert explain_churn_scores(spark, stayers, out).collect() == []
+
+
+def with_training(data: str, folder, training: str) -> str:
+    tables = read_tables(data)
+    if training != "dirty":
+        stayers = [(key, 0) for key, _ in tables["train_population"] if training != "empty"]
+        tables |= {"train_population": stayers, "prior_population": stayers}
+    return write_tables(folder, **tables)
+
+
 @pytest.mark.slow
-@pytest.mark.parametrize("job", JOBS)
+@pytest.mark.parametrize("job", SCORING_JOBS)
 @pytest.mark.parametrize("training", ["dirty", "stayers only", "empty"])
-def test_degenerate_training_data_still_gives_probabilities(
+def test_degenerate_training_data_still_gives_everyone_a_probability(
     spark, awkward_data, tmp_path, job, training
 ):
-    tables = read_tables(awkward_data)
-    if training != "dirty":
-        stayers = [(key, 0) for key, _ in tables["train_population"] if training != "empty"]
-        tables |= {"train_population": stayers, "prior_population": stayers}
-    for row in job(spark, write_tables(tmp_path, **tables)).collect():
-        assert 0 <= row.asDict().get("score", 0) <= 1
+    rows = job(spark, with_training(awkward_data, tmp_path, training)).collect()
+    assert len(rows) >= 60 and all(0 <= row.score <= 1 for row in rows)
+
+
+@pytest.mark.slow
+@pytest.mark.parametrize("training", ["dirty", "stayers only", "empty"])
+def test_degenerate_training_data_still_gives_every_study(spark, awkward_data, tmp_path, training):
+    places = spark, with_training(awkward_data, tmp_path, training), f"{tmp_path}/out"
+    validated = studies.cross_validated_scores(*places).collect()
+    assert all(0 <= row.score <= 1 for row in validated)
+    assert bool(validated) == (training != "empty")
+    deciles = studies.risk_decile_lift(*places).collect()
+    assert sum(row.subscribers for row in deciles) == len(validated)
+    assert studies.preset_comparison(*places).count() == 3
+    assert studies.feature_set_ablation(*places).count() == 4
+    for needs_trees in (studies.feature_importance, studies.loss_curve):
+        assert needs_trees(*places).isEmpty() == (training != "dirty")

@@ -4,11 +4,14 @@ import math
 
 import pytest
 
+from lapsewatch.features.activity import MONTHS, WEEKS, activity_feature_names
+from lapsewatch.features.payments import TRANSACTION_PROFILE
 from lapsewatch.operators.metrics import overall_log_loss, overall_roc_area
 from lapsewatch.operators.sampling import ClassCounts
 from lapsewatch.plans.features.families import flag_counts
 from lapsewatch.plans.modelling import scoring, studies
 from lapsewatch.snapshots import CYCLE
+from lapsewatch.sources.schemas import ACTIVITY_METRICS
 from lapsewatch.sources.tables import Tables
 from tests.support import sample_data
 
@@ -30,6 +33,7 @@ def assert_accurate(scores) -> None:
     [
         scoring.train_and_score,
         pytest.param(scoring.train_and_score_alternate, marks=pytest.mark.slow),
+        pytest.param(scoring.missing_aware_scoring, marks=pytest.mark.slow),
         pytest.param(scoring.bagged_train_and_score, marks=pytest.mark.slow),
     ],
 )
@@ -38,6 +42,13 @@ def test_held_out_scores(spark, data, job):
     assert_accurate(held_out.join(Tables(spark, data).population(CYCLE.train), "msno"))
 
 
+def test_both_payments_and_usage_are_important(spark, data):
+    ranking = studies.feature_importance(spark, data, preset="default,rounds=3")
+    used = {row.feature for row in ranking.collect()}
+    assert used & set(TRANSACTION_PROFILE)
+    assert used & set(activity_feature_names(WEEKS + MONTHS, ACTIVITY_METRICS))
+
+
 @pytest.mark.slow
 def test_scores_of_the_next_month(spark, data):
     assert_accurate(studies.out_of_time_backtest(spark, data).where("cohort = 'history'"))
