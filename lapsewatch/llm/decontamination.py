@@ -105,7 +105,8 @@ def mark_contamination(
 
     def hits_by_text(block: DataFrame) -> DataFrame:
         hits = scanned(docs.select("text"), block).where(F.size("spans") > 0)
-        return scratch_table(hits.select(text_digest().alias("key"), "spans", "item_ids").distinct())
+        keyed = hits.select(text_digest().alias("key"), "spans", "item_ids")
+        return scratch_table(keyed.distinct())
 
     *earlier, last = _blocks(benchmark, max_block_bytes)
     more = [hits_by_text(block) for block in earlier]
@@ -168,7 +169,8 @@ def _merged(spans: str) -> Column:
         last = F.try_element_at(merged, F.lit(-1))
         grown = last.withField("end", F.greatest(last["end"], span["end"]))
         replaced = F.array_append(F.slice(merged, 1, F.size(merged) - 1), grown)
-        return F.when(span["start"] <= last["end"], replaced).otherwise(F.array_append(merged, span))
+        touches = span["start"] <= last["end"]
+        return F.when(touches, replaced).otherwise(F.array_append(merged, span))
 
     return F.aggregate(F.sort_array(spans), F.array().cast(_SPANS), extended)
 

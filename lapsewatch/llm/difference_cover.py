@@ -37,7 +37,7 @@ class DifferenceCover(NamedTuple):
         return min(map(cls.smallest, periods), key=lambda cover: len(cover.residues) / cover.period)
 
     def positions_below(self, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The positions on the cover below each limit, ascending, after the number of that limit."""
+        """The positions on the cover below each limit, ascending, and that limit's number."""
         periods, rest = np.divmod(limits, self.period)
         counts = periods * len(self.residues) + np.searchsorted(self.residues, rest)
         on_cover = np.add.outer(np.arange(0, limits.max(), self.period), self.residues).ravel()

@@ -111,7 +111,7 @@ def _sum_of_vectors(by_word: Column) -> Column:
 
 def _lane_by_lane(left: Column, right: Column, combine: Callable) -> Column:
     def section_of(pair: Column, section: _Section) -> Column:
-        return section.write(lambda at: combine(section.read(pair[0], at), section.read(pair[1], at)))
+        return section.write(lambda at: combine(*(section.read(pair[n], at) for n in (0, 1))))
 
     def combined(pair: Column) -> Column:
         digits = F.concat(section_of(pair, _IDENTITY), section_of(pair, _PROJECTION))

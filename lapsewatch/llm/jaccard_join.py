@@ -123,11 +123,12 @@ class JaccardJoin:
             )
         )
         leader = F.min(F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "digest"))
-        return skew_join(linked, linked.groupBy("root").agg(leader.alias("leader")), ["root"], "inner")
+        leaders = linked.groupBy("root").agg(leader.alias("leader"))
+        return skew_join(linked, leaders, ["root"], "inner")
 
     def _visits(self, texts: DataFrame, keep: Keep) -> DataFrame:
         """Each node with a bucket mate, its ``block``, and the ``others`` that hold such a mate."""
-        least_weight = F.lit(self.block_ngrams / self.block_texts)
+        weight = F.greatest("n_ngrams", F.lit(self.block_ngrams / self.block_texts))
         entries = texts.select("node", F.explode("buckets").alias("bucket"))
         sizes = keep(entries.groupBy("bucket").count().where("count > 1"))
         # A node is at home in its largest bucket, so that a large bucket spans few blocks.
@@ -138,7 +139,7 @@ class JaccardJoin:
                 F.collect_list("bucket").alias("shared"),
                 F.max(F.struct("count", "bucket"))["bucket"].alias("home"),
             )
-            .join(texts.select("node", F.greatest("n_ngrams", least_weight).alias("weight")), "node")
+            .join(texts.select("node", weight.alias("weight")), "node")
         )
         parts = F.ceil(F.sum("weight") / self.block_ngrams).alias("parts")
         placed = keep(
@@ -220,7 +221,7 @@ def _links(members: list[_Member], threshold: float) -> np.ndarray:
 
 
 def _overlaps(elements: np.ndarray, owners: np.ndarray) -> np.ndarray:
-    """The sizes of the intersections of all sets, given their elements and ascending set numbers."""
+    """The sizes of the intersections of all sets, from their elements and ascending numbers."""
     sets = owners[-1] + 1
     order = np.argsort(elements)
     elements, owners = elements[order], owners[order]

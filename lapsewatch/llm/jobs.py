@@ -66,7 +66,7 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str, threshold: float
 
 
 def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the words that every document loses to earlier ones, and checksum the words it keeps."""
+    """Count the words that every document loses to earlier ones, and checksum those it keeps."""
     cleaned = remove_repeated_passages(
         read_table(spark, data_dir, "documents").select("doc_id", "text")
     )
@@ -111,7 +111,9 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packing_layout(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packing_layout(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Place the tokens of all documents in training sequences; one row for each piece."""
     return pack(training_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir))
 

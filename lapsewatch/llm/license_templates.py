@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A ``wording`` in which square brackets mark the key phrases; without any, all of it is one."""
+    """A ``wording`` with its key phrases in square brackets; without any, all of it is one."""
 
     label: str
     wording: str
@@ -72,7 +72,9 @@ NOTICES = (
         "mpl-2",
         "This Source Code Form is subject to the terms of the [Mozilla Public License], v. [2.0]",
     ),
-    Template("unlicense", "This is [free and unencumbered] software released into the [public domain]"),
+    Template(
+        "unlicense", "This is [free and unencumbered] software released into the [public domain]"
+    ),
 )
 
 TEMPLATES = PHRASES + NOTICES

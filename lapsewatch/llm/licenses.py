@@ -17,7 +17,6 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lapsewatch.llm.batches import Columns, list_column, measure_texts, summarise_texts
 from lapsewatch.llm.license_templates import TEMPLATES, Template
@@ -102,7 +101,8 @@ class LicenseIndex:
 
         # [place, shift, position in the template]
         expected = np.add.outer(np.add.outer(places - lead, shifts), np.arange(len(pattern.terms)))
-        inside = (expected >= bounds[owners, None, None]) & (expected < bounds[owners + 1, None, None])
+        first, end = bounds[owners, None, None], bounds[owners + 1, None, None]
+        inside = (expected >= first) & (expected < end)
         agrees = inside & (terms.take(expected, mode="clip") == pattern.terms)
         present = agrees.any(axis=1).sum(axis=1)
         holds = agrees[:, SLACK, pattern.phrases[0]].all(axis=1) & (present >= pattern.needed)

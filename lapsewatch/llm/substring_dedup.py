@@ -126,7 +126,8 @@ class _Part:
     def anchors(self) -> _Runs:
         words, scheme = self.words, self.scheme
         takes_part = (self.ranks >= 0) & (words.counts >= scheme.window)
-        texts, positions = scheme.cover.positions_below(takes_part * (words.counts - scheme.anchor + 1))
+        limits = takes_part * (words.counts - scheme.anchor + 1)
+        texts, positions = scheme.cover.positions_below(limits)
         starts = words.bounds[texts] + positions
         hashes = SpanHasher(self.word_hashes)(starts, scheme.anchor)
         # Anchors only select candidates, so 32 bits within a bucket are enough.
@@ -167,7 +168,7 @@ class _Group:
         return _Listing([part.anchors() for part in self.parts])
 
     def candidates(self, answers: pa.Table) -> _Listing:
-        """The windows that hold an anchor which another document has, in this group or elsewhere."""
+        """The windows that hold an anchor which another document has, here or elsewhere."""
         anchors = self.anchors()
         shared = anchors.confirmed(answers, "anchors")
         shared[anchors.entries[anchors.is_later]] = True
@@ -258,7 +259,7 @@ def _with_copies(rows: DataFrame) -> DataFrame:
 
 
 def _dealt_by(number: str, rows: DataFrame, count: int) -> GroupedData:
-    """Group by a number below ``count``. Dealt out in turn, they fill tasks more evenly than hashed."""
+    """Group by a number below ``count``, dealt to tasks in turn: hashing fills them unevenly."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return rows.repartitionById(min(count, partitions), number).groupBy(number)
 

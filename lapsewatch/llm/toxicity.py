@@ -45,7 +45,7 @@ _EXAMPLES_PER_TASK = 10_000
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Without ``trees`` all texts score ``base_rate``; without ``calibration``, as the trees say."""
+    """Without ``trees``, all texts score ``base_rate``. A tiny sample gives no ``calibration``."""
 
     lexicon: Lexicon
     base_rate: float
@@ -149,7 +149,8 @@ def _count_terms(texts: pa.Array, folds: pa.Array, labels: pa.Array) -> Columns:
     lexicons = term_hashes(words)
     terms, owners = np.concatenate(lexicons).view(np.int64), np.tile(words.texts(), len(lexicons))
     once, _ = first_occurrences(terms + owners)
-    terms, folds, labels = terms[once], folds.to_numpy()[owners[once]], labels.to_numpy()[owners[once]]
+    terms, owners = terms[once], owners[once]
+    folds, labels = folds.to_numpy()[owners], labels.to_numpy()[owners]
     firsts, cells = first_occurrences(terms + 2 * folds + labels)
     return terms[firsts], folds[firsts], labels[firsts], np.bincount(cells)
 

@@ -15,7 +15,6 @@ from lapsewatch.llm.words import (
     byte_class,
     flags,
     mix,
-    offsets_of,
     strings_between,
     text_bytes,
 )

@@ -134,7 +134,7 @@ class Words:
         return hashes + lengths.astype(np.uint64) * np.uint64(_MULTIPLIERS[0])
 
     def windows(self, length: int, keep_short: bool = False) -> Spans:
-        """Every run of ``length`` words of one text. ``keep_short`` makes a shorter text one run."""
+        """Every run of ``length`` words of a text. ``keep_short`` makes a shorter text one run."""
         counts = np.maximum(self.counts - length + 1, int(keep_short))
         return Spans(
             np.repeat(np.arange(len(counts)), counts),
@@ -169,7 +169,8 @@ class Words:
         following = np.append(self.starts, len(self.data))[spans.starts + spans.lengths]
         starts = self.starts[spans.starts]
         ends = np.minimum(following, self.offsets[spans.texts + 1])
-        stretches = np.diff(np.column_stack([starts, ends]).ravel(), prepend=0, append=len(self.data))
+        edges = np.column_stack([starts, ends]).ravel()
+        stretches = np.diff(edges, prepend=0, append=len(self.data))
         kept = np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)
         lost = np.bincount(spans.texts, ends - starts, len(self.counts)).astype(np.int64)
         data = np.frombuffer(self.data, np.uint8)[kept]

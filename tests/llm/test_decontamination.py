@@ -58,7 +58,8 @@ def test_marks_equal_a_plain_search_with_one_broadcast_or_several(spark, max_blo
     halves = [" ".join(source[:5]), " ".join(source[5:10])]
     texts = [*(quoting() for _ in range(80)), *halves, "two words: É é two", "words"]
     rows = with_odd_rows(list(enumerate(texts)))
-    docs, benchmark = with_clashing_columns(documents(spark, rows)), small_table(spark, items, ITEMS)
+    docs = with_clashing_columns(documents(spark, rows))
+    benchmark = small_table(spark, items, ITEMS)
     result = mark_contamination(docs, benchmark, max_block_bytes=max_block_bytes).collect()
     found = [(r.doc_id, r.n_words, r.n_hit, list(map(tuple, r.spans)), r.item_ids) for r in result]
     assert same_rows(found, [plain_marks(*row, items) for row in rows])
@@ -82,6 +83,7 @@ def test_spans_or_whole_documents_are_removed_without_a_shuffle(spark):
 
 
 def test_an_empty_benchmark_hits_nothing_and_no_documents_give_no_rows(spark):
-    (row,) = mark_contamination(documents(spark, [(1, "a b")]), small_table(spark, [], ITEMS)).collect()
+    no_items, one_item = small_table(spark, [], ITEMS), small_table(spark, [(1, "a")], ITEMS)
+    (row,) = mark_contamination(documents(spark, [(1, "a b")]), no_items).collect()
     assert (row.n_words, row.n_hit, row.spans, row.item_ids) == (2, 0, [], [])
-    assert drop_contaminated(documents(spark, []), small_table(spark, [(1, "a")], ITEMS)).count() == 0
+    assert drop_contaminated(documents(spark, []), one_item).count() == 0

@@ -39,7 +39,7 @@ def test_fingerprints_are_sums_of_hashed_paragraphs_without_python_or_a_shuffle(
 
 
 def test_order_does_not_matter_but_multiplicity_does(spark):
-    pairs = [("a\nb\nc", "c\n\na\nb\n"), (None, ""), ("a\nb", "a\nb\nb"), ("a\na", ""), ("ab", "ba")]
+    pairs = [("a\nb\nc", "c\n\na\nb\n"), (None, ""), ("b", "b\nb"), ("a\na", ""), ("ab", "ba")]
     equal = compared(spark, pairs, lambda a, b: a == b)
     assert [same for (same,) in equal] == [True, True, False, False, False]
 

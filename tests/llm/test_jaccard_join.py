@@ -63,7 +63,7 @@ def plain_classes(rows: list[tuple]) -> list[tuple]:
     return [(doc_id, class_id(n), len(links[n]) - 1) for n, (doc_id, _) in enumerate(rows)]
 
 
-def test_classes_and_links_equal_those_of_all_pairs_when_groups_span_many_blocks(spark, as_if_large):
+def test_classes_and_links_equal_those_of_all_pairs_across_many_blocks(spark, as_if_large):
     rows = corpus()
     found = JaccardJoin(block_texts=12).classes(documents(spark, rows)).collect()
     assert same_rows(found, plain_classes(rows))
@@ -71,7 +71,8 @@ def test_classes_and_links_equal_those_of_all_pairs_when_groups_span_many_blocks
 
 def test_one_row_of_each_class_is_kept_with_all_its_columns(spark):
     rows = list(dict(corpus()).items())
-    leaders = [row for row, found in zip(rows, plain_classes(rows), strict=True) if row[0] == found[1]]
+    class_ids = {class_id for _, class_id, _ in plain_classes(rows)}
+    leaders = [(doc_id, text) for doc_id, text in rows if doc_id in class_ids]
     kept = JaccardJoin().keep_one(with_clashing_columns(documents(spark, rows * 2))).collect()
     assert same_rows([row[:2] for row in kept], leaders)
     assert_clashing_columns_survive(kept)
@@ -93,7 +94,8 @@ def test_sets_share_a_band_as_often_as_the_formula_says(common):
     banding, pairs, size = Banding(31, 6), 4000, (100 + common) // 2
     elements = np.random.default_rng(0).integers(0, 2**64, (pairs, 100), np.uint64)
     offsets = np.arange(pairs + 1) * size
-    left, right = (banding.hashes(e.ravel(), offsets) for e in (elements[:, :size], elements[:, -size:]))
+    left = banding.hashes(elements[:, :size].ravel(), offsets)
+    right = banding.hashes(elements[:, -size:].ravel(), offsets)
     found = (left == right).any(axis=1).mean()
     assert found == pytest.approx(banding.recall(common / 100), abs=0.02 if common < 80 else 0.001)
 

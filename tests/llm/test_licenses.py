@@ -26,14 +26,17 @@ def plain_matches(text: str | None) -> list[tuple]:
     def stands(phrase: list[str], at: int) -> bool:
         return all(words.get(at + step) == word for step, word in enumerate(phrase))
 
+    def stands_near(phrase: list[str], at: int) -> bool:
+        return any(stands(phrase, at + shift) for shift in shifts)
+
     for number, (label, wording) in enumerate(TEMPLATES):
         whole = plain_words(wording)
         marked = re.finditer(r"\[(.*?)\]", wording)
         keys = [(len(plain_words(wording[: m.start()])), plain_words(m[1])) for m in marked]
         (lead, first), *others = keys or [(0, whole)]
         for start in (place - lead for place in words if stands(first, place)):
-            present = sum(any(stands([w], start + n + s) for s in shifts) for n, w in enumerate(whole))
-            has_keys = all(any(stands(key, start + at + s) for s in shifts) for at, key in others)
+            present = sum(stands_near([word], start + at) for at, word in enumerate(whole))
+            has_keys = all(stands_near(key, start + at) for at, key in others)
             if has_keys and present >= math.ceil(MIN_COVERAGE * len(whole)):
                 found.append((number, label, start + lead, present / len(whole)))
     return sorted(found, key=lambda match: (match[2], match[0]))
@@ -43,7 +46,8 @@ def damaged_notices(count: int) -> list[str]:
     """Notices with words dropped, added and replaced on purpose."""
     chance, texts = random.Random(0), []
     for _ in range(count):
-        words = re.sub(r"[\[\]]", "", chance.choice(TEMPLATES).wording).split() * chance.choice([1, 2])
+        words = re.sub(r"[\[\]]", "", chance.choice(TEMPLATES).wording).split()
+        words *= chance.choice([1, 2])
         for _ in range(chance.randrange(5)):
             at = chance.randrange(len(words) + 1)
             words[at : at + chance.randrange(3)] = prose(chance, chance.randrange(3)).split()

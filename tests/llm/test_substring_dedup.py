@@ -25,7 +25,8 @@ def plain_removal(rows: list[tuple], window: int) -> list[tuple]:
         first |= dict.fromkeys(windows(text), doc_id)
     result = []
     for doc_id, text in rows:
-        starts = [at for at, w in enumerate(windows(text)) if doc_id is not None and first[w] < doc_id]
+        own = [] if doc_id is None else windows(text)
+        starts = [at for at, words in enumerate(own) if first[words] < doc_id]
         gone = {at + step for at in starts for step in range(window)}
         words = spaced_words(text)
         kept = [word for at, word in enumerate(words) if at not in gone]
@@ -48,7 +49,8 @@ def test_any_two_positions_reach_the_cover_together(window):
     period, residues = DifferenceCover.for_window(window)
     for left in range(period):
         for right in range(period):
-            assert any({(left + n) % period, (right + n) % period} <= {*residues} for n in range(period))
+            moved = ({(left + n) % period, (right + n) % period} for n in range(period))
+            assert any(both <= set(residues) for both in moved)
 
 
 def test_three_positions_in_seven_serve_windows_of_thirteen_words():
@@ -80,7 +82,8 @@ def test_exactly_the_windows_of_earlier_documents_go(spark, window):
 def test_the_layout_of_what_stays_is_kept(spark):
     rows = [(1, "a b c"), (2, " One\n\na  b\tc two,\nthree "), (3, "A b c")]
     result = remove_repeated_passages(documents(spark, rows), window=3)
-    assert dict(result.select("doc_id", "text").collect()) == dict(rows) | {2: " One\n\ntwo,\nthree "}
+    texts = dict(result.select("doc_id", "text").collect())
+    assert texts == dict(rows) | {2: " One\n\ntwo,\nthree "}
 
 
 def test_a_row_repeated_beyond_the_size_of_a_group_comes_back_as_often(spark):

@@ -25,8 +25,8 @@ SLURS = ("grumpf", "blörk", "zwatch", "kroddle", "snerv")
 
 
 def features(*texts: str | None) -> list[dict]:
-    no_terms = pd.Index(np.array([], np.uint64))
-    lexicon = Lexicon(listed_terms(INSULTS), listed_terms(SECOND_PERSON), no_terms, np.zeros((1, 1)))
+    nothing_learned = pd.Index(np.array([], np.uint64)), np.zeros((1, 1))
+    lexicon = Lexicon(listed_terms(INSULTS), listed_terms(SECOND_PERSON), *nothing_learned)
     (rows,) = lexicon.features(pa.array(texts, pa.string()))
     return [dict(zip(FEATURES, row, strict=True)) for row in rows.to_pylist()]
 
@@ -73,7 +73,8 @@ def test_unlisted_slurs_are_learned_and_found_in_held_out_texts(spark):
     assert scores[None] == scores[""] < THRESHOLD
     assert same_rows([row[:2] for row in result], rows)
     assert_clashing_columns_survive(result)
-    assert same_rows(model.drop_toxic(docs).collect(), [r[:-1] for r in result if r.score < THRESHOLD])
+    harmless = [row[:-1] for row in result if row.score < THRESHOLD]
+    assert same_rows(model.drop_toxic(docs).collect(), harmless)
     assert model.score(documents(spark, [])).count() == 0
 
 
