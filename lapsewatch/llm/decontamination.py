@@ -97,6 +97,9 @@ def mark_contamination(
     an item, or all words of a shorter item; an item without words has none. Spans count words from
     0 and exclude their end. The ids are distinct, sorted strings. An item whose id is null hits
     words like any other but is not listed, and items that share an id are listed once.
+
+    A null text has no words, and a long one is scanned whole. Every row comes back, repeats too,
+    with all columns but namesakes of the new ones. Either table may be empty.
     """
     schema = f"n_words long, spans {_SPANS}, item_ids array<string>"
 

@@ -71,7 +71,8 @@ class JaccardJoin:
         """For each row, its ``doc_id``, ``class_id`` and ``n_links``, the other rows linked to it.
 
         A class is a connected component of the links, named by its smallest ``doc_id``; that is
-        null only if all its ids are. Rows that repeat count as copies.
+        null only if all its ids are. Rows that repeat count as copies, and texts of any length are
+        compared whole. Other columns are ignored, and no rows give no rows.
         """
         with temporary_tables(docs.sparkSession) as keep:
             sketches = keep(self._sketches(docs))
@@ -81,7 +82,11 @@ class JaccardJoin:
             return scratch_table(members.drop("digest"))
 
     def keep_one(self, docs: DataFrame) -> DataFrame:
-        """Of each class, one row with the smallest ``doc_id``, unchanged; null ids come last."""
+        """Of each class, the row with the smallest ``doc_id``, with all its columns unchanged.
+
+        Null ids come last, and a tie goes to the text with the smaller SHA-256. Of rows with the
+        same id and text, one stays. No rows give no rows.
+        """
         with temporary_tables(docs.sparkSession) as keep:
             texts = self._classified(docs, keep(self._sketches(docs)), keep)
             leaders = texts.where("digest = leader.digest")

@@ -94,7 +94,8 @@ class LanguageModel:
 
         The columns are ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training), ``score``
         (the log10 probability of the text) and, as a yardstick, ``base_score``: that under unigram
-        counts plus a half. A null or empty text consists of the end token.
+        counts plus a half. A null or empty text consists of the end token, and a text of any length
+        is scored whole. Other columns are ignored, and no rows give no rows.
         """
         measured = measure_texts(
             docs.select("doc_id", "text"),

@@ -120,7 +120,8 @@ def scan_licenses(
     Words are runs of letters and digits, with A-Z lower-cased. Each match has the number and
     ``label`` of its ``template``, the ``word`` from 0 at which its first key phrase starts, and as
     ``coverage`` the share of the template's words that are present. Matches may overlap. A null or
-    empty text has none.
+    empty text has none, and a long one is scanned whole. Every row comes back, repeats too, with
+    all columns but namesakes of the new ones. No rows give no rows.
     """
     if not templates:
         raise ValueError("there are no templates to look for")

@@ -24,7 +24,8 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
 
     Pieces have a ``doc_id``, a ``piece`` number and a ``length``. Equally long ones are dealt out
     in the order of the first two, which may be null or repeat; every row gets a place of its own.
-    A length that is null or not from 1 to ``capacity`` is an error.
+    A length that is null or not from 1 to ``capacity`` is an error. Other columns pass through,
+    but for namesakes of the new ones, and no pieces give no rows.
     """
     length = F.when(F.col("length").between(1, capacity), F.col("length").cast("long"))
     packed = pieces.select(F.struct("*").alias("row"), length.alias("length"))

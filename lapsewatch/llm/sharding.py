@@ -60,7 +60,8 @@ def assign_shards(rows: DataFrame, shards: Sequence[Shard], key: str = "doc_id")
     """Add each row's ``shard`` and its ``slot`` there, from 0 without gaps.
 
     Slots follow a hash of the key, which shuffles each shard reproducibly. Rows with the same key,
-    or with none, share a shard and get consecutive slots.
+    or with none, share a shard and get consecutive slots. No other column matters: all pass
+    through, but for an earlier ``shard`` or ``slot``. No rows give no rows.
     """
     placed = rows.withColumn("shard", shard_of(F.col(key), shards))
     return rank_within(placed, "shard", [F.xxhash64(key), F.col(key)], "slot")

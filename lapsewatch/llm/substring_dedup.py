@@ -194,7 +194,8 @@ def remove_repeated_passages(
     which count words from 0 and exclude their end.
 
     Rows with the same id do not affect each other, and a row without an id neither loses words nor
-    costs another row any.
+    costs another row any. Every row comes back, repeats too, and texts of any length are searched
+    whole. Other columns pass through, unless they have the name of an added one.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")

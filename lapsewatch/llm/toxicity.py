@@ -53,7 +53,11 @@ class ToxicityModel:
     calibration: IsotonicRegressionModel | None = None
 
     def score(self, docs: DataFrame, name: str = "score") -> DataFrame:
-        """Add the probability that each text is toxic. A null text is scored as an empty one."""
+        """Add the probability that each text is toxic, judged on all of it however long.
+
+        A null text is scored as an empty one, and equal texts score alike. All rows and columns
+        pass through, but for a column that already has this ``name``. No rows give no rows.
+        """
         if self.trees is None:
             return docs.withColumn(name, F.lit(self.base_rate))
         features, raw, calibrated = unused_name(), unused_name(), unused_name()

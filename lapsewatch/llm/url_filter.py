@@ -36,6 +36,9 @@ def judge_urls(
     ``rules`` has the columns ``rule`` and ``verdict`` (allow or block); a rule that is null, lacks
     a host or has another verdict is ignored. The longest fitting rule wins; among equally long
     ones, blocking wins, then the longer host. If none fits, ``rule`` is null and ``default`` holds.
+
+    Every row of ``pages`` comes back, repeats too, with all columns but namesakes of the new ones.
+    Repeated rules count once, and either table may be empty.
     """
     if default not in VERDICTS:
         raise ValueError(f"the default verdict must be one of {VERDICTS}")
