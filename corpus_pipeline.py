@@ -1,8 +1,8 @@
 """From raw documents to the layout of packed training sequences.
 
 A stage takes the session, the documents that the stage before it kept, and the folder of the input
-tables. All but the last return those documents' columns. Null texts count as empty, further columns
-pass through unchanged, and no documents give no rows.
+tables. All but the last return those documents' columns. Null texts count as empty, long ones are
+processed whole, further columns of any name pass through unchanged, and no documents give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
