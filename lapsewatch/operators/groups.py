@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lapsewatch.operators.ordering import previous_columns, with_previous_rows
 from lapsewatch.operators.quantiles import describe
 from lapsewatch.operators.skew import HotKeys
-from lapsewatch.scratch import scratch_table
+from lapsewatch.scratch import temporary_tables
 
 
 class Statistic(NamedTuple):
@@ -69,7 +69,8 @@ class Groups:
 
         def of_hot(rows: DataFrame) -> DataFrame:
             # Stored first, or sampling the range bounds would scan the whole source once more.
-            return with_previous_rows(scratch_table(rows), self.keys, order, columns, depth, tasks)
+            with temporary_tables(rows.sparkSession) as keep:
+                return with_previous_rows(keep(rows), self.keys, order, columns, depth, tasks)
 
         return self._apply(of_ordinary, of_hot)
 

@@ -49,7 +49,8 @@ def measure_spread(
     Unless nulls are read as 0, null counts as a value but is never the dominant one.
 
     A first pass hashes each feature's values into 64 bits. More than ``FEW_VALUES`` set bits prove
-    as many values, so only the remaining features are counted value by value.
+    as many values, so only the remaining features are counted value by value. It reads ``rows``
+    twice.
     """
 
     def values_of(names: Sequence[str]) -> DataFrame:

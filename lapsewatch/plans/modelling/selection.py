@@ -11,7 +11,7 @@ from lapsewatch.features.store import open_features
 from lapsewatch.functions.vectors import feature_array, unpivot_features
 from lapsewatch.operators import selection
 from lapsewatch.operators.metrics import NOISE, separation
-from lapsewatch.scratch import output_folder, scratch_table, small_table
+from lapsewatch.scratch import output_folder, scratch_table, small_table, temporary_tables
 from lapsewatch.snapshots import CYCLE, Cycle
 from lapsewatch.sources.csv_files import publish_report
 
@@ -25,10 +25,12 @@ def near_constant_features(
 ) -> DataFrame:
     """Decide which features are too close to constant to train on."""
     source = open_features(spark, data_dir, out_dir)
-    rows = of_cohort(source.matrix([cycle.train]), HISTORY)
+    with temporary_tables(spark) as keep:
+        rows = keep(of_cohort(source.matrix([cycle.train]), HISTORY))
+        spreads = selection.measure_spread(rows, source.names(), max_top_share)
     return small_table(
         spark,
-        selection.measure_spread(rows, source.names(), max_top_share),
+        spreads,
         "feature string, feature_no int, distinct_values int, top_share double, kept boolean",
     )
 
