@@ -198,6 +198,8 @@ def test_ablation_variants_have_their_features(spark, data, out):
 def test_tuning_scores_with_the_best_trial(spark, data, out):
     result = studies.tune_bags_and_trees(spark, data, out)
     trials = csv_records(f"{out}/tuned/trials")
+    sizes = {(int(trial["rounds"]), int(trial["depth"])) for trial in trials}
+    assert len(trials) == 7 and {(50, 10), (100, 7), (150, 7)} < sizes
     assert result.first().held_out_loss == min(float(trial["held_out_loss"]) for trial in trials)
     assert len(RunOutputs(spark, out, "tuned").load_models().history.members) == result.first().bags
     assert_same_rows(
@@ -205,7 +207,7 @@ def test_tuning_scores_with_the_best_trial(spark, data, out):
     )
 
 
-def test_tuning_tries_every_combination_and_by_default_the_presets(spark, data, out, monkeypatch):
+def test_tuning_tries_every_listed_combination(spark, data, out, monkeypatch):
     tried = []
 
     def record(fitted, held_out, features, trees, bags, ratio, seed):
@@ -213,9 +215,9 @@ def test_tuning_tries_every_combination_and_by_default_the_presets(spark, data,
         return BaggedModel((boosting.BoostedModel((), 0.1),))
 
     monkeypatch.setattr(tuning, "fit_bagged_trees", record)
-    studies.tune_bags_and_trees(spark, data, out, bag_plans=("3", "2:5"))
-    plans = [(3, None), (2, 5)]
-    assert set(tried) == {(preset.history, *plan) for preset in PRESETS.values() for plan in plans}
+    studies.tune_bags_and_trees(spark, data, out, grid=("default,depth=4@3,2:5", "bagged"))
+    shallow = replace(PRESETS["default"].history, depth=4)
+    assert set(tried) == {(shallow, 3, None), (shallow, 2, 5), (PRESETS["bagged"].history, 1, None)}
 
 
 def test_the_alternate_job_has_its_own_preset_and_files(spark, data, folder, monkeypatch):

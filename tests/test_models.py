@@ -179,7 +179,9 @@ def test_saved_models_score_each_cohort_as_before(spark, folder, planted):
 
 def test_the_search_ranks_the_trees_that_can_learn_the_signal_first(planted):
     too_coarse = replace(TREES, min_leaf_rows=1000)
-    losses = tuning.search(planted, planted, FEATURES, [too_coarse, TREES], [(1, None), (2, 2)])
+    plans = [(1, None), (2, 2)]
+    candidates = [tuning.Candidate(trees, *plan) for trees in (too_coarse, TREES) for plan in plans]
+    losses = tuning.search(planted, planted, FEATURES, candidates)
     assert [candidate.trees for candidate in losses] == [TREES, TREES, too_coarse, too_coarse]
     assert list(losses.values()) == sorted(losses.values())
 
