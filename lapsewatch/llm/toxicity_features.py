@@ -36,8 +36,9 @@ SECOND_PERSON = (
 # The learned lexicons: whole words, and stems of so many bytes, which catch inflected forms.
 LEXICONS = {"word": None, "long_stem": 6, "short_stem": 4}
 
-# A learned word counts as a hit from this weight on.
+# From these weights on, a term is a hit or a hint. Languages with few labels get only hints.
 HIT_WEIGHT = 0.5
+HINT_WEIGHT = 0.3
 NEAR_WORDS = 5
 PASSAGE_WORDS = 100
 
@@ -45,6 +46,7 @@ FEATURES = (
     "words",
     *(f"{lexicon}_{statistic}" for lexicon in LEXICONS for statistic in ("density", "strongest")),
     *("insult_density", "hits", "hit_density", "hits_in_worst_passage"),
+    *("hints", "hint_density"),
     *("second_person_density", "hits_near_second_person"),
     *("capitals", "exclamations", "punctuation", "masked_letters", "stretched_letters"),
 )
@@ -125,7 +127,8 @@ class Lexicon:
             values[f"{lexicon}_density"] = total(listed, weight[listed]) / size
             values[f"{lexicon}_strongest"] = greatest(listed, weight[listed])
         is_insult = self.insults.get_indexer(terms[0]) >= 0
-        hits = np.flatnonzero(is_insult | (np.maximum.reduce(weights) >= HIT_WEIGHT))
+        strength = np.maximum.reduce([is_insult, *weights])
+        hits, hints = (np.flatnonzero(strength >= least) for least in (HIT_WEIGHT, HINT_WEIGHT))
         addresses = np.flatnonzero(self.second_person.get_indexer(terms[0]) >= 0)
         is_addressed = around(hits, addresses, NEAR_WORDS, NEAR_WORDS) > 0
         return values | {
@@ -133,6 +136,8 @@ class Lexicon:
             "hits": total(hits),
             "hit_density": total(hits) / size,
             "hits_in_worst_passage": greatest(hits, around(hits, hits, 0, PASSAGE_WORDS - 1)),
+            "hints": total(hints),
+            "hint_density": total(hints) / size,
             "second_person_density": total(addresses) / size,
             "hits_near_second_person": total(hits[is_addressed]),
         }
