@@ -8,8 +8,12 @@
 5. The connected components of those edges are the classes.
 
 A pair meets in one tile however many bands it shares, so links are counted exactly once, and no
-row is ever made for a pair. A large group of near copies has quadratically many links; verifying
-them is then spread over many tiles of equal size, as matrix products.
+row is ever made for a pair. A large group of near copies has quadratically many links; counting
+them is spread over many tiles of equal size, as matrix products.
+
+Deduplication needs no counts, only classes. It first verifies a tree of tiles through each crowded
+bucket, which is linear work. A component so found that fills more than a block is a *clan*, and a
+link within a clan cannot change any class. Only the other pairs are then left to verify.
 """
 
 from collections.abc import Iterator
@@ -35,6 +39,12 @@ _FEW_HOLDERS = 8
 _MATRIX_CELLS = 1 << 22
 _RESULT_ROWS = 10_000
 
+# Up to so many blocks, all the tiles of a bucket cost less than a search for clans.
+_FEW_BLOCKS = 8
+# Lists of blocks are kept in pages, which hold at most so many blocks of one home.
+_PAGE_BLOCKS = 1024
+_NO_CLAN = -1
+
 
 class _Member(NamedTuple):
     """A node as one tile sees it."""
@@ -76,8 +86,18 @@ class JaccardJoin:
         """
         with temporary_tables(docs.sparkSession) as keep:
             sketches = keep(self._sketches(docs))
-            texts = keep(self._classified(docs, sketches, keep))
-            found = texts.select("digest", F.col("leader.doc_id").alias("class_id"), "n_links")
+            texts = keep(_distinct_texts(sketches))
+            verified = self._all_links(docs, texts, self._candidates(texts, keep), keep)
+            links = verified.groupBy("node").agg(F.sum("links").alias("links"))
+            found = keep(
+                _with_leaders(texts, verified, keep)
+                .join(links, "node", "left")
+                .selectExpr(
+                    "digest",
+                    "leader.doc_id AS class_id",
+                    "copies - 1 + coalesce(links, 0) AS n_links",
+                )
+            )
             members = skew_join(sketches.select("doc_id", "digest"), found, ["digest"], "inner")
             return scratch_table(members.drop("digest"))
 
@@ -88,8 +108,9 @@ class JaccardJoin:
         same id and text, one stays. No rows give no rows.
         """
         with temporary_tables(docs.sparkSession) as keep:
-            texts = self._classified(docs, keep(self._sketches(docs)), keep)
-            leaders = texts.where("digest = leader.digest")
+            texts = keep(_distinct_texts(self._sketches(docs)))
+            edges = self._connecting_links(docs, texts, self._candidates(texts, keep), keep)
+            leaders = _with_leaders(texts, edges, keep).where("digest = leader.digest")
             kept = scratch_table(leaders.select(_row_key(F.col("digest"))))
         return _distinct_rows(docs).join(kept, "key", "left_semi").select("row.*")
 
@@ -105,39 +126,13 @@ class JaccardJoin:
         rows = docs.select("doc_id", "text", text_digest().alias("digest"))
         return measure_texts(rows, sketch, "n_ngrams long, buckets array<long>").drop("text")
 
-    def _classified(self, docs: DataFrame, sketches: DataFrame, keep: Keep) -> DataFrame:
-        """Per distinct text: its ``digest``, least ``doc_id``, ``n_links`` and class ``leader``."""
-        texts = keep(
-            sketches.groupBy("digest", "n_ngrams", "buckets")
-            .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
-            .withColumn("node", F.monotonically_increasing_id())
-        )
-        wanted = texts.select("node", "copies", _row_key(F.col("digest")))
-        visitors = wanted.join(self._visits(texts, keep), "node").join(
-            _distinct_rows(docs.select("text", "doc_id")).select("key", "row.text"), "key"
-        )
-        verified = keep(self._verified(visitors))
-        roots = component_roots(verified.select("node", "root"), keep)
-        linked = keep(
-            texts.join(verified.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-            .join(roots, "node", "left")
-            .selectExpr(
-                *("digest", "doc_id"),
-                "coalesce(root, node) AS root",
-                "copies - 1 + coalesce(links, 0) AS n_links",
-            )
-        )
-        leader = F.min(F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "digest"))
-        leaders = linked.groupBy("root").agg(leader.alias("leader"))
-        return skew_join(linked, leaders, ["root"], "inner")
-
-    def _visits(self, texts: DataFrame, keep: Keep) -> DataFrame:
-        """Each node with a bucket mate, its ``block``, and the ``others`` that hold such a mate."""
+    def _candidates(self, texts: DataFrame, keep: Keep) -> DataFrame:
+        """Each node with a bucket mate, with its ``shared`` buckets, placed in a block."""
         weight = F.greatest("n_ngrams", F.lit(self.block_ngrams / self.block_texts))
         entries = texts.select("node", F.explode("buckets").alias("bucket"))
         sizes = keep(entries.groupBy("bucket").count().where("count > 1"))
         # A node is at home in its largest bucket, so that a large bucket spans few blocks.
-        candidates = keep(
+        nodes = (
             skew_join(entries, sizes, ["bucket"], "inner")
             .groupBy("node")
             .agg(
@@ -146,19 +141,45 @@ class JaccardJoin:
             )
             .join(texts.select("node", weight.alias("weight")), "node")
         )
+        return self._placed(nodes.withColumn("clan", F.lit(_NO_CLAN).cast("long")), keep)
+
+    def _placed(self, nodes: DataFrame, keep: Keep) -> DataFrame:
+        """Add the number of ``parts``, or blocks, that a node's home needs, and its ``part``."""
+        nodes = keep(nodes)
         parts = F.ceil(F.sum("weight") / self.block_ngrams).alias("parts")
-        placed = keep(
-            skew_join(candidates, candidates.groupBy("home").agg(parts), ["home"], "inner").select(
-                "node",
-                F.xxhash64("home", F.pmod(F.xxhash64("node"), "parts")).alias("block"),
-                F.explode("shared").alias("bucket"),
-            )
-        )
-        reach = keep(placed.groupBy("bucket").agg(F.collect_set("block").alias("blocks")))
-        return (
-            skew_join(placed, reach, ["bucket"], "inner")
-            .groupBy("node", "block")
-            .agg(F.array_distinct(F.flatten(F.collect_list("blocks"))).alias("others"))
+        sized = skew_join(nodes, nodes.groupBy("home").agg(parts), ["home"], "inner")
+        return keep(sized.withColumn("part", F.pmod(F.xxhash64("node"), "parts")))
+
+    def _all_links(
+        self, docs: DataFrame, texts: DataFrame, placed: DataFrame, keep: Keep
+    ) -> DataFrame:
+        """What all tiles find, so that every link is counted."""
+        return keep(self._verified(_with_texts(_visits(placed, keep), texts, docs)))
+
+    def _connecting_links(
+        self, docs: DataFrame, texts: DataFrame, placed: DataFrame, keep: Keep
+    ) -> DataFrame:
+        """Edges from ``node`` to ``root`` that have the same components as all links have."""
+        crowded = placed.where(F.col("parts") > _FEW_BLOCKS)
+        if crowded.isEmpty():
+            return self._all_links(docs, texts, placed, keep)
+        members = keep(_with_texts(placed.select("node"), texts, docs))
+
+        def edges(visits: DataFrame) -> DataFrame:
+            # Near copies compress so well that Spark might take them for small enough to broadcast.
+            return self._verified(members.hint("merge").join(visits, "node")).select("node", "root")
+
+        roots = component_roots(edges(_tree_visits(crowded)), keep)
+        regrouped = self._placed(self._moved_into_clans(placed, roots, keep), keep)
+        return roots.unionByName(edges(_visits(regrouped, keep)))
+
+    def _moved_into_clans(self, placed: DataFrame, roots: DataFrame, keep: Keep) -> DataFrame:
+        """Give each large component a home of its own, so that its blocks hold nothing else."""
+        rooted = keep(_with_roots(placed.select("node", "shared", "home", "weight"), roots))
+        weights = rooted.groupBy("root").agg(F.sum("weight").alias("total"))
+        clans = weights.where(F.col("total") > self.block_ngrams).selectExpr("root", "root AS clan")
+        return skew_join(rooted, clans, ["root"], "left").withColumns(
+            {"home": F.coalesce("clan", "home"), "clan": F.coalesce("clan", F.lit(_NO_CLAN))}
         )
 
     def _verified(self, visitors: DataFrame) -> DataFrame:
@@ -186,6 +207,68 @@ class JaccardJoin:
         )
 
 
+def _distinct_texts(sketches: DataFrame) -> DataFrame:
+    """One ``node`` per text, with its least ``doc_id``. The numbers hold once they are written."""
+    return (
+        sketches.groupBy("digest", "n_ngrams", "buckets")
+        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+        .withColumn("node", F.monotonically_increasing_id())
+    )
+
+
+def _block(part: Column) -> Column:
+    return F.xxhash64("home", part)
+
+
+def _visits(placed: DataFrame, keep: Keep) -> DataFrame:
+    """Each node, its ``block``, and pages of the ``others`` with a bucket mate outside its clan."""
+    entries = placed.select(
+        *("node", "clan"),
+        _block(F.col("part")).alias("block"),
+        F.floor(F.col("part") / _PAGE_BLOCKS).alias("page"),
+        F.explode("shared").alias("bucket"),
+    )
+    blocks = F.collect_set("block").alias("blocks")
+    pages = keep(entries.groupBy("bucket", F.col("clan").alias("holder"), "page").agg(blocks))
+    seekers = pages.selectExpr("bucket", "holder AS clan").distinct()
+    reach = seekers.hint("merge").join(pages, "bucket")
+    reach = reach.where(f"clan != holder OR clan = {_NO_CLAN}").drop("holder")
+    return (
+        skew_join(entries.drop("page"), reach, ["bucket", "clan"], "inner")
+        .groupBy("node", "block", "page")
+        .agg(F.array_distinct(F.flatten(F.collect_list("blocks"))).alias("others"))
+    )
+
+
+def _tree_visits(placed: DataFrame) -> DataFrame:
+    """Each node, its ``block``, and the ``others`` next to that in a binary tree of its home."""
+    neighbours = F.filter(
+        F.expr("array(shiftright(part - 1, 1), 2 * part + 1, 2 * part + 2)"),
+        lambda part: (part >= 0) & (part < F.col("parts")),
+    )
+    others = F.transform(neighbours, _block).alias("others")
+    return placed.select("node", _block(F.col("part")).alias("block"), others)
+
+
+def _with_texts(nodes: DataFrame, texts: DataFrame, docs: DataFrame) -> DataFrame:
+    """Add the ``text`` of each node and its number of ``copies``."""
+    wanted = texts.select("node", "copies", _row_key(F.col("digest"))).join(nodes, "node")
+    rows = _distinct_rows(docs.select("text", "doc_id")).select("key", "row.text")
+    return wanted.join(rows, "key").drop("key")
+
+
+def _with_roots(nodes: DataFrame, roots: DataFrame) -> DataFrame:
+    return nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+
+
+def _with_leaders(texts: DataFrame, edges: DataFrame, keep: Keep) -> DataFrame:
+    """Each ``node``, its ``digest`` and ``copies``, and the ``leader`` of its class."""
+    roots = component_roots(edges.select("node", "root"), keep)
+    rooted = keep(_with_roots(texts.select("node", "digest", "doc_id", "copies"), roots))
+    leader = F.min(F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "digest"))
+    return skew_join(rooted, rooted.groupBy("root").agg(leader.alias("leader")), ["root"], "inner")
+
+
 def _row_key(digest: Column) -> Column:
     """Tells rows apart by text and id, so that the copies of one text spread over all tasks."""
     return F.concat(digest, F.concat_ws("", "doc_id").cast("binary")).alias("key")
