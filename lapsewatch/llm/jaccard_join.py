@@ -138,6 +138,7 @@ class JaccardJoin:
             .agg(
                 F.collect_list("bucket").alias("shared"),
                 F.max(F.struct("count", "bucket"))["bucket"].alias("home"),
+                F.max("count").alias("crowd"),
             )
             .join(texts.select("node", weight.alias("weight")), "node")
         )
@@ -160,7 +161,7 @@ class JaccardJoin:
         self, docs: DataFrame, texts: DataFrame, placed: DataFrame, keep: Keep
     ) -> DataFrame:
         """Edges from ``node`` to ``root`` that have the same components as all links have."""
-        crowded = placed.where(F.col("parts") > _FEW_BLOCKS)
+        crowded = placed.where(F.col("crowd") * F.col("weight") > _FEW_BLOCKS * self.block_ngrams)
         if crowded.isEmpty():
             return self._all_links(docs, texts, placed, keep)
         members = keep(_with_texts(placed.select("node"), texts, docs))
@@ -169,7 +170,7 @@ class JaccardJoin:
             # Near copies compress so well that Spark might take them for small enough to broadcast.
             return self._verified(members.hint("merge").join(visits, "node")).select("node", "root")
 
-        roots = component_roots(edges(_tree_visits(crowded)), keep)
+        roots = component_roots(edges(_tree_visits(crowded, keep)), keep)
         regrouped = self._placed(self._moved_into_clans(placed, roots, keep), keep)
         return roots.unionByName(edges(_visits(regrouped, keep)))
 
@@ -240,14 +241,18 @@ def _visits(placed: DataFrame, keep: Keep) -> DataFrame:
     )
 
 
-def _tree_visits(placed: DataFrame) -> DataFrame:
-    """Each node, its ``block``, and the ``others`` next to that in a binary tree of its home."""
+def _tree_visits(placed: DataFrame, keep: Keep) -> DataFrame:
+    """Each node, its ``block``, and the ``others`` next to that in a binary tree of its home.
+
+    Near copies that differ in a band have different homes, so the tops of the trees meet too.
+    """
     neighbours = F.filter(
         F.expr("array(shiftright(part - 1, 1), 2 * part + 1, 2 * part + 2)"),
         lambda part: (part >= 0) & (part < F.col("parts")),
     )
     others = F.transform(neighbours, _block).alias("others")
-    return placed.select("node", _block(F.col("part")).alias("block"), others)
+    trees = placed.select("node", _block(F.col("part")).alias("block"), others)
+    return trees.unionByName(_visits(placed.where("part = 0"), keep).drop("page"))
 
 
 def _with_texts(nodes: DataFrame, texts: DataFrame, docs: DataFrame) -> DataFrame:

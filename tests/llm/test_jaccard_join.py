@@ -78,6 +78,26 @@ def test_one_row_of_each_class_is_kept_with_all_its_columns(spark):
     assert_clashing_columns_survive(kept)
 
 
+def test_deduplication_of_crowded_buckets_equals_that_of_all_pairs(spark, as_if_large):
+    rows = list(dict(corpus()).items())
+    class_ids = {class_id for _, class_id, _ in plain_classes(rows)}
+    kept = JaccardJoin(block_texts=4).keep_one(documents(spark, rows)).collect()
+    assert same_rows(kept, [row for row in rows if row[0] in class_ids])
+
+
+def test_deduplication_sends_each_near_copy_to_few_tiles(spark, monkeypatch):
+    original, visits, verified = prose(random.Random(0), 200), [], JaccardJoin._verified
+
+    def counted(self, visitors):
+        visits.append(visitors.selectExpr("explode(others)").count())
+        return verified(self, visitors)
+
+    monkeypatch.setattr(JaccardJoin, "_verified", counted)
+    rows = [(doc_id, f"{original} {doc_id}") for doc_id in range(1000)]
+    assert JaccardJoin(block_texts=20).keep_one(documents(spark, rows)).collect() == rows[:1]
+    assert sum(visits) <= 3 * len(rows)
+
+
 def test_no_documents_give_no_classes(spark):
     assert JaccardJoin().classes(documents(spark, [])).count() == 0
 
