@@ -172,7 +172,7 @@ class JaccardJoin:
 
         roots = component_roots(edges(_tree_visits(crowded, keep)), keep)
         regrouped = self._placed(self._moved_into_clans(placed, roots, keep), keep)
-        return roots.unionByName(edges(_visits(regrouped, keep)))
+        return roots.unionByName(edges(_visits(regrouped, keep, has_clans=True)))
 
     def _moved_into_clans(self, placed: DataFrame, roots: DataFrame, keep: Keep) -> DataFrame:
         """Give each large component a home of its own, so that its blocks hold nothing else."""
@@ -221,7 +221,7 @@ def _block(part: Column) -> Column:
     return F.xxhash64("home", part)
 
 
-def _visits(placed: DataFrame, keep: Keep) -> DataFrame:
+def _visits(placed: DataFrame, keep: Keep, has_clans: bool = False) -> DataFrame:
     """Each node, its ``block``, and pages of the ``others`` with a bucket mate outside its clan."""
     entries = placed.select(
         *("node", "clan"),
@@ -230,10 +230,8 @@ def _visits(placed: DataFrame, keep: Keep) -> DataFrame:
         F.explode("shared").alias("bucket"),
     )
     blocks = F.collect_set("block").alias("blocks")
-    pages = keep(entries.groupBy("bucket", F.col("clan").alias("holder"), "page").agg(blocks))
-    seekers = pages.selectExpr("bucket", "holder AS clan").distinct()
-    reach = seekers.hint("merge").join(pages, "bucket")
-    reach = reach.where(f"clan != holder OR clan = {_NO_CLAN}").drop("holder")
+    pages = keep(entries.groupBy("bucket", "clan", "page").agg(blocks))
+    reach = keep(_pages_of_outsiders(pages)) if has_clans else pages
     return (
         skew_join(entries.drop("page"), reach, ["bucket", "clan"], "inner")
         .groupBy("node", "block", "page")
@@ -241,6 +239,13 @@ def _visits(placed: DataFrame, keep: Keep) -> DataFrame:
     )
 
 
+def _pages_of_outsiders(pages: DataFrame) -> DataFrame:
+    """For each clan in a bucket, the pages of all others there. The clanless see every page."""
+    seekers = pages.select("bucket", "clan").distinct().hint("merge")
+    offered = seekers.join(pages.withColumnRenamed("clan", "holder"), "bucket")
+    return offered.where(f"clan != holder OR clan = {_NO_CLAN}").drop("holder")
+
+
 def _tree_visits(placed: DataFrame, keep: Keep) -> DataFrame:
     """Each node, its ``block``, and the ``others`` next to that in a binary tree of its home.
 
