@@ -18,6 +18,7 @@ from lapsewatch.scratch import shared_folder
 from lapsewatch.sources.folders import read_note, write_note
 
 ROWS_PER_PARTITION = 250_000
+MAX_SMALL_PARTITIONS = 8
 
 
 @dataclass(frozen=True)
@@ -138,7 +139,7 @@ def grow_trees(
     spread = labelled.repartition(_partitions_for(counts.total), "msno")
     flagged = _with_nulls(labelled, features) if settings.keep_missing else ()
     examples = _examples(spread.sortWithinPartitions("msno"), features, flagged)
-    trees = classifier_for(settings, seed).fit(examples)
+    trees = classifier_for(settings, seed).fit(_shuffled_once(examples))
     trees.setProbabilityCol("_chances").setRawPredictionCol("").setPredictionCol("")
     return BoostedModel(tuple(features), counts.churn_rate, trees, flagged)
 
@@ -176,6 +177,16 @@ def _examples(labelled: DataFrame, features: Sequence[str], flagged: Sequence[st
     return labelled.select("is_churn", feature_vector(features, flagged).alias("_vector"))
 
 
+def _shuffled_once(rows: DataFrame) -> DataFrame:
+    """The same rows in the same order, as a table whose readers all share one run of its shuffle.
+
+    MLlib plans its input twice. Caching would keep a second, larger copy beside MLlib's own, and
+    Python's ``rdd`` would send every row through Python.
+    """
+    spark, table = rows.sparkSession, rows._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(table.rdd(), table.schema()), spark)
+
+
 def _with_nulls(rows: DataFrame, features: Sequence[str]) -> tuple[str, ...]:
     places = unpivot_features(rows, features).where("value IS NULL").select("place").distinct()
     return tuple(features[place] for (place,) in sorted(places.collect()))
@@ -184,8 +195,9 @@ def _with_nulls(rows: DataFrame, features: Sequence[str]) -> tuple[str, ...]:
 def _partitions_for(rows: int) -> int:
     """A partition count that depends on the data alone, so that any cluster samples alike.
 
-    Every tree level scans each partition and then merges one histogram per partition. The sum of
-    the two costs is least near the square root of the row count, until memory sets the pace.
+    For every node of every tree, each partition shuffles a histogram of all inputs, however few
+    rows it holds. So only the first few partitions are there for speed, near the square root of
+    the row count. Further ones are added when those are full.
     """
     balanced = 2 ** round(math.log2(max(rows / 1000, 1)) / 2)
-    return max(balanced, math.ceil(rows / ROWS_PER_PARTITION))
+    return max(min(balanced, MAX_SMALL_PARTITIONS), math.ceil(rows / ROWS_PER_PARTITION))
