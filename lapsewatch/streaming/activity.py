@@ -1,5 +1,6 @@
 """Usage features and extracts that follow a stream of log rows."""
 
+import math
 from collections.abc import Sequence
 from datetime import date
 
@@ -7,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.features.activity import MONTHS, WEEKS, Period, by_period, complete_logs, metrics_of
-from lapsewatch.operators.skew import gather_for_writing, narrow_if_cheap, skew_join
+from lapsewatch.operators.skew import HotKeys, gather_for_writing, narrow_if_cheap
 from lapsewatch.scratch import temporary_tables
 from lapsewatch.sources.saved import KeyedTable, SavedTable
 from lapsewatch.sources.schemas import quoted
 from lapsewatch.streaming.follower import Follower
 
+ROWS_PER_TASK = 500_000
+
 
 class ActivityWindows(Follower):
     """The mean, max and min of every metric, per subscriber and period before a fixed cutoff."""
@@ -67,13 +70,31 @@ class PopulationExtract(Follower):
 
     def take_in(self, batch: DataFrame) -> None:
         with temporary_tables(self.table.spark) as keep:
-            batch = keep(batch)
-            new = skew_join(batch, self.subscribers, ["msno"], "left_semi").distinct()
+            # The key is most of a row. Side by side, its repeats compress in files and shuffles.
+            batch = keep(batch.sortWithinPartitions("msno"))
+            rows = batch.withColumn("_stored", F.lit(False))
             if self.table.latest():
-                new = new.join(self._rivals_of(batch), new.columns, "left_anti")
-            self.table.append(_by_day(new))
+                rows = rows.unionByName(self._rivals_of(batch).withColumn("_stored", F.lit(True)))
+            self.table.append(_by_day(self._new_among(rows)))
         self.table.compact(_by_month_and_day, self.fan_in)
 
+    def _new_among(self, rows: DataFrame) -> DataFrame:
+        """The subscribers' distinct rows of which no copy is ``_stored``, in one shuffle.
+
+        Ordinary keys are shuffled by key, which serves both the join and the search for copies.
+        Hot keys are joined where they lie, and then spread by all columns.
+        """
+        hot_keys, listed = HotKeys.find(rows, ["msno"]), self.subscribers.select("msno")
+        tasks = math.ceil(rows.count() / ROWS_PER_TASK)
+        if tasks > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+            # The rows follow the list's partitioning. Their own would be moved behind the join.
+            listed = listed.repartition(tasks, "msno")
+        new = _never_stored(hot_keys.ordinary(rows).join(listed, "msno", "left_semi"))
+        if not hot_keys:
+            return new
+        hot = hot_keys.join_hot(hot_keys.hot(rows), self.subscribers, "left_semi")
+        return new.unionByName(_never_stored(hot))
+
     def _rivals_of(self, batch: DataFrame) -> DataFrame:
         """The stored rows that a row of the batch might equal."""
         # Bounded: one row per calendar day.
@@ -86,6 +107,11 @@ class PopulationExtract(Follower):
         return narrow_if_cheap(stored, batch.select("msno", "log_date"))
 
 
+def _never_stored(rows: DataFrame) -> DataFrame:
+    copies = rows.groupBy(*map(quoted, rows.drop("_stored").columns))
+    return copies.agg(F.expr("max(_stored) AS _stored")).where("NOT _stored").drop("_stored")
+
+
 def _by_month_and_day(rows: DataFrame) -> DataFrame:
     return _by_day(gather_for_writing(rows, ["log_month"]))
 
