@@ -5,7 +5,7 @@ their join, window and aggregate all share. Hot keys are never brought together
 through the range-based operators. Callers describe the work once and get one result.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Literal, NamedTuple
 
@@ -104,7 +104,8 @@ class Groups:
 
     def aggregate(self, aggregates: Aggregates) -> "Groups":
         """Reduce each group to one row: its keys, then the aggregates in the given order."""
-        sql = {name: _in_memory_sql(definition) for name, definition in aggregates.items()}
+        whole = _averaged_whole_numbers(self.ordinary, aggregates)
+        sql = {name: _in_memory_sql(definition, whole) for name, definition in aggregates.items()}
         tasks = self.hot_keys.total_tasks
         return self._apply(
             lambda rows: _aggregate(rows, self.keys, sql),
@@ -123,17 +124,29 @@ def _aggregate(rows: DataFrame, keys: Sequence[str], sql: Mapping[str, str]) ->
     return rows.groupBy(*keys).agg(*(F.expr(f"{text} AS `{name}`") for name, text in sql.items()))
 
 
-def _in_memory_sql(definition: str | Statistic) -> str:
+def _averaged_whole_numbers(rows: DataFrame, aggregates: Aggregates) -> set[Statistic]:
+    """The means of small whole numbers, whose sum is exact in any order."""
+    statistics = (wanted for wanted in aggregates.values() if isinstance(wanted, Statistic))
+    means = [statistic for statistic in statistics if statistic.kind == "mean"]
+    types = rows.selectExpr(*(mean.of for mean in means)).dtypes
+    small = "tinyint", "smallint", "int"
+    return {mean for mean, (_, kind) in zip(means, types, strict=True) if kind in small}
+
+
+def _in_memory_sql(definition: str | Statistic, whole_means: Collection[Statistic]) -> str:
     """The aggregate for the ordinary lane, where a group's values fit in memory.
 
     All statistics of an expression share one list of its values. On many small groups that is about
     three times as fast as Spark's median, and adding in sorted order keeps the last digits of a
-    mean from depending on how the rows arrived.
+    mean from depending on how the rows arrived. Spark cannot compile that addition, so the
+    ``whole_means``, which do not need it, take a plain sum.
     """
     if isinstance(definition, str):
         return definition
     values = f"collect_list({definition.of})"
     ordered, count = f"sort_array({values})", f"size({values})"
+    if definition in whole_means:
+        return f"try_divide(sum({definition.of}), {count})"
     middles = (f"get({ordered}, int({place} DIV 2)) / 2" for place in (f"({count} - 1)", count))
     return {
         "mean": f"try_divide(aggregate({ordered}, 0D, (total, value) -> total + value), {count})",

@@ -15,6 +15,7 @@ from lapsewatch.functions.vectors import unpivot_features
 from lapsewatch.scratch import output_folder, small_table
 from lapsewatch.snapshots import CYCLE, Cycle
 from lapsewatch.sources.saved import PartitionedTable
+from lapsewatch.sources.schemas import quoted
 from lapsewatch.sources.tables import Tables
 
 BILLING_LOG = (
@@ -180,9 +181,8 @@ def resume_feature_snapshots(
     built = store.build(FEATURE_BLOCKS, cycle.current)
 
     def filled_cells(rows: DataFrame, names: list[str]) -> DataFrame:
-        return rows.selectExpr(
-            "population", f"size(array_compact(array({', '.join(names)}))) AS cells"
-        )
+        filled = ", ".join(f"{quoted(name)} IS NOT NULL" for name in names)
+        return rows.selectExpr("population", f"size(array_remove(array({filled}), false)) AS cells")
 
     measured = (
         _over_blocks(store, cycle, filled_cells)
