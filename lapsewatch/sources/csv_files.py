@@ -104,12 +104,14 @@ def check_csv(
     header = {HEADER_ALIASES.get(name, name): f"_{place}" for place, name in enumerate(names)}
     if missing := [name for name in columns if name not in header and name != "seq"]:
         raise ValueError(f"the header of {path} lacks {missing}")
-    typed = {name: _typed(header[name], kind) for name, kind in columns.items() if name in header}
-    unreadable = " OR ".join(f"({header[n]} != '' AND {sql} IS NULL)" for n, sql in typed.items())
+    fields = {name: header[name] for name in columns if name in header}
+    typed = {f"{field}_typed": F.expr(_typed(field, columns[n])) for n, field in fields.items()}
+    unreadable = " OR ".join(f"({f}_typed IS NULL AND {f} != '')" for f in fields.values())
     fault = f"if(_unsplit IS NOT NULL, 'wrong_width', if({unreadable}, 'bad_value', NULL))"
     line = f"coalesce(_unsplit, array_join(array({', '.join(text.columns[:-1])}), ',', ''))"
-    lines = text.withColumn("_fault", F.expr(fault)).selectExpr(
-        *(f"{sql} AS {quoted(name)}" for name, sql in typed.items()),
+    judged = text.withColumns(typed).withColumn("_fault", F.expr(fault))
+    lines = judged.selectExpr(
+        *(f"{field}_typed AS {quoted(name)}" for name, field in fields.items()),
         "_metadata.file_name AS file_name",
         "_fault AS fault",
         f"if(_fault IS NULL, NULL, {line}) AS line_text",
@@ -135,7 +137,8 @@ def _fields(spark: SparkSession, path: str, multiline: bool) -> tuple[list[str],
 
 def _typed(field: str, kind: str) -> str:
     if kind in ("int", "bigint"):
-        is_whole = f"endswith(trim(TRAILING '0' FROM {field}), '.')"
+        # Trimming is slow, and a field without a point has no need of it.
+        is_whole = f"contains({field}, '.') AND endswith(trim(TRAILING '0' FROM {field}), '.')"
         before_point = f"left({field}, length(trim(TRAILING '0' FROM {field})) - 1)"
         return f"try_cast(if({is_whole}, {before_point}, {field}) AS {kind})"
     return f"try_cast({field} AS {kind})"
