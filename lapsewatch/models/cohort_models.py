@@ -1,8 +1,9 @@
 """One model per cohort: all features where there are payments, else the profile alone."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,10 +36,18 @@ class CohortModels:
     def score(self, matrix: DataFrame, name: str = "score") -> DataFrame:
         """Add each row's churn probability from the model of its ``cohort``.
 
-        Each cohort reads the matrix for the columns that it needs, so pass a stored table.
+        The matrix is read once, so it need not be stored. Further columns that a model adds are
+        null outside its cohort.
         """
-        parts = [model.score(of_cohort(matrix, own), name) for own, model in self.by_cohort.items()]
-        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+        rows, choices = matrix.where(F.col("cohort").isin(*self.by_cohort)), defaultdict(list)
+        for own, model in self.by_cohort.items():
+            width, prefix = len(rows.columns), f"_{own}"
+            rows = model.score(rows, prefix)
+            for added in rows.columns[width:]:
+                of_own = F.when(F.col("cohort") == own, F.col(added))
+                choices[name + added.removeprefix(prefix)].append(of_own)
+        chosen = {column: F.coalesce(*values) for column, values in choices.items()}
+        return rows.withColumns(chosen).drop(*rows.columns[len(matrix.columns) :])
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Save both models as the next version in a folder."""

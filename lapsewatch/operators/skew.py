@@ -22,6 +22,9 @@ _PROBE_HITS = 50
 
 _LISTED_KEY_BYTES = 32
 
+# Words of 64 bits in a filter of keys. Three million keys let about a tenth of all others through.
+_FILTER_WORDS = 2**18
+
 
 def hot_key_rows(spark: SparkSession) -> int:
     """The number of rows above which a key is spread over several tasks."""
@@ -154,6 +157,21 @@ def narrow_if_cheap(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(wanted), wanted.columns, "left_semi")
 
 
+def narrow_roughly(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Drop most rows that match no row of ``wanted``, without a shuffle, however long that is.
+
+    For use ahead of a join that drops the rest. Each wanted key sets three bits of a Bloom filter
+    of bounded size, so no match is lost. The columns must have the same types on both sides.
+    """
+    hashed = F.xxhash64(*wanted.columns)
+    word = F.expr(f"pmod(_hash >> 18, {_FILTER_WORDS})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int((_hash >> {n}) & 63))" for n in (0, 6, 12)))
+    words = wanted.select(hashed.alias("_hash")).groupBy(word.alias("_word"))
+    known = F.broadcast(words.agg(F.bit_or(bits).alias("_bits")))
+    passes = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.withColumn("_hash", hashed).join(known, passes, "left_semi").drop("_hash")
+
+
 def gather_for_writing(rows: DataFrame, folders: Sequence[str], writers: int = 8) -> DataFrame:
     """Bring each output folder's rows together, so that not every task writes a file to it.
 

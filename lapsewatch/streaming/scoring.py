@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.features.cohorts import UNKNOWN
 from lapsewatch.models.cohort_models import CohortModels
-from lapsewatch.operators.skew import narrow_if_cheap
+from lapsewatch.operators.skew import narrow_roughly
 from lapsewatch.scratch import temporary_tables
 from lapsewatch.sources.saved import KeyedTable
 from lapsewatch.streaming.follower import Follower
@@ -41,6 +41,6 @@ class LiveScores(Follower):
             buckets = keys.selectExpr(_KEY_BUCKET).distinct().collect()
             touched = ", ".join(["NULL", *(str(bucket) for (bucket,) in buckets)])
             # A plain left join would shuffle all rows of those buckets.
-            features = narrow_if_cheap(self.matrix.where(f"key_bucket IN ({touched})"), keys)
-            known = keep(keys.join(features, "msno", "left").fillna(UNKNOWN, ["cohort"]))
+            features = narrow_roughly(self.matrix.where(f"key_bucket IN ({touched})"), keys)
+            known = keys.join(features, "msno", "left").fillna(UNKNOWN, ["cohort"])
             self.table.upsert(self.models.score(known).select("msno", "cohort", "score"))
