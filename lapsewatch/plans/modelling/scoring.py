@@ -11,7 +11,7 @@ from itertools import starmap
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.features.blocks import MATRIX_BLOCKS, WITH_PRIOR_YEARS
+from lapsewatch.features.blocks import COHORTS, MATRIX_BLOCKS, WITH_PRIOR_YEARS
 from lapsewatch.features.cohorts import HISTORY, of_cohort
 from lapsewatch.features.profiles import CORE_PROFILE_FEATURES, ENCODED_COLUMNS
 from lapsewatch.features.store import FeatureStore
@@ -27,7 +27,7 @@ from lapsewatch.models.cohort_models import (
 )
 from lapsewatch.models.outputs import RunOutputs
 from lapsewatch.models.presets import Preset
-from lapsewatch.scratch import checkpoint, temporary_tables
+from lapsewatch.scratch import checkpoint
 from lapsewatch.session import run_together
 from lapsewatch.snapshots import CYCLE, Cycle
 from lapsewatch.sources.schemas import quoted
@@ -186,7 +186,9 @@ def score_with_saved_models(
 ) -> DataFrame:
     """Fit and save the models, score from the saved files, and show both scores side by side."""
     store = FeatureStore.open(spark, data_dir, out_dir)
-    scoring = store.matrix(cycle.current).where(cycle.score.lists_row)
+    # Both populations share one pass over each source, but each is joined on its own.
+    store.build([COHORTS, *MATRIX_BLOCKS], cycle.current)
+    scoring = store.matrix([cycle.score])
     models = _fit_and_save(store, store.names(), cycle, preset, seed)
     before = _scored(models, scoring)
     after = score_population(spark, data_dir, store.folder, cycle, preset)
@@ -194,8 +196,7 @@ def score_with_saved_models(
 
 
 def _scored(models: CohortModels, matrix: DataFrame) -> DataFrame:
-    with temporary_tables(matrix.sparkSession) as keep:
-        return checkpoint(models.score(keep(matrix)).select("msno", "cohort", "score"))
+    return checkpoint(models.score(matrix).select("msno", "cohort", "score"))
 
 
 def _fit_and_save(
