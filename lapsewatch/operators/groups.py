@@ -5,6 +5,7 @@ their join, window and aggregate all share. Hot keys are never brought together
 through the range-based operators. Callers describe the work once and get one result.
 """
 
+import math
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Literal, NamedTuple
@@ -17,6 +18,10 @@ from lapsewatch.operators.quantiles import describe
 from lapsewatch.operators.skew import HotKeys
 from lapsewatch.scratch import temporary_tables
 
+ROWS_PER_TASK = 250_000
+# Beyond this many, tasks grow instead, since the driver has to keep track of each.
+MAX_TASKS = 50_000
+
 
 class Statistic(NamedTuple):
     """An exact statistic, as a double, of the non-null values of a SQL expression."""
@@ -49,7 +54,8 @@ class Groups:
         """
         hot_keys = HotKeys.find(rows, [key])
         hot = hot_keys.hot(rows) if hot_keys else None
-        return cls((key,), hot_keys, hot_keys.ordinary(rows), hot)
+        ordinary = _in_small_tasks(hot_keys.ordinary(rows), key, hot_keys.ordinary_rows)
+        return cls((key,), hot_keys, ordinary, hot)
 
     def skipping_unowned(self, owners: DataFrame) -> "Groups":
         """Drop now the hot keys that :meth:`for_owners` would drop, before they are sorted."""
@@ -120,6 +126,19 @@ class Groups:
         return replace(self, ordinary=to_ordinary(self.ordinary), hot=hot)
 
 
+def _in_small_tasks(rows: DataFrame, key: str, row_count: int) -> DataFrame:
+    """Size the one shuffle of a large table by its rows. A small one is left to Spark.
+
+    Spark sizes tasks by their compressed bytes. Narrow rows compress well and then grow manyfold in
+    windows and aggregates, each of which sorts them, so that such tasks spill to disk repeatedly.
+    """
+    spark, tasks = rows.sparkSession, min(math.ceil(row_count / ROWS_PER_TASK), MAX_TASKS)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if tasks <= min(spark.sparkContext.defaultParallelism, partitions):
+        return rows
+    return rows.repartition(tasks, key)
+
+
 def _aggregate(rows: DataFrame, keys: Sequence[str], sql: Mapping[str, str]) -> DataFrame:
     return rows.groupBy(*keys).agg(*(F.expr(f"{text} AS `{name}`") for name, text in sql.items()))
 

@@ -37,31 +37,34 @@ class HotKeys:
 
     The list only chooses the route that a row takes. Every route gives the same result, except that
     a mean of values that are not whole numbers may differ in its last digits.
+    ``ordinary_rows`` estimates how many rows all other keys have.
     """
 
     columns: tuple[str, ...]
     listed: DataFrame
     count: int
     task_count: int
+    ordinary_rows: int
 
     @classmethod
     def find(cls, rows: DataFrame, columns: Sequence[str]) -> "HotKeys":
         limit = hot_key_rows(rows.sparkSession)
         hits = min(_PROBE_HITS, limit)
-        heavy = (
+        counted = checkpoint(
             rows.select(*columns)
             .sample(fraction=hits / limit, seed=0)
             .groupBy(F.xxhash64(*columns).alias("_hash"))
             .count()
-            .where(f"count > {hits}")
-            .selectExpr("_hash", f"ceil(count / {hits}) AS _tasks")
+            # All ordinary keys share one line, which has no hash.
+            .groupBy(F.expr(f"if(count > {hits}, _hash, NULL) AS _hash"))
+            .agg(F.expr(f"ceil(sum(count) / {hits}) AS _tasks"))
         )
-        return cls._measured(columns, checkpoint(heavy))
-
-    @classmethod
-    def _measured(cls, columns: Sequence[str], listed: DataFrame) -> "HotKeys":
-        (sizes,) = listed.selectExpr("count(*)", "coalesce(sum(_tasks), 0)").collect()
-        return cls(tuple(columns), listed, *sizes)
+        (sizes,) = counted.selectExpr(
+            "count(_hash)",
+            "coalesce(sum(_tasks) FILTER (WHERE _hash IS NOT NULL), 0)",
+            f"coalesce(sum(_tasks) FILTER (WHERE _hash IS NULL), 0) * {limit}",
+        ).collect()
+        return cls(tuple(columns), counted.where("_hash IS NOT NULL"), *sizes)
 
     def __bool__(self) -> bool:
         return self.count > 0
