@@ -35,6 +35,8 @@ MATRIX_BLOCKS = (
 )
 WITH_PRIOR_YEARS = (*MATRIX_BLOCKS, "activity_prior_years")
 
+_PACK = "_features_"
+
 
 def by_source(blocks: Iterable[str]) -> list[list[str]]:
     """Blocks in groups that one pass over one table can compute together."""
@@ -96,12 +98,30 @@ class Features:
         blocks, columns = [COHORTS, *blocks], map(quoted, self.names(blocks))
         roster = self.tables.roster(*snapshots).rows
         rows = roster.join(encode_profiles(self.tables.members), "msno", "left")
-        rows = _join_by_subscriber(rows, self.joined(blocks, snapshots), "left")
+        rows = unpacked(_join_by_subscriber(rows, self.joined(blocks, snapshots), "left"))
         return rows.selectExpr("population", "msno", "is_churn", "cohort", *columns)
 
     def joined(self, blocks: Sequence[str], snapshots: Sequence[Snapshot]) -> DataFrame:
-        """The blocks side by side, for the subscribers who are in all of them."""
-        return reduce(_join_by_subscriber, self.frames(blocks, snapshots))
+        """The blocks side by side and :func:`packed`, for the subscribers who are in all."""
+        frames = enumerate(self.frames(blocks, snapshots))
+        return reduce(_join_by_subscriber, (packed(rows, number) for number, rows in frames))
+
+
+def packed(rows: DataFrame, number: int = 0) -> DataFrame:
+    """Put the features in one struct, which a join copies whole instead of field by field.
+
+    The keys and the cohort stay outside, so that filters on them still reach the files.
+    """
+    outside = [name for name in rows.columns if name in ("population", "msno", "cohort")]
+    features = ", ".join(quoted(name) for name in rows.columns if name not in outside)
+    if not features:
+        return rows
+    return rows.selectExpr(*outside, f"struct({features}) AS {_PACK}{number}")
+
+
+def unpacked(rows: DataFrame) -> DataFrame:
+    """Give every :func:`packed` feature its own column again."""
+    return rows.select(*(f"{name}.*" if name.startswith(_PACK) else name for name in rows.columns))
 
 
 def _join_by_subscriber(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:

@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapsewatch.features.blocks import COHORTS, Features, by_source
+from lapsewatch.features.blocks import COHORTS, Features, by_source, packed, unpacked
 from lapsewatch.scratch import checkpoint, output_folder
 from lapsewatch.session import run_together
 from lapsewatch.snapshots import ROSTER_KEYS, Snapshot
@@ -78,7 +78,7 @@ class FeatureStore(Features):
         if absent := dict(newcomers.groupBy("population").count().collect()):
             stale = ", ".join(blocks)
             raise ValueError(f"the saved blocks lack subscribers, {absent}; rebuild {stale}")
-        return rows
+        return packed(rows)
 
     def _saved_join(self, blocks: Sequence[str], snapshots: Sequence[Snapshot]) -> DataFrame:
         """The join is saved too, and is renewed when one of its blocks has been rebuilt."""
@@ -90,7 +90,7 @@ class FeatureStore(Features):
         if due := [s for s in snapshots if saved.get(_part(s)) != made_of[s.population]]:
             cutoffs = ", ".join(f"'{s.population}', DATE '{s.cutoff}'" for s in due)
             cutoff = f"map({cutoffs})[population] AS cutoff"
-            rows = super().joined(blocks, due).selectExpr("*", cutoff)
+            rows = unpacked(super().joined(blocks, due)).selectExpr("*", cutoff)
             table.save(rows, list(map(_part, due)), made_of=made_of)
         return table.read(list(map(_part, snapshots))).drop("cutoff")
 
