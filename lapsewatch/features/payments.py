@@ -32,10 +32,17 @@ def _differs(left: str, right: str) -> str:
     return f"({left} = {right}) IS NOT TRUE"
 
 
-def _changed_between(term: str, newer: int, older: int) -> str:
-    """1 if two of the last three rows, counted from the newest, exist and differ."""
+def _recent_changes(term: str) -> str:
+    """A bit for each pair of the last three rows, set if both exist and differ.
+
+    The step stands above the bits, so one plain maximum finds all three for the newest row.
+    """
     values = {1: term, 2: f"prev1_{term}", 3: f"prev2_{term}"}
-    return f"max_by(int(step >= {older} AND {_differs(values[newer], values[older])}), step)"
+    bits = (
+        f"if(step >= {older} AND {_differs(values[newer], values[older])}, {1 << bit}L, 0L)"
+        for bit, (newer, older) in enumerate(_ROW_PAIRS)
+    )
+    return f"(max(shiftleft(step, 3) | {' | '.join(bits)}) & 7)"
 
 
 def _days_since_last(condition: str) -> str:
@@ -85,7 +92,7 @@ GREATEST_TERMS = {f"max_count_{term}": f"max({term})" for term in TERMS}
 
 LATEST_TERMS = {f"latest_{term}": f"max_by({term}, step)" for term in TERMS}
 
-FIRST_TERMS = {f"start_{term}": f"min_by({term}, step)" for term in TERMS}
+FIRST_TERMS = {f"start_{term}": f"max(if(step = 1, {term}, NULL))" for term in TERMS}
 
 PREVIOUS_TERMS = {
     f"{place}_last_{term}": f"max_by(prev{back}_{term}, step)"
@@ -96,15 +103,10 @@ PREVIOUS_TERMS = {
 _ROW_PAIRS = ((1, 2), (1, 3), (2, 3))
 
 RECENT_CHANGES = {
-    f"last_{term}_{newer}{older}_change": _changed_between(term, newer, older)
+    f"last_{term}_{newer}{older}_change": f"int(getbit({_recent_changes(term)}, {bit}))"
     for term in TERMS
-    for newer, older in _ROW_PAIRS
-} | {
-    f"last_{term}_123_exist_change": (
-        f"greatest({', '.join(_changed_between(term, *pair) for pair in _ROW_PAIRS)})"
-    )
-    for term in TERMS
-}
+    for bit, (newer, older) in enumerate(_ROW_PAIRS)
+} | {f"last_{term}_123_exist_change": f"int({_recent_changes(term)} > 0)" for term in TERMS}
 
 MONTH_EDGE_COUNTS = {
     f"{prefix}_is_month_{edge}": f"count_if({test})"
