@@ -13,13 +13,18 @@ def feature_array(features: Sequence[str]) -> Column:
 
 
 def feature_vector(features: Sequence[str], flagged: Sequence[str] = ()) -> Column:
-    """The features as an MLlib vector. Null, NaN and infinity, which MLlib refuses, become 0.
+    """The :func:`model_inputs` as an MLlib vector."""
+    return array_to_vector(model_inputs(features, flagged))
+
+
+def model_inputs(features: Sequence[str], flagged: Sequence[str] = ()) -> Column:
+    """The features as an array. Null, NaN and infinity, which MLlib refuses, become 0.
 
     After them comes one more input for each ``flagged`` feature: 1 if it is null, else 0.
     """
     values = _array_of("if(abs({0}) < double('inf'), {0}, 0D)", features)
     flags = _array_of("double({0} IS NULL)", flagged)
-    return array_to_vector(F.concat(values, flags) if flagged else values)
+    return F.concat(values, flags) if flagged else values
 
 
 def unpivot_features(rows: DataFrame, features: Sequence[str], *kept: str) -> DataFrame:

@@ -10,14 +10,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.vectors import feature_vector
+from lapsewatch.functions.vectors import model_inputs
 from lapsewatch.models.boosting import BoostedModel
 from lapsewatch.scratch import output_folder
 
+# So few rows, with their credits, stay in the processor's cache while they pass through all trees.
+BLOCK_ROWS = 1024
+
 
 class _Nodes(NamedTuple):
     """The nodes of all trees, numbered through. Both children of a leaf are the leaf itself."""
@@ -30,37 +32,64 @@ class _Nodes(NamedTuple):
     right: np.ndarray
 
 
+class _Branches(NamedTuple):
+    """The ways out of all nodes: branch ``2n`` leads left from node ``n``, and ``2n + 1`` right.
+
+    ``roots`` and ``following`` name a node by its left branch. A leaf's branches move nothing.
+    """
+
+    roots: np.ndarray
+    inputs: np.ndarray
+    thresholds: np.ndarray
+    following: np.ndarray
+    moves: np.ndarray
+
+
 def explain(model: BoostedModel, rows: DataFrame) -> DataFrame:
     """Add ``base_log_odds`` and the ``contributions`` of the model's features, in their order.
 
     Together they are the log-odds of the model's score. The model must have trees.
     """
-    roots, log_odds, inputs, thresholds, left, right = _nodes(rows.sparkSession, model)
+    nodes = _nodes(rows.sparkSession, model)
     credited = np.array([model.features.index(name) for name in model.features + model.flagged])
     width, depth = len(model.features), model.depth
+    roots, inputs, thresholds, following, moves = _branches(nodes)
+    features = credited[inputs]
+
+    def credits_of(values: np.ndarray) -> np.ndarray:
+        each, credits = np.arange(len(values)), np.zeros(len(values) * width)
+        own_values, own_credits = each * values.shape[1], each * width
+        for root in roots:
+            branches = np.full(len(values), root)
+            for _ in range(depth):
+                branches += values.take(own_values + inputs[branches]) > thresholds[branches]
+                np.add.at(credits, own_credits + features[branches], moves[branches])
+                branches = following[branches]
+        return credits
 
     def contributions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             values = batch.flatten().to_numpy().reshape(len(batch), -1)
-            each, credits = np.arange(len(batch)), np.zeros((len(batch), width))
-            for root in roots:
-                nodes = np.full(len(batch), root)
-                for _ in range(depth):
-                    goes_left = values[each, inputs[nodes]] <= thresholds[nodes]
-                    children = np.where(goes_left, left[nodes], right[nodes])
-                    credits[each, credited[inputs[nodes]]] += log_odds[children] - log_odds[nodes]
-                    nodes = children
-            yield pa.ListArray.from_arrays(np.arange(len(batch) + 1) * width, credits.ravel())
-
-    vector = vector_to_array(feature_vector(model.features, model.flagged))
+            blocks = np.split(values, range(BLOCK_ROWS, len(batch), BLOCK_ROWS))
+            credits = np.concatenate([credits_of(block) for block in blocks])
+            yield pa.ListArray.from_arrays(np.arange(len(batch) + 1) * width, credits)
+
+    given = model_inputs(model.features, model.flagged)
     return rows.withColumns(
         {
-            "base_log_odds": F.lit(float(log_odds[roots].sum())),
-            "contributions": F.arrow_udf(contributions, "array<double>")(vector),
+            "base_log_odds": F.lit(float(nodes.log_odds[nodes.roots].sum())),
+            "contributions": F.arrow_udf(contributions, "array<double>")(given),
         }
     )
 
 
+def _branches(nodes: _Nodes) -> _Branches:
+    children = np.column_stack([nodes.left, nodes.right]).ravel()
+    moves = nodes.log_odds[children] - nodes.log_odds.repeat(2)
+    inputs, thresholds = nodes.inputs.repeat(2), nodes.thresholds.repeat(2)
+    return _Branches(2 * nodes.roots, inputs.astype(np.intp), thresholds, 2 * children, moves)
+
+
 def _nodes(spark: SparkSession, model: BoostedModel) -> _Nodes:
     """MLlib shows the inner nodes of its trees only in a saved model."""
     folder = output_folder(spark)
