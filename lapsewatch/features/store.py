@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.features.blocks import COHORTS, Features, by_source, packed, unpacked
 from lapsewatch.scratch import checkpoint, output_folder
-from lapsewatch.session import run_together
+from lapsewatch.session import computing_features, run_together
 from lapsewatch.snapshots import ROSTER_KEYS, Snapshot
 from lapsewatch.sources.saved import PartitionedTable
 from lapsewatch.sources.schemas import quoted
@@ -58,7 +58,8 @@ class FeatureStore(Features):
             for missing, unfinished in lacking.items()
             for together in by_source(unfinished)
         ]
-        run_together(self.tables.spark, passes)
+        with computing_features(self.tables.spark):
+            run_together(self.tables.spark, passes)
         return due
 
     def read(self, block: str, snapshots: Sequence[Snapshot]) -> DataFrame:

@@ -17,7 +17,7 @@ from lapsewatch.models.presets import Preset
 from lapsewatch.operators.sampling import is_held_out
 from lapsewatch.operators.selection import drop_correlated, drop_near_constant
 from lapsewatch.scratch import scratch_table
-from lapsewatch.session import run_together
+from lapsewatch.session import computing_features, run_together
 from lapsewatch.sources.saved import VersionedFolder
 
 UNKNOWN_SCORE = 0.5
@@ -73,7 +73,8 @@ class CohortModels:
 def modelling_table(matrix: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Store the matrix for repeated reading, with a fifth of the trainable rows ``held_out``."""
     trainable = F.expr(f"is_churn IS NOT NULL AND cohort != '{UNKNOWN}'")
-    return scratch_table(matrix.withColumn("held_out", trainable & is_held_out(seed)))
+    with computing_features(matrix.sparkSession):
+        return scratch_table(matrix.withColumn("held_out", trainable & is_held_out(seed)))
 
 
 def fitted_and_held_out(rows: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -1,7 +1,8 @@
 """Starting a Spark session, and keeping it busy with several jobs at once."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -19,6 +20,13 @@ RECOMMENDED_SETTINGS = {
     ),
 }
 
+# Likewise, but in any session and only while features are computed.
+FEATURE_SETTINGS = {
+    # Hashing lists of values gives up after 128 groups, and then sorts before both halves of the
+    # aggregate and makes a new buffer for each group. Planned as a sort, it needs one of each.
+    "spark.sql.execution.useObjectHashAggregateExec": "false",
+}
+
 T = TypeVar("T")
 
 
@@ -36,6 +44,19 @@ def start_session(
     return spark
 
 
+@contextmanager
+def computing_features(spark: SparkSession) -> Iterator[None]:
+    """Apply those ``FEATURE_SETTINGS`` that the session leaves open, until the block is left."""
+    unset = [name for name in FEATURE_SETTINGS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, FEATURE_SETTINGS[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def run_together(spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side and return their results in order.
 
