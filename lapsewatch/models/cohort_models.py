@@ -71,10 +71,14 @@ class CohortModels:
 
 
 def modelling_table(matrix: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Store the matrix for repeated reading, with a fifth of the trainable rows ``held_out``."""
+    """Store the matrix for repeated reading, with a fifth of the trainable rows ``held_out``.
+
+    Fitted, held-out and scored rows lie in files of their own, since most readers want one kind.
+    """
     trainable = F.expr(f"is_churn IS NOT NULL AND cohort != '{UNKNOWN}'")
+    marked = matrix.withColumn("held_out", trainable & is_held_out(seed))
     with computing_features(matrix.sparkSession):
-        return scratch_table(matrix.withColumn("held_out", trainable & is_held_out(seed)))
+        return scratch_table(marked, split_by=["held_out", "population"])
 
 
 def fitted_and_held_out(rows: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lapsewatch.sources.folders import locate
+from lapsewatch.sources.schemas import quoted
 
 # Computes rows once and returns them as read from storage.
 Keep = Callable[[DataFrame], DataFrame]
@@ -40,9 +41,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def scratch_table(rows: DataFrame) -> DataFrame:
-    """Like :func:`checkpoint`, as Parquet: for wide rows of which each reader needs only a part."""
-    return _written(rows, output_folder(rows.sparkSession))
+def scratch_table(rows: DataFrame, split_by: Sequence[str] = ()) -> DataFrame:
+    """Like :func:`checkpoint`, as Parquet: for wide rows of which each reader needs only a part.
+
+    A reader that filters on the columns ``split_by`` opens only the files of its own rows.
+    """
+    stored = _written(rows, output_folder(rows.sparkSession), split_by)
+    return stored.selectExpr(*map(quoted, rows.columns)) if split_by else stored
 
 
 @contextmanager
@@ -66,6 +71,6 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
 
 
-def _written(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
+def _written(rows: DataFrame, folder: str, split_by: Sequence[str] = ()) -> DataFrame:
+    rows.write.partitionBy(*split_by).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
