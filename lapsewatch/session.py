@@ -25,6 +25,8 @@ FEATURE_SETTINGS = {
     # Hashing lists of values gives up after 128 groups, and then sorts before both halves of the
     # aggregate and makes a new buffer for each group. Planned as a sort, it needs one of each.
     "spark.sql.execution.useObjectHashAggregateExec": "false",
+    # The JVM only interprets longer methods, so stages that would need one are better left unfused.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 T = TypeVar("T")

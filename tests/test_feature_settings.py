@@ -40,3 +40,10 @@ def test_the_callers_own_setting_holds(spark):
     with computing_features(own):
         assert own.conf.get(name, None) == "true"
     assert own.conf.get(name, None) == "true"
+
+
+def test_fused_methods_are_limited_to_the_8000_bytes_that_the_jvm_compiles(spark):
+    own, name = spark.newSession(), "spark.sql.codegen.hugeMethodLimit"
+    with computing_features(own):
+        assert int(own.conf.get(name)) <= 8000
+    assert int(own.conf.get(name)) > 8000
