@@ -5,10 +5,9 @@ and, where it says so, ``feature_importance`` and ``models``. Wherever a job tak
 tree settings of one's own may follow the name, as in ``default,rounds=80,history.depth=6``.
 """
 
-from functools import partial, reduce
-from itertools import starmap
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.features.blocks import COHORTS, MATRIX_BLOCKS, WITH_PRIOR_YEARS
@@ -24,11 +23,12 @@ from lapsewatch.models.cohort_models import (
     fit_profile_model,
     fitted_and_held_out,
     modelling_table,
+    with_held_out,
 )
 from lapsewatch.models.outputs import RunOutputs
 from lapsewatch.models.presets import Preset
 from lapsewatch.scratch import checkpoint
-from lapsewatch.session import run_together
+from lapsewatch.session import computing_features, run_together
 from lapsewatch.snapshots import CYCLE, Cycle
 from lapsewatch.sources.schemas import quoted
 
@@ -94,23 +94,13 @@ def missing_aware_scoring(
     """
     store = FeatureStore.open(spark, data_dir, out_dir)
     settings = Preset.parse(f"{preset},keep_missing=true")
-    table = modelling_table(store.matrix(cycle.current), seed)
-    models = fit_cohort_models(table.where(cycle.train.lists_row), store.names(), settings, seed)
-
-    def compared(cohort: str, model: BoostedModel) -> DataFrame:
-        nulls = ", ".join(f"{quoted(name)} IS NULL" for name in model.features)
-        scored = model.score(of_cohort(table, cohort)).withColumns(
-            {
-                "rounds_used": F.lit(model.rounds or None).cast("int"),
-                "depth_used": F.lit(model.depth).cast("int"),
-                "missing_inputs": F.expr(f"size(array_remove(array({nulls or 'false'}), false))"),
-            }
-        )
-        both = model.score(scored.fillna(0, list(model.flagged)), "zero_filled_score")
-        sizes = "rounds_used", "depth_used", "missing_inputs"
-        return both.select(*_SUBSCRIBER, *sizes, "score", "zero_filled_score")
-
-    scores = checkpoint(reduce(DataFrame.union, starmap(compared, models.by_cohort.items())))
+    # Both populations share one pass over each source, but only the training rows are read twice.
+    store.build([COHORTS, *MATRIX_BLOCKS], cycle.current)
+    scoring = with_held_out(store.matrix([cycle.score]), seed)
+    training = modelling_table(store.matrix([cycle.train]), seed)
+    models = fit_cohort_models(training, store.names(), settings, seed)
+    with computing_features(spark):
+        scores = checkpoint(_scored_both_ways(models, scoring.unionByName(training)))
     outputs = RunOutputs(spark, store.folder, "missing_aware")
     outputs.write_scores(scores.where(cycle.score.lists_row))
     return scores
@@ -199,6 +189,24 @@ def _scored(models: CohortModels, matrix: DataFrame) -> DataFrame:
     return checkpoint(models.score(matrix).select("msno", "cohort", "score"))
 
 
+def _scored_both_ways(models: CohortModels, table: DataFrame) -> DataFrame:
+    def sizes_of(model: BoostedModel) -> Column:
+        nulls = ", ".join(f"{quoted(name)} IS NULL" for name in model.features)
+        return F.struct(
+            F.lit(model.rounds or None).cast("int").alias("rounds_used"),
+            F.lit(model.depth).cast("int").alias("depth_used"),
+            F.expr(f"size(array_remove(array({nulls or 'false'}), false))").alias("missing_inputs"),
+        )
+
+    sizes = (
+        F.when(F.col("cohort") == cohort, sizes_of(model))
+        for cohort, model in models.by_cohort.items()
+    )
+    both = models.score(models.score(table), "zero_filled_score", nulls_as_zero=True)
+    sized = both.withColumn("_sizes", F.coalesce(*sizes))
+    return sized.select(*_SUBSCRIBER, "_sizes.*", "score", "zero_filled_score")
+
+
 def _fit_and_save(
     store: FeatureStore, features: list[str], cycle: Cycle, preset: str, seed: int
 ) -> CohortModels:

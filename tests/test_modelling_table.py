@@ -1,5 +1,9 @@
 """How much of the stored matrix its readers open."""
 
+from urllib.parse import urlparse
+
+import pyarrow.parquet as pq
+
 from lapsewatch.models.cohort_models import fitted_and_held_out, modelling_table
 
 
@@ -27,3 +31,12 @@ def test_fitted_held_out_and_scored_rows_are_read_without_the_others(spark):
 def test_an_empty_matrix_keeps_its_columns(spark):
     table = modelling_table(matrix_of(spark, 0))
     assert table.where("held_out AND population = 'train'").collect() == []
+
+
+def test_only_columns_with_few_values_keep_a_dictionary(spark):
+    matrix = matrix_of(spark, 60_000).where("population = 'score'").coalesce(1)
+    counts = "`plays.total` % 9001 AS many", "`plays.total` % 101 AS few"
+    (file,) = modelling_table(matrix.selectExpr("*", *counts)).inputFiles()
+    columns = pq.read_metadata(urlparse(file).path).row_group(0).to_dict()["columns"]
+    coded = {column["path_in_schema"] for column in columns if column["has_dictionary_page"]}
+    assert coded & {"many", "few"} == {"few"}
